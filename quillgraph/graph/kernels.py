@@ -1,0 +1,92 @@
+"""What one task does with the bounded piece of a graph that Spark hands it."""
+
+from __future__ import annotations
+
+from collections import defaultdict, deque
+
+import numpy as np
+
+# Searches run side by side until they cover this many links, which still fits a processor's cache.
+LINKS_PER_BATCH = 400_000
+
+
+def path_dependencies(edges: np.ndarray, sources: np.ndarray, max_hops: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids on ``edges``, and each one's share of the shortest paths that start at ``sources``."""
+    ids, ends = np.unique(edges.ravel(), return_inverse=True)
+    others = ends.reshape(-1, 2)[:, ::-1].ravel()
+    strides = (others - ends)[np.argsort(ends, kind="stable")]
+    degrees = np.bincount(ends)
+    totals = np.zeros(len(ids))
+    starts = np.searchsorted(ids, sources)
+    batch = max(1, LINKS_PER_BATCH // len(strides))
+    for first in range(0, len(starts), batch):
+        totals += _search_side_by_side(degrees, strides, starts[first : first + batch], max_hops)
+    return ids, totals
+
+
+def _search_side_by_side(degrees: np.ndarray, strides: np.ndarray, starts: np.ndarray, max_hops: int) -> np.ndarray:
+    """Search ``s`` keeps vertex ``v`` in cell ``s * vertices + v``; a link is a stride between cells."""
+    vertices = len(degrees)
+    link_ends = np.cumsum(degrees)
+    frontier = np.arange(len(starts)) * vertices + starts
+    paths = np.zeros(len(starts) * vertices)
+    paths[frontier] = 1
+    unseen = paths == 0
+    last_arrival = np.empty(len(paths), np.intp)
+    levels = []
+    while len(frontier) and len(levels) < max_hops:
+        at = frontier % vertices
+        fan = degrees[at]
+        tails = np.repeat(frontier, fan)
+        heads = tails + strides[np.repeat(link_ends[at] - np.cumsum(fan), fan) + np.arange(len(tails))]
+        onward = np.flatnonzero(unseen[heads])
+        tails, heads = tails[onward], heads[onward]
+        np.add.at(paths, heads, paths[tails])
+        last_arrival[heads] = onward
+        frontier = heads[last_arrival[heads] == onward]
+        unseen[frontier] = False
+        levels.append((tails, heads))
+    dependency = np.zeros(len(paths))
+    for tails, heads in reversed(levels[1:]):
+        np.add.at(dependency, tails, paths[tails] / paths[heads] * (1 + dependency[heads]))
+    return dependency.reshape(-1, vertices).sum(axis=0)
+
+
+def merge_groups(links: list[tuple[int, int, float]]) -> dict[int, int]:
+    """The last Louvain levels, on the weighted links (both ways, and own) between groups."""
+    community = {group: group for group, _, _ in links}
+    while True:
+        ties: dict[int, dict[int, float]] = defaultdict(lambda: defaultdict(float))
+        for src, dst, weight in links:
+            ties[src][dst] += weight
+        moved = _move_one_by_one(ties)
+        if len(set(moved.values())) == len(moved):
+            return community
+        community = {group: moved[label] for group, label in community.items()}
+        links = [(moved[src], moved[dst], weight) for src in ties for dst, weight in ties[src].items()]
+
+
+def _move_one_by_one(ties: dict[int, dict[int, float]]) -> dict[int, int]:
+    """Move groups to their best community in turn; a move has the mover's neighbours looked at again."""
+    strength = {group: sum(row.values()) for group, row in ties.items()}
+    total = sum(strength.values())
+    volume = dict(strength)
+    community = {group: group for group in ties}
+    queue, queued = deque(sorted(ties)), set(ties)
+    while queue:
+        group = queue.popleft()
+        queued.remove(group)
+        own = community[group]
+        volume[own] -= strength[group]
+        # Staying gets a head start larger than any floating-point error, so the loop ends.
+        pull = defaultdict(float, {own: strength[group] * 1e-9})
+        for other, weight in ties[group].items():
+            pull[community[other]] += weight * (other != group)
+        best = max(pull, key=lambda label: (pull[label] - strength[group] * volume[label] / total, -label))
+        community[group] = best
+        volume[best] += strength[group]
+        if best != own:
+            stirred = [other for other in ties[group] if other not in queued and community[other] != best]
+            queue.extend(stirred)
+            queued.update(stirred)
+    return community
