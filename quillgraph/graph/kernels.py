@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict, deque
+from collections.abc import Iterable
 
 import numpy as np
 
 # Searches run side by side until they cover this many links, which still fits a processor's cache.
 LINKS_PER_BATCH = 400_000
+MAX_ATTEMPTS = 16
+LINKS_PER_ALL_ATTEMPTS = 10_000
+
+Ties = dict[int, dict[int, float]]
 
 
 def path_dependencies(edges: np.ndarray, sources: np.ndarray, max_hops: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,26 +59,34 @@ def _search_side_by_side(degrees: np.ndarray, strides: np.ndarray, starts: np.nd
 
 
 def merge_groups(links: list[tuple[int, int, float]]) -> dict[int, int]:
-    """The last Louvain levels, on the weighted links (both ways, and own) between groups."""
-    community = {group: group for group, _, _ in links}
-    while True:
-        ties: dict[int, dict[int, float]] = defaultdict(lambda: defaultdict(float))
-        for src, dst, weight in links:
-            ties[src][dst] += weight
-        moved = _move_one_by_one(ties)
-        if len(set(moved.values())) == len(moved):
-            return community
-        community = {group: moved[label] for group, label in community.items()}
-        links = [(moved[src], moved[dst], weight) for src in ties for dst, weight in ties[src].items()]
-
-
-def _move_one_by_one(ties: dict[int, dict[int, float]]) -> dict[int, int]:
+    """The last Louvain levels, on the weighted links (both ways, and own) between groups.
+
+    The outcome depends on the order of the moves, most of all on small graphs, so those are tried
+    in several orders.
+    """
+    ties = _sum_ties(links)
+    attempts = min(MAX_ATTEMPTS, LINKS_PER_ALL_ATTEMPTS // len(links) + 1)
+    outcomes = (_merge_by_levels(ties, random.Random(seed)) for seed in range(attempts))
+    return max(outcomes, key=lambda community: _modularity(_between(ties, community)))
+
+
+def _merge_by_levels(ties: Ties, chance: random.Random) -> dict[int, int]:
+    order = chance.sample(list(ties), len(ties))
+    community = _move_one_by_one(ties, {group: group for group in order})
+    if len(set(community.values())) == len(ties):
+        return community
+    above = _merge_by_levels(_between(ties, community), chance)
+    return _move_one_by_one(ties, {group: above[community[group]] for group in order})
+
+
+def _move_one_by_one(ties: Ties, community: dict[int, int]) -> dict[int, int]:
     """Move groups to their best community in turn; a move has the mover's neighbours looked at again."""
     strength = {group: sum(row.values()) for group, row in ties.items()}
     total = sum(strength.values())
-    volume = dict(strength)
-    community = {group: group for group in ties}
-    queue, queued = deque(sorted(ties)), set(ties)
+    volume: dict[int, float] = defaultdict(float)
+    for group, label in community.items():
+        volume[label] += strength[group]
+    queue, queued = deque(community), set(community)
     while queue:
         group = queue.popleft()
         queued.remove(group)
@@ -82,7 +96,7 @@ def _move_one_by_one(ties: dict[int, dict[int, float]]) -> dict[int, int]:
         pull = defaultdict(float, {own: strength[group] * 1e-9})
         for other, weight in ties[group].items():
             pull[community[other]] += weight * (other != group)
-        best = max(pull, key=lambda label: (pull[label] - strength[group] * volume[label] / total, -label))
+        best = max(pull, key=lambda label: pull[label] - strength[group] * volume[label] / total)
         community[group] = best
         volume[best] += strength[group]
         if best != own:
@@ -90,3 +104,20 @@ def _move_one_by_one(ties: dict[int, dict[int, float]]) -> dict[int, int]:
             queue.extend(stirred)
             queued.update(stirred)
     return community
+
+
+def _sum_ties(links: Iterable[tuple[int, int, float]]) -> Ties:
+    ties: Ties = defaultdict(lambda: defaultdict(float))
+    for src, dst, weight in links:
+        ties[src][dst] += weight
+    return ties
+
+
+def _between(ties: Ties, community: dict[int, int]) -> Ties:
+    return _sum_ties((community[src], community[dst], weight) for src in ties for dst, weight in ties[src].items())
+
+
+def _modularity(ties: Ties) -> float:
+    volumes = {label: sum(row.values()) for label, row in ties.items()}
+    total = sum(volumes.values())
+    return sum(ties[label][label] / total - (volume / total) ** 2 for label, volume in volumes.items())

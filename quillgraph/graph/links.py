@@ -18,6 +18,7 @@ class Links:
     """Links cached in the partitions of their source ``id``, with those of ``hubs`` cut into slices."""
 
     rows: DataFrame
+    count: int
     key: list[str]
     hubs: DataFrame | None
 
@@ -57,7 +58,7 @@ def laid_out(links: DataFrame, by: Sequence[str] = (), states_per_vertex: int =
         rows = rows.repartition(width, *layout).sortWithinPartitions(*layout).persist()
         try:
             rows.count()
-            yield Links(rows, key, hubs)
+            yield Links(rows, count, key, hubs)
         finally:
             rows.unpersist()
 

@@ -21,7 +21,7 @@ from quillgraph.graph.kernels import merge_groups
 from quillgraph.graph.links import Links, laid_out
 from quillgraph.graph.model import ENDS, Graph
 from quillgraph.operators.joins import lookup
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import pin, stash
 
 MAX_LINKS_PER_TASK = 200_000
 GROWING_SWEEPS = 4
@@ -53,8 +53,8 @@ def _partition(graph: Graph, level: DataFrame, total: float, max_links_per_task:
     vertices = weighed.where("src = dst").select("src", "dst_strength").toDF("id", "strength")
     with laid_out(weighed) as links:
         alone = vertices.withColumn("label", F.col("id"))
-        groups = _sweep(links, alone, total, map(_may_grow, range(GROWING_SWEEPS)))
-        coarser = pin(_contract(graph, level, groups))
+        groups = _grow(links, alone, total, cautiously=links.count <= max_links_per_task)
+        coarser = stash(_contract(graph, level, groups))
         if coarser.count() <= max_links_per_task:
             merged = coarser.groupBy().applyInPandas(_merge_groups, "id bigint, label bigint")
         elif (modularity := _modularity(coarser, total)) >= reached + MIN_GAIN:
@@ -62,7 +62,21 @@ def _partition(graph: Graph, level: DataFrame, total: float, max_links_per_task:
         else:
             return groups
         inherited = lookup(groups.toDF("id", "group"), merged.toDF("group", "label"), "group").drop("group")
-        return _sweep(links, pin(vertices.join(inherited, "id")), total, map(_may_mend, range(MENDING_SWEEPS)))
+        mended = _sweep(links, pin(vertices.join(inherited, "id")), total, map(_may_mend, range(MENDING_SWEEPS)))
+        return mended.drop("strength")
+
+
+def _grow(links: Links, alone: DataFrame, total: float, cautiously: bool) -> DataFrame:
+    """A ``label`` per ``id``, for the groups that become the vertices of the next level.
+
+    A level that need not shrink much is grouped ``cautiously``: only vertices that were together
+    after each of two sweeps are fused, which leaves the doubtful cases open.
+    """
+    first = _sweep(links, alone, total, [_may_grow(0)])
+    if not cautiously:
+        return _sweep(links, first, total, map(_may_grow, range(1, GROWING_SWEEPS))).drop("strength")
+    second = _sweep(links, first, total, [_may_grow(1)]).selectExpr("id", "label AS second_label")
+    return first.join(second, "id").select("id", F.xxhash64("label", "second_label").alias("label"))
 
 
 def _sweep(links: Links, state: DataFrame, total: float, permits: Iterable[Column]) -> DataFrame:
@@ -87,7 +101,7 @@ def _sweep(links: Links, state: DataFrame, total: float, permits: Iterable[Colum
         choices = options.groupBy(F.col("dst").alias("id"), "strength").agg(*choice)
         label = F.when(may_move, F.col("best.label")).otherwise(F.col("own.label"))
         state = pin(choices.select("id", "strength", label.alias("label")))
-    return state.select("id", "label")
+    return state
 
 
 def _may_grow(sweep: int) -> Column:

@@ -12,7 +12,7 @@ from quillgraph.jobs.papers import PROFILE_PAPER
 from quillgraph.operators.aliases import NameCleaner
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
-from quillgraph.plans.workspace import scratch_folder
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 from quillgraph.sources.store import KeyedTable, Outputs
@@ -144,9 +144,5 @@ def _merge_visits(visits: GroupedData) -> DataFrame:
 
 
 def _by_month(visits: DataFrame) -> DataFrame:
-    """One row per month and key, in one pass, stored so that each month can be read alone."""
-    spark = visits.sparkSession
-    deliveries = _merge_visits(visits.groupBy("month", *PROFILE_PAPER))
-    folder = scratch_folder(spark, "deliveries")
-    deliveries.hint("rebalance", "month").write.partitionBy("month").parquet(folder)
-    return spark.read.schema(deliveries.schema).parquet(folder)
+    """One row per month and key, from one pass, stored so that each month can be read alone."""
+    return stash(_merge_visits(visits.groupBy("month", *PROFILE_PAPER)).hint("rebalance", "month"), "month")

@@ -9,8 +9,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quillgraph.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scratch_areas: dict[str, str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -32,11 +36,27 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder, for files that last until the application ends."""
+    root = shared_root(spark)
+    if root not in _scratch_areas:
+        _scratch_areas[root] = filesystem.temporary_subfolder(spark, root)
+    return f"{_scratch_areas[root]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which outlives any executor."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    That takes a little longer to set up than ``pin``, but is smaller, is read column by column and
+    has a known size. A checkpoint inherits the size estimate of its plan instead. Each join
+    multiplies estimates, so a loop that joins its state with itself has to stash that state from
+    time to time, or Spark ends up computing with numbers of millions of digits.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

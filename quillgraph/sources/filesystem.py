@@ -1,7 +1,9 @@
-"""Read-only questions about paths, on whichever file system Spark is set up for."""
+"""Paths on whichever file system Spark is set up for."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,15 @@ def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     return _qualified(spark, path).startswith(_qualified(spark, folder))
 
 
+def temporary_subfolder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a new name in ``parent``. It is removed when the application ends."""
+    path = f"{parent}/quillgraph-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     system, location = _resolve(spark, path)
     return system.makeQualified(location).toString().rstrip("/") + "/"

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import os
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quillgraph.plans.workspace import scratch_folder
+from quillgraph.plans.workspace import shared_root
 from quillgraph.sources import csv, filesystem
 
 log = logging.getLogger(__name__)
@@ -154,7 +155,7 @@ class Outputs:
 
     def __init__(self, spark: SparkSession, out_dir: str | os.PathLike | None):
         self.spark = spark
-        self.path = os.fspath(out_dir).rstrip("/") if out_dir else scratch_folder(spark, "output")
+        self.path = os.fspath(out_dir).rstrip("/") if out_dir else f"{shared_root(spark)}/output-{uuid.uuid4().hex}"
 
     def __getitem__(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/{name}")
