@@ -33,6 +33,7 @@ def connected_components(graph: Graph) -> DataFrame:
             .withColumn("_label", F.coalesce("fused", F.xxhash64("_label")))
             .drop("fused")
         )
+    labelled = pin(labelled)
     components = labelled.groupBy(graph.key("_label")).agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quillgraph.graph.links import laid_out
 from quillgraph.graph.model import ENDS, Graph, both_ways
 from quillgraph.operators.ranking import heaviest
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import pin, stash
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -21,7 +21,7 @@ def propagate_labels(graph: Graph, steps: int = 10, weight: Column | None = None
     a lone edge swap labels at every step, which makes the number of steps part of the result.
     """
     votes = F.count("*") if weight is None else F.sum(weight)
-    ballots = pin(both_ways(graph.edges).groupBy(graph.key(*ENDS)).agg(votes.alias("votes")))
+    ballots = stash(both_ways(graph.edges).groupBy(graph.key(*ENDS)).agg(votes.alias("votes")))
     option = graph.key(F.col("dst").alias("id"), F.col("community"))
     voter = graph.key(F.col("id"))
     tally = F.sum("votes").alias("votes")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from quillgraph.plans import sizing
 from quillgraph.plans.workspace import pin
 
+MIN_SLICE_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Links:
@@ -29,18 +31,18 @@ class Links:
         partitions already, so a step takes one shuffle, of values that were combined beforehand.
         """
         if self.hubs is None:
-            return self.rows.join(state, self.key)
+            return self.rows.join(state.hint("shuffle_hash"), self.key)
         slices = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
         copies = state.join(self.hubs, self.key, "left").withColumn("_slice", slices)
-        return self.rows.join(copies, [*self.key, "_slice"]).drop("_slice", "_slices")
+        return self.rows.join(copies.hint("shuffle_hash"), [*self.key, "_slice"]).drop("_slice", "_slices")
 
 
 @contextmanager
 def laid_out(links: DataFrame, by: Sequence[str] = (), states_per_vertex: int = 1) -> Iterator[Links]:
-    """Lay out ``links``, which are pinned and have distinct ``(src, dst)``, for a ``with`` block.
+    """Lay out ``links``, which are stashed and have distinct ``(src, dst)``, for a ``with`` block.
 
     Shuffles inside the block are sized to the links, so pin what must outlive it. The cache is
-    only a copy of the checkpoint, from which a lost executor's share is read again.
+    only a copy of the stored links, from which a lost executor's share is read again.
     """
     spark = links.sparkSession
     key = [*by, "id"]
@@ -49,13 +51,13 @@ def laid_out(links: DataFrame, by: Sequence[str] = (), states_per_vertex: int =
     width = int(settings[sizing.SHUFFLE_PARTITIONS])
     with sizing.applied(spark, settings):
         rows = links.withColumnRenamed("src", "id")
-        hubs = _hubs(rows, key, count, slice_rows=max(sizing.MIN_ROWS_PER_TASK, count // (2 * width)))
+        hubs = _hubs(rows, key, count, slice_rows=max(MIN_SLICE_ROWS, count // (2 * width)))
         layout = key
         if hubs is not None:
             own_slice = F.pmod(F.xxhash64("dst"), F.coalesce("_slices", F.lit(1)))
             rows = rows.join(hubs, key, "left").withColumn("_slice", own_slice).drop("_slices")
             layout = [*key, "_slice"]
-        rows = rows.repartition(width, *layout).sortWithinPartitions(*layout).persist()
+        rows = rows.repartition(width, *layout).persist()
         try:
             rows.count()
             yield Links(rows, count, key, hubs)

@@ -37,7 +37,7 @@ def louvain(graph: Graph, weight: Column | None = None, max_links_per_task: int
     community is named by its smallest id.
     """
     ties = graph.adjacency((F.lit(1.0) if weight is None else F.sum(weight)).alias("weight"))
-    level = pin(ties.union(ties.select("src").distinct().select("src", "src", F.lit(0.0))))
+    level = stash(ties.union(ties.select("src").distinct().select("src", "src", F.lit(0.0))))
     total = level.agg(F.sum("weight")).first()[0] or 1.0
     assigned = _partition(graph, level, total, max_links_per_task, reached=-1.0)
     modularity = _modularity(_contract(graph, level, assigned), total)
@@ -49,7 +49,7 @@ def louvain(graph: Graph, weight: Column | None = None, max_links_per_task: int
 def _partition(graph: Graph, level: DataFrame, total: float, max_links_per_task: int, reached: float) -> DataFrame:
     """A ``label`` per ``id`` of a level on which single vertices have the modularity ``reached``."""
     strengths = level.groupBy("dst").agg(F.sum("weight").alias("dst_strength"))
-    weighed = pin(lookup(level, strengths, "dst"))
+    weighed = stash(lookup(level, strengths, "dst"))
     vertices = weighed.where("src = dst").select("src", "dst_strength").toDF("id", "strength")
     with laid_out(weighed) as links:
         alone = vertices.withColumn("label", F.col("id"))

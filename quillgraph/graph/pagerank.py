@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from quillgraph.graph.links import laid_out
 from quillgraph.graph.model import ENDS, Graph
 from quillgraph.operators.joins import lookup
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import pin, stash
 from quillgraph.sources.store import VersionedFolder
 
 RESET = 0.15
-STEPS_PER_CHECKPOINT = 10
+STEPS_PER_CHECKPOINT = 6
 
 
 def incremental_pagerank(graph: Graph, tolerance: float = 0.0001, reset: float = RESET) -> DataFrame:
@@ -90,7 +90,7 @@ def _shares(graph: Graph, weights: DataFrame, reset: float) -> DataFrame:
     links = lookup(weights, totals, graph.key("src")).select(
         graph.key(*ENDS, share.alias("share"), F.lit(False).alias("is_own"))
     )
-    return pin(links.union(graph.vertices.select(graph.key("id", "id", F.lit(0.0), F.lit(True)))))
+    return stash(links.union(graph.vertices.select(graph.key("id", "id", F.lit(0.0), F.lit(True)))))
 
 
 def _starting_ranks(graph: Graph, shares: DataFrame, progress: VersionedFolder | None) -> DataFrame:

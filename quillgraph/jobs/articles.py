@@ -61,11 +61,14 @@ def scraped_articles_clean(spark: SparkSession, data: Data, out_dir: str | None
     """
     articles = read_table(spark, data, "scraped_articles")
     judged = pin(judge_articles(articles, staff_names(spark, data)))
-    out = Outputs(spark, out_dir)
-    out["missing_values"].write_csv(audit.missing_values(articles))
-    out["repeated_titles"].write_csv(audit.repetition(articles, "title", "profile_author"))
-    out["clean"].write(judged.where(F.col("status") == KEPT).drop("status"))
-    out["quarantine"].write(judged.where(F.col("status") != KEPT))
+    is_kept = F.col("status") == KEPT
+    Outputs(spark, out_dir).write(
+        tables={"clean": judged.where(is_kept).drop("status"), "quarantine": judged.where(~is_kept)},
+        csv={
+            "missing_values": audit.missing_values(articles),
+            "repeated_titles": audit.repetition(articles, "title", "profile_author"),
+        },
+    )
     return judged
 
 

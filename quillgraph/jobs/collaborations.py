@@ -18,7 +18,7 @@ from quillgraph.operators.fuzzy import best_matches, without_similar
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
 from quillgraph.operators.ranking import number_rows, with_unique_ids
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import pin, stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 from quillgraph.sources.store import Outputs
@@ -54,7 +54,7 @@ def staff_collaboration_edges(spark: SparkSession, data: Data) -> DataFrame:
 def external_collaboration_edges(spark: SparkSession, data: Data) -> DataFrame:
     """Count joint papers and citations of the outsiders who appear together on staff profiles."""
     staff = pin(cleaned_staff(spark, data))
-    return _external_edges(pin(_staff_profile_mentions(spark, data, staff).drop("owner")), staff)
+    return _external_edges(stash(_staff_profile_mentions(spark, data, staff).drop("owner")), staff)
 
 
 @job
@@ -65,8 +65,8 @@ def collaboration_graph_build(spark: SparkSession, data: Data, out_dir: str | No
     CSV files that the network jobs can read. Returns the edges with the names and titles of their ends.
     """
     staff = pin(cleaned_staff(spark, data))
-    mentions = pin(_staff_profile_mentions(spark, data, staff))
-    edges = pin(
+    mentions = stash(_staff_profile_mentions(spark, data, staff))
+    edges = stash(
         _staff_edges(mentions)
         .withColumn("origin", F.lit("staff"))
         .union(_external_edges(mentions, staff).withColumn("origin", F.lit("external")))
@@ -78,13 +78,12 @@ def collaboration_graph_build(spark: SparkSession, data: Data, out_dir: str | No
         of_end = vertices.toDF(f"{end}_id", name, f"{end}_title")
         edges = lookup(edges, of_end, name).withColumnRenamed(name, f"{end}_name")
     ends = [f"{end}_{attribute}" for attribute in ("id", "name", "title") for end in ENDS]
-    edges = pin(edges.select(*ends, "origin", "papers", "citations"))
+    edges = stash(edges.select(*ends, "origin", "papers", "citations"))
 
     audit.require_unique(vertices, "author_name")
     audit.require_empty(edges.where("src_id IS NULL OR dst_id IS NULL"), "Some edge ends are no vertices")
-    out = Outputs(spark, out_dir)
-    out["vertices"].write_csv(vertices)
-    out["edges"].write_csv(edges.select("src_id", "dst_id", "papers", "citations"))
+    edge_file = edges.select("src_id", "dst_id", "papers", "citations")
+    Outputs(spark, out_dir).write(csv={"vertices": vertices, "edges": edge_file})
     return edges
 
 
@@ -143,10 +142,10 @@ def collaboration_by_year(spark: SparkSession, data: Data) -> DataFrame:
 def papers_to_pagerank(spark: SparkSession, data: Data) -> DataFrame:
     """Go from raw author lists through cleaned names and their network to every author's PageRank."""
     lists = read_table(spark, data, "profile_papers").select("author_list").distinct()
-    mentions = pin(name_cleaner(spark, data).mentions(lists, "author_list").select("list_key", "name"))
+    mentions = stash(name_cleaner(spark, data).mentions(lists, "author_list").select("list_key", "name"))
     authors = with_unique_ids(mentions.select("name").distinct())
     groups = lookup(mentions, authors, "name").groupBy("list_key").agg(_sorted_set("id")).drop("list_key")
-    network = Graph(authors, pin(pairs_within(groups, "ids", *ENDS).distinct()))
+    network = Graph(authors, stash(pairs_within(groups, "ids", *ENDS).distinct()))
     ranked = converged_pagerank(network).join(neighbor_counts(network, network.edges), "id")
     return ranked.selectExpr("name AS author_name", "neighbors AS coauthors", "pagerank")
 

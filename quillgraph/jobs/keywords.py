@@ -60,9 +60,8 @@ def keyword_graph_build(spark: SparkSession, data: Data, out_dir: str | None = N
     edges = pin(
         network.edges.selectExpr("keyword_a", "keyword_b", "src AS keyword_1", "dst AS keyword_2", "shared_papers")
     )
-    out = Outputs(spark, out_dir)
-    out["vertices"].write_csv(network.vertices.select(F.col("id").alias("keyword_id"), "keyword"))
-    out["edges"].write_csv(edges.drop("keyword_a", "keyword_b"))
+    vertices = network.vertices.select(F.col("id").alias("keyword_id"), "keyword")
+    Outputs(spark, out_dir).write(csv={"vertices": vertices, "edges": edges.drop("keyword_a", "keyword_b")})
     return edges
 
 

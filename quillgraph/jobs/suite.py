@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,30 @@ from quillgraph.jobs.centrality import degree_centrality, pagerank_as_stored
 from quillgraph.jobs.common import FULL, INTERNAL
 from quillgraph.jobs.communities import keyword_label_propagation
 from quillgraph.jobs.structure import clustering_report
+from quillgraph.plans.concurrency import separate_session, side_by_side
 from quillgraph.registry import job
 from quillgraph.sources.catalog import GRAPH_TABLES, Data, Inputs, read_table
 from quillgraph.sources.store import Outputs
 
 
+@dataclass(frozen=True)
+class Step:
+    """A job of the suite, and the aggregate that sums up its rows for each of its scopes."""
+
+    job: Callable[..., DataFrame]
+    headline: str
+    scopes: tuple[str, ...] = (FULL, INTERNAL)
+    writes_reports: bool = False
+
+
+STEPS = (
+    Step(degree_centrality, "max(total_degree)", writes_reports=True),
+    Step(keyword_label_propagation, "count(DISTINCT community)", scopes=(FULL,)),
+    Step(clustering_report, "avg(lcc_directed)", writes_reports=True),
+    Step(pagerank_as_stored, "max(pagerank)"),
+)
+
+
 @job
 def graph_suite_run(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Stage both networks as CSV, run degree, label propagation, clustering and PageRank, and sum them up.
@@ -25,36 +45,27 @@ def graph_suite_run(spark: SparkSession, data: Data, out_dir: str | None = None)
     for one run: starting again with the same one skips what is finished and redoes the rest.
     """
     out = Outputs(spark, out_dir)
-    staged = stage_graph_files(spark, data, out)
-
-    def step(name: str, run: Callable[[str], DataFrame], headline: str, scopes: list[str]) -> DataFrame:
-        result = out[f"{name}/result"].read_or_write(lambda: run(out[name].path))
-        figures = result.groupBy("scope").agg(F.count("*").alias("result_rows"), F.expr(headline).alias("headline"))
-        expected = spark.tvf.explode(F.lit(scopes)).toDF("scope")
-        return expected.join(figures, "scope", "left").select(
-            F.lit(name).alias("job"), "scope", "result_rows", F.col("headline").cast("double")
-        )
-
-    both = [FULL, INTERNAL]
-    summaries = [
-        step("degree_centrality", lambda folder: degree_centrality(spark, staged, folder), "max(total_degree)", both),
-        step(
-            "keyword_label_propagation",
-            lambda _folder: keyword_label_propagation(spark, staged).withColumn("scope", F.lit(FULL)),
-            "count(DISTINCT community)",
-            [FULL],
-        ),
-        step("clustering_report", lambda folder: clustering_report(spark, staged, folder), "avg(lcc_directed)", both),
-        step("pagerank_as_stored", lambda _folder: pagerank_as_stored(spark, staged), "max(pagerank)", both),
-    ]
-    return reduce(DataFrame.union, summaries).fillna(0, "result_rows")
-
-
-def stage_graph_files(spark: SparkSession, data: Data, out: Outputs) -> Inputs:
-    """Write the four graph tables as CSV, unless that is done already, and return them as inputs."""
-    paths = {}
-    for table in GRAPH_TABLES:
-        folder = out[f"input/{table}"]
-        staged = folder.latest()
-        paths[table] = staged.path if staged else folder.write_csv(read_table(spark, data, table))
-    return Inputs(csv=paths)
+    paths = side_by_side(spark, *[partial(_staged_path, data, table, out) for table in GRAPH_TABLES])
+    staged = Inputs(csv=dict(zip(GRAPH_TABLES, paths)))
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(_summary, step, staged, out) for step in STEPS]))
+
+
+def _staged_path(data: Data, table: str, out: Outputs) -> str:
+    folder = out[f"input/{table}"]
+    staged = folder.latest()
+    return staged.path if staged else folder.write_csv(read_table(out.spark, data, table))
+
+
+def _summary(step: Step, staged: Inputs, out: Outputs) -> DataFrame:
+    """Run a step unless its result is there already, and sum up the stored result."""
+    name = step.job.__name__
+    result = out[f"{name}/result"]
+    if not result.has():
+        reports = {"out_dir": out[name].path} if step.writes_reports else {}
+        rows = step.job(separate_session(out.spark), staged, **reports)
+        result.write(rows if "scope" in rows.columns else rows.withColumn("scope", F.lit(FULL)))
+    figures = result.read().groupBy("scope").agg(F.count("*").alias("rows"), F.expr(step.headline).alias("headline"))
+    scopes = out.spark.tvf.explode(F.lit(list(step.scopes))).select(F.lit(name).alias("job"), F.col("col").alias("scope"))
+    return scopes.join(figures, "scope", "left").selectExpr(
+        "job", "scope", "coalesce(rows, 0) AS result_rows", "double(headline) AS headline"
+    )

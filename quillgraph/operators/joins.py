@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillgraph.plans.workspace import pin
+
 # A tile pairs about this many rows of one side with as many of the other.
 TILE_ROWS = 1024
+MAX_BROADCAST_ROWS = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -24,6 +27,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def pin_counted(table: DataFrame) -> tuple[DataFrame, int]:
+    """A table of a few numeric columns, pinned, and its rows. If those are few, it is marked for broadcast."""
+    table = pin(table)
+    count = table.count()
+    return F.broadcast(table) if count <= MAX_BROADCAST_ROWS else table, count
+
+
 def tiles(own_rows: Column, other_rows: Column, identity: Column, is_left: bool) -> Column:
     """The tiles that a row goes to when a many-to-many key is cut into a grid.
 

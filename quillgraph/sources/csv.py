@@ -13,13 +13,15 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# On reading, an empty field is null. With a null marker that no text uses, a quoted one stays empty.
+READING = {**DIALECT, "nullValue": "\0"}
 # What Spark calls a first column that has no heading.
 UNNAMED_INDEX = "_c0"
 
 
 def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
     """Read all fields as text under the file's own headings, without an unnamed index column."""
-    return spark.read.options(**DIALECT, multiLine=True).csv(path).drop(UNNAMED_INDEX)
+    return spark.read.options(**READING, multiLine=True).csv(path).drop(UNNAMED_INDEX)
 
 
 def read_by_position(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -29,7 +31,7 @@ def read_by_position(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     columns = StructType.fromDDL(schema)
     has_text = any(isinstance(column.dataType, StringType) for column in columns)
-    return spark.read.options(**DIALECT, multiLine=has_text).schema(columns).csv(path)
+    return spark.read.options(**READING, multiLine=has_text).schema(columns).csv(path)
 
 
 def read_by_heading(spark: SparkSession, path: str, schema: str) -> DataFrame:

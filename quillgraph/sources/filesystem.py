@@ -23,7 +23,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it, however the two are spelt."""
-    return _qualified(spark, path).startswith(_qualified(spark, folder))
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")
 
 
 def temporary_subfolder(spark: SparkSession, parent: str) -> str:
@@ -35,9 +35,10 @@ def temporary_subfolder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in its one full spelling, with the scheme of its file system."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString().rstrip("/") + "/"
+    return system.makeQualified(location).toString().rstrip("/")
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -12,15 +12,18 @@ import logging
 import os
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quillgraph.plans.concurrency import side_by_side
 from quillgraph.plans.workspace import shared_root
-from quillgraph.sources import csv, filesystem
+from quillgraph.sources import filesystem
+from quillgraph.sources.csv import DIALECT
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +58,7 @@ class VersionedFolder:
     def write_csv(self, rows: DataFrame) -> str:
         """Store ``rows`` as CSV files with a header and return their folder."""
         path = self._next_path(FULL)
-        rows.write.options(**MARK_SUCCESS, **csv.DIALECT).csv(path)
+        rows.write.options(**MARK_SUCCESS, **DIALECT).csv(path)
         log.info("wrote %s", path)
         return path
 
@@ -160,6 +163,14 @@ class Outputs:
     def __getitem__(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/{name}")
 
+    def write(self, tables: Mapping[str, DataFrame] | None = None, csv: Mapping[str, DataFrame] | None = None) -> None:
+        """Write new versions of several Parquet ``tables`` and ``csv`` outputs at the same time."""
+        side_by_side(
+            self.spark,
+            *[partial(self[name].write, rows) for name, rows in (tables or {}).items()],
+            *[partial(self[name].write_csv, rows) for name, rows in (csv or {}).items()],
+        )
+
 
 def _read_paths(spark: SparkSession, schema: StructType | str, paths: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)

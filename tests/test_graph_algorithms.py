@@ -150,7 +150,7 @@ def test_two_hop_measures_do_not_depend_on_who_counts_as_a_hub(spark, hub_above)
 
 
 def test_the_links_of_a_hub_are_shared_among_partitions(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "MIN_ROWS_PER_TASK", 100)
+    monkeypatch.setattr("quillgraph.graph.links.MIN_SLICE_ROWS", 100)
     monkeypatch.setattr(sizing, "SMALL_LOOP_ROWS", 0)
     star = pin(both_ways(spark.range(1, 20_001).selectExpr("0L AS src", "id AS dst")))
     with laid_out(star) as links:
@@ -160,7 +160,7 @@ def test_the_links_of_a_hub_are_shared_among_partitions(spark, monkeypatch):
 
 
 def test_loops_give_the_same_results_with_the_settings_of_a_large_graph(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "MIN_ROWS_PER_TASK", 5)
+    monkeypatch.setattr("quillgraph.graph.links.MIN_SLICE_ROWS", 5)
     monkeypatch.setattr(sizing, "SMALL_LOOP_ROWS", 0)
     edges = [(0, leaf) for leaf in range(1, 50)] + [(leaf, leaf + 2) for leaf in range(30, 58)]
     graph = graph_of(spark, range(61), edges)
