@@ -52,7 +52,8 @@ def cross_source_key(title: Column | str) -> Column:
 
 def digest(*columns: Column | str) -> Column:
     """A 128-bit stand-in for long values in shuffles and stream state. Null differs from empty."""
-    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32))
+    spelt_out = F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
+    return F.unhex(F.substring(F.sha2(spelt_out, 256), 1, 32))
 
 
 def utc_day(moment: Column | str) -> Column:

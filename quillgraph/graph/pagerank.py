@@ -71,9 +71,8 @@ def converged_pagerank(
         own_rank.alias("previous"),
         F.abs(plain_step / own_rank - 1).alias("residual"),
     )
-    shares = _shares(graph, weights, reset)
-    with laid_out(shares, graph.by) as links:
-        state = _starting_ranks(graph, shares, progress)
+    with laid_out(_shares(graph, weights, reset), graph.by) as links:
+        state = _starting_ranks(graph, links.rows, reset, progress)
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = links.carry(state).groupBy(receiver).agg(*next_state)
@@ -93,9 +92,9 @@ def _shares(graph: Graph, weights: DataFrame, reset: float) -> DataFrame:
     return stash(links.union(graph.vertices.select(graph.key("id", "id", F.lit(0.0), F.lit(True)))))
 
 
-def _starting_ranks(graph: Graph, shares: DataFrame, progress: VersionedFolder | None) -> DataFrame:
+def _starting_ranks(graph: Graph, shares: DataFrame, reset: float, progress: VersionedFolder | None) -> DataFrame:
     """The saved ranks where there are some. Else 1, or for an isolated vertex its final value."""
-    fresh = shares.groupBy(graph.key(F.col("src").alias("id"))).agg((RESET + F.sum("share")).alias("guess"))
+    fresh = shares.groupBy(graph.key("id")).agg((reset + F.sum("share")).alias("guess"))
     if not (progress and progress.has()):
         return fresh.withColumns({"pagerank": F.col("guess"), "previous": F.col("guess")})
     resumed = fresh.join(progress.read(), graph.key("id"), "left")

@@ -19,13 +19,20 @@ MAX_ROWS_PER_TASK = 4_000_000
 
 def full_width(spark: SparkSession) -> int:
     """The number of tasks for a stage that should keep the whole cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def spread(scanned: DataFrame) -> DataFrame:
-    """Hand every core a share of a scan of few files. A scan of many files is not shuffled."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 0 < len(scanned.inputFiles()) < cores else scanned
+    """Hand every core a share of a scan, or a stream's batch, that comes in few pieces.
+
+    Input that comes in many pieces, as large input does, is not shuffled.
+    """
+    spark = scanned.sparkSession
+    pieces = len(scanned.inputFiles()) or scanned.rdd.getNumPartitions()
+    return scanned.repartition(full_width(spark)) if pieces < spark.sparkContext.defaultParallelism / 2 else scanned
 
 
 def loop_settings(spark: SparkSession, rows: int) -> dict[str, str]:

@@ -58,5 +58,5 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     time to time, or Spark ends up computing with numbers of millions of digits.
     """
     folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.option(filesystem.MARK_SUCCESS, False).parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

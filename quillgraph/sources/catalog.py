@@ -46,6 +46,8 @@ SCHEMAS = {
     "keyword_links": "keyword_1 bigint, keyword_2 bigint, shared_papers double",
 }
 GRAPH_TABLES = ("author_nodes", "collaborations", "keyword_nodes", "keyword_links")
+# In these lists, later entries take precedence or yield by their place.
+PLACE_COLUMNS = {"staff": "staff_no", "author_aliases": "alias_no", "named_pairs": "pair_no"}
 
 
 @dataclass(frozen=True)
@@ -71,8 +73,9 @@ def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     Other CSV files are matched to the table's columns by heading where that is possible.
     """
     if isinstance(data, Inputs) and table in data.csv:
-        read = csv.read_by_position if table in GRAPH_TABLES else csv.read_by_heading
-        return read(spark, data.csv[table], SCHEMAS[table])
+        if table in GRAPH_TABLES:
+            return csv.read_by_position(spark, data.csv[table], SCHEMAS[table])
+        return csv.read_by_heading(spark, data.csv[table], SCHEMAS[table], PLACE_COLUMNS.get(table))
     return spark.read.schema(SCHEMAS[table]).parquet(f"{_folder(data, table)}/{table}.parquet")
 
 

@@ -34,16 +34,23 @@ def read_by_position(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**READING, multiLine=has_text).schema(columns).csv(path)
 
 
-def read_by_heading(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_by_heading(spark: SparkSession, path: str, schema: str, place_column: str | None = None) -> DataFrame:
     """Find the columns of ``schema`` by heading, ignoring case and spaces for underscores.
 
-    A file with other headings but the right number of fields is read by position.
+    If any is missing, the fields are taken by position instead, and columns beyond them are null.
+    A ``place_column`` that the file lacks is made from the order of its records.
     """
     columns = StructType.fromDDL(schema)
     rows = read_text_fields(spark, path)
-    headings = [heading.lower().replace(" ", "_") for heading in rows.columns]
-    missing = [name for name in columns.names if name not in headings]
-    if missing and len(headings) != len(columns):
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")
-    named = rows.toDF(*(columns.names if missing else headings))
-    return named.select([F.col(column.name).try_cast(column.dataType) for column in columns])
+    rows = rows.toDF(*[heading.lower().replace(" ", "_") for heading in rows.columns])
+    missing = [name for name in columns.names if name not in rows.columns]
+    if place_column in missing:
+        rows = rows.select(F.monotonically_increasing_id().alias(place_column), "*")
+        missing.remove(place_column)
+    if missing:
+        misplaced = [name for name, due in zip(rows.columns, columns.names) if name != due and name in columns.names]
+        if misplaced or len(rows.columns) > len(columns):
+            raise ValueError(f"{path} lacks the headings {', '.join(missing)}, and does not fit by position either.")
+        rows = rows.toDF(*columns.names[: len(rows.columns)])
+    absent = {name: F.lit(None) for name in columns.names if name not in rows.columns}
+    return rows.withColumns(absent).select([F.col(column.name).try_cast(column.dataType) for column in columns])

@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The write option that decides whether Spark puts a _SUCCESS file into a finished folder.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""

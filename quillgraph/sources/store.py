@@ -29,7 +29,6 @@ log = logging.getLogger(__name__)
 
 FULL = "full"
 VERSION_NAME = re.compile(r"(\d+)-(.+)")
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -51,14 +50,14 @@ class VersionedFolder:
     def write(self, rows: DataFrame, label: str = FULL) -> DataFrame:
         """Store ``rows`` as Parquet and return them as read back from there."""
         path = self._next_path(label)
-        rows.write.options(**MARK_SUCCESS).parquet(path)
+        rows.write.option(filesystem.MARK_SUCCESS, True).parquet(path)
         log.info("wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def write_csv(self, rows: DataFrame) -> str:
         """Store ``rows`` as CSV files with a header and return their folder."""
         path = self._next_path(FULL)
-        rows.write.options(**MARK_SUCCESS, **DIALECT).csv(path)
+        rows.write.option(filesystem.MARK_SUCCESS, True).options(**DIALECT).csv(path)
         log.info("wrote %s", path)
         return path
 

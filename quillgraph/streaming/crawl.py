@@ -9,7 +9,7 @@ from quillgraph.functions.text import digest, is_blank, utc_day, whole_number
 from quillgraph.jobs.pages import articles
 from quillgraph.jobs.papers import PROFILE_PAPER, current_citations, latest_visit
 from quillgraph.operators.records import csv_records, unpack
-from quillgraph.plans.sizing import full_width
+from quillgraph.plans.sizing import spread
 from quillgraph.plans.workspace import pin
 from quillgraph.registry import job
 from quillgraph.sources.catalog import LISTING_COLUMNS, Data, stream_table
@@ -18,6 +18,10 @@ from quillgraph.sources.store import KeyedTable, Outputs, keep_greatest
 from quillgraph.streaming.runner import FILES_PER_BATCH, batch_label, catch_up, keep_current, source_options
 
 ARTICLE_FIELDS = ("title", "authors", "citation", "pub_date")
+ARTICLES_SCHEMA = (
+    "url string, fetched_at timestamp_ltz, page_id bigint, "
+    "title string, authors string, citation string, pub_date string"
+)
 VISITS_SCHEMA = "research_name string, paper string, scraped_at timestamp_ltz, citations bigint"
 TOTALS_SCHEMA = "research_name string, papers bigint, total_citations bigint, last_scraped_at timestamp_ltz"
 LATE_AFTER_DAYS = 3
@@ -28,14 +32,15 @@ def stream_article_pages(
     spark: SparkSession, data: Data, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the latest good fetch of every article in the table ``articles``, in whatever order pages arrive."""
-    pages = stream_table(spark, data, "stored_pages", source_options(files_per_batch))
-    found = articles(pages.repartition(full_width(spark), "page_id"))
-    found = found.select("url", "page_id", "fetched_at", *ARTICLE_FIELDS)
-    latest_fetch = keep_greatest("fetched_at", "page_id", *ARTICLE_FIELDS)
     out = Outputs(spark, out_dir)
-    table = KeyedTable(out["articles"], found.schema, ["url"], latest_fetch)
-    catch_up(found, out, lambda rows, batch: table.upsert(latest_fetch(rows.groupBy("url")), batch_label(batch)))
-    return table.read().select(found.columns)
+    latest_fetch = keep_greatest("fetched_at", "page_id", *ARTICLE_FIELDS)
+    table = KeyedTable(out["articles"], ARTICLES_SCHEMA, ["url"], latest_fetch)
+
+    def store(pages: DataFrame, batch: int) -> None:
+        table.upsert(latest_fetch(articles(spread(pages)).groupBy("url")), batch_label(batch))
+
+    catch_up(stream_table(spark, data, "stored_pages", source_options(files_per_batch)), out, store)
+    return table.read().select("url", "page_id", "fetched_at", *ARTICLE_FIELDS)
 
 
 @job

@@ -11,6 +11,7 @@ from quillgraph.plans import sizing
 from quillgraph.sources.store import KeyedTable, Outputs, keep_greatest
 
 FILES_PER_BATCH = 10_000
+# Unless this is set, Spark starts one task per file just to look up the files of a batch.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # State without a watermark only grows, so it is kept on disk unless the session says otherwise.
 STATE_SETTINGS = {
@@ -34,8 +35,8 @@ def catch_up(stream: DataFrame, out: Outputs, store: Callable[[DataFrame, int],
     number and the same rows, so ``store`` has to be safe to repeat.
     """
     spark = stream.sparkSession
-    # Spark would start one task per file just to look up the files of a batch.
-    wanted = {**STATE_SETTINGS, LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
+    width = str(sizing.full_width(spark))
+    wanted = {**STATE_SETTINGS, sizing.SHUFFLE_PARTITIONS: width, LISTING_TASKS: width}
     unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
     with sizing.applied(spark, unset):

@@ -110,6 +110,10 @@ def build(seed: int = 1) -> dict[str, list]:
     def with_repeats(rows: list) -> list:
         return rows + chance.choices(rows, k=len(rows) // 8)
 
+    def with_near_repeat(listings: list) -> list:
+        *fields, seen, loaded = listings[0]
+        return [*listings, (*fields, seen + timedelta(microseconds=1), loaded)]
+
     owners = [*NAMES[:4], "Ben O'Dale", "Cy McTarv", "Ира Волк", "Li", "Una Reed", " "]
     staff = [*owners[:2], *owners[4:8], "cy MCTARV", "A. Brook", "Hal, Jr", "Brook,", ",", NAMES[26], "New Comer", ""]
     aliases = [
@@ -122,7 +126,7 @@ def build(seed: int = 1) -> dict[str, list]:
     return {
         "staff": [(no, name, None, None, None, pick(JOB_TITLES)) for no, name in enumerate(staff)],
         "author_aliases": [(no, *entry) for no, entry in enumerate(aliases)],
-        "profile_papers": with_repeats([listing() for _ in range(160)]),
+        "profile_papers": with_near_repeat(with_repeats([listing() for _ in range(160)])),
         "scraped_articles": with_repeats([article() for _ in range(200)]),
         "repository_records": with_repeats([record() for _ in range(60)]),
         "stored_pages": [page(page_id) for page_id in range(80)],

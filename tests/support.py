@@ -51,6 +51,7 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 
 def run_sql(statement: str, data: str) -> pa.Table:
     with duckdb.connect() as connection:
+        connection.sql("SET enable_progress_bar = false")
         for table in SCHEMAS:
             connection.sql(f"CREATE VIEW {table} AS SELECT * FROM '{data}/{table}.parquet'")
         return pa.table(connection.sql(statement))

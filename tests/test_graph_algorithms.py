@@ -103,10 +103,11 @@ def test_components_of_long_chains(spark):
     assert_same_rows(found, [(vertex, *component) for vertex, component in expected.items()])
 
 
-def test_nearest_seed_along_a_long_chain(spark):
-    edges = [(vertex, vertex + 1) for vertex in range(90) if vertex != 85] + [(10, 12), (70, 91), (91, 73)]
-    expected = graphs.nearest(graphs.neighbors(range(93), edges), [0, 44])
-    found = nearest_seed(graph_of(spark, range(93), edges), F.col("id").isin(0, 44))
+def test_nearest_seed_along_long_chains_with_forks_and_rings(spark):
+    chains = [(vertex, vertex + 1) for vertex in range(2000) if vertex != 1985]
+    edges = [*chains, (10, 12), (70, 2001), (2001, 73), (300, 900), (1986, 2000), (1985, 1900)]
+    expected = graphs.nearest(graphs.neighbors(range(2003), edges), [0, 45])
+    found = nearest_seed(graph_of(spark, range(2003), edges), F.col("id").isin(0, 45))
     assert_same_rows(found, [(vertex, *path) for vertex, path in expected.items()])
 
 
