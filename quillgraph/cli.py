@@ -44,17 +44,20 @@ def _add_options(command: argparse.ArgumentParser, function: Job) -> None:
         if name == "data":
             command.add_argument("--data", help="folder of <table>.parquet")
             command.add_argument(
-                "--csv", type=_csv_input, action="append", default=[], metavar="TABLE=PATH", help="read a table from CSV"
+                "--csv", type=_csv_input, action="append", default=[], metavar="TABLE=PATH", help="a table as CSV"
             )
         elif name == "folder":
             command.add_argument("--folder", required=True, help="folder of export files")
         elif name not in ("spark", "out_dir"):
             flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, type=type(parameter.default), default=parameter.default, help="default %(default)s")
+            default = parameter.default
+            command.add_argument(flag, type=type(default), default=default, help=f"default {default}")
     command.add_argument("--out", help="folder for the result and the job's other output")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    command.add_argument("--conf", type=_assignment, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+    command.add_argument(
+        "--conf", type=_assignment, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
 
 
 def _assignment(text: str) -> tuple[str, str]:

@@ -7,6 +7,7 @@ The state is then read once per step, and many steps fit in one plan between two
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,19 +31,23 @@ def incremental_pagerank(graph: Graph, tolerance: float = 0.0001, reset: float =
     weights = graph.edges.groupBy(graph.key(*ENDS)).agg(F.count("*").alias("weight"))
     receiver = graph.key(F.col("dst").alias("id"))
     sends = F.col("increment") > tolerance
+    is_own, gathered = F.col("is_own"), F.col("earlier") + F.col("increment")
+    is_used = is_own | sends
     next_state = (
-        F.sum(F.when(sends, F.col("increment") * F.col("share")).otherwise(0.0)).alias("increment"),
-        F.sum(F.when(F.col("is_own"), F.col("earlier") + F.col("increment"))).alias("earlier"),
+        F.sum(F.col("increment") * F.col("share")).alias("increment"),
+        F.sum(F.when(is_own, gathered).otherwise(0.0)).alias("earlier"),
     )
     state = graph.vertices.select(graph.key("id", F.lit(reset).alias("increment"), F.lit(0.0).alias("earlier")))
+    # Vertices that fall silent leave the state with what they have gathered, so the late steps move little.
+    silent = []
     with laid_out(_shares(graph, weights, reset), graph.by) as links:
-        while True:
+        while not silent or state.count():
             for _ in range(STEPS_PER_CHECKPOINT):
-                state = links.carry(state).groupBy(receiver).agg(*next_state)
+                state = links.carry(state).where(is_used).groupBy(receiver).agg(*next_state)
             state = pin(state)
-            if not state.where(sends).count():
-                break
-    ranks = state.select(graph.key("id", (F.col("earlier") + F.col("increment")).alias("pagerank")))
+            silent.append(state.where(~sends))
+            state = state.where(sends)
+        ranks = pin(reduce(DataFrame.union, silent).groupBy(graph.key("id")).agg(F.sum(gathered).alias("pagerank")))
     return graph.annotate(_scaled_to_mean_one(graph, ranks))
 
 

@@ -73,7 +73,8 @@ def collaboration_graph_build(spark: SparkSession, data: Data, out_dir: str | No
     )
     names = edges.select(F.explode(F.array(*PAIR)).alias("name")).distinct()
     titled_names = names.join(staff, "name", "left").fillna(EXTERNAL_TITLE, "job_title")
-    vertices = number_rows(titled_names, ["name"], "id").selectExpr("id AS author_id", "name AS author_name", "job_title")
+    numbered = number_rows(titled_names, ["name"], "author_id")
+    vertices = numbered.selectExpr("author_id", "name AS author_name", "job_title")
     for name, end in zip(PAIR, ENDS):
         of_end = vertices.toDF(f"{end}_id", name, f"{end}_title")
         edges = lookup(edges, of_end, name).withColumnRenamed(name, f"{end}_name")
@@ -134,7 +135,8 @@ def collaboration_by_year(spark: SparkSession, data: Data) -> DataFrame:
         "new_pairs": pairs.groupBy(*PAIR).agg(F.min("pub_year").alias("pub_year")),
         "staff_pairs": yearly_pairs("staff_names"),
     }
-    events = reduce(DataFrame.union, [rows.select("pub_year", F.lit(kind).alias("kind")) for kind, rows in counted.items()])
+    tagged = [rows.select("pub_year", F.lit(kind).alias("kind")) for kind, rows in counted.items()]
+    events = reduce(DataFrame.union, tagged)
     return events.groupBy("pub_year").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in counted])
 
 

@@ -113,7 +113,8 @@ class CoauthorEdges:
             .when(F.expr("papers = old_papers AND citations = old_citations"), "unchanged")
             .otherwise("updated")
         )
-        return self.read().join(before, list(PAIR), "left").select(*PAIR, "papers", "citations", outcome.alias("outcome"))
+        compared = self.read().join(before, list(PAIR), "left")
+        return compared.select(*PAIR, "papers", "citations", outcome.alias("outcome"))
 
 
 def _gains(known: DataFrame, new: DataFrame) -> DataFrame:

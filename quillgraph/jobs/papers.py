@@ -57,8 +57,9 @@ def distinct_papers(spark: SparkSession, data: Data) -> DataFrame:
 @job
 def profile_impact(spark: SparkSession, data: Data) -> DataFrame:
     """Give each profile's papers, its total, mean and highest citations, and its h-index."""
-    # The window runs over a profile's distinct counts, of which n take n * (n - 1) / 2 citations.
-    histogram = current_citations(read_table(spark, data, "profile_papers")).groupBy("research_name", "citations").count()
+    papers = current_citations(read_table(spark, data, "profile_papers"))
+    histogram = papers.groupBy("research_name", "citations").count()
+    # The window sees only a profile's distinct counts, and n of them take n * (n - 1) / 2 citations.
     cited_as_often = F.sum("count").over(Window.partitionBy("research_name").orderBy(F.desc("citations")))
     total = F.sum(F.col("citations") * F.col("count"))
     return (

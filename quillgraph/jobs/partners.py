@@ -50,7 +50,7 @@ def staff_collaboration_mix(spark: SparkSession, data: Data) -> DataFrame:
             (F.count_if(is_colleague) / F.count("*")).alias("internal_share"),
         )
     )
-    everybody = authors.annotate(mix, internal_partners=0, external_partners=0, internal_weight=0.0, external_weight=0.0)
+    everybody = authors.annotate(mix, internal_partners=0, external_partners=0, internal_weight=0, external_weight=0)
     return by_author(everybody.where(is_internal()), "author_name", *mix.columns[1:])
 
 

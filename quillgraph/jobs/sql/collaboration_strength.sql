@@ -5,7 +5,8 @@ WITH
     FROM ties
     GROUP BY ALL
 )
-SELECT author_id, coalesce(sum(papers), 0)::BIGINT AS total_papers, coalesce(sum(citations), 0)::BIGINT AS total_citations,
+SELECT author_id, coalesce(sum(papers), 0)::BIGINT AS total_papers,
+       coalesce(sum(citations), 0)::BIGINT AS total_citations,
        coalesce(sum(tie), 0) AS strength, first(other_id ORDER BY tie DESC, other_id) AS top_partner_id,
        max(tie) AS top_partner_weight
 FROM people

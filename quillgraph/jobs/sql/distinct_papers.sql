@@ -6,7 +6,8 @@ WITH
     FROM listings
     WHERE paper IS NOT NULL
 )
-SELECT paper, first(title ORDER BY title_rows DESC, title) AS title, first(venue ORDER BY venue_rows DESC, venue) AS venue,
+SELECT paper, first(title ORDER BY title_rows DESC, title) AS title,
+       first(venue ORDER BY venue_rows DESC, venue) AS venue,
        min(year) AS first_year, max(citations) AS citations, count(*) AS listings,
        list_sort(list(DISTINCT research_name)) AS profiles
 FROM counted

@@ -4,7 +4,8 @@ WITH ids AS (
     SELECT 'keywords', keyword_id FROM keyword_nodes
 ),
 links AS (
-    SELECT 'authors' AS graph, src_id AS a, dst_id AS b, papers IS NULL OR citations IS NULL AS lacks FROM collaborations
+    SELECT 'authors' AS graph, src_id AS a, dst_id AS b, papers IS NULL OR citations IS NULL AS lacks
+    FROM collaborations
     UNION ALL
     SELECT 'keywords', keyword_1, keyword_2, shared_papers IS NULL FROM keyword_links
 ),

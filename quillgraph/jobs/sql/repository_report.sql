@@ -4,7 +4,8 @@ WITH kept AS (
     FROM repository_records
     WHERE title IS NOT NULL AND research_name IN (SELECT trim(staff.researcher, ' ') FROM staff)
 )
-SELECT section, row_number() OVER (PARTITION BY section ORDER BY count(*) DESC, label) AS place, label, count(*) AS records
+SELECT section, row_number() OVER (PARTITION BY section ORDER BY count(*) DESC, label) AS place,
+       label, count(*) AS records
 FROM kept UNPIVOT (label FOR section IN (researcher, subject, faculty))
 GROUP BY section, label
 QUALIFY section = 'researcher' OR place <= if(section = 'subject', 20, 10)

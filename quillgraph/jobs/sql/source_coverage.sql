@@ -1,5 +1,6 @@
 WITH papers AS (
-    SELECT replace(lower(trim(research_name, ' ')), '''', '’') AS person, rtrim(ltrim(lower(title), ' '), ' .') AS paper,
+    SELECT replace(lower(trim(research_name, ' ')), '''', '’') AS person,
+           rtrim(ltrim(lower(title), ' '), ' .') AS paper,
            bool_or(on_profile) AS listed, bool_or(NOT on_profile) AS deposited
     FROM (
         SELECT research_name, title, true AS on_profile FROM profile_papers

@@ -65,7 +65,7 @@ def _summary(step: Step, staged: Inputs, out: Outputs) -> DataFrame:
         rows = step.job(separate_session(out.spark), staged, **reports)
         result.write(rows if "scope" in rows.columns else rows.withColumn("scope", F.lit(FULL)))
     figures = result.read().groupBy("scope").agg(F.count("*").alias("rows"), F.expr(step.headline).alias("headline"))
-    scopes = out.spark.tvf.explode(F.lit(list(step.scopes))).select(F.lit(name).alias("job"), F.col("col").alias("scope"))
+    scopes = out.spark.tvf.explode(F.lit(list(step.scopes))).toDF("scope").withColumn("job", F.lit(name))
     return scopes.join(figures, "scope", "left").selectExpr(
         "job", "scope", "coalesce(rows, 0) AS result_rows", "double(headline) AS headline"
     )

@@ -39,7 +39,9 @@ def author_name_conflicts(spark: SparkSession, data: Data) -> DataFrame:
         .agg(F.count("*").alias("bearers"), F.min("author_id").alias("lowest_id"))
         .withColumn("name_key", name_key("author_name"))
     )
-    groups = spellings.groupBy("name_key").agg(F.sum("bearers").alias("group_size"), F.min("lowest_id").alias("first_id"))
+    groups = spellings.groupBy("name_key").agg(
+        F.sum("bearers").alias("group_size"), F.min("lowest_id").alias("first_id")
+    )
     conflicts = lookup(spellings, groups.where("group_size > 1"), "name_key", "inner").selectExpr(
         "author_name", "name_key", "group_size", "first_id", "bearers > 1 AS breaks_constraint"
     )
@@ -70,7 +72,9 @@ def merge_job_titles(authors: DataFrame, staff: DataFrame) -> DataFrame:
     keyed = authors.withColumn("key", name_key("author_name"))
     title = F.coalesce("title", "job_title")
     outcome = F.when(title.eqNullSafe(F.col("job_title")), "unchanged").otherwise("updated")
-    known = lookup(keyed, listed, "key").select("author_id", "author_name", title.alias("job_title"), outcome.alias("outcome"))
+    known = lookup(keyed, listed, "key").select(
+        "author_id", "author_name", title.alias("job_title"), outcome.alias("outcome")
+    )
 
     next_id = authors.agg(F.coalesce(F.max("author_id") + 1, F.lit(0))).scalar()
     newcomers = number_rows(listed.join(keyed.select("key").distinct(), "key", "left_anti"), ["name"], "number")

@@ -16,6 +16,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Splitting and cleaning text is costly per byte, so small shuffles are still worth many tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The jobs run many short, similar stages, which should share compiled code and start with little memory.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.buffer.pageSize": "8m",
     # Spark drops a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.

@@ -87,7 +87,8 @@ def stream_citation_totals(
     def store(listings: DataFrame, batch: int) -> None:
         seen = pin(current_citations(listings))
         known = visits.read(only=seen).select(*PROFILE_PAPER, F.struct("scraped_at", "citations").alias("old"))
-        newer = seen.join(known, list(PROFILE_PAPER), "left").where("old IS NULL OR struct(scraped_at, citations) > old")
+        compared = seen.join(known, list(PROFILE_PAPER), "left")
+        newer = compared.where("old IS NULL OR struct(scraped_at, citations) > old")
         changes = newer.selectExpr(
             "research_name",
             "bigint(old IS NULL) AS papers",

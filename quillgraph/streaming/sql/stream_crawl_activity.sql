@@ -1,4 +1,5 @@
-SELECT make_timestamp(epoch_us(scraped_at))::DATE AS visit_day, count(*) AS row_count, count(DISTINCT p) AS distinct_rows,
+SELECT make_timestamp(epoch_us(scraped_at))::DATE AS visit_day, count(*) AS row_count,
+       count(DISTINCT p) AS distinct_rows,
        count(DISTINCT research_name) AS profiles,
        count(*) FILTER (loaded_on - make_timestamp(epoch_us(scraped_at))::DATE >= 3) AS late_rows,
        count(*) FILTER (

@@ -20,7 +20,10 @@ TITLES = [
     'Say "hi", then\nleave', "A rather long study of rivers and their banks",
     "A rather long study of rivers and thier banks.", "...", "", "  ", None,
 ]
-COUNTS = ["0", "3", "007", "12", "12*", "1,204", "-1", " 3", "3.0", "4\n", "999999999", "1234567890", "٣", "", "Unknown", None]
+COUNTS = [
+    "0", "3", "007", "12", "12*", "1,204", "-1", " 3", "3.0", "4\n", "999999999", "1234567890", "٣", "",
+    "Unknown", None,
+]
 YEARS = ["2012", "2015", "2017", "2019", "2021", "0007", "85", "1963", "2022", "2020\n", "Unknown", None]
 KEYWORDS = [
     "graphs; Trees", "GRAPHS;trees;graphs", " graphs \n;\trivers; deep\r\n water", "a, b; trees", "deep water; rivers",
@@ -28,6 +31,7 @@ KEYWORDS = [
 ]
 PATHS = ["A > B", "A > B > C. A > D. ", "A", " E > B.  UNSPECIFIED. ", "A.B > C", "UNSPECIFIED", "", None]
 JOB_TITLES = ["Professor", "Lecturer", "Unkown", "Unkown", "Unknown", " Unkown", "(none)", None]
+ORIGINS = ["staff", "external"]
 ORCID_CELLS = [
     "Brook, Ada, ORCID: 9000-0000-0000-001X, O'Dale, Ben, ORCID: 9000-0000-0000-0028",
     "Brook, A., ORCID: 9000-0000-0000-001X, and others",
@@ -41,7 +45,8 @@ START = datetime(2021, 8, 30, 23, 30, tzinfo=timezone.utc)
 
 
 def article_row(heading: str, value: str) -> str:
-    return f'<div class="gs_scl"><div class="gsc_oci_field">{heading}</div><div class="gsc_oci_value">{value}</div></div>'
+    cells = f'<div class="gsc_oci_field">{heading}</div><div class="gsc_oci_value">{value}</div>'
+    return f'<div class="gs_scl">{cells}</div>'
 
 
 BODIES = [
@@ -49,7 +54,8 @@ BODIES = [
     "<span title='a > b' id='gsc_prf_in'>Ben <span>O&#x27;Dale</span>, PhD</span><p class='x gsc_prf_il y'> </p>",
     '<DIV ID=gsc_prf_in></DIV><div class="gsc_prf_ils">not this</div><div data-class="gsc_prf_il">nor this</div>',
     '<div id="gsc_prf_inner">no</div><!-- <div id="gsc_prf_in">hidden</div> --><p data-id="gsc_oci_title">no</p>',
-    '<div id="gsc_oci_title">[PDF] <a href="u" class="gsc_oci_title_link">On <i>x</i> &lt;b&gt; &zcaron;&nbsp;</a></div>'
+    '<div id="gsc_oci_title">[PDF] '
+    + '<a href="u" class="gsc_oci_title_link">On <i>x</i> &lt;b&gt; &zcaron;&nbsp;</a></div>'
     + article_row("Authors", "Ada Brook,\r\n <div>Li</div> Jr")
     + article_row("Authors", "Second")
     + article_row(" Total&#32;citations ", '<div><a href="/c">Cited by 12</a></div> <span>2019</span>')
@@ -79,12 +85,15 @@ def build(seed: int = 1) -> dict[str, list]:
     def listing() -> tuple:
         seen = moment()
         loaded: date = seen.date() + timedelta(days=pick([0, 2, 3, 28]))
-        return pick(owners), pick(TITLES), author_list(), pick(["V 1", "W", "", None]), pick(COUNTS), pick(YEARS), seen, loaded
+        owner = pick(owners)
+        paper = pick(TITLES), author_list(), pick(["V 1", "W", "", None]), pick(COUNTS), pick(YEARS)
+        return owner, *paper, seen, loaded
 
     def article() -> tuple:
         publisher = pick(["Press", "Press", "Press", "Ã‰ditions", "Itâ€™s", "Unknown", None])
         owner = pick([pick(owners), pick(owners), author_list()])
-        return pick(TITLES), author_list(), pick(COUNTS), pick(["Unknown", " "]), publisher, pick(["J", None]), pick(YEARS), owner
+        paper = pick(TITLES), author_list(), pick(COUNTS), pick(["Unknown", " "])
+        return *paper, publisher, pick(["J", None]), pick(YEARS), owner
 
     def record() -> dict:
         return {
@@ -118,7 +127,8 @@ def build(seed: int = 1) -> dict[str, list]:
     staff = [*owners[:2], *owners[4:8], "cy MCTARV", "A. Brook", "Hal, Jr", "Brook,", ",", NAMES[26], "New Comer", ""]
     aliases = [
         ("A. Brook", "Ada Brooks"), (" A. Brook ", " Ada Brook "), ("Adah Brook", "A. Brook"), ("Li", "Li"),
-        ("Vic Stone", "vic mcstone"), ("wil marsh", "Yan Moss"), ("Yan Moss", " "), ("Lian Li", "Li"), ("Una Reed", "ada brook"),
+        ("Vic Stone", "vic mcstone"), ("wil marsh", "Yan Moss"), ("Yan Moss", " "), ("Lian Li", "Li"),
+        ("Una Reed", "ada brook"),
     ]
     ids = [2**40, -5, 0, *range(3, 60, 2)]
     chain = list(zip(ids[22:29], ids[23:30]))
@@ -131,7 +141,7 @@ def build(seed: int = 1) -> dict[str, list]:
         "repository_records": with_repeats([record() for _ in range(60)]),
         "stored_pages": [page(page_id) for page_id in range(80)],
         "named_pairs": [
-            (no, pick(["staff", "external"]), pick([*NAMES[:14], None]), pick([*NAMES, None]), pick(COUNTS), pick(COUNTS))
+            (no, pick(ORIGINS), pick([*NAMES[:14], None]), pick([*NAMES, None]), pick(COUNTS), pick(COUNTS))
             for no in range(120)
         ],
         "author_nodes": [(vertex, pick([*NAMES, *TITLES[8:9], None]), pick(JOB_TITLES)) for vertex in ids],

@@ -62,7 +62,8 @@ def fuzzy_staff_match(data):
 
 @expected
 def name_variant_clusters(data):
-    mentions = Counter(n for row in table_rows(data, "profile_papers", "author_list") for n in names.plain_names(row[0]))
+    lists = table_rows(data, "profile_papers", "author_list")
+    mentions = Counter(name for (author_list,) in lists for name in names.plain_names(author_list))
     around = graphs.neighbors(mentions, [pair for pair in combinations(mentions, 2) if names.similar(*pair)])
     for name, count in mentions.items():
         cluster = graphs.distances(around, name)
@@ -146,7 +147,8 @@ def nearest_staff_distance(data):
 @expected
 def keyword_label_propagation(data):
     keywords = dict(table_rows(data, "keyword_nodes"))
-    label = graphs.labels(keywords, [(a, b, 1) for a, b, _ in graphs.among(keywords, table_rows(data, "keyword_links"))])
+    edges = graphs.among(keywords, table_rows(data, "keyword_links"))
+    label = graphs.labels(keywords, [(a, b, 1) for a, b, _ in edges])
     return [(vertex, keyword, label[vertex]) for vertex, keyword in keywords.items()]
 
 

@@ -18,7 +18,10 @@ from tests.support import assert_same_rows, frame, stored_csv, tuples, write_tab
 
 # These files are made up, with their faults, for the tests.
 REPOSITORY_FILES = [
-    ("Ada_Brook.csv", '\ufeffResearch Name,Title,Extra,title\r\nAda Brook,"Two\r\nlines, ""quoted"" \\",x,second\r\n\r\n'),
+    (
+        "Ada_Brook.csv",
+        '\ufeffResearch Name,Title,Extra,title\r\nAda Brook,"Two\r\nlines, ""quoted"" \\",x,second\r\n\r\n',
+    ),
     ("Zoë_O’Dale.csv", '\nKeywords,Research name\n" a;\nb ",\ntoo few\none,too,many\n"",Zoë'),
     ("Header_Only.csv", "Title,Venue\n"),
     ("Empty.csv", "\ufeff"),
@@ -39,7 +42,8 @@ def test_any_well_formed_file_is_cut_as_pythons_parser_cuts_it(spark):
     for number in range(200):
         text = io.StringIO()
         for _ in range(chance.randrange(5)):
-            fields = ["".join(chance.choices('ab ,"\n\r\\é', k=chance.randrange(4))) for _ in range(chance.randrange(4))]
+            width = chance.randrange(4)
+            fields = ["".join(chance.choices('ab ,"\n\r\\é', k=chance.randrange(4))) for _ in range(width)]
             csv.writer(text, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
         files.append((str(number), chance.choice(["", "\ufeff"]) + text.getvalue()))
     found = csv_records(frame(spark, files, "file_name string, content string"))
@@ -84,7 +88,10 @@ def test_profiles_are_accounted_for_per_staff_row(spark, tmp_path):
 
 
 def test_positions_are_found_by_their_exact_headings(spark, tmp_path):
-    files = [("a.csv", '\ufeff,Researcher,Position\n0,Ada,"Head, R&D"\n1,Ben\n'), ("b.csv", "Position,researcher\nDean,Cy\n")]
+    files = [
+        ("a.csv", '\ufeff,Researcher,Position\n0,Ada,"Head, R&D"\n1,Ben\n'),
+        ("b.csv", "Position,researcher\nDean,Cy\n"),
+    ]
     rows = exports.positions_csv_load(spark, folder_of(tmp_path, files))
     assert_same_rows(rows, [("a.csv", "Ada", "Head, R&D"), ("b.csv", None, "Dean")])
 

@@ -126,7 +126,8 @@ def test_stream_in_shuffled_batches_with_a_stop(spark, awkward, tmp_path, name,
     with stopped_after(writes):
         all_jobs()[name](spark, tmp_path, tmp_path / "out", files_per_batch=1)
     deliver(2)
-    assert_same_rows(all_jobs()[name](spark, tmp_path, tmp_path / "out", files_per_batch=1), expected_rows(name, awkward))
+    result = all_jobs()[name](spark, tmp_path, tmp_path / "out", files_per_batch=1)
+    assert_same_rows(result, expected_rows(name, awkward))
 
 
 def test_every_landing_file_is_taken_once_however_old(spark, tmp_path):
