@@ -15,7 +15,7 @@ from quillgraph.operators.pairs import pairs_within
 from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
-from quillgraph.sources.store import KeyedTable, Outputs
+from quillgraph.sources.store import KeyedTable, Outputs, add_up
 
 CURRENT_PAPERS_SCHEMA = (
     "research_name string, paper string, citations bigint, scraped_at timestamp_ltz, "
@@ -85,7 +85,7 @@ class CoauthorEdges:
         self._spark = out.spark
         self._cleaner = cleaner
         self._teams = out["teams"]
-        self._edges = KeyedTable(out["edges"], EDGES_SCHEMA, PAIR, _add_counts)
+        self._edges = KeyedTable(out["edges"], EDGES_SCHEMA, PAIR, add_up("papers", "citations"))
 
     def has(self, delivery: str) -> bool:
         """Whether the delivery of this name has been merged."""
@@ -131,10 +131,6 @@ def _gains(known: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _add_counts(edges: GroupedData) -> DataFrame:
-    return edges.agg(F.sum("papers").alias("papers"), F.sum("citations").alias("citations"))
-
-
 def _merge_visits(visits: GroupedData) -> DataFrame:
     return visits.agg(
         F.max(F.struct("scraped_at", "citations"))["citations"].alias("citations"),

@@ -152,6 +152,11 @@ def keep_greatest(*columns: str) -> Callable[[GroupedData], DataFrame]:
     return merge
 
 
+def add_up(*columns: str) -> Callable[[GroupedData], DataFrame]:
+    """A merge rule: changes are amounts to add, so no upsert may be made twice."""
+    return lambda rows: rows.agg(*[F.sum(column).alias(column) for column in columns])
+
+
 class Outputs:
     """The output folder of one job. Without ``out_dir`` it is a new one in the shared folder."""
 

@@ -10,12 +10,12 @@ from quillgraph.jobs.pages import articles
 from quillgraph.jobs.papers import PROFILE_PAPER, current_citations, latest_visit
 from quillgraph.operators.records import csv_records, unpack
 from quillgraph.plans.sizing import spread
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import LISTING_COLUMNS, Data, stream_table
 from quillgraph.sources.folders import watch_folder
-from quillgraph.sources.store import KeyedTable, Outputs, keep_greatest
-from quillgraph.streaming.runner import FILES_PER_BATCH, batch_label, catch_up, keep_current, source_options
+from quillgraph.sources.store import KeyedTable, Outputs, add_up, keep_greatest
+from quillgraph.streaming.runner import FILES_PER_BATCH, catch_up, first_seen, source_options
 
 ARTICLE_FIELDS = ("title", "authors", "citation", "pub_date")
 ARTICLES_SCHEMA = (
@@ -24,6 +24,7 @@ ARTICLES_SCHEMA = (
 )
 VISITS_SCHEMA = "research_name string, paper string, scraped_at timestamp_ltz, citations bigint"
 TOTALS_SCHEMA = "research_name string, papers bigint, total_citations bigint, last_scraped_at timestamp_ltz"
+ACTIVITY_FIGURES = ("row_count", "distinct_rows", "profiles", "late_rows", "bad_rows")
 LATE_AFTER_DAYS = 3
 
 
@@ -36,8 +37,8 @@ def stream_article_pages(
     latest_fetch = keep_greatest("fetched_at", "page_id", *ARTICLE_FIELDS)
     table = KeyedTable(out["articles"], ARTICLES_SCHEMA, ["url"], latest_fetch)
 
-    def store(pages: DataFrame, batch: int) -> None:
-        table.upsert(latest_fetch(articles(spread(pages)).groupBy("url")), batch_label(batch))
+    def store(pages: DataFrame, batch: str) -> None:
+        table.upsert(latest_fetch(articles(spread(pages)).groupBy("url")), batch)
 
     catch_up(stream_table(spark, data, "stored_pages", source_options(files_per_batch)), out, store)
     return table.read().select("url", "page_id", "fetched_at", *ARTICLE_FIELDS)
@@ -57,15 +58,15 @@ def append_profile_files(files: DataFrame, out_dir: str | None = None) -> DataFr
     rejected_text = F.when(F.size("fields") != len(LISTING_COLUMNS), F.col("record")).alias("record")
     records = csv_records(files).select("file_name", *unpack("fields", LISTING_COLUMNS), rejected_text)
 
-    def store(rows: DataFrame, batch: int) -> None:
-        rows = pin(rows)
+    def store(rows: DataFrame, batch: str) -> None:
+        rows = stash(rows)
         parts = {
             "records": rows.where("record IS NULL").drop("record"),
             "quarantine": rows.select("file_name", "record").dropna(),
         }
         for table, part in parts.items():
-            if not out[table].has(batch_label(batch)):
-                out[table].write(part, batch_label(batch))
+            if not out[table].has(batch):
+                out[table].write(part, batch)
 
     catch_up(records, out, store)
     return out["records"].read_all(records.drop("record").schema)
@@ -84,8 +85,8 @@ def stream_citation_totals(
     visits = KeyedTable(out["visits"], VISITS_SCHEMA, PROFILE_PAPER, latest_visit)
     totals = KeyedTable(out["totals"], TOTALS_SCHEMA, ["research_name"], _add_totals)
 
-    def store(listings: DataFrame, batch: int) -> None:
-        seen = pin(current_citations(listings))
+    def store(listings: DataFrame, batch: str) -> None:
+        seen = stash(current_citations(listings))
         known = visits.read(only=seen).select(*PROFILE_PAPER, F.struct("scraped_at", "citations").alias("old"))
         compared = seen.join(known, list(PROFILE_PAPER), "left")
         newer = compared.where("old IS NULL OR struct(scraped_at, citations) > old")
@@ -96,9 +97,9 @@ def stream_citation_totals(
             "scraped_at AS last_scraped_at",
         )
         # Totals go first: once the visits are stored, a repeated batch no longer sees its changes.
-        if not totals.has(batch_label(batch)):
-            totals.upsert(_add_totals(changes.groupBy("research_name")), batch_label(batch))
-        visits.upsert(seen, batch_label(batch))
+        if not totals.has(batch):
+            totals.upsert(_add_totals(changes.groupBy("research_name")), batch)
+        visits.upsert(seen, batch)
 
     catch_up(stream_table(spark, data, "profile_papers", source_options(files_per_batch)), out, store)
     return totals.read()
@@ -109,24 +110,36 @@ def stream_crawl_activity(
     spark: SparkSession, data: Data, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the volume, repeats, late deliveries and unusable rows of each day of the crawl in ``activity``."""
-    listings = stream_table(spark, data, "profile_papers", source_options(files_per_batch))
-    visit_day = utc_day("scraped_at").alias("visit_day")
+    out = Outputs(spark, out_dir)
+    schema = ", ".join(["visit_day date", *[f"{figure} bigint" for figure in ACTIVITY_FIGURES]])
+    activity = KeyedTable(out["activity"], schema, ["visit_day"], add_up(*ACTIVITY_FIGURES))
+
+    def store(listings: DataFrame, batch: str) -> None:
+        if activity.has(batch):
+            return
+        dated = listings.withColumn("visit_day", utc_day("scraped_at"))
+        sightings = dated.select(
+            "visit_day", digest(*listings.columns).alias("row"), digest("research_name").alias("profile")
+        )
+        novelties = first_seen(sightings.unpivot("visit_day", None, "kind", "digest"), out["seen"], batch)
+        activity.upsert(_daily_activity(dated, novelties), batch)
+
+    catch_up(stream_table(spark, data, "profile_papers", source_options(files_per_batch)), out, store)
+    return activity.read()
+
+
+def _daily_activity(listings: DataFrame, novelties: DataFrame) -> DataFrame:
+    """What a batch adds to each day, given the rows and profiles that are new to the day."""
     is_bad = is_blank("title") | is_blank("author_list") | whole_number("citation_count").isNull()
     arrivals = listings.select(
-        visit_day,
+        "visit_day",
         F.lit("arrival").alias("kind"),
-        (F.datediff("loaded_on", utc_day("scraped_at")) >= LATE_AFTER_DAYS).alias("is_late"),
+        (F.datediff("loaded_on", "visit_day") >= LATE_AFTER_DAYS).alias("is_late"),
         is_bad.alias("is_bad"),
     )
-    first_sightings = (
-        listings.select(visit_day, digest(*listings.columns).alias("row"), digest("research_name").alias("profile"))
-        .unpivot("visit_day", None, "kind", "digest")
-        .dropDuplicates()
-        .drop("digest")
-    )
     kind = F.col("kind")
-    activity = (
-        arrivals.unionByName(first_sightings, allowMissingColumns=True)
+    return (
+        arrivals.unionByName(novelties, allowMissingColumns=True)
         .groupBy("visit_day")
         .agg(
             F.count_if(kind == "arrival").alias("row_count"),
@@ -136,7 +149,6 @@ def stream_crawl_activity(
             F.count_if("is_bad").alias("bad_rows"),
         )
     )
-    return keep_current(activity, ["visit_day"], Outputs(spark, out_dir), "activity")
 
 
 def _add_totals(totals: GroupedData) -> DataFrame:

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgraph.functions.text import digest
 from quillgraph.graph.model import ENDS
-from quillgraph.jobs.common import by_author, stored_authors
+from quillgraph.jobs.common import stored_authors
 from quillgraph.jobs.keywords import keyword_pairs, keyword_papers
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, stream_table
-from quillgraph.sources.store import Outputs
-from quillgraph.streaming.runner import FILES_PER_BATCH, keep_current, source_options
+from quillgraph.sources.store import KeyedTable, Outputs, add_up
+from quillgraph.streaming.runner import FILES_PER_BATCH, catch_up, first_seen, source_options
+
+DEGREES_SCHEMA = "author_id bigint, total_degree bigint, partners bigint"
+KEYWORD_EDGES_SCHEMA = "keyword_a string, keyword_b string, shared_papers bigint"
 
 
 @job
@@ -19,18 +23,26 @@ def stream_author_degrees(
     spark: SparkSession, data: Data, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each author's edges and distinct partners in the table ``degrees`` as collaborations arrive."""
-    arriving = stream_table(spark, data, "collaborations", source_options(files_per_batch))
-    network = stored_authors(spark, data).with_edges(arriving.select("src_id", "dst_id").toDF(*ENDS)).without_dangling()
-    events = network.edges.withColumn("is_new_pair", F.lit(False)).union(
-        network.simple_edges().withColumn("is_new_pair", F.lit(True))
-    )
-    counts = (
-        events.select(F.explode(F.array(*ENDS)).alias("id"), "is_new_pair")
-        .groupBy("id")
-        .agg(F.count_if(~F.col("is_new_pair")).alias("total_degree"), F.count_if("is_new_pair").alias("partners"))
-    )
-    named = by_author(counts.join(network.vertices, "id"), "author_name", "total_degree", "partners")
-    return keep_current(named, ["author_id"], Outputs(spark, out_dir), "degrees")
+    authors = stored_authors(spark, data)
+    out = Outputs(spark, out_dir)
+    degrees = KeyedTable(out["degrees"], DEGREES_SCHEMA, ["author_id"], add_up("total_degree", "partners"))
+
+    def store(collaborations: DataFrame, batch: str) -> None:
+        if degrees.has(batch):
+            return
+        arrived = authors.with_edges(collaborations.select("src_id", "dst_id").toDF(*ENDS)).without_dangling()
+        new_pairs = first_seen(arrived.simple_edges(), out["seen_pairs"], batch)
+        gains = (
+            arrived.edges.withColumn("is_pair", F.lit(False))
+            .union(new_pairs.withColumn("is_pair", F.lit(True)))
+            .withColumn("author_id", F.explode(F.array(*ENDS)))
+            .groupBy("author_id")
+            .agg(F.count_if(~F.col("is_pair")).alias("total_degree"), F.count_if("is_pair").alias("partners"))
+        )
+        degrees.upsert(gains, batch)
+
+    catch_up(stream_table(spark, data, "collaborations", source_options(files_per_batch)), out, store)
+    return authors.vertices.selectExpr("id AS author_id", "author_name").join(degrees.read(), "author_id")
 
 
 @job
@@ -38,6 +50,16 @@ def stream_keyword_pairs(
     spark: SparkSession, data: Data, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the keyword co-occurrence counts in the table ``edges``; a paper that arrives again adds nothing."""
-    records = stream_table(spark, data, "repository_records", source_options(files_per_batch))
-    pairs = keyword_pairs(keyword_papers(records))
-    return keep_current(pairs, ["keyword_a", "keyword_b"], Outputs(spark, out_dir), "edges")
+    out = Outputs(spark, out_dir)
+    edges = KeyedTable(out["edges"], KEYWORD_EDGES_SCHEMA, ["keyword_a", "keyword_b"], add_up("shared_papers"))
+
+    def store(records: DataFrame, batch: str) -> None:
+        if edges.has(batch):
+            return
+        papers = keyword_papers(records).withColumn("paper", digest("title", "keywords"))
+        new_papers = first_seen(papers.select("paper"), out["seen_papers"], batch)
+        edges.upsert(keyword_pairs(papers.join(new_papers, "paper", "left_semi")), batch)
+
+    arriving = stream_table(spark, data, "repository_records", source_options(files_per_batch))
+    catch_up(arriving.select("title", "keywords"), out, store)
+    return edges.read()

@@ -2,25 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from quillgraph.operators.joins import lookup
 from quillgraph.plans import sizing
-from quillgraph.sources.store import KeyedTable, Outputs, keep_greatest
+from quillgraph.plans.workspace import stash
+from quillgraph.sources.store import Outputs, VersionedFolder
 
 FILES_PER_BATCH = 10_000
 # Unless this is set, Spark starts one task per file just to look up the files of a batch.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-# State without a watermark only grows, so it is kept on disk unless the session says otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def source_options(files_per_batch: int) -> dict[str, str]:
@@ -28,33 +21,30 @@ def source_options(files_per_batch: int) -> dict[str, str]:
     return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "365000d"}
 
 
-def catch_up(stream: DataFrame, out: Outputs, store: Callable[[DataFrame, int], None]) -> None:
-    """Hand ``store`` each batch of new or changed rows with its number, until no input is left.
+def catch_up(stream: DataFrame, out: Outputs, store: Callable[[DataFrame, str], None]) -> None:
+    """Hand ``store`` each batch of new rows with a label of its own, until no input is left.
 
     Progress is kept in ``progress``. After a stop, the unfinished batch comes again with the same
-    number and the same rows, so ``store`` has to be safe to repeat.
+    label and the same rows, so ``store`` has to be safe to repeat.
     """
     spark = stream.sparkSession
-    width = str(sizing.full_width(spark))
-    wanted = {**STATE_SETTINGS, sizing.SHUFFLE_PARTITIONS: width, LISTING_TASKS: width}
-    unset = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
-    writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
-    with sizing.applied(spark, unset):
-        writer.start(checkpointLocation=out["progress"].path).awaitTermination()
+    writer = stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"batch-{number}"))
+    with sizing.applied(spark, {LISTING_TASKS: str(sizing.full_width(spark))}):
+        writer.trigger(availableNow=True).start(checkpointLocation=out["progress"].path).awaitTermination()
 
 
-def keep_current(totals: DataFrame, key: Sequence[str], out: Outputs, table: str) -> DataFrame:
-    """Upsert the rows of a streaming aggregation into a stored table as they change, and return it."""
-    values = [column for column in totals.columns if column not in key]
+def first_seen(rows: DataFrame, seen: VersionedFolder, batch: str) -> DataFrame:
+    """The distinct ``rows`` of a batch that no earlier batch had. They are added to ``seen``.
 
-    def numbered(rows: DataFrame, batch: int) -> DataFrame:
-        return rows.withColumn("batch", F.lit(batch).cast("bigint"))
-
-    stored = KeyedTable(out[table], numbered(totals, 0).schema, key, keep_greatest("batch", *values))
-    catch_up(totals, out, lambda changed, batch: stored.upsert(numbered(changed, batch), batch_label(batch)))
-    return stored.read().select(totals.columns)
+    A batch that comes again gets the same answer as before.
+    """
 
+    def unseen() -> DataFrame:
+        if not seen.has():
+            return rows.distinct()
+        distinct = stash(rows.distinct())
+        # Looking the batch up from the side of the history lets a small batch leave that unshuffled.
+        repeats = lookup(seen.read_all(rows.schema), distinct, rows.columns, "left_semi")
+        return lookup(distinct, repeats, rows.columns, "left_anti")
 
-def batch_label(batch: int) -> str:
-    """The label under which the output of a batch is stored."""
-    return f"batch-{batch}"
+    return seen.read_or_write(unseen, batch)
