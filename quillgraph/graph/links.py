@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quillgraph.operators.joins import pin_counted
 from quillgraph.plans import sizing
-from quillgraph.plans.workspace import pin
 
 MIN_SLICE_ROWS = 100_000
 
@@ -66,9 +66,9 @@ def laid_out(links: DataFrame, by: Sequence[str] = (), states_per_vertex: int =
 
 
 def _hubs(rows: DataFrame, key: list[str], count: int, slice_rows: int) -> DataFrame | None:
-    """The sources that fill over half a partition. That makes at most two per partition to broadcast."""
+    """The sources that fill over half a partition. There can be two per partition at most."""
     if count <= slice_rows:
         return None
     slices = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-    hubs = slices.where("_slices > 1")
-    return None if hubs.isEmpty() else F.broadcast(pin(hubs))
+    hubs, found = pin_counted(slices.where("_slices > 1"))
+    return hubs if found else None

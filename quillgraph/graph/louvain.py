@@ -92,7 +92,7 @@ def _sweep(links: Links, state: DataFrame, total: float, permits: Iterable[Colum
     )
     others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0.0)
     gain = F.col("pull") - F.col("strength") * others / total
-    offer = F.struct(gain.alias("gain"), "is_own", (-F.col("label")).alias("precedence"), "label", "volume")
+    offer = F.struct(gain.alias("gain"), "is_own", F.bitwise_not("label").alias("precedence"), "label", "volume")
     choice = (F.max(offer).alias("best"), F.max(F.when(F.col("is_own"), offer)).alias("own"))
     volume = F.sum("strength").alias("volume")
     for may_move in permits:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgraph.operators.joins import lookup
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 
 ENDS = ("src", "dst")
 
@@ -52,9 +52,9 @@ class Graph:
         """The same vertices with other edges."""
         return replace(self, edges=edges)
 
-    def pinned(self) -> Graph:
+    def stashed(self) -> Graph:
         """The graph with its edges computed once, for use by several algorithms."""
-        return self.with_edges(pin(self.edges))
+        return self.with_edges(stash(self.edges))
 
     def at_ends(self, edges: DataFrame, values: DataFrame, how: str = "inner") -> DataFrame:
         """Add the columns of a table keyed by ``id`` to ``edges``, as ``src_<name>`` and ``dst_<name>``."""

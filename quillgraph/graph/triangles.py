@@ -17,7 +17,7 @@ from quillgraph.graph.model import ENDS, Graph, both_ways
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
 from quillgraph.operators.ranking import top_per_group
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 
 
 def local_clustering(graph: Graph) -> DataFrame:
@@ -27,9 +27,9 @@ def local_clustering(graph: Graph) -> DataFrame:
     it is half the undirected one where each edge is stored one way only.
     """
     stored = graph.with_edges(graph.edges.withColumn("ascends", F.expr("src < dst")))
-    edges = pin(stored.simple_edges((F.min("ascends") != F.max("ascends")).alias("two_way")))
+    edges = stash(stored.simple_edges((F.min("ascends") != F.max("ascends")).alias("two_way")))
     neighbors = neighbor_counts(graph, edges)
-    fans = pin(
+    fans = stash(
         _towards_hubs(graph, edges, neighbors)
         .groupBy(graph.key("src"))
         .agg(
@@ -89,7 +89,7 @@ def estimate_clustering(graph: Graph, wedge_budget: int = 250_000, relative_erro
     as those around a hub are many and nearly all open. That sample is widened until its standard
     error is at most ``relative_error``, so rare triangles are not missed.
     """
-    edges = pin(graph.simple_edges())
+    edges = stash(graph.simple_edges())
     vertices = graph.vertices.count()
     width = math.isqrt(2 * wedge_budget // max(vertices, 1)) + 2
     around = _test_wedges(both_ways(edges), edges, width)

@@ -11,7 +11,7 @@ from quillgraph.jobs.common import staff_names
 from quillgraph.operators import audit
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.ranking import rank_descending
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 from quillgraph.sources.store import Outputs
@@ -23,7 +23,7 @@ GARBLED_TEXT = "Ã|â€"
 KEPT = "kept"
 
 
-def judge_articles(articles: DataFrame, staff: DataFrame) -> DataFrame:
+def screen_articles(articles: DataFrame, staff: DataFrame) -> DataFrame:
     """Add to each article its ``researcher``, its ``citations`` as a number, and a ``status``.
 
     Some owner cells hold a whole author list or scraps around the name. The first of its entries
@@ -60,24 +60,24 @@ def scraped_articles_clean(spark: SparkSession, data: Data, out_dir: str | None
     ``missing_values`` and ``repeated_titles``.
     """
     articles = read_table(spark, data, "scraped_articles")
-    judged = pin(judge_articles(articles, staff_names(spark, data)))
+    screened = stash(screen_articles(articles, staff_names(spark, data)))
     is_kept = F.col("status") == KEPT
     Outputs(spark, out_dir).write(
-        tables={"clean": judged.where(is_kept).drop("status"), "quarantine": judged.where(~is_kept)},
+        tables={"clean": screened.where(is_kept).drop("status"), "quarantine": screened.where(~is_kept)},
         csv={
             "missing_values": audit.missing_values(articles),
             "repeated_titles": audit.repetition(articles, "title", "profile_author"),
         },
     )
-    return judged
+    return screened
 
 
 @job
 def author_citation_report(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the researchers by the total and the mean citations of their clean articles."""
-    judged = judge_articles(read_table(spark, data, "scraped_articles"), staff_names(spark, data))
+    screened = screen_articles(read_table(spark, data, "scraped_articles"), staff_names(spark, data))
     totals = (
-        judged.where(F.col("status") == KEPT)
+        screened.where(F.col("status") == KEPT)
         .groupBy("researcher")
         .agg(
             F.count("*").alias("papers"),
@@ -86,4 +86,4 @@ def author_citation_report(spark: SparkSession, data: Data) -> DataFrame:
         )
         .withColumn("mean_citations", F.try_divide("total_citations", "cited_papers"))
     )
-    return rank_descending(pin(totals), {"total_citations": "total_rank", "mean_citations": "mean_rank"})
+    return rank_descending(stash(totals), {"total_citations": "total_rank", "mean_citations": "mean_rank"})

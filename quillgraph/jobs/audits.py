@@ -12,7 +12,7 @@ from quillgraph.graph.degrees import integrity
 from quillgraph.jobs.common import stored_authors, stored_keywords
 from quillgraph.operators import audit
 from quillgraph.operators.ranking import rank_descending
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 
@@ -44,7 +44,7 @@ def duplicate_title_audit(spark: SparkSession, data: Data) -> DataFrame:
 def scraped_value_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the values of the scraped articles' short columns by frequency; faulty ones stand out."""
     counts = audit.value_counts(read_table(spark, data, "scraped_articles"), COUNTED_COLUMNS)
-    return rank_descending(pin(counts), {"row_count": "count_rank"}, by=["column_name"])
+    return rank_descending(stash(counts), {"row_count": "count_rank"}, by=["column_name"])
 
 
 @job

@@ -18,7 +18,7 @@ from quillgraph.operators.fuzzy import best_matches, without_similar
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
 from quillgraph.operators.ranking import number_rows, with_unique_ids
-from quillgraph.plans.workspace import pin, stash
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 from quillgraph.sources.store import Outputs
@@ -53,7 +53,7 @@ def staff_collaboration_edges(spark: SparkSession, data: Data) -> DataFrame:
 @job
 def external_collaboration_edges(spark: SparkSession, data: Data) -> DataFrame:
     """Count joint papers and citations of the outsiders who appear together on staff profiles."""
-    staff = pin(cleaned_staff(spark, data))
+    staff = stash(cleaned_staff(spark, data))
     return _external_edges(stash(_staff_profile_mentions(spark, data, staff).drop("owner")), staff)
 
 
@@ -64,7 +64,7 @@ def collaboration_graph_build(spark: SparkSession, data: Data, out_dir: str | No
     Vertices are numbered in name order. Once checked, ``vertices`` and ``edges`` are written as the
     CSV files that the network jobs can read. Returns the edges with the names and titles of their ends.
     """
-    staff = pin(cleaned_staff(spark, data))
+    staff = stash(cleaned_staff(spark, data))
     mentions = stash(_staff_profile_mentions(spark, data, staff))
     edges = stash(
         _staff_edges(mentions)
@@ -118,7 +118,7 @@ def collaboration_by_year(spark: SparkSession, data: Data) -> DataFrame:
     listings = read_table(spark, data, "profile_papers")
     lists = listings.select(four_digit_year("pub_year").alias("pub_year"), "author_list").dropna().distinct()
     staff = cleaned_staff(spark, data).select("name", F.col("name").alias("staff_name"))
-    groups = pin(
+    groups = stash(
         lookup(name_cleaner(spark, data).mentions(lists, "author_list"), staff, "name")
         .groupBy("pub_year", "list_key")
         .agg(_sorted_set("name"), _sorted_set("staff_name"))
@@ -191,7 +191,7 @@ def _staff_edges(mentions: DataFrame) -> DataFrame:
 
 
 def _external_edges(mentions: DataFrame, staff: DataFrame) -> DataFrame:
-    staff_spellings = best_matches(pin(mentions.select("name").distinct()), staff.select("name"))
+    staff_spellings = best_matches(stash(mentions.select("name").distinct()), staff.select("name"))
     outsiders = lookup(mentions, staff_spellings, "name", "left_anti")
     return _per_pair(pairs_within(teams(outsiders), "names", *PAIR))
 

@@ -10,7 +10,7 @@ from quillgraph.graph.louvain import louvain
 from quillgraph.graph.model import Graph, both_ways
 from quillgraph.jobs.common import author_network, by_author, is_internal, stored_authors, stored_keywords
 from quillgraph.operators.ranking import first_by
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data
 
@@ -28,7 +28,7 @@ def keyword_communities_weighted(spark: SparkSession, data: Data, steps: int = 1
     network = stored_keywords(spark, data).without_dangling()
     weight = F.col("shared_papers")
     usable = network.with_edges(network.edges.where((weight > 0) & (weight < float("inf"))))
-    network = network.with_edges(pin(usable.simple_edges(F.sum(weight).alias("shared_papers"))))
+    network = network.with_edges(stash(usable.simple_edges(F.sum(weight).alias("shared_papers"))))
     labelled = propagate_labels(network, steps, weight)
 
     is_inner = F.expr("src < dst AND src_community = dst_community")

@@ -80,7 +80,7 @@ def network_view_export(spark: SparkSession, data: Data, out_dir: str | None = N
 
     Writes the tables ``nodes`` and ``edges``.
     """
-    internal = stored_authors(spark, data).subgraph(is_internal()).pinned()
+    internal = stored_authors(spark, data).subgraph(is_internal()).stashed()
     ranked = incremental_pagerank(internal.with_edges(both_ways(internal.edges)))
     coded = lookup(ranked, title_codes(read_table(spark, data, "author_nodes")), "job_title")
     out = Outputs(spark, out_dir)

@@ -13,7 +13,7 @@ from quillgraph.functions.text import EXTERNAL_TITLE, whole_number
 from quillgraph.jobs.common import collaboration_weight
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.records import csv_records, unpack
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources import filesystem
 from quillgraph.sources.catalog import LISTING_COLUMNS, REPOSITORY_COLUMNS, Data, read_table
@@ -72,7 +72,7 @@ def load_profile_files(files: DataFrame, staff: DataFrame, out_dir: str | None =
     expected = staff.select(
         "staff_no", F.concat(F.translate(F.trim("researcher"), " ", "_"), F.lit(".csv")).alias("file_name")
     )
-    files = pin(files.join(expected, "file_name", "left_semi"))
+    files = stash(files.join(expected, "file_name", "left_semi"))
     out = Outputs(files.sparkSession, out_dir)
     loaded, rejected = _set_aside(csv_records(files), F.col("fits_header"), unpack("fields", LISTING_COLUMNS), out)
     loaded = out["records"].write(loaded)
@@ -105,7 +105,7 @@ def load_edge_files(files: DataFrame, out_dir: str | None = None) -> DataFrame:
     for name in EDGE_COUNTS:
         status = status.when(numbers[name].isNull() & (F.col(name) != EXTERNAL_TITLE), "bad_value")
     is_ok = F.col("status") == "ok"
-    judged = pin(
+    screened = stash(
         csv_records(files)
         .select("*", *unpack("fields", names))
         .withColumn("status", status.otherwise("ok"))
@@ -113,9 +113,9 @@ def load_edge_files(files: DataFrame, out_dir: str | None = None) -> DataFrame:
         .select("file_name", *names, collaboration_weight().alias("weight"), "status", "record")
     )
     out = Outputs(files.sparkSession, out_dir)
-    out["edges"].write(judged.where(is_ok).drop("status", "record"))
-    out["quarantine"].write(judged.where(~is_ok).select("file_name", "status", "record"))
-    return judged.drop("record")
+    out["edges"].write(screened.where(is_ok).drop("status", "record"))
+    out["quarantine"].write(screened.where(~is_ok).select("file_name", "status", "record"))
+    return screened.drop("record")
 
 
 def _read_apart_from(spark: SparkSession, folder: str, out_dir: str | None) -> DataFrame:
@@ -128,6 +128,6 @@ def _set_aside(
     records: DataFrame, accept: Column, columns: list[Column], out: Outputs
 ) -> tuple[DataFrame, DataFrame]:
     """The ``columns`` of the accepted records, and the text of the others as written to the quarantine."""
-    parsed = pin(records.select("file_name", *columns, F.when(~accept, F.col("record")).alias("record")))
+    parsed = stash(records.select("file_name", *columns, F.when(~accept, F.col("record")).alias("record")))
     rejected = out["quarantine"].write(parsed.select("file_name", "record").dropna())
     return parsed.where("record IS NULL").drop("record"), rejected

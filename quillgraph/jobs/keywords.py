@@ -14,7 +14,7 @@ from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
 from quillgraph.operators.ranking import number_rows, top_per_group
 from quillgraph.operators.set_similarity import count_shared, jaccard_pairs
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 from quillgraph.sources.store import Outputs
@@ -57,7 +57,7 @@ def keyword_graph_build(spark: SparkSession, data: Data, out_dir: str | None = N
     Writes ``vertices`` and ``edges`` as the CSV files that the keyword jobs can read.
     """
     network = keyword_network(read_table(spark, data, "repository_records"))
-    edges = pin(
+    edges = stash(
         network.edges.selectExpr("keyword_a", "keyword_b", "src AS keyword_1", "dst AS keyword_2", "shared_papers")
     )
     vertices = network.vertices.select(F.col("id").alias("keyword_id"), "keyword")
@@ -78,7 +78,7 @@ def repository_topic_communities(spark: SparkSession, data: Data, steps: int = 1
 @job
 def researcher_expertise(spark: SparkSession, data: Data, top: int = 5) -> DataFrame:
     """Describe each staff member by their most used keywords, preferring those that few others use."""
-    usage = pin(
+    usage = stash(
         _staff_records(spark, data)
         .select("research_name", "title", "keywords")
         .distinct()
@@ -99,7 +99,7 @@ def topic_peers(spark: SparkSession, data: Data, min_jaccard: float = 0.3) -> Da
     keywords = records.select("owner", F.explode(keyword_set("keywords")).alias("item")).distinct()
     deposits = records.select("owner", F.col("id_code").alias("item")).dropna().distinct()
     pair = ["name_a", "name_b"]
-    peers = pin(jaccard_pairs(keywords, min_jaccard).toDF(*pair, "shared_keywords", "jaccard"))
+    peers = stash(jaccard_pairs(keywords, min_jaccard).toDF(*pair, "shared_keywords", "jaccard"))
     joint = count_shared(peers.select(pair), *pair, deposits, "shared_deposits")
     return peers.join(joint, pair, "left").fillna(0, "shared_deposits")
 

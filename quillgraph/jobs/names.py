@@ -16,7 +16,7 @@ from quillgraph.operators.containment import possible_containments
 from quillgraph.operators.fuzzy import best_matches, similar_pairs
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.ranking import heaviest, with_unique_ids
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 
@@ -74,8 +74,8 @@ def author_lists_rewrite(spark: SparkSession, data: Data) -> DataFrame:
 @job
 def fuzzy_staff_match(spark: SparkSession, data: Data, threshold: int = SAME_SPELLING) -> DataFrame:
     """Decide for every cleaned author name which staff member it spells, if any."""
-    names = pin(author_names_clean(spark, data).select(F.col("clean_name").alias("name")).distinct())
-    matches = best_matches(names, pin(cleaned_staff(spark, data).select("name")), threshold)
+    names = stash(author_names_clean(spark, data).select(F.col("clean_name").alias("name")).distinct())
+    matches = best_matches(names, stash(cleaned_staff(spark, data).select("name")), threshold)
     matched = names.join(matches, "name", "left").toDF("author_name", "staff_name", "similarity")
     return matched.withColumn("is_external", F.col("staff_name").isNull())
 
@@ -92,7 +92,7 @@ def name_variant_clusters(spark: SparkSession, data: Data, threshold: int = SAME
     links = similar_pairs(spellings.select("spelling"), threshold=threshold)
     for text, end in zip(("left_text", "right_text"), ENDS):
         links = lookup(links, spellings.select("spelling", "id").toDF(text, end), text)
-    clustered = pin(connected_components(Graph(spellings, links)))
+    clustered = stash(connected_components(Graph(spellings, links)))
     canonical = clustered.groupBy("component").agg(heaviest("spelling", "mentions").alias("canonical"))
     return lookup(clustered, canonical, "component").select(
         "spelling", "mentions", "canonical", F.col("component_size").alias("cluster_size")

@@ -12,7 +12,7 @@ from quillgraph.operators.joins import lookup
 from quillgraph.operators.ranking import rank_descending
 from quillgraph.plans.evaluation import once
 from quillgraph.plans.sizing import spread
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 from quillgraph.sources.store import Outputs
@@ -92,7 +92,7 @@ def profile_header_extract(spark: SparkSession, data: Data, out_dir: str | None
     """
     headers = profile_headers(spread(read_table(spark, data, "stored_pages")))
     corrections = last_authors(read_table(spark, data, "author_aliases")).toDF("shown_name", "corrected")
-    researchers = pin(
+    researchers = stash(
         lookup(headers, corrections, "shown_name").select(
             "page_id", "shown_name", F.coalesce("corrected", "shown_name").alias("researcher"), "position_text"
         )
@@ -109,7 +109,7 @@ def article_page_extract(spark: SparkSession, data: Data, out_dir: str | None =
 
     Writes ``articles`` as CSV.
     """
-    table = pin(articles(spread(read_table(spark, data, "stored_pages"))).drop("url", "fetched_at"))
+    table = stash(articles(spread(read_table(spark, data, "stored_pages"))).drop("url", "fetched_at"))
     Outputs(spark, out_dir)["articles"].write_csv(table)
     return table
 
@@ -132,7 +132,7 @@ def pages_to_citation_ranking(spark: SparkSession, data: Data) -> DataFrame:
         .where("profile_id != ''")
     )
     names = profile_headers(pages).groupBy(profile_id).agg(latest("shown_name"))
-    return rank_descending(pin(names.join(totals, "profile_id", "right")), {"total_citations": "citation_rank"})
+    return rank_descending(stash(names.join(totals, "profile_id", "right")), {"total_citations": "citation_rank"})
 
 
 def _having(pages: DataFrame, element_id: str) -> DataFrame:

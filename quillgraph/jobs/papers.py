@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from quillgraph.functions.text import count_or_zero, four_digit_year, whole_number
 from quillgraph.jobs.common import titled
 from quillgraph.operators.ranking import heaviest
-from quillgraph.plans.workspace import pin
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 from quillgraph.sources.store import keep_greatest
@@ -31,24 +30,16 @@ def current_citations(listings: DataFrame) -> DataFrame:
 @job
 def distinct_papers(spark: SparkSession, data: Data) -> DataFrame:
     """Collapse the listings into one record per paper, with its usual title and venue."""
-    variants = pin(
-        titled(read_table(spark, data, "profile_papers"))
-        .groupBy("paper", "title", "venue", "research_name")
-        .agg(
-            F.min(four_digit_year("pub_year")).alias("first_year"),
-            F.max(whole_number("citation_count")).alias("citations"),
-            F.count("*").alias("listings"),
-        )
-    )
+    listings = titled(read_table(spark, data, "profile_papers"))
 
     def most_frequent(column: str) -> DataFrame:
-        counts = variants.dropna(subset=column).groupBy("paper", column).agg(F.sum("listings").alias("listings"))
-        return counts.groupBy("paper").agg(heaviest(column, "listings").alias(column))
+        counts = listings.dropna(subset=column).groupBy("paper", column).count()
+        return counts.groupBy("paper").agg(heaviest(column, "count").alias(column))
 
-    totals = variants.groupBy("paper").agg(
-        F.min("first_year").alias("first_year"),
-        F.max("citations").alias("citations"),
-        F.sum("listings").alias("listings"),
+    totals = listings.groupBy("paper").agg(
+        F.min(four_digit_year("pub_year")).alias("first_year"),
+        F.max(whole_number("citation_count")).alias("citations"),
+        F.count("*").alias("listings"),
         F.sort_array(F.collect_set("research_name")).alias("profiles"),
     )
     return most_frequent("title").join(most_frequent("venue"), "paper", "left").join(totals, "paper")

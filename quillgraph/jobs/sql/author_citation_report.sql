@@ -1,9 +1,9 @@
 WITH
--- include: judged_articles
+-- include: screened_articles
 , totals AS (
     SELECT researcher, count(*) AS papers, count(citations) AS cited_papers,
            sum(citations)::BIGINT AS total_citations, total_citations / cited_papers AS mean_citations
-    FROM judged
+    FROM screened
     WHERE status = 'kept'
     GROUP BY researcher
 )

@@ -1,3 +1,3 @@
 WITH
--- include: judged_articles
-SELECT * FROM judged
+-- include: screened_articles
+SELECT * FROM screened

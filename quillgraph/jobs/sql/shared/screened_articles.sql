@@ -8,7 +8,7 @@ owners AS (
     WHERE trim(entry, ' ') IN (SELECT trim(researcher, ' ') FROM staff)
     GROUP BY profile_author
 ),
-judged AS (
+screened AS (
     SELECT *, CASE WHEN regexp_full_match(citation, '[0-9]{1,9}') THEN citation::BIGINT END AS citations,
            CASE
                WHEN researcher IS NULL THEN 'bad_author'

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.graph.components import connected_components
-from quillgraph.graph.distances import estimate_reach, nearest_seed
+from quillgraph.graph.degrees import neighbor_counts
+from quillgraph.graph.distances import estimate_reach, nearest_seed, surroundings
 from quillgraph.graph.triangles import estimate_clustering, local_clustering, overall_clustering
 from quillgraph.graph.two_hop import Neighborhoods, ball_sizes
 from quillgraph.jobs.common import author_network, by_author, in_scopes, is_internal, stored_authors
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data
 from quillgraph.sources.store import Outputs
@@ -23,7 +24,7 @@ def clustering_report(spark: SparkSession, data: Data, out_dir: str | None = Non
     Each scope's mean directed coefficient is reported in ``global_coefficients``.
     """
     measured = local_clustering(in_scopes(stored_authors(spark, data)))
-    report = pin(by_author(measured, "author_name", "neighbors", "triangles", "lcc_directed", "lcc_undirected"))
+    report = stash(by_author(measured, "author_name", "neighbors", "triangles", "lcc_directed", "lcc_undirected"))
     means = report.groupBy("scope").agg(F.avg("lcc_directed").alias("global_coefficient"))
     Outputs(spark, out_dir)["global_coefficients"].write_csv(means)
     return report
@@ -55,6 +56,21 @@ def two_hop_neighborhoods(spark: SparkSession, data: Data) -> DataFrame:
     return by_author(sizes, "neighbors", "ball_vertices", "ball_edges")
 
 
+@job
+def leading_staff_surroundings(spark: SparkSession, data: Data, top: int = 10, max_hops: int = 2) -> DataFrame:
+    """Cut out the network around each of the internal researchers with the most collaborators, for drawing.
+
+    There is one row per such ``centre_id`` and pair of collaborators nearby, with their hops from the centre.
+    """
+    network = author_network(spark, data)
+    network = network.with_edges(network.simple_edges()).stashed()
+    staff = neighbor_counts(network, network.edges).join(network.vertices.where(is_internal()), "id", "left_semi")
+    around = surroundings(network, staff.orderBy(F.desc("neighbors"), "id").limit(top), max_hops)
+    return around.triplets("hops").selectExpr(
+        "centre AS centre_id", "src AS src_id", "src_hops", "dst AS dst_id", "dst_hops"
+    )
+
+
 @job
 def approx_reach(spark: SparkSession, data: Data, max_hops: int = 4) -> DataFrame:
     """Estimate how many people each researcher reaches within one, two and more hops."""

@@ -9,7 +9,7 @@ from quillgraph.functions.names import name_key
 from quillgraph.jobs.common import by_author, in_scopes, stored_authors
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.ranking import number_rows
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 from quillgraph.sources.store import Outputs
@@ -57,7 +57,7 @@ def job_title_upsert(spark: SparkSession, data: Data, out_dir: str | None = None
     """
     table = Outputs(spark, out_dir)["vertices"]
     stored = table.read_or_write(lambda: read_table(spark, data, "author_nodes"))
-    merged = pin(merge_job_titles(stored, read_table(spark, data, "staff")))
+    merged = stash(merge_job_titles(stored, read_table(spark, data, "staff")))
     table.write(merged.drop("outcome"))
     return merged
 

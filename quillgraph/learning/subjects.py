@@ -11,7 +11,7 @@ from quillgraph.jobs.repository import LEVEL_SEPARATOR
 from quillgraph.learning.terms import learn_vocabulary, words
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.ranking import number_rows
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 from quillgraph.sources.store import Outputs
@@ -37,7 +37,7 @@ def subject_field_classifier(
     trains = F.col("field").isNotNull() & ~F.col("pub_year").eqNullSafe(held_out_year)
     training, others = records.where(trains), records.where(~trains)
     fields = number_rows(training.groupBy("field").count(), [F.desc("count"), "field"], "label").drop("count")
-    predictions = pin(_predict(training, fields, others.select(*PAPER).distinct()))
+    predictions = stash(_predict(training, fields, others.select(*PAPER).distinct()))
 
     commonest = fields.where("label = 0").agg(F.max("field")).scalar()
     accuracy = lookup(others.dropna(subset="field"), predictions, PAPER).select(
@@ -56,7 +56,7 @@ def _predict(training: DataFrame, fields: DataFrame, papers: DataFrame) -> DataF
         return papers.selectExpr(*PAPER, "string(NULL) AS predicted_field", "double(NULL) AS confidence")
     # The empty word gives a record without any words something to count.
     bag = F.array_append(words(), "").alias("words")
-    examples = pin(lookup(training, fields, "field").select("label", bag))
+    examples = stash(lookup(training, fields, "field").select("label", bag))
     vocabulary = learn_vocabulary(examples)
     model = NaiveBayes().fit(vocabulary.transform(examples))
     predicted = model.transform(vocabulary.transform(papers.select(*PAPER, bag))).select(

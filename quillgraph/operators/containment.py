@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quillgraph.functions.text import digest
 from quillgraph.operators.joins import lookup
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 
 # Longer anchors would hardly be rarer, but every piece would have more substrings to look up.
 MAX_ANCHOR = 24
@@ -22,10 +22,10 @@ def possible_containments(lists: DataFrame, text: str, names: DataFrame, name: s
     holds the name. Only the distinct pieces are cut into substrings and matched with the anchors.
     """
     stretches = F.transform(_folded_pieces(name), lambda piece: F.struct(F.length(piece), piece.alias("piece")))
-    anchors = pin(names.select(name, F.substring(F.array_max(stretches)["piece"], 1, MAX_ANCHOR).alias("anchor")))
+    anchors = stash(names.select(name, F.substring(F.array_max(stretches)["piece"], 1, MAX_ANCHOR).alias("anchor")))
     widths = anchors.agg(F.collect_set(F.length("anchor"))).first()[0]
 
-    lists = pin(lists.withColumn("_list", digest(text)))
+    lists = stash(lists.withColumn("_list", digest(text)))
     pieces = lists.select("_list", F.explode(F.array_distinct(_folded_pieces(text))).alias("piece"))
     last_start = F.length("piece") - F.col("width") + 1
     windows = (

@@ -52,7 +52,7 @@ def tiles(own_rows: Column, other_rows: Column, identity: Column, is_left: bool)
 def tiled_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """An inner join in which a key with many rows on both sides is shared among many tasks.
 
-    Both inputs are read more than once, so they should be cheap or pinned.
+    Both inputs are read more than once, so they should be cheap or stashed.
     """
     sides = left.select(on, F.lit(True).alias("is_left")).union(right.select(on, F.lit(False)))
     large = (

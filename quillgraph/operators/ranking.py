@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillgraph.operators.joins import lookup
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 
 # monotonically_increasing_id keeps the position within the partition in this many low bits.
 POSITION_BITS = 33
@@ -24,7 +24,7 @@ def number_rows(rows: DataFrame, order: Order, into: str, by: Sequence[str] = ()
     The rows are sorted across the cluster, and each partition counts on from the sizes of those
     before it. Only these sizes are collected. ``order`` must leave no ties within a group.
     """
-    placed = pin(rows.orderBy(*by, *order).withColumn(into, F.monotonically_increasing_id()))
+    placed = stash(rows.orderBy(*by, *order).withColumn(into, F.monotonically_increasing_id()))
     partition = F.shiftright(into, POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     offsets = np.cumsum([0, *(sizes.get(number, 0) for number in range(max(sizes, default=0)))])
@@ -89,5 +89,5 @@ def heaviest(value: str, weight: str) -> Column:
 
 
 def with_unique_ids(rows: DataFrame) -> DataFrame:
-    """Pin ``rows`` with a unique integer ``id`` each, in no order and with gaps, but without a shuffle."""
-    return pin(rows.withColumn("id", F.monotonically_increasing_id()))
+    """Stash ``rows`` with a unique integer ``id`` each, in no order and with gaps, but without a shuffle."""
+    return stash(rows.withColumn("id", F.monotonically_increasing_id()))

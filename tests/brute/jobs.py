@@ -144,6 +144,17 @@ def nearest_staff_distance(data):
     return [(vertex, *path) for vertex, path in graphs.nearest(graphs.neighbors(vertices, edges), staff).items()]
 
 
+@expected
+def leading_staff_surroundings(data):
+    vertices, edges = graphs.authors(data)
+    around = graphs.neighbors(vertices, edges)
+    staff = sorted(filter(around.get, graphs.scopes(vertices, edges)["internal"][0]))
+    for centre in sorted(staff, key=lambda vertex: -len(around[vertex]))[:10]:
+        hops = graphs.distances(around, centre, 2)
+        pairs = {tuple(sorted((inner, outer))) for inner in around[centre] for outer in around[inner]}
+        yield from ((centre, a, hops[a], b, hops[b]) for a, b in pairs)
+
+
 @expected
 def keyword_label_propagation(data):
     keywords = dict(table_rows(data, "keyword_nodes"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from quillgraph.plans.concurrency import separate_session
+from quillgraph.registry import all_jobs
 from quillgraph.session import build_session
 from tests import awkward_tables
 from tests.support import write_tables
@@ -37,3 +42,26 @@ def awkward(tmp_path_factory) -> str:
 def data(request) -> str:
     """Each of the two folders in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def job_result(spark, request):
+    """A function that gives the Arrow table returned by the job of some ``name`` on a folder of tables.
+
+    A small job leaves most cores idle, so the jobs that a module is going to test run several at a time.
+    """
+    jobs = all_jobs()
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def run(name: str, data: str):
+        inputs = {"data": data, "folder": f"{data}/files"}
+        wanted = inputs.keys() & inspect.signature(jobs[name]).parameters
+        return jobs[name](separate_session(spark), **{key: inputs[key] for key in wanted}).toArrow()
+
+    @cache
+    def started(data: str) -> dict:
+        return {name: pool.submit(run, name, data) for name in dict.fromkeys(selected)}
+
+    pool = ThreadPoolExecutor(5)
+    yield lambda name, data: started(data)[name].result()
+    pool.shutdown(cancel_futures=True)

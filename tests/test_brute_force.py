@@ -2,11 +2,10 @@
 
 import pytest
 
-from quillgraph.registry import all_jobs
 from tests.brute.jobs import EXPECTED
 from tests.support import assert_same_rows
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_job_equals_brute_force(spark, data, name):
-    assert_same_rows(all_jobs()[name](spark, data), EXPECTED[name](data), tolerance=1e-7)
+def test_job_equals_brute_force(job_result, data, name):
+    assert_same_rows(job_result(name, data), EXPECTED[name](data), tolerance=1e-7)

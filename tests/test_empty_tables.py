@@ -1,7 +1,5 @@
 """No job trips over tables without rows."""
 
-import inspect
-
 import pytest
 
 from quillgraph.registry import all_jobs
@@ -17,10 +15,13 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def nothing(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "files").mkdir()
+    return write_tables(folder)
+
+
 @pytest.mark.parametrize("name", all_jobs())
-def test_job_on_empty_input(spark, tmp_path, name):
-    job = all_jobs()[name]
-    (tmp_path / "files").mkdir()
-    inputs = {"data": write_tables(tmp_path / "tables"), "folder": str(tmp_path / "files")}
-    wanted = {parameter: path for parameter, path in inputs.items() if parameter in inspect.signature(job).parameters}
-    assert len(job(spark, **wanted).collect()) == FIXED_ROWS.get(name, 0)
+def test_job_on_empty_input(job_result, nothing, name):
+    assert job_result(name, nothing).num_rows == FIXED_ROWS.get(name, 0)

@@ -3,15 +3,14 @@
 import pytest
 
 from quillgraph import plain_sql
-from quillgraph.registry import all_jobs
 from tests.support import assert_same_rows, run_sql, tuples
 
 STATEMENTS = plain_sql.statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(spark, data, name):
+def test_job_equals_its_statement(job_result, data, name):
     expected = run_sql(STATEMENTS[name], data)
-    result = all_jobs()[name](spark, data)
-    assert result.columns == expected.column_names
+    result = job_result(name, data)
+    assert result.column_names == expected.column_names
     assert_same_rows(result, tuples(expected))
