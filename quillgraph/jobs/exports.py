@@ -72,7 +72,7 @@ def load_profile_files(files: DataFrame, staff: DataFrame, out_dir: str | None =
     expected = staff.select(
         "staff_no", F.concat(F.translate(F.trim("researcher"), " ", "_"), F.lit(".csv")).alias("file_name")
     )
-    files = stash(files.join(expected, "file_name", "left_semi"))
+    files = lookup(files, expected.select("file_name").distinct(), "file_name", "left_semi")
     out = Outputs(files.sparkSession, out_dir)
     loaded, rejected = _set_aside(csv_records(files), F.col("fits_header"), unpack("fields", LISTING_COLUMNS), out)
     loaded = out["records"].write(loaded)

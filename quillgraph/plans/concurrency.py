@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from quillgraph.plans.workspace import shared_root
+
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of ``steps``, run together so that each fills the cores that the others leave idle.
@@ -22,8 +24,10 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def separate_session(spark: SparkSession) -> SparkSession:
-    """A session on the same cluster that starts with the same settings, but can change them alone."""
+    """A session that starts with the same shared folder and SQL settings, but can change them alone."""
+    shared_root(spark)
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     return session

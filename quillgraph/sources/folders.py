@@ -13,7 +13,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``content`` of the UTF-8 files in a folder and its subfolders.
 
-    As always in Spark, names that start with ``_`` or ``.`` are hidden.
+    As always in Spark, files of no bytes and names that start with ``_`` or ``.`` are passed over.
     """
     return _as_text(spark.read.load(folder, "binaryFile", recursiveFileLookup="true"))
 
