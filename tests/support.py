@@ -78,6 +78,12 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(table if table.num_rows else [], schema)
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it stands once it has run."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: Iterable[tuple], tolerance=1e-9) -> None:
     """Compare rows in any order, floats to a relative tolerance."""
     actual = tuples(actual) if isinstance(actual, DataFrame | pa.Table) else actual

@@ -20,9 +20,9 @@ from quillgraph.graph.pagerank import converged_pagerank, incremental_pagerank
 from quillgraph.graph.triangles import estimate_clustering, local_clustering, overall_clustering
 from quillgraph.graph.two_hop import Neighborhoods, ball_sizes, best_strangers, two_hop_betweenness
 from quillgraph.plans import sizing
-from quillgraph.plans.workspace import pin
+from quillgraph.plans.workspace import stash
 from tests.brute import graphs
-from tests.support import assert_same_rows, frame, graph_of, tuples
+from tests.support import assert_same_rows, final_plan, frame, graph_of, tuples
 
 # A triangle with a tail and an isolated vertex, and two triangles with a bridge.
 TAILED = [(0, 1), (0, 2), (1, 2), (2, 3), (3, 4)]
@@ -153,13 +153,23 @@ def test_two_hop_measures_do_not_depend_on_who_counts_as_a_hub(spark, hub_above)
 def test_the_links_of_a_hub_are_shared_among_partitions(spark, monkeypatch):
     monkeypatch.setattr("quillgraph.graph.links.MIN_SLICE_ROWS", 100)
     monkeypatch.setattr(sizing, "SMALL_LOOP_ROWS", 0)
-    star = pin(both_ways(spark.range(1, 20_001).selectExpr("0L AS src", "id AS dst")))
+    star = stash(both_ways(spark.range(1, 20_001).selectExpr("0L AS src", "id AS dst")))
     with laid_out(star) as links:
         loads = [count for _, count in links.rows.groupBy(F.spark_partition_id()).count().collect()]
         assert links.carry(spark.range(20_001)).count() == 40_000
     assert max(loads) < 40_000 / 3
 
 
+def test_a_step_of_a_large_loop_takes_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALL_LOOP_ROWS", 0)
+    state = spark.range(1000).withColumn("value", F.lit(1))
+    with laid_out(stash(spark.range(1000).selectExpr("id AS src", "id * 7 % 1000 AS dst"))) as links:
+        for _ in range(3):
+            state = links.carry(state).groupBy(F.col("dst").alias("id")).agg(F.sum("value").alias("value"))
+        # One more shuffle brings the starting state to the links.
+        assert final_plan(state).count("ENSURE_REQUIREMENTS") == 3 + 1
+
+
 def test_loops_give_the_same_results_with_the_settings_of_a_large_graph(spark, monkeypatch):
     monkeypatch.setattr("quillgraph.graph.links.MIN_SLICE_ROWS", 5)
     monkeypatch.setattr(sizing, "SMALL_LOOP_ROWS", 0)
