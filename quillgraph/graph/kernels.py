@@ -34,22 +34,33 @@ def _search_side_by_side(degrees: np.ndarray, strides: np.ndarray, starts: np.nd
     """Search ``s`` keeps vertex ``v`` in cell ``s * vertices + v``; a link is a stride between cells."""
     vertices = len(degrees)
     link_ends = np.cumsum(degrees)
+
+    def links_out_of(cells: np.ndarray, into: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = cells % vertices
+        fan = degrees[at]
+        near = np.repeat(cells, fan)
+        far = near + strides[np.repeat(link_ends[at] - np.cumsum(fan), fan) + np.arange(len(near))]
+        wanted = np.flatnonzero(into[far])
+        return near[wanted], far[wanted]
+
     frontier = np.arange(len(starts)) * vertices + starts
     paths = np.zeros(len(starts) * vertices)
     paths[frontier] = 1
     unseen = paths == 0
+    unseen_links = len(starts) * len(strides)
     last_arrival = np.empty(len(paths), np.intp)
     levels = []
     while len(frontier) and len(levels) < max_hops:
-        at = frontier % vertices
-        fan = degrees[at]
-        tails = np.repeat(frontier, fan)
-        heads = tails + strides[np.repeat(link_ends[at] - np.cumsum(fan), fan) + np.arange(len(tails))]
-        onward = np.flatnonzero(unseen[heads])
-        tails, heads = tails[onward], heads[onward]
+        # The links to the next level are found from whichever side has fewer (Beamer et al., 2012).
+        frontier_links = degrees[frontier % vertices].sum()
+        unseen_links -= frontier_links
+        if frontier_links <= unseen_links:
+            tails, heads = links_out_of(frontier, into=unseen)
+        else:
+            heads, tails = links_out_of(np.flatnonzero(unseen), into=~unseen)
         np.add.at(paths, heads, paths[tails])
-        last_arrival[heads] = onward
-        frontier = heads[last_arrival[heads] == onward]
+        last_arrival[heads] = arrivals = np.arange(len(heads))
+        frontier = heads[last_arrival[heads] == arrivals]
         unseen[frontier] = False
         levels.append((tails, heads))
     dependency = np.zeros(len(paths))

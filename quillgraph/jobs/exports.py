@@ -15,9 +15,8 @@ from quillgraph.operators.joins import lookup
 from quillgraph.operators.records import csv_records, unpack
 from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
-from quillgraph.sources import filesystem
 from quillgraph.sources.catalog import LISTING_COLUMNS, REPOSITORY_COLUMNS, Data, read_table
-from quillgraph.sources.folders import read_folder
+from quillgraph.sources.folders import read_folder, require_outside
 from quillgraph.sources.store import Outputs
 
 POSITION_HEADINGS = {"researcher": "Researcher", "position_text": "Position"}
@@ -29,13 +28,15 @@ MAX_EDGE_DIGITS = 18
 @job
 def repository_folder_combine(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Combine a folder of repository exports with differing headers into one table."""
-    return combine_repository_files(_read_apart_from(spark, folder, out_dir), out_dir)
+    require_outside(spark, out_dir, folder)
+    return combine_repository_files(read_folder(spark, folder), out_dir)
 
 
 @job
 def profile_folder_load(spark: SparkSession, data: Data, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load each staff member's publication file from a folder, and account for what was read."""
-    return load_profile_files(_read_apart_from(spark, folder, out_dir), read_table(spark, data, "staff"), out_dir)
+    require_outside(spark, out_dir, folder)
+    return load_profile_files(read_folder(spark, folder), read_table(spark, data, "staff"), out_dir)
 
 
 @job
@@ -47,7 +48,8 @@ def positions_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def edge_csv_typed_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load a folder of edge files into a typed table, and flag the records that do not fit."""
-    return load_edge_files(_read_apart_from(spark, folder, out_dir), out_dir)
+    require_outside(spark, out_dir, folder)
+    return load_edge_files(read_folder(spark, folder), out_dir)
 
 
 def combine_repository_files(files: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -118,12 +120,6 @@ def load_edge_files(files: DataFrame, out_dir: str | None = None) -> DataFrame:
     return screened.drop("record")
 
 
-def _read_apart_from(spark: SparkSession, folder: str, out_dir: str | None) -> DataFrame:
-    if out_dir and filesystem.is_within(spark, str(out_dir), folder):
-        raise ValueError(f"{out_dir} lies inside {folder}, so the next run would read this one's output.")
-    return read_folder(spark, folder)
-
-
 def _set_aside(
     records: DataFrame, accept: Column, columns: list[Column], out: Outputs
 ) -> tuple[DataFrame, DataFrame]:

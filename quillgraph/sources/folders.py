@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgraph.sources import filesystem
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
@@ -24,6 +26,12 @@ def watch_folder(spark: SparkSession, folder: str, options: Mapping[str, str]) -
     return _as_text(reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA))
 
 
+def require_outside(spark: SparkSession, out_dir: str | None, folder: str) -> None:
+    """Refuse an output folder that lies inside the input folder."""
+    if out_dir and filesystem.is_within(spark, str(out_dir), folder):
+        raise ValueError(f"{out_dir} lies inside {folder}, so the next run would read this one's output.")
+
+
 def _as_text(files: DataFrame) -> DataFrame:
     return files.select(
         F.substring_index("path", "/", -1).alias("file_name"),

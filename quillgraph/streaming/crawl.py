@@ -13,7 +13,7 @@ from quillgraph.plans.sizing import spread
 from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import LISTING_COLUMNS, Data, stream_table
-from quillgraph.sources.folders import watch_folder
+from quillgraph.sources.folders import require_outside, watch_folder
 from quillgraph.sources.store import KeyedTable, Outputs, add_up, keep_greatest
 from quillgraph.streaming.runner import FILES_PER_BATCH, catch_up, first_seen, source_options
 
@@ -49,6 +49,7 @@ def stream_profile_files(
     spark: SparkSession, folder: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append the records of profile export files to one table as the files land in a folder."""
+    require_outside(spark, out_dir, folder)
     return append_profile_files(watch_folder(spark, folder, source_options(files_per_batch)), out_dir)
 
 

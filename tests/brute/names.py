@@ -27,7 +27,8 @@ def _letters(text: str) -> frozenset:
 
 def similar(first: str, second: str, threshold: int = 90) -> int | None:
     """The similarity if it reaches the threshold. It cannot exceed the share of common letters."""
-    if 200 * len(_letters(first) & _letters(second)) < (threshold - 1) * (len(first) + len(second)):
+    needed = (threshold - 1) * (len(first) + len(second)) / 200
+    if len(first) < needed or len(second) < needed or len(_letters(first) & _letters(second)) < needed:
         return None
     return score if (score := similarity(first, second)) >= threshold else None
 
