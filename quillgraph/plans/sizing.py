@@ -25,14 +25,18 @@ def full_width(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def width_for(spark: SparkSession, work: float, work_per_task: float) -> int:
+    """The number of tasks that keeps the cluster busy and gives none of them over ``work_per_task``."""
+    return max(full_width(spark), math.ceil(work / work_per_task))
+
+
 def spread(scanned: DataFrame) -> DataFrame:
     """Hand every core a share of a scan, or a stream's batch, that comes in few pieces.
 
-    Input that comes in many pieces, as large input does, is not shuffled.
+    Input that comes in many splits, as even a single large file does, is not shuffled.
     """
-    spark = scanned.sparkSession
-    pieces = len(scanned.inputFiles()) or scanned.rdd.getNumPartitions()
-    return scanned.repartition(full_width(spark)) if pieces < spark.sparkContext.defaultParallelism / 2 else scanned
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() <= cores / 2 else scanned
 
 
 def loop_settings(spark: SparkSession, rows: int) -> dict[str, str]:
