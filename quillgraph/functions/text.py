@@ -56,6 +56,11 @@ def digest(*columns: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(spelt_out, 256), 1, 32))
 
 
+def set_digest(value: Column | str) -> Column:
+    """Aggregate over distinct values: a 128-bit stand-in for their set, whatever their order."""
+    return F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), value)).alias(half) for half in ("high", "low")])
+
+
 def utc_day(moment: Column | str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quillgraph.graph.links import laid_out
 from quillgraph.graph.model import ENDS, Graph
 from quillgraph.operators.joins import lookup
-from quillgraph.plans.workspace import pin, stash
+from quillgraph.plans.workspace import pin, release, stash
 
 HOPS_PER_PHASE = 8
 
@@ -22,11 +22,14 @@ def connected_components(graph: Graph) -> DataFrame:
     """
     edges = graph.edges.select(graph.key(*[F.col(end).cast("bigint") for end in ENDS]))
     labelled = graph.vertices.withColumn("_label", F.col("id").cast("bigint"))
-    while not (neighbors := stash(_with_own_links(graph, edges))).isEmpty():
+    neighbors = stash(_with_own_links(graph, edges))
+    while not neighbors.isEmpty():
         fused = _smallest_hash_nearby(graph, neighbors)
         edges = graph.at_ends(neighbors.where("src < dst"), fused).select(
             graph.key(F.col("src_fused").alias("src"), F.col("dst_fused").alias("dst"))
         )
+        superseded, neighbors = neighbors, stash(_with_own_links(graph, edges))
+        release(superseded)
         # Finished components are hashed too, so that their labels stay apart from the new ones.
         labelled = (
             lookup(labelled, fused.withColumnRenamed("id", "_label"), graph.key("_label"))

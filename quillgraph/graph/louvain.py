@@ -1,133 +1,128 @@
 """Communities by the Louvain method (Blondel et al., 2008), with vertices moving in parallel.
 
-On each level, all vertices weigh the communities around them at once, some of them move, and after
-a few such sweeps every community becomes one vertex of the next level. Once the groups have few
-enough links between them, one task merges them to the end. On the way back down, every level is
-swept again, which mends what the coarser view got wrong.
+On each level, all vertices weigh the communities around them at once and some of them move, until
+that gains no more. Every community then becomes one vertex of the next level. On the way back down,
+every level is swept again, which mends what the coarser view got wrong. All levels, however small,
+are handled by the same joins.
 
-A level is a table of weighted links in both directions. Each vertex has a link to itself, whose
-weight is that of the links inside it.
+A level is a table of links in both directions, whose weights add up to 1 in each graph. Each vertex
+has a link to itself, whose weight is that of the links inside it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import itertools
+from dataclasses import replace
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillgraph.graph.kernels import merge_groups
 from quillgraph.graph.links import Links, laid_out
 from quillgraph.graph.model import ENDS, Graph
 from quillgraph.operators.joins import lookup
-from quillgraph.plans.workspace import pin, stash
+from quillgraph.operators.ranking import heaviest
+from quillgraph.plans.workspace import pin, release, stash
 
-MAX_LINKS_PER_TASK = 200_000
-GROWING_SWEEPS = 4
-MENDING_SWEEPS = 2
-# Levels are added for as long as one raises the modularity by this much.
-MIN_GAIN = 1e-4
+ATTEMPTS = 4
+# Sweeps and levels go on for as long as they can raise the modularity by this much.
+MIN_GAIN = 0.002
+# Moves that are each good may spoil one another. So many sweeps in a row may fail to gain.
+PATIENCE = 3
 
 
-def louvain(graph: Graph, weight: Column | None = None, max_links_per_task: int = MAX_LINKS_PER_TASK) -> DataFrame:
-    """A single graph's vertices that have a neighbour, with ``community``, its size and the ``modularity``.
+def louvain(graph: Graph, weight: Column | None = None, attempts: int = ATTEMPTS) -> DataFrame:
+    """The vertices that have a neighbour, with ``community``, its size and their graph's ``modularity``.
 
     Neighbours are tied with weight 1, or with the sum of a positive ``weight`` over their rows. A
-    community is named by its smallest id.
+    community is named by its smallest id. The outcome depends on the order of the moves, so several
+    ``attempts`` run side by side and the best counts. On large graphs they hardly differ, and one will do.
     """
-    ties = graph.adjacency((F.lit(1.0) if weight is None else F.sum(weight)).alias("weight"))
-    level = stash(ties.union(ties.select("src").distinct().select("src", "src", F.lit(0.0))))
-    total = level.agg(F.sum("weight")).first()[0] or 1.0
-    assigned = _partition(graph, level, total, max_links_per_task, reached=-1.0)
-    modularity = _modularity(_contract(graph, level, assigned), total)
-    named = assigned.groupBy("label").agg(F.min("id").alias("community"), F.count("*").alias("community_size"))
-    members = lookup(assigned, named, "label").drop("label").withColumn("modularity", F.lit(modularity))
-    return graph.vertices.join(members, "id")
-
-
-def _partition(graph: Graph, level: DataFrame, total: float, max_links_per_task: int, reached: float) -> DataFrame:
-    """A ``label`` per ``id`` of a level on which single vertices have the modularity ``reached``."""
-    strengths = level.groupBy("dst").agg(F.sum("weight").alias("dst_strength"))
-    weighed = stash(lookup(level, strengths, "dst"))
-    vertices = weighed.where("src = dst").select("src", "dst_strength").toDF("id", "strength")
-    with laid_out(weighed) as links:
-        alone = vertices.withColumn("label", F.col("id"))
-        groups = _grow(links, alone, total, cautiously=links.count <= max_links_per_task)
-        coarser = stash(_contract(graph, level, groups))
-        if coarser.count() <= max_links_per_task:
-            merged = coarser.groupBy().applyInPandas(_merge_groups, "id bigint, label bigint")
-        elif (modularity := _modularity(coarser, total)) >= reached + MIN_GAIN:
-            merged = _partition(graph, coarser, total, max_links_per_task, modularity)
-        else:
-            return groups
-        inherited = lookup(groups.toDF("id", "group"), merged.toDF("group", "label"), "group").drop("group")
-        mended = _sweep(links, pin(vertices.join(inherited, "id")), total, map(_may_mend, range(MENDING_SWEEPS)))
-        return mended.drop("strength")
-
-
-def _grow(links: Links, alone: DataFrame, total: float, cautiously: bool) -> DataFrame:
-    """A ``label`` per ``id``, for the groups that become the vertices of the next level.
-
-    A level that need not shrink much is grouped ``cautiously``: only vertices that were together
-    after each of two sweeps are fused, which leaves the doubtful cases open.
-    """
-    first = _sweep(links, alone, total, [_may_grow(0)])
-    if not cautiously:
-        return _sweep(links, first, total, map(_may_grow, range(1, GROWING_SWEEPS))).drop("strength")
-    second = _sweep(links, first, total, [_may_grow(1)]).selectExpr("id", "label AS second_label")
-    return first.join(second, "id").select("id", F.xxhash64("label", "second_label").alias("label"))
-
-
-def _sweep(links: Links, state: DataFrame, total: float, permits: Iterable[Column]) -> DataFrame:
-    """For each of ``permits``, move the vertices that it allows to the community that suits them best.
-
-    A permit sees the vertex ``id`` and the ``label`` and ``volume`` of its ``own`` and ``best`` options.
-    """
-    option = (F.col("dst"), F.col("dst_strength").alias("strength"), F.col("label"))
-    tally = (
-        F.expr("sum(if(id = dst, 0, weight)) AS pull"),
-        F.expr("max(id = dst) AS is_own"),
-        F.expr("max(volume) AS volume"),
+    tries = replace(graph, by=(*graph.by, "attempt"))
+    ties = stash(graph.adjacency((F.lit(1.0) if weight is None else F.sum(weight)).alias("weight")))
+    own_links = ties.select(graph.key("src")).distinct().select(graph.key("src", "src", F.lit(0.0)))
+    links = ties.union(own_links).withColumn("attempt", F.explode(F.lit(list(range(attempts)))))
+    totals = links.groupBy(*tries.by).agg(F.sum("weight").alias("total"))
+    level = lookup(links, totals, tries.by).withColumn("weight", F.expr("weight / total")).drop("total")
+    assigned = _partition(tries, level)
+
+    winners = (
+        assigned.groupBy(*tries.by)
+        .agg(F.round(F.sum("worth"), 12).alias("modularity"))
+        .groupBy(*graph.by)
+        .agg(heaviest("attempt", "modularity").alias("attempt"), F.max("modularity").alias("modularity"))
+    )
+    members = lookup(assigned, winners, tries.by, "inner")
+    label = graph.key("label")
+    named = members.groupBy(label).agg(F.min("id").alias("community"), F.count("*").alias("community_size"))
+    described = lookup(members, named, label).select(graph.key("id", "community", "community_size", "modularity"))
+    return graph.vertices.join(described, graph.key("id"))
+
+
+def _partition(graph: Graph, level: DataFrame) -> DataFrame:
+    """Per ``id`` of a level, its ``label`` and the ``worth`` that it adds to the modularity."""
+    strengths = level.groupBy(graph.key("dst")).agg(F.sum("weight").alias("dst_strength"))
+    weighed = stash(lookup(level, strengths, graph.key("dst")))
+    vertices = weighed.where("src = dst").selectExpr(*graph.key("src AS id", "dst_strength AS strength"))
+    with laid_out(weighed, graph.by) as links:
+        assigned, gain = _settle(graph, links, vertices.withColumn("label", F.col("id")))
+        if gain >= MIN_GAIN:
+            merged = _partition(graph, _contract(graph, weighed, assigned))
+            groups = merged.selectExpr(*graph.key("id AS group", "label"))
+            members = assigned.selectExpr(*graph.key("id", "strength", "label AS group"))
+            assigned, _ = _settle(graph, links, stash(lookup(members, groups, graph.key("group")).drop("group")))
+    release(weighed)
+    return assigned
+
+
+def _settle(graph: Graph, links: Links, state: DataFrame) -> tuple[DataFrame, float]:
+    """Sweep until the gain stops. Gives the best state seen, and by how much it is better than the first."""
+    seen, best = [], state
+    for sweep in itertools.count():
+        choices = pin(_choices(graph, links, state))
+        per_graph = choices.groupBy(*graph.by).agg(F.sum("worth").alias("worth"), F.sum("gain").alias("gain"))
+        modularity, open_gain = per_graph.agg(F.sum("worth"), F.max("gain")).fillna(0).first()
+        seen.append(modularity)
+        if modularity == max(seen):
+            best = choices
+        if open_gain < MIN_GAIN or (sweep >= PATIENCE and max(seen) < max(seen[:-PATIENCE]) + MIN_GAIN):
+            return best, max(seen) - seen[0]
+        label = F.when(_may_move(sweep), F.col("wanted")).otherwise(F.col("label"))
+        state = choices.select(graph.key("id", "strength", label.alias("label")))
+        # A sweep joins the state with itself, so its estimated size has to be reset now and then.
+        state = stash(state) if sweep % 8 == 7 else state
+
+
+def _choices(graph: Graph, links: Links, state: DataFrame) -> DataFrame:
+    """Each vertex with its ``label`` and ``worth``, the label most ``wanted`` and the ``gain`` of moving there alone."""
+    volumes = state.groupBy(graph.key("label")).agg(F.sum("strength").alias("volume"))
+    options = (
+        links.carry(lookup(state, volumes, graph.key("label")))
+        .groupBy(graph.key("dst", F.col("dst_strength").alias("strength"), "label"))
+        .agg(
+            F.sum("weight").alias("pull"),
+            F.expr("sum(if(id = dst, weight, NULL)) AS inner_weight"),
+            F.max("volume").alias("volume"),
+        )
+    )
+    is_own, worth = F.col("inner_weight").isNotNull(), F.expr("pull - strength * volume")
+    appeal = worth - F.expr("nvl(inner_weight - strength * strength, 0)")
+    # Single precision makes offers equal that differ only by the order in which their weights were added.
+    preference = F.struct(appeal.cast("float"), is_own, F.xxhash64("label", "attempt"))
+    return options.groupBy(graph.key(F.col("dst").alias("id"), "strength")).agg(
+        F.max(F.when(is_own, F.col("label"))).alias("label"),
+        F.max(F.when(is_own, worth)).alias("worth"),
+        F.max_by("label", preference).alias("wanted"),
+        (2 * (F.max(appeal) - F.max(F.when(is_own, appeal)))).alias("gain"),
     )
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("strength")).otherwise(0.0)
-    gain = F.col("pull") - F.col("strength") * others / total
-    offer = F.struct(gain.alias("gain"), "is_own", F.bitwise_not("label").alias("precedence"), "label", "volume")
-    choice = (F.max(offer).alias("best"), F.max(F.when(F.col("is_own"), offer)).alias("own"))
-    volume = F.sum("strength").alias("volume")
-    for may_move in permits:
-        sized = lookup(state, state.groupBy("label").agg(volume), "label")
-        options = links.carry(sized).groupBy(*option).agg(*tally)
-        choices = options.groupBy(F.col("dst").alias("id"), "strength").agg(*choice)
-        label = F.when(may_move, F.col("best.label")).otherwise(F.col("own.label"))
-        state = pin(choices.select("id", "strength", label.alias("label")))
-    return state
-
-
-def _may_grow(sweep: int) -> Column:
-    """If all moved at once, neighbours would swap places. So take turns: uphill only, then half of all."""
-    if sweep % 2:
-        return F.xxhash64("id", F.lit(sweep)) > 0
-    return F.expr("struct(best.volume, best.precedence) > struct(own.volume, own.precedence)")
 
 
-def _may_mend(sweep: int) -> Column:
-    """Let vertices cross between two communities in one direction per sweep."""
-    return (F.xxhash64("best.label") < F.xxhash64("own.label")) == bool(sweep % 2)
+def _may_move(sweep: int) -> Column:
+    """If all moved at once, neighbours would swap places. So vertices cross each border one way, then the other."""
+    wanted, own = (F.xxhash64(label, "attempt", F.lit(sweep // 2)) for label in ("wanted", "label"))
+    return (wanted < own) == bool(sweep % 2)
 
 
 def _contract(graph: Graph, level: DataFrame, assigned: DataFrame) -> DataFrame:
-    between = graph.at_ends(level, assigned).groupBy([F.col(f"{end}_label").alias(end) for end in ENDS])
+    labelled = graph.at_ends(level, assigned.select(graph.key("id", "label")))
+    between = labelled.groupBy(graph.key(*[F.col(f"{end}_label").alias(end) for end in ENDS]))
     return between.agg(F.sum("weight").alias("weight"))
-
-
-def _modularity(level: DataFrame, total: float) -> float:
-    """The modularity with every vertex of ``level`` as a community."""
-    inner = F.sum(F.when(F.expr("src = dst"), F.col("weight")))
-    terms = level.groupBy("src").agg((inner / total - (F.sum("weight") / total) ** 2).alias("term"))
-    return terms.agg(F.sum("term")).first()[0] or 0.0
-
-
-def _merge_groups(level: pd.DataFrame) -> pd.DataFrame:
-    merged = merge_groups(sorted(zip(level["src"], level["dst"], level["weight"])))
-    return pd.DataFrame({"id": merged.keys(), "label": merged.values()})

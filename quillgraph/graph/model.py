@@ -22,11 +22,6 @@ def both_ways(edges: DataFrame, flag: str | None = None) -> DataFrame:
     return doubled.selectExpr(*edges.columns, *([f"_turned AS {flag}"] if flag else []))
 
 
-def reverse(edges: DataFrame) -> DataFrame:
-    """Each edge with its ends swapped."""
-    return edges.withColumns({"src": F.col("dst"), "dst": F.col("src")})
-
-
 def smaller_first(edges: DataFrame, first: str = "src", second: str = "dst") -> DataFrame:
     """Each edge turned, if need be, so that its smaller end comes first."""
     return edges.withColumns({first: F.least(first, second), second: F.greatest(first, second)})

@@ -20,6 +20,7 @@ from quillgraph.sources.store import VersionedFolder
 
 RESET = 0.15
 STEPS_PER_CHECKPOINT = 6
+MAX_LIVE_CHECKPOINTS = 4
 
 
 def incremental_pagerank(graph: Graph, tolerance: float = 0.0001, reset: float = RESET) -> DataFrame:
@@ -41,13 +42,15 @@ def incremental_pagerank(graph: Graph, tolerance: float = 0.0001, reset: float =
     # Vertices that fall silent leave the state with what they have gathered, so the late steps move little.
     silent = []
     with laid_out(_shares(graph, weights, reset), graph.by) as links:
-        while not silent or state.count():
+        while not silent or not state.isEmpty():
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = links.carry(state).where(is_used).groupBy(receiver).agg(*next_state)
             state = pin(state)
-            silent.append(state.where(~sends))
+            silent.append(state.where(~sends).select(graph.key("id", gathered.alias("pagerank"))))
             state = state.where(sends)
-        ranks = pin(reduce(DataFrame.union, silent).groupBy(graph.key("id")).agg(F.sum(gathered).alias("pagerank")))
+            if len(silent) > MAX_LIVE_CHECKPOINTS:
+                silent = [_added_up(graph, silent)]
+        ranks = _added_up(graph, silent)
     return graph.annotate(_scaled_to_mean_one(graph, ranks))
 
 
@@ -62,11 +65,35 @@ def converged_pagerank(
 
     Neighbours count once each, or by the sum of a positive ``weight`` over their rows. With a
     ``progress`` folder the ranks are saved there as they improve, and a later run starts from them.
-
-    The transition matrix of an undirected graph has real eigenvalues, which allows each step to
-    overshoot by a fixed factor (Golub and Varga, 1961). That takes a third of the usual steps.
     """
     weights = graph.adjacency((F.lit(1) if weight is None else F.sum(weight)).alias("weight"))
+    return graph.annotate(_converge(graph, _shares(graph, weights, reset), progress, precision, reset))
+
+
+def twin_pagerank(graph: Graph, precision: float = 1e-8, reset: float = RESET) -> DataFrame:
+    """``converged_pagerank`` where each vertex stands for so many ``members``, who are all neighbours.
+
+    An edge joins all members of one end to all of the other. They have the same ``neighbors`` and
+    ``pagerank`` in a vertex, so these are worked out without ever listing the pairs of members.
+    """
+    alike = graph.vertices.select(graph.key("id", "id"))
+    pairs = graph.at_ends(graph.adjacency().union(alike), graph.vertices.select(graph.key("id", "members")))
+    degrees = pairs.groupBy(graph.key("src")).agg((F.sum("dst_members") - 1).alias("neighbors"))
+    share = (1 - reset) * F.expr("(src_members - int(src = dst)) / greatest(neighbors, 1)")
+    links = lookup(pairs, degrees, graph.key("src"))
+    shares = stash(links.select(graph.key(*ENDS, share.alias("share"), F.expr("src = dst AS is_own"), "neighbors")))
+    sizes = shares.where("is_own").selectExpr(*graph.key("src AS id", "neighbors"))
+    return graph.annotate(sizes.join(_converge(graph, shares.drop("neighbors"), None, precision, reset), graph.key("id")))
+
+
+def _converge(
+    graph: Graph, shares: DataFrame, progress: VersionedFolder | None, precision: float, reset: float
+) -> DataFrame:
+    """The ``pagerank`` per ``id`` of an undirected graph.
+
+    Its transition matrix has real eigenvalues, which allows each step to overshoot by a fixed factor
+    (Golub and Varga, 1961). That takes a third of the usual steps.
+    """
     overshoot = 2 / (1 + math.sqrt(1 - (1 - reset) ** 2))
     receiver = graph.key(F.col("dst").alias("id"))
     own_rank, own_previous = (F.sum(F.when(F.col("is_own"), F.col(name))) for name in ("pagerank", "previous"))
@@ -76,15 +103,18 @@ def converged_pagerank(
         own_rank.alias("previous"),
         F.abs(plain_step / own_rank - 1).alias("residual"),
     )
-    with laid_out(_shares(graph, weights, reset), graph.by) as links:
+    with laid_out(shares, graph.by) as links:
         state = _starting_ranks(graph, links.rows, reset, progress)
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = links.carry(state).groupBy(receiver).agg(*next_state)
             state = progress.write(state) if progress else pin(state)
             if not state.where(F.col("residual") > precision).count():
-                break
-    return graph.annotate(state.select(graph.key("id", "pagerank")))
+                return state.select(graph.key("id", "pagerank"))
+
+
+def _added_up(graph: Graph, parts: list[DataFrame]) -> DataFrame:
+    return pin(reduce(DataFrame.union, parts).groupBy(graph.key("id")).agg(F.sum("pagerank").alias("pagerank")))
 
 
 def _shares(graph: Graph, weights: DataFrame, reset: float) -> DataFrame:

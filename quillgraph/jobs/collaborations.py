@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.functions.names import plain_name_set
-from quillgraph.functions.text import EXTERNAL_TITLE, count_or_zero, digest, four_digit_year
-from quillgraph.graph.degrees import neighbor_counts
+from quillgraph.functions.text import EXTERNAL_TITLE, count_or_zero, digest, four_digit_year, set_digest
 from quillgraph.graph.model import ENDS, Graph, smaller_first
-from quillgraph.graph.pagerank import converged_pagerank
+from quillgraph.graph.pagerank import twin_pagerank
 from quillgraph.jobs.common import cleaned_staff, name_cleaner, titled
 from quillgraph.operators import audit
 from quillgraph.operators.fuzzy import best_matches, without_similar
@@ -142,14 +141,20 @@ def collaboration_by_year(spark: SparkSession, data: Data) -> DataFrame:
 
 @job
 def papers_to_pagerank(spark: SparkSession, data: Data) -> DataFrame:
-    """Go from raw author lists through cleaned names and their network to every author's PageRank."""
+    """Go from raw author lists through cleaned names and their network to every author's PageRank.
+
+    Authors who stand on exactly the same lists are ranked as one vertex, so the thousands of names
+    on a consortium's paper do not make millions of pairs.
+    """
     lists = read_table(spark, data, "profile_papers").select("author_list").distinct()
-    mentions = stash(name_cleaner(spark, data).mentions(lists, "author_list").select("list_key", "name"))
-    authors = with_unique_ids(mentions.select("name").distinct())
-    groups = lookup(mentions, authors, "name").groupBy("list_key").agg(_sorted_set("id")).drop("list_key")
-    network = Graph(authors, stash(pairs_within(groups, "ids", *ENDS).distinct()))
-    ranked = converged_pagerank(network).join(neighbor_counts(network, network.edges), "id")
-    return ranked.selectExpr("name AS author_name", "neighbors AS coauthors", "pagerank")
+    mentions = stash(name_cleaner(spark, data).mentions(lists, "author_list").select("list_key", "name").distinct())
+    authors = stash(mentions.groupBy("name").agg(set_digest("list_key").alias("lists")))
+    twins = with_unique_ids(authors.groupBy("lists").agg(F.count("*").alias("members"), F.min("name").alias("name")))
+    groups = lookup(mentions, twins, "name", "inner").groupBy("list_key").agg(_sorted_set("id")).drop("list_key")
+    ranked = twin_pagerank(Graph(twins.drop("name"), pairs_within(groups.distinct(), "ids", *ENDS)))
+    return lookup(authors, ranked.where("neighbors > 0"), "lists", "inner").selectExpr(
+        "name AS author_name", "neighbors AS coauthors", "pagerank"
+    )
 
 
 @job

@@ -10,9 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Up to this many rows no partition is large enough for adaptive execution to split, so planning
-# every stage of a loop anew would only add latency.
-SMALL_LOOP_ROWS = 5_000_000
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 4_000_000
 
@@ -40,16 +37,10 @@ def spread(scanned: DataFrame) -> DataFrame:
 
 
 def loop_settings(spark: SparkSession, rows: int) -> dict[str, str]:
-    """Session settings for a loop whose every step moves about ``rows`` rows."""
+    """Session settings for a loop whose every step moves about ``rows`` rows. Only the width depends on those."""
+    width = min(width_for(spark, rows, MAX_ROWS_PER_TASK), rows // MIN_ROWS_PER_TASK + 2)
     # With equal class names, the steps share one compiled and warmed-up class per stage.
-    settings = {"spark.sql.codegen.useIdInClassName": "false"}
-    if rows > SMALL_LOOP_ROWS:
-        width = max(full_width(spark), math.ceil(rows / MAX_ROWS_PER_TASK))
-    else:
-        width = min(spark.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK + 2)
-        settings["spark.sql.adaptive.enabled"] = "false"
-        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
-    return {**settings, SHUFFLE_PARTITIONS: str(width)}
+    return {"spark.sql.codegen.useIdInClassName": "false", SHUFFLE_PARTITIONS: str(width)}
 
 
 @contextmanager

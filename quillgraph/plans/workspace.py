@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quillgraph.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_areas: dict[str, str] = {}
+_stash_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,6 +44,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder, for files that last until the application ends."""
     root = shared_root(spark)
     if root not in _scratch_areas:
+        if not spark.sparkContext.master.startswith("local") and filesystem.qualified(spark, root).startswith("file:"):
+            log.warning("%s is a local path. Jobs will fail unless all executors mount the same folder there.", root)
         _scratch_areas[root] = filesystem.temporary_subfolder(spark, root)
     return f"{_scratch_areas[root]}/{purpose}-{uuid.uuid4().hex}"
 
@@ -59,4 +66,12 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, "table")
     rows.write.option(filesystem.MARK_SUCCESS, False).parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stashed = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _stash_folders[stashed] = folder
+    return stashed
+
+
+def release(*stashed: DataFrame) -> None:
+    """Remove the files of tables that ``stash`` returned, once nothing is going to read them again."""
+    for table in stashed:
+        filesystem.remove(table.sparkSession, _stash_folders.pop(table))

@@ -38,6 +38,12 @@ def temporary_subfolder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run has made."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` in its one full spelling, with the scheme of its file system."""
     system, location = _resolve(spark, path)

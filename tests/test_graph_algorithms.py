@@ -8,21 +8,22 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from quillgraph.graph.betweenness import betweenness
+from quillgraph.graph.betweenness import betweenness, estimate_betweenness
 from quillgraph.graph.components import connected_components
 from quillgraph.graph.degrees import degrees
 from quillgraph.graph.distances import nearest_seed
 from quillgraph.graph.labels import propagate_labels
 from quillgraph.graph.links import laid_out
 from quillgraph.graph.louvain import louvain
-from quillgraph.graph.model import both_ways, reverse
+from quillgraph.graph.model import Graph, both_ways
 from quillgraph.graph.pagerank import converged_pagerank, incremental_pagerank
 from quillgraph.graph.triangles import estimate_clustering, local_clustering, overall_clustering
 from quillgraph.graph.two_hop import Neighborhoods, ball_sizes, best_strangers, two_hop_betweenness
+from quillgraph.jobs.centrality import k_betweenness
 from quillgraph.plans import sizing
 from quillgraph.plans.workspace import stash
 from tests.brute import graphs
-from tests.support import assert_same_rows, final_plan, frame, graph_of, tuples
+from tests.support import assert_same_rows, final_plan, frame, graph_of, tuples, write_tables
 
 # A triangle with a tail and an isolated vertex, and two triangles with a bridge.
 TAILED = [(0, 1), (0, 2), (1, 2), (2, 3), (3, 4)]
@@ -40,16 +41,19 @@ def with_hubs(vertices: int, seed: int) -> list[tuple[int, int]]:
     return sparse + [(hub, chance.randrange(vertices - 20)) for hub in range(4) for _ in range(vertices // 2)]
 
 
+def side_by_side(spark, edge_lists: list[list[tuple]]) -> Graph:
+    """One graph per list of weighted edges, told apart by the column ``copy``."""
+    edges = [(copy, *edge) for copy, edge_list in enumerate(edge_lists) for edge in edge_list]
+    vertices = frame(spark, {(edge[0], end) for edge in edges for end in edge[1:3]}, "copy bigint, id bigint")
+    return Graph(vertices, frame(spark, edges, "copy bigint, src bigint, dst bigint, weight double"), ("copy",))
+
+
 def test_degrees_count_every_row_and_loops_twice(spark):
     measured = degrees(graph_of(spark, range(6), [*TAILED, (1, 1), (1, 0)]))
     assert by_id(measured, "total_degree") == [3, 5, 3, 2, 1, 0]
     assert by_id(measured, "in_degree") == [1, 2, 2, 1, 1, 0]
 
 
-def test_reverse_swaps_the_ends(spark):
-    assert tuples(reverse(graph_of(spark, [], [(1, 2, 0.5)]).edges)) == [(2, 1, 0.5)]
-
-
 def test_pagerank_is_unchanged_by_doubling_every_edge(spark):
     ranks = by_id(incremental_pagerank(graph_of(spark, range(6), TAILED * 2)), "pagerank")
     assert ranks == pytest.approx([0.459532, 0.654834, 1.211442, 1.489258, 1.725402, 0.459532], abs=1e-6)
@@ -90,10 +94,36 @@ def test_betweenness_of_a_tailed_triangle(spark, options, expected):
 
 
 @pytest.mark.parametrize("max_hops", [3, None])
-def test_betweenness_of_a_component_too_large_for_a_task(spark, max_hops):
-    edges = [*with_hubs(60, seed=1), (56, 57), (57, 58)]
-    measured = betweenness(graph_of(spark, range(60), edges), max_hops, max_edges_per_task=5, max_search_rows=1500)
-    assert_same_rows(measured, graphs.betweenness(graphs.neighbors(range(60), edges), max_hops).items())
+def test_betweenness_in_several_batches_and_without_broadcasts(spark, monkeypatch, max_hops):
+    monkeypatch.setattr("quillgraph.graph.betweenness.BATCH_VISITS_PER_TASK", 220)
+    edges = [*with_hubs(60, seed=1), (56, 57), (57, 58), *[(leaf, 45 + leaf % 3) for leaf in range(60, 68)], (68, 69)]
+    with sizing.applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        measured = tuples(betweenness(graph_of(spark, range(70), edges), max_hops))
+    assert_same_rows(measured, graphs.betweenness(graphs.neighbors(range(70), edges), max_hops).items())
+
+
+def test_the_default_hop_limit_cuts_off_a_long_internal_chain(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        author_nodes=[(vertex, "A", "Dean") for vertex in range(34)],
+        collaborations=[(vertex, vertex + 1) for vertex in range(33)],
+    )
+    measured = {(row.scope, row.author_id): row.betweenness for row in k_betweenness(spark, data).collect()}
+    # The second of the chain lies between the first and 32 others, of whom 29 are within 30 hops.
+    assert (measured["full", 1], measured["internal", 1]) == (2 * 32, 2 * 29)
+    assert (measured["full", 17], measured["internal", 17]) == (2 * 17 * 16, 2 * (17 * 16 - 6))
+
+
+def test_the_estimate_copes_with_a_chain_on_a_hub_whatever_the_ids(spark):
+    spokes, chain = 300, 14
+    edges = [(0, spoke) for spoke in range(1, spokes + 1)] + [(spoke, spoke + 1) for spoke in range(1, spokes, 2)]
+    edges += [(spokes + link, spokes + link + 1) for link in range(chain)]
+    size = spokes + chain + 1
+    exact = sum(graphs.betweenness(graphs.neighbors(range(size), edges)).values())
+    shuffles = [random.Random(seed).sample(range(size), size) for seed in range(20)]
+    copies = side_by_side(spark, [[(ids[a], ids[b], 1.0) for a, b in edges] for ids in shuffles])
+    sums = tuples(estimate_betweenness(copies, sample=16).groupBy("copy").sum("betweenness"))
+    assert [total for _, total in sums] == pytest.approx([exact] * 20, rel=0.05)
 
 
 def test_components_of_long_chains(spark):
@@ -116,15 +146,31 @@ def test_louvain_finds_two_bridged_triangles(spark):
     assert_same_rows(louvain(graph_of(spark, range(7), BRIDGED)), expected)
 
 
-def test_louvain_with_every_level_spread_out(spark):
+def test_louvain_finds_planted_groups(spark):
     chance = random.Random(2)
     edges = [(a, b) for a, b in combinations(range(150), 2) if chance.random() < (0.3 if a // 15 == b // 15 else 0.01)]
     ties = graphs.ties(edges, weighted=False)
-    found = louvain(graph_of(spark, range(150), edges), max_links_per_task=0)
+    found = louvain(graph_of(spark, range(150), edges))
     reached = graphs.modularity(ties, dict(tuples(found.select("id", "community"))))
     assert reached >= graphs.modularity(ties, graphs.sequential_louvain(ties)) - 0.03
 
 
+def test_louvain_keeps_up_with_the_sequential_method_on_tiny_graphs(spark):
+    def tiny(seed: int) -> list[tuple]:
+        chance = random.Random(seed)
+        size, degree = chance.randint(4, 24), chance.uniform(1.5, 5)
+        pairs = [pair for pair in combinations(range(size), 2) if chance.random() < degree / size]
+        return [(*pair, chance.paretovariate(1) if seed % 2 else 1.0) for pair in pairs]
+
+    edge_lists = list(filter(None, map(tiny, range(400))))
+    reached = dict(tuples(louvain(side_by_side(spark, edge_lists), F.col("weight")).select("copy", "modularity")))
+    all_ties = [graphs.ties(edges, weighted=True) for edges in edge_lists]
+    leads = [reached[copy] - graphs.modularity(ties, graphs.sequential_louvain(ties)) for copy, ties in enumerate(all_ties)]
+    # On a handful of vertices, the sequential method now and then just has the luckier order.
+    assert sum(lead < -0.03 for lead in leads) <= 2
+    assert sum(leads) > 0
+
+
 @pytest.mark.parametrize("hub_above", [3, 12])
 def test_two_hop_measures_do_not_depend_on_who_counts_as_a_hub(spark, hub_above):
     edges = with_hubs(90, seed=3)
@@ -152,7 +198,6 @@ def test_two_hop_measures_do_not_depend_on_who_counts_as_a_hub(spark, hub_above)
 
 def test_the_links_of_a_hub_are_shared_among_partitions(spark, monkeypatch):
     monkeypatch.setattr("quillgraph.graph.links.MIN_SLICE_ROWS", 100)
-    monkeypatch.setattr(sizing, "SMALL_LOOP_ROWS", 0)
     star = stash(both_ways(spark.range(1, 20_001).selectExpr("0L AS src", "id AS dst")))
     with laid_out(star) as links:
         loads = [count for _, count in links.rows.groupBy(F.spark_partition_id()).count().collect()]
@@ -160,8 +205,7 @@ def test_the_links_of_a_hub_are_shared_among_partitions(spark, monkeypatch):
     assert max(loads) < 40_000 / 3
 
 
-def test_a_step_of_a_large_loop_takes_one_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(sizing, "SMALL_LOOP_ROWS", 0)
+def test_a_step_of_a_loop_takes_one_shuffle(spark):
     state = spark.range(1000).withColumn("value", F.lit(1))
     with laid_out(stash(spark.range(1000).selectExpr("id AS src", "id * 7 % 1000 AS dst"))) as links:
         for _ in range(3):
@@ -170,9 +214,8 @@ def test_a_step_of_a_large_loop_takes_one_shuffle(spark, monkeypatch):
         assert final_plan(state).count("ENSURE_REQUIREMENTS") == 3 + 1
 
 
-def test_loops_give_the_same_results_with_the_settings_of_a_large_graph(spark, monkeypatch):
+def test_loops_give_the_same_results_when_hubs_are_sliced(spark, monkeypatch):
     monkeypatch.setattr("quillgraph.graph.links.MIN_SLICE_ROWS", 5)
-    monkeypatch.setattr(sizing, "SMALL_LOOP_ROWS", 0)
     edges = [(0, leaf) for leaf in range(1, 50)] + [(leaf, leaf + 2) for leaf in range(30, 58)]
     graph = graph_of(spark, range(61), edges)
     before = dict(spark.conf.getAll)
