@@ -1,7 +1,7 @@
 """Elements and text of HTML pages.
 
-Pages are searched in the JVM. Only the short texts cut out of them go through Python, to have
-their entities decoded.
+Pages are searched in the JVM. Of the short texts cut out of them, only those with an entity go
+through Python, to have it decoded.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ from pyspark.sql.types import ArrayType, StringType
 
 from quillgraph.functions.text import squeeze
 
-# How deep elements of the same tag may nest inside an element that is looked for.
-MAX_NESTING = 16
-
 ANY_TAG = r"[a-z][^\s/>]*+"
 QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 ATTRIBUTE = rf"[^\s=>]++(?:\s*+=\s*+(?:{QUOTED}|[^\s>]*+))?+"
@@ -35,19 +32,17 @@ def visible_markup(page: Column | str) -> Column:
 def first_with_id(markup: Column | str, element_id: str) -> Column:
     """The inner markup of the first element with this id; null if there is none."""
     name = re.escape(element_id)
-    return F.get(_contents(markup, ANY_TAG, "id", rf""""{name}"|'{name}'|{name}(?=[\s>])"""), 0)
+    return _first(markup, _from_opening(ANY_TAG, "id", rf""""{name}"|'{name}'|{name}(?=[\s>])"""))
 
 
 def all_with_class(markup: Column | str, css_class: str, tag: str = ANY_TAG) -> Column:
     """The inner markup of each element that has this class among its classes."""
-    name = re.escape(css_class)
-    in_quotes = [rf"{quote}(?:[^{quote}]*\s)?{name}(?:\s[^{quote}]*+)?{quote}" for quote in "\"'"]
-    return _contents(markup, tag, "class", "|".join([*in_quotes, rf"{name}(?=[\s>])"]))
+    return F.transform(F.regexp_extract_all(markup, F.lit(_with_class(tag, css_class)), 1), _content)
 
 
 def first_with_class(markup: Column | str, css_class: str, tag: str = ANY_TAG) -> Column:
     """The first of ``all_with_class``; null if there is none."""
-    return F.get(all_with_class(markup, css_class, tag), 0)
+    return _first(markup, _with_class(tag, css_class))
 
 
 def strip_tags(markup: Column) -> Column:
@@ -57,17 +52,42 @@ def strip_tags(markup: Column) -> Column:
 
 def texts(fragments: Column | str) -> Column:
     """The text of each fragment of an array: tags removed, entities decoded, spacing squeezed."""
-    return F.transform(_decode_entities(F.transform(fragments, strip_tags)), squeeze)
+    plain = F.transform(fragments, strip_tags)
+    has_entity = F.exists(fragments, lambda fragment: fragment.contains("&"))
+    return F.transform(F.coalesce(_decode_entities(F.when(has_entity, plain)), plain), squeeze)
+
+
+def _with_class(tag: str, css_class: str) -> str:
+    name = re.escape(css_class)
+    in_quotes = [rf"{quote}(?:[^{quote}]*\s)?{name}(?:\s[^{quote}]*+)?{quote}" for quote in "\"'"]
+    return _from_opening(tag, "class", "|".join([*in_quotes, rf"{name}(?=[\s>])"]))
 
 
-def _contents(markup: Column | str, tag: str, attribute: str, value: str) -> Column:
+def _from_opening(tag: str, attribute: str, value: str) -> str:
+    """A pattern for the ``<`` of such an opening tag, whose group is all that follows it."""
     wanted = rf"(?i:{attribute})\s*+=\s*+"
-    opening = rf"<((?i:{tag}))\s(?:\s*+(?!{wanted}){ATTRIBUTE})*+\s*+{wanted}(?:{value}){REST_OF_TAG}"
-    other_tag = r"<(?!/(?i:\1)[\s>])"
-    content = rf"(?:[^<]++|{other_tag})*+"
-    for _ in range(MAX_NESTING):
-        content = rf"(?:[^<]++|<(?i:\1)(?=[\s>]){content}(?:</[^>]*+>)?+|{other_tag})*+"
-    return F.regexp_extract_all(markup, F.lit(f"{opening}({content})"), 2)
+    opening = rf"(?i:{tag})\s(?:\s*+(?!{wanted}){ATTRIBUTE})*+\s*+{wanted}(?:{value}){REST_OF_TAG}"
+    return rf"<(?={opening})(?=((?s:.*+)))"
+
+
+def _first(markup: Column | str, pattern: str) -> Column:
+    found = F.array_remove(F.array(F.regexp_extract(markup, pattern, 1)), "")
+    return F.get(F.transform(found, _content), 0)
+
+
+def _content(rest: Column) -> Column:
+    """The inner markup of the element that ``rest`` starts in, up to where the tags of its name balance."""
+    name = F.regexp_extract(rest, r"\A[^\s/>\\]*+", 0)
+    pieces = F.split(rest, F.concat(F.lit(r"(?i)<(?=/?\Q"), name, F.lit(r"\E[\s>])")))
+
+    def advance(so_far: Column, piece: Column) -> Column:
+        depth = so_far["depth"] + F.when(piece.startswith("/"), -1).otherwise(1)
+        length = so_far["length"] + F.when(depth > 0, F.length(piece) + 1).otherwise(0)
+        # Once the element is closed, the depth stays null.
+        return F.struct(F.when(depth > 0, depth).alias("depth"), length.alias("length"))
+
+    element = F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit(-1).alias("length")), advance)
+    return F.regexp_replace(F.substr(rest, F.lit(1), element["length"]), rf"\A{REST_OF_TAG}", "")
 
 
 def _unescape(text: str | None) -> str | None:

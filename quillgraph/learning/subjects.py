@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.jobs.repository import LEVEL_SEPARATOR
-from quillgraph.learning.terms import learn_vocabulary, words
+from quillgraph.learning.terms import learn_vocabulary, term_of, words
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.ranking import number_rows
 from quillgraph.plans.workspace import stash
@@ -55,7 +55,7 @@ def _predict(training: DataFrame, fields: DataFrame, papers: DataFrame) -> DataF
     if fields.isEmpty():
         return papers.selectExpr(*PAPER, "string(NULL) AS predicted_field", "double(NULL) AS confidence")
     # The empty word gives a record without any words something to count.
-    bag = F.array_append(words(), "").alias("words")
+    bag = F.transform(F.array_append(words(), ""), term_of).alias("terms")
     examples = stash(lookup(training, fields, "field").select("label", bag))
     vocabulary = learn_vocabulary(examples)
     model = NaiveBayes().fit(vocabulary.transform(examples))
