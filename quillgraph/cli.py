@@ -51,7 +51,8 @@ def _add_options(command: argparse.ArgumentParser, function: Job) -> None:
         elif name not in ("spark", "out_dir"):
             flag = f"--{name.replace('_', '-')}"
             default = parameter.default
-            command.add_argument(flag, type=type(default), default=default, help=f"default {default}")
+            kind = {"nargs": "*"} if isinstance(default, tuple) else {"type": type(default)}
+            command.add_argument(flag, **kind, default=default, help=f"default {default}")
     command.add_argument("--out", help="folder for the result and the job's other output")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     command.add_argument("--master", help="Spark master, unless spark-submit sets it")

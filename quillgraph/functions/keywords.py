@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,14 +12,14 @@ from quillgraph.functions.text import NO_KEYWORDS, squeeze
 KEYWORD_SEPARATOR = ";"
 
 
-def keyword_list(cell: Column | str) -> Column:
+def keyword_list(cell: Column | str, separator: str = KEYWORD_SEPARATOR) -> Column:
     """The non-empty pieces of a cell as their authors wrote them, trimmed and in order."""
-    pieces = F.split(cell, KEYWORD_SEPARATOR)
+    pieces = F.split(cell, re.escape(separator))
     return F.array_remove(F.transform(pieces, lambda piece: F.btrim(piece, F.lit(" \t\n\v\f\r"))), "")
 
 
-def keyword_set(cell: Column | str) -> Column:
+def keyword_set(cell: Column | str, separator: str = KEYWORD_SEPARATOR) -> Column:
     """The distinct keywords of a cell without case and odd spacing, sorted; null if it is missing."""
-    tidy = F.lower(squeeze(F.nullif(cell, F.lit(NO_KEYWORDS))))
-    pieces = F.split(tidy, f" ?{KEYWORD_SEPARATOR} ?")
+    written = F.split(F.nullif(cell, F.lit(NO_KEYWORDS)), re.escape(separator))
+    pieces = F.transform(written, lambda piece: F.lower(squeeze(piece)))
     return F.sort_array(F.array_distinct(F.array_remove(pieces, "")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ GARBLED_TEXT = "Ã|â€"
 KEPT = "kept"
 
 
-def screen_articles(articles: DataFrame, staff: DataFrame) -> DataFrame:
+def screen_articles(articles: DataFrame, staff: DataFrame, rejected_years: Sequence[str]) -> DataFrame:
     """Add to each article its ``researcher``, its ``citations`` as a number, and a ``status``.
 
     Some owner cells hold a whole author list or scraps around the name. The first of its entries
@@ -43,7 +45,7 @@ def screen_articles(articles: DataFrame, staff: DataFrame) -> DataFrame:
     year, publisher = F.col("pub_date"), F.col("publisher")
     status = (
         F.when(F.col("researcher").isNull(), "bad_author")
-        .when(year.isNull() | year.isin(*IMPLAUSIBLE_YEARS), "bad_year")
+        .when(year.isNull() | year.isin(list(rejected_years)), "bad_year")
         .when(F.col("citations").isNull() & ~F.col("citation").eqNullSafe(UNKNOWN), "bad_citation")
         .when(publisher.isNull() | publisher.rlike(GARBLED_TEXT), "bad_publisher")
         .otherwise(KEPT)
@@ -53,14 +55,16 @@ def screen_articles(articles: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 @job
-def scraped_articles_clean(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+def scraped_articles_clean(
+    spark: SparkSession, data: Data, out_dir: str | None = None, rejected_years: Sequence[str] = IMPLAUSIBLE_YEARS
+) -> DataFrame:
     """Audit the scraped articles, repair their owners and set the faulty ones aside.
 
     The articles may come as CSV. Writes the tables ``clean`` and ``quarantine``, and the reports
     ``missing_values`` and ``repeated_titles``.
     """
     articles = read_table(spark, data, "scraped_articles")
-    screened = stash(screen_articles(articles, staff_names(spark, data)))
+    screened = stash(screen_articles(articles, staff_names(spark, data), rejected_years))
     is_kept = F.col("status") == KEPT
     Outputs(spark, out_dir).write(
         tables={"clean": screened.where(is_kept).drop("status"), "quarantine": screened.where(~is_kept)},
@@ -73,9 +77,28 @@ def scraped_articles_clean(spark: SparkSession, data: Data, out_dir: str | None
 
 
 @job
-def author_citation_report(spark: SparkSession, data: Data) -> DataFrame:
+def article_schema_report(
+    spark: SparkSession, data: Data, out_dir: str | None = None, rejected_years: Sequence[str] = IMPLAUSIBLE_YEARS
+) -> DataFrame:
+    """Show each column's type, nulls and values before and after the articles are cleaned.
+
+    Writes the table ``clean``, and beside it this report as ``schema_report``.
+    """
+    articles, out = read_table(spark, data, "scraped_articles"), Outputs(spark, out_dir)
+    screened = screen_articles(articles, staff_names(spark, data), rejected_years)
+    stages = {"raw": articles, "clean": out["clean"].write(screened.where(F.col("status") == KEPT).drop("status"))}
+    before, after = (audit.column_profile(rows).select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
+    report = stash(before.union(after))
+    out["schema_report"].write_csv(report)
+    return report
+
+
+@job
+def author_citation_report(
+    spark: SparkSession, data: Data, rejected_years: Sequence[str] = IMPLAUSIBLE_YEARS
+) -> DataFrame:
     """Rank the researchers by the total and the mean citations of their clean articles."""
-    screened = screen_articles(read_table(spark, data, "scraped_articles"), staff_names(spark, data))
+    screened = screen_articles(read_table(spark, data, "scraped_articles"), staff_names(spark, data), rejected_years)
     totals = (
         screened.where(F.col("status") == KEPT)
         .groupBy("researcher")

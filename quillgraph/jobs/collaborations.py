@@ -11,13 +11,14 @@ from quillgraph.functions.names import plain_name_set
 from quillgraph.functions.text import EXTERNAL_TITLE, count_or_zero, digest, four_digit_year, set_digest
 from quillgraph.graph.model import ENDS, Graph, smaller_first
 from quillgraph.graph.pagerank import twin_pagerank
-from quillgraph.jobs.common import cleaned_staff, name_cleaner, titled
+from quillgraph.jobs.common import by_author, cleaned_staff, name_cleaner, titled, with_stored_end_names
 from quillgraph.operators import audit
+from quillgraph.operators.aliases import NameCleaner
 from quillgraph.operators.fuzzy import best_matches, without_similar
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
 from quillgraph.operators.ranking import number_rows, with_unique_ids
-from quillgraph.plans.workspace import stash
+from quillgraph.plans.workspace import release, stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 from quillgraph.sources.store import Outputs
@@ -46,45 +47,58 @@ def teams(mentions: DataFrame) -> DataFrame:
 @job
 def staff_collaboration_edges(spark: SparkSession, data: Data) -> DataFrame:
     """Count joint papers and citations of each staff member with everybody on their profile's lists."""
-    return _staff_edges(_staff_profile_mentions(spark, data, cleaned_staff(spark, data)))
+    listings = read_table(spark, data, "profile_papers")
+    mentions = _staff_profile_mentions(listings, name_cleaner(spark, data), cleaned_staff(spark, data))
+    return without_similar(_per_pair(_owner_pairs(mentions)), *PAIR)
 
 
 @job
 def external_collaboration_edges(spark: SparkSession, data: Data) -> DataFrame:
     """Count joint papers and citations of the outsiders who appear together on staff profiles."""
-    staff = stash(cleaned_staff(spark, data))
-    return _external_edges(stash(_staff_profile_mentions(spark, data, staff).drop("owner")), staff)
+    listings, staff = read_table(spark, data, "profile_papers"), stash(cleaned_staff(spark, data))
+    mentions = stash(_staff_profile_mentions(listings, name_cleaner(spark, data), staff).drop("owner"))
+    return _per_pair(_outsider_pairs(mentions, staff))
 
 
 @job
-def collaboration_graph_build(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+def collaboration_graph_build(
+    spark: SparkSession, data: Data, out_dir: str | None = None, outsider: str = EXTERNAL_TITLE
+) -> DataFrame:
     """Build the collaboration network from the listings, the staff list and the aliases.
 
     Vertices are numbered in name order. Once checked, ``vertices`` and ``edges`` are written as the
     CSV files that the network jobs can read. Returns the edges with the names and titles of their ends.
     """
-    staff = stash(cleaned_staff(spark, data))
-    mentions = stash(_staff_profile_mentions(spark, data, staff))
-    edges = stash(
-        _staff_edges(mentions)
-        .withColumn("origin", F.lit("staff"))
-        .union(_external_edges(mentions, staff).withColumn("origin", F.lit("external")))
-    )
-    names = edges.select(F.explode(F.array(*PAIR)).alias("name")).distinct()
-    titled_names = names.join(staff, "name", "left").fillna(EXTERNAL_TITLE, "job_title")
-    numbered = number_rows(titled_names, ["name"], "author_id")
-    vertices = numbered.selectExpr("author_id", "name AS author_name", "job_title")
-    for name, end in zip(PAIR, ENDS):
-        of_end = vertices.toDF(f"{end}_id", name, f"{end}_title")
-        edges = lookup(edges, of_end, name).withColumnRenamed(name, f"{end}_name")
+    network = build_network(read_table(spark, data, "profile_papers"), data, Outputs(spark, out_dir), outsider)
+    described = Graph(network.vertices.toDF("id", "name", "title"), network.edges).triplets("name", "title")
     ends = [f"{end}_{attribute}" for attribute in ("id", "name", "title") for end in ENDS]
-    edges = stash(edges.select(*ends, "origin", "papers", "citations"))
+    return with_stored_end_names(described).select(*ends, "origin", "papers", "citations")
 
+
+def build_network(listings: DataFrame, data: Data, out: Outputs, outsider: str) -> Graph:
+    """The network of ``collaboration_graph_build`` for any listings, checked and written to ``out``."""
+    spark = listings.sparkSession
+    staff = stash(cleaned_staff(spark, data))
+    mentions = stash(_staff_profile_mentions(listings, name_cleaner(spark, data), staff))
+    pairs = _owner_pairs(mentions).withColumn("origin", F.lit("staff"))
+    pairs = _per_pair(pairs.unionByName(_outsider_pairs(mentions, staff).withColumn("origin", F.lit("external"))), "origin")
+    # An owner is no partner of their own misspelt name.
+    of_staff = pairs.withColumn("staff_name", F.when(F.col("origin") == "staff", F.col(PAIR[0])))
+    named = stash(without_similar(of_staff, "staff_name", PAIR[1]).drop("staff_name"))
+
+    names = named.select(F.explode(F.array(*PAIR)).alias("name")).distinct()
+    numbered = number_rows(names.join(staff, "name", "left").fillna(outsider, "job_title"), ["name"], "id")
+    by_name = Graph(numbered.selectExpr("name AS id", "id AS number"), named.withColumnsRenamed(dict(zip(PAIR, ENDS))))
+    edges = by_name.at_ends(by_name.edges, by_name.vertices, "left")
+    edges = stash(edges.selectExpr("src_number AS src", "dst_number AS dst", "papers", "citations", "origin"))
+    release(mentions, named)
+
+    vertices = numbered.selectExpr("id", "name AS author_name", "job_title")
     audit.require_unique(vertices, "author_name")
-    audit.require_empty(edges.where("src_id IS NULL OR dst_id IS NULL"), "Some edge ends are no vertices")
-    edge_file = edges.select("src_id", "dst_id", "papers", "citations")
-    Outputs(spark, out_dir).write(csv={"vertices": vertices, "edges": edge_file})
-    return edges
+    audit.require_empty(edges.where("src IS NULL OR dst IS NULL"), "Some edge ends are no vertices")
+    files = {"vertices": by_author(vertices, "author_name", "job_title"), "edges": edges.drop("origin")}
+    out.write(csv={name: with_stored_end_names(rows) for name, rows in files.items()})
+    return Graph(vertices, edges)
 
 
 @job
@@ -182,26 +196,24 @@ def _sorted_set(column: str) -> Column:
     return F.sort_array(F.collect_set(column)).alias(f"{column}s")
 
 
-def _staff_profile_mentions(spark: SparkSession, data: Data, staff: DataFrame) -> DataFrame:
+def _staff_profile_mentions(listings: DataFrame, cleaner: NameCleaner, staff: DataFrame) -> DataFrame:
     """The cleaned names in the lists on the profiles whose ``owner`` is on the staff."""
-    cleaner = name_cleaner(spark, data)
-    lists = cited_lists(read_table(spark, data, "profile_papers").withColumnRenamed("research_name", "owner"), "owner")
+    lists = cited_lists(listings.withColumnRenamed("research_name", "owner"), "owner")
     of_staff = lookup(cleaner.clean(lists, "owner"), staff.withColumnRenamed("name", "owner"), "owner", "left_semi")
     return cleaner.mentions(of_staff, "author_list").drop("place")
 
 
-def _staff_edges(mentions: DataFrame) -> DataFrame:
+def _owner_pairs(mentions: DataFrame) -> DataFrame:
     pairs = mentions.where("owner != name").withColumnsRenamed(dict(zip(("owner", "name"), PAIR)))
-    return without_similar(_per_pair(smaller_first(pairs, *PAIR)), *PAIR)
+    return smaller_first(pairs, *PAIR).drop("list_key")
 
 
-def _external_edges(mentions: DataFrame, staff: DataFrame) -> DataFrame:
+def _outsider_pairs(mentions: DataFrame, staff: DataFrame) -> DataFrame:
     staff_spellings = best_matches(stash(mentions.select("name").distinct()), staff.select("name"))
-    outsiders = lookup(mentions, staff_spellings, "name", "left_anti")
-    return _per_pair(pairs_within(teams(outsiders), "names", *PAIR))
+    return pairs_within(teams(lookup(mentions, staff_spellings, "name", "left_anti")), "names", *PAIR)
 
 
-def _per_pair(pairs: DataFrame) -> DataFrame:
+def _per_pair(pairs: DataFrame, *columns: str) -> DataFrame:
     """A paper counts once for a pair, with its highest count, however often it was listed."""
-    per_paper = pairs.groupBy(*PAIR, "paper").agg(F.max("citations").alias("citations"))
-    return per_paper.groupBy(*PAIR).agg(F.count("*").alias("papers"), F.sum("citations").alias("citations"))
+    per_paper = pairs.groupBy(*PAIR, *columns, "paper").agg(F.max("citations").alias("citations"))
+    return per_paper.groupBy(*PAIR, *columns).agg(F.count("*").alias("papers"), F.sum("citations").alias("citations"))

@@ -13,9 +13,9 @@ from quillgraph.sources.catalog import Data, read_table
 FULL, INTERNAL = "full", "internal"
 
 
-def is_internal(job_title: str = "job_title") -> Column:
-    """Everybody is internal who is not marked as an outsider, also without a job title."""
-    return ~F.col(job_title).eqNullSafe(EXTERNAL_TITLE)
+def is_internal(outsider: str = EXTERNAL_TITLE) -> Column:
+    """Everybody is internal whose ``job_title`` is not the ``outsider`` marker, also without one."""
+    return ~F.col("job_title").eqNullSafe(outsider)
 
 
 def collaboration_weight() -> Column:
@@ -42,9 +42,14 @@ def author_network(spark: SparkSession, data: Data) -> Graph:
     return stored_authors(spark, data).without_dangling()
 
 
-def in_scopes(authors: Graph) -> Graph:
+def in_scopes(authors: Graph, outsider: str = EXTERNAL_TITLE) -> Graph:
     """The whole network and that of its internal people, told apart by the column ``scope``."""
-    return authors.subgraphs("scope", {FULL: F.lit(True), INTERNAL: is_internal()})
+    return authors.subgraphs("scope", {FULL: F.lit(True), INTERNAL: is_internal(outsider)})
+
+
+def per_scope(full: int, internal: int) -> Column:
+    """One number in the whole network and another in the internal one."""
+    return F.when(F.col("scope") == FULL, full).otherwise(internal)
 
 
 def by_author(vertices: DataFrame, *columns: Column | str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgraph.functions.text import EXTERNAL_TITLE
 from quillgraph.graph.labels import propagate_labels
-from quillgraph.graph.louvain import louvain
+from quillgraph.graph.louvain import ATTEMPTS, louvain
 from quillgraph.graph.model import Graph, both_ways
 from quillgraph.jobs.common import author_network, by_author, is_internal, stored_authors, stored_keywords
 from quillgraph.operators.ranking import first_by
@@ -52,24 +53,29 @@ def keyword_communities_weighted(spark: SparkSession, data: Data, steps: int = 1
 
 
 @job
-def louvain_communities(spark: SparkSession, data: Data) -> DataFrame:
+def louvain_communities(
+    spark: SparkSession, data: Data, attempts: int = ATTEMPTS, outsider: str = EXTERNAL_TITLE
+) -> DataFrame:
     """Group the internal researchers who have an internal collaborator, all ties counting alike."""
-    communities = louvain(stored_authors(spark, data).subgraph(is_internal()))
+    communities = louvain(stored_authors(spark, data).subgraph(is_internal(outsider)), attempts=attempts)
     return by_author(communities, "author_name", "community", "modularity")
 
 
 @job
-def louvain_weighted(spark: SparkSession, data: Data) -> DataFrame:
+def louvain_weighted(
+    spark: SparkSession, data: Data, attempts: int = ATTEMPTS, outsider: str = EXTERNAL_TITLE
+) -> DataFrame:
     """Group the internal researchers by their joint papers and citations."""
-    communities = _weighted_louvain(stored_authors(spark, data).subgraph(is_internal()))
+    communities = _weighted_louvain(stored_authors(spark, data).subgraph(is_internal(outsider)), attempts=attempts)
     return by_author(communities, "author_name", "community", "modularity")
 
 
 @job
-def louvain_full_network(spark: SparkSession, data: Data) -> DataFrame:
+def louvain_full_network(spark: SparkSession, data: Data, attempts: int = ATTEMPTS) -> DataFrame:
     """Group everybody, outsiders included, by their joint papers and citations."""
-    return by_author(_weighted_louvain(author_network(spark, data)), "community", "community_size", "modularity")
+    communities = _weighted_louvain(author_network(spark, data), attempts=attempts)
+    return by_author(communities, "community", "community_size", "modularity")
 
 
-def _weighted_louvain(network: Graph) -> DataFrame:
-    return louvain(network.with_edges(network.edges.where("weight > 0")), F.col("weight"))
+def _weighted_louvain(network: Graph, attempts: int) -> DataFrame:
+    return louvain(network.with_edges(network.edges.where("weight > 0")), F.col("weight"), attempts)

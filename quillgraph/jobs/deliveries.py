@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from quillgraph.functions.text import is_blank, whole_number
+from quillgraph.functions.text import digest, is_blank, whole_number
 from quillgraph.jobs.collaborations import PAIR, cited_lists, teams
 from quillgraph.jobs.common import name_cleaner, titled
 from quillgraph.jobs.papers import PROFILE_PAPER
+from quillgraph.operators import audit
 from quillgraph.operators.aliases import NameCleaner
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
@@ -29,12 +30,12 @@ TEAMS_SCHEMA = "paper binary, names array<string>, citations bigint"
 def profile_papers_upsert(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Merge the listings, month by month of delivery, into a table ``papers`` in which the latest visit wins.
 
-    Rows without a title go to ``quarantine``. A delivery is known by its month and its number of
-    rows, so a run with the same ``out_dir`` merges just those that are unfinished, new or have grown.
+    Rows without a title go to ``quarantine``. A delivery is known by its month and a digest of its
+    rows, so a run with the same ``out_dir`` merges just those that are unfinished, new or changed.
     """
     out = Outputs(spark, out_dir)
     table = KeyedTable(out["papers"], CURRENT_PAPERS_SCHEMA, PROFILE_PAPER, _merge_visits)
-    listings = read_table(spark, data, "profile_papers")
+    listings = _delivered(spark, data)
     out["quarantine"].write(listings.where(is_blank("title")))
 
     visits = titled(listings).select(
@@ -45,7 +46,8 @@ def profile_papers_upsert(spark: SparkSession, data: Data, out_dir: str | None =
         F.col("loaded_on").alias("first_loaded_on"),
         F.col("loaded_on").alias("last_loaded_on"),
     )
-    labels = {month: f"{month}-{rows}" for month, rows in sorted(visits.groupBy("month").count().collect())}
+    months = visits.groupBy("month").agg(_content_digest(visits)).collect()
+    labels = {month: f"{month}-{content}" for month, content in sorted(months)}
     pending = {month: label for month, label in labels.items() if not table.has(label)}
     if pending:
         deliveries = _by_month(visits.where(F.col("month").isin(*pending)))
@@ -62,15 +64,15 @@ def collaboration_edges_incremental(
 
     Returns all edges, each with the ``outcome`` of that merge.
     """
-    listings = read_table(spark, data, "profile_papers")
+    listings = _delivered(spark, data)
     is_new = F.col("loaded_on") >= F.lit(new_from).cast("date")
     stored = CoauthorEdges(Outputs(spark, out_dir), name_cleaner(spark, data))
-    if not stored.has("base"):
-        stored.merge(listings.where(~is_new), "base")
-    delivery = f"from-{new_from}-{listings.where(is_new).count()}"
-    if not stored.has(delivery):
-        stored.merge(listings.where(is_new), delivery)
-    return stored.compared_with("base")
+    contents = dict(listings.groupBy(is_new).agg(_content_digest(listings)).collect())
+    for name, is_later in ((f"before-{new_from}", False), (f"from-{new_from}", True)):
+        delivery = f"{name}-{contents.get(is_later, 'empty')}"
+        if not stored.has(delivery):
+            stored.merge(listings.where(is_new == is_later), delivery)
+    return stored.compared_with_first()
 
 
 class CoauthorEdges:
@@ -105,9 +107,10 @@ class CoauthorEdges:
         """The current ``papers`` and ``citations`` of every pair."""
         return self._edges.read()
 
-    def compared_with(self, first_delivery: str) -> DataFrame:
+    def compared_with_first(self) -> DataFrame:
         """The current edges with an ``outcome`` that tells how they differ from the first delivery's."""
-        before = self._edges.folder.read(first_delivery).toDF(*PAIR, "old_papers", "old_citations")
+        *_, first = self._teams.finished()
+        before = self._edges.folder.read(first.label).toDF(*PAIR, "old_papers", "old_citations")
         outcome = (
             F.when(F.col("old_papers").isNull(), "inserted")
             .when(F.expr("papers = old_papers AND citations = old_citations"), "unchanged")
@@ -117,6 +120,19 @@ class CoauthorEdges:
         return compared.select(*PAIR, "papers", "citations", outcome.alias("outcome"))
 
 
+def _delivered(spark: SparkSession, data: Data) -> DataFrame:
+    """The listings, of which each must tell its day of delivery."""
+    listings = read_table(spark, data, "profile_papers")
+    audit.require_empty(listings.where("loaded_on IS NULL"), "Some listings have no loaded_on")
+    return listings
+
+
+def _content_digest(rows: DataFrame) -> Column:
+    """Aggregate: a short text that changes with any of the rows, but not with their order."""
+    total = F.sum(F.xxhash64(digest(*rows.columns)).cast("decimal(38, 0)"))
+    return F.substring(F.md5(total.cast("string")), 1, 16)
+
+
 def _gains(known: DataFrame, new: DataFrame) -> DataFrame:
     """The papers and citations that the ``new`` teams add to each pair, beyond the ``known`` ones."""
     touched = lookup(known, new.select("paper").distinct(), "paper", "left_semi")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgraph.functions.text import EXTERNAL_TITLE
 from quillgraph.graph.degrees import neighbor_multiplicities
 from quillgraph.graph.model import ENDS, Graph, both_ways, smaller_first
 from quillgraph.graph.pagerank import incremental_pagerank
@@ -62,25 +63,29 @@ def neighbor_lists(spark: SparkSession, data: Data) -> DataFrame:
 
 
 @job
-def internal_subgraph(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+def internal_subgraph(
+    spark: SparkSession, data: Data, out_dir: str | None = None, outsider: str = EXTERNAL_TITLE
+) -> DataFrame:
     """Remove the outsiders with their edges, and describe both ends of every edge that remains.
 
     Writes the tables ``vertices`` and ``edges``.
     """
     authors = stored_authors(spark, data)
     out = Outputs(spark, out_dir)
-    vertices = out["vertices"].write(by_author(authors.vertices.where(is_internal()), "author_name", "job_title"))
+    vertices = out["vertices"].write(by_author(authors.vertices.where(is_internal(outsider)), "author_name", "job_title"))
     described = _described(Graph(vertices.toDF("id", "name", "title"), authors.edges), "papers", "citations", "weight")
     return out["edges"].write(described)
 
 
 @job
-def network_view_export(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+def network_view_export(
+    spark: SparkSession, data: Data, out_dir: str | None = None, outsider: str = EXTERNAL_TITLE
+) -> DataFrame:
     """Export the internal network for drawing: PageRank for a node's size and a title code for its colour.
 
     Writes the tables ``nodes`` and ``edges``.
     """
-    internal = stored_authors(spark, data).subgraph(is_internal()).stashed()
+    internal = stored_authors(spark, data).subgraph(is_internal(outsider)).stashed()
     ranked = incremental_pagerank(internal.with_edges(both_ways(internal.edges)))
     coded = lookup(ranked, title_codes(read_table(spark, data, "author_nodes")), "job_title")
     out = Outputs(spark, out_dir)

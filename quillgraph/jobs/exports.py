@@ -1,7 +1,6 @@
 """Loading folders of CSV export files.
 
-Each job reads a folder and hands its files, one row each, to a function that can as well be given
-files kept in a table.
+Each job reads a folder and hands its rows to a function that can as well be given files kept in a table.
 """
 
 from __future__ import annotations
@@ -10,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.functions.text import EXTERNAL_TITLE, whole_number
-from quillgraph.jobs.common import collaboration_weight
+from quillgraph.graph.model import ENDS, Graph
+from quillgraph.jobs.common import collaboration_weight, with_stored_end_names
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.records import csv_records, unpack
 from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
-from quillgraph.sources.catalog import LISTING_COLUMNS, REPOSITORY_COLUMNS, Data, read_table
+from quillgraph.sources.catalog import LISTING_COLUMNS, REPOSITORY_COLUMNS, Data, read_table, unparsed_rows
 from quillgraph.sources.folders import read_folder, require_outside
 from quillgraph.sources.store import Outputs
 
@@ -23,6 +23,9 @@ POSITION_HEADINGS = {"researcher": "Researcher", "position_text": "Position"}
 EDGE_IDS = ("src_id", "dst_id")
 EDGE_COUNTS = ("papers", "citations")
 MAX_EDGE_DIGITS = 18
+DECIMAL_COUNT = rf"\A[0-9]{{1,{MAX_EDGE_DIGITS}}}(?:\.[0-9]+)?\z"
+# What becomes of a record of an edge file: the first of these that applies.
+EDGE_OUTCOMES = ("bad_shape", "bad_id", "bad_count", "unknown_end", "loaded")
 
 
 @job
@@ -52,6 +55,13 @@ def edge_csv_typed_load(spark: SparkSession, folder: str, out_dir: str | None =
     return load_edge_files(read_folder(spark, folder), out_dir)
 
 
+@job
+def graph_files_reconcile(spark: SparkSession, data: Data, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load a network from a folder of edge files with decimal counts, and account for every record left out."""
+    require_outside(spark, out_dir, folder)
+    return reconcile_edge_files(read_folder(spark, folder), data, out_dir)
+
+
 def combine_repository_files(files: DataFrame, out_dir: str | None = None) -> DataFrame:
     """The records of all files under the repository's columns, which are found by their headings.
 
@@ -79,7 +89,7 @@ def load_profile_files(files: DataFrame, staff: DataFrame, out_dir: str | None =
     loaded, rejected = _set_aside(csv_records(files), F.col("fits_header"), unpack("fields", LISTING_COLUMNS), out)
     loaded = out["records"].write(loaded)
     events = (
-        files.selectExpr("file_name", "1 AS files", "0 AS records", "0 AS rejected", "0 AS citations")
+        files.selectExpr("file_name", "int(part = 0) AS files", "0 AS records", "0 AS rejected", "0 AS citations")
         .union(loaded.select("file_name", F.lit(0), F.lit(1), F.lit(0), whole_number("citation_count")))
         .union(rejected.selectExpr("file_name", "0", "0", "1", "0"))
     )
@@ -120,6 +130,50 @@ def load_edge_files(files: DataFrame, out_dir: str | None = None) -> DataFrame:
     return screened.drop("record")
 
 
+def reconcile_edge_files(files: DataFrame, data: Data, out_dir: str | None = None) -> DataFrame:
+    """Per ``file_name``, how many records had each of the ``EDGE_OUTCOMES``, and the weight of those loaded.
+
+    Fields are two ids and two counts, taken by position. A count may have decimals or be missing, and
+    both ends must be among the ``author_nodes``. Writes the tables ``vertices`` and ``edges``, and the
+    reports ``left_out`` and ``unparsed_vertices``; the latter has the rows of a vertex file without an id.
+    """
+    spark = files.sparkSession
+    out = Outputs(spark, out_dir)
+    vertices = out["vertices"].write(read_table(spark, data, "author_nodes").dropna(subset="author_id"))
+    ids = {end: whole_number(name, MAX_EDGE_DIGITS) for end, name in zip(ENDS, EDGE_IDS)}
+    counts = {name: F.regexp_extract(name, DECIMAL_COUNT, 0).try_cast("double") for name in EDGE_COUNTS}
+    is_malformed = [count.isNull() & (F.col(name) != EXTERNAL_TITLE) for name, count in counts.items()]
+    faults = [
+        F.size("fields") != len(ids) + len(counts),
+        F.expr("src IS NULL OR dst IS NULL"),
+        is_malformed[0] | is_malformed[1],
+        F.col("is_dangling"),
+        F.lit(True),
+    ]
+    records = csv_records(files).select("*", *unpack("fields", [*EDGE_IDS, *EDGE_COUNTS])).withColumns(ids)
+    screened = stash(
+        Graph(vertices.selectExpr("author_id AS id").distinct(), records)
+        .flag_dangling()
+        .withColumn("outcome", F.coalesce(*map(F.when, faults, EDGE_OUTCOMES)))
+        .withColumns(counts)
+        .select("file_name", *ENDS, *EDGE_COUNTS, collaboration_weight().alias("weight"), "outcome", "record")
+    )
+    is_loaded = F.col("outcome") == "loaded"
+    out.write(
+        tables={"edges": with_stored_end_names(screened.where(is_loaded).drop("outcome", "record"))},
+        csv={
+            "left_out": screened.where(~is_loaded).selectExpr("file_name", "outcome AS reason", "record"),
+            "unparsed_vertices": unparsed_rows(spark, data, "author_nodes"),
+        },
+    )
+    accounts = screened.groupBy("file_name").agg(
+        *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in EDGE_OUTCOMES],
+        F.count_if(is_loaded & F.col("weight").isNull()).alias("unweighted"),
+        F.sum(F.when(is_loaded, F.col("weight"))).alias("total_weight"),
+    )
+    return files.select("file_name").distinct().join(accounts, "file_name", "left").fillna(0)
+
+
 def _set_aside(
     records: DataFrame, accept: Column, columns: list[Column], out: Outputs
 ) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillgraph.functions.keywords import keyword_list, keyword_set
+from quillgraph.functions.keywords import KEYWORD_SEPARATOR, keyword_list, keyword_set
 from quillgraph.functions.text import NO_KEYWORDS
 from quillgraph.graph.labels import propagate_labels
 from quillgraph.graph.model import ENDS, Graph
@@ -25,38 +25,43 @@ def keyword_papers(records: DataFrame) -> DataFrame:
     return records.where(F.col("keywords") != NO_KEYWORDS).select("title", "keywords").dropDuplicates()
 
 
-def keyword_pairs(papers: DataFrame) -> DataFrame:
-    """Per ``keyword_a`` < ``keyword_b``, the number of ``shared_papers`` that hold both."""
-    lists = papers.select(keyword_set("keywords").alias("keywords"))
-    pairs = pairs_within(lists, "keywords", "keyword_a", "keyword_b")
-    return pairs.groupBy("keyword_a", "keyword_b").agg(F.count("*").alias("shared_papers"))
+def keyword_pairs(papers: DataFrame, separator: str = KEYWORD_SEPARATOR) -> DataFrame:
+    """Per ``keyword_a`` < ``keyword_b``, the number of ``shared_papers`` that hold both.
+
+    Papers with the same keywords are counted first, so a very common set makes its pairs only once.
+    """
+    sets = papers.groupBy(keyword_set("keywords", separator).alias("keywords")).count()
+    pairs = pairs_within(sets, "keywords", "keyword_a", "keyword_b")
+    return pairs.groupBy("keyword_a", "keyword_b").agg(F.sum("count").alias("shared_papers"))
 
 
-def keyword_network(records: DataFrame) -> Graph:
+def keyword_network(records: DataFrame, separator: str = KEYWORD_SEPARATOR) -> Graph:
     """The co-occurrence network. Vertices have a ``keyword``, its ``papers`` and an id in keyword order."""
     papers = keyword_papers(records)
-    keywords = papers.select(F.explode(keyword_set("keywords")).alias("keyword"))
+    keywords = papers.select(F.explode(keyword_set("keywords", separator)).alias("keyword"))
     vertices = number_rows(keywords.groupBy("keyword").agg(F.count("*").alias("papers")), ["keyword"], "id")
-    edges = keyword_pairs(papers)
+    edges = keyword_pairs(papers, separator)
     for keyword, end in zip(("keyword_a", "keyword_b"), ENDS):
         edges = lookup(edges, vertices.select("keyword", "id").toDF(keyword, end), keyword)
     return Graph(vertices, edges)
 
 
 @job
-def keyword_lists_prepare(spark: SparkSession, data: Data) -> DataFrame:
+def keyword_lists_prepare(spark: SparkSession, data: Data, separator: str = KEYWORD_SEPARATOR) -> DataFrame:
     """Reduce the repository to its distinct titles, each with its keywords as a list."""
     papers = keyword_papers(read_table(spark, data, "repository_records"))
-    return papers.withColumn("keyword_list", keyword_list("keywords"))
+    return papers.withColumn("keyword_list", keyword_list("keywords", separator))
 
 
 @job
-def keyword_graph_build(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+def keyword_graph_build(
+    spark: SparkSession, data: Data, out_dir: str | None = None, separator: str = KEYWORD_SEPARATOR
+) -> DataFrame:
     """Build the network of keywords that occur on the same papers.
 
     Writes ``vertices`` and ``edges`` as the CSV files that the keyword jobs can read.
     """
-    network = keyword_network(read_table(spark, data, "repository_records"))
+    network = keyword_network(read_table(spark, data, "repository_records"), separator)
     edges = stash(
         network.edges.selectExpr("keyword_a", "keyword_b", "src AS keyword_1", "dst AS keyword_2", "shared_papers")
     )
@@ -66,9 +71,11 @@ def keyword_graph_build(spark: SparkSession, data: Data, out_dir: str | None = N
 
 
 @job
-def repository_topic_communities(spark: SparkSession, data: Data, steps: int = 10) -> DataFrame:
+def repository_topic_communities(
+    spark: SparkSession, data: Data, steps: int = 10, separator: str = KEYWORD_SEPARATOR
+) -> DataFrame:
     """Group the repository's keywords into topics by label propagation, each named by a keyword."""
-    network = keyword_network(read_table(spark, data, "repository_records"))
+    network = keyword_network(read_table(spark, data, "repository_records"), separator)
     labelled = propagate_labels(network, steps).withColumnRenamed("community", "label")
     names = network.vertices.select("id", "keyword").toDF("label", "community")
     communities = labelled.groupBy("label").agg(F.count("*").alias("community_size")).join(names, "label")
@@ -76,13 +83,15 @@ def repository_topic_communities(spark: SparkSession, data: Data, steps: int = 1
 
 
 @job
-def researcher_expertise(spark: SparkSession, data: Data, top: int = 5) -> DataFrame:
+def researcher_expertise(
+    spark: SparkSession, data: Data, top: int = 5, separator: str = KEYWORD_SEPARATOR
+) -> DataFrame:
     """Describe each staff member by their most used keywords, preferring those that few others use."""
     usage = stash(
         _staff_records(spark, data)
         .select("research_name", "title", "keywords")
         .distinct()
-        .select("research_name", F.explode(keyword_set("keywords")).alias("keyword"))
+        .select("research_name", F.explode(keyword_set("keywords", separator)).alias("keyword"))
         .groupBy("research_name", "keyword")
         .agg(F.count("*").alias("papers"))
     )
@@ -93,10 +102,12 @@ def researcher_expertise(spark: SparkSession, data: Data, top: int = 5) -> DataF
 
 
 @job
-def topic_peers(spark: SparkSession, data: Data, min_jaccard: float = 0.3) -> DataFrame:
+def topic_peers(
+    spark: SparkSession, data: Data, min_jaccard: float = 0.3, separator: str = KEYWORD_SEPARATOR
+) -> DataFrame:
     """Find the pairs of staff with similar keywords, and count the deposits that they share so far."""
     records = _staff_records(spark, data).withColumnRenamed("research_name", "owner")
-    keywords = records.select("owner", F.explode(keyword_set("keywords")).alias("item")).distinct()
+    keywords = records.select("owner", F.explode(keyword_set("keywords", separator)).alias("item")).distinct()
     deposits = records.select("owner", F.col("id_code").alias("item")).dropna().distinct()
     pair = ["name_a", "name_b"]
     peers = stash(jaccard_pairs(keywords, min_jaccard).toDF(*pair, "shared_keywords", "jaccard"))

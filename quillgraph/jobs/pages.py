@@ -84,6 +84,16 @@ def articles(pages: DataFrame) -> DataFrame:
     )
 
 
+def profile_id(link: str) -> Column:
+    """The ``profile_id`` that a link names; empty if it names none."""
+    return F.regexp_extract(link, PROFILE_PARAMETER, 1).alias("profile_id")
+
+
+def latest(column: str) -> Column:
+    """Aggregate over pages: ``column`` of the one that was fetched last."""
+    return F.max_by(column, F.struct("fetched_at", "page_id")).alias(column)
+
+
 @job
 def profile_header_extract(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """List the researcher and position of every profile page, with known misspellings corrected.
@@ -118,20 +128,15 @@ def article_page_extract(spark: SparkSession, data: Data, out_dir: str | None =
 def pages_to_citation_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """Rank the profiles by the citations on the latest good fetch of each of their articles."""
     pages = spread(read_table(spark, data, "stored_pages"))
-    profile_id = F.regexp_extract("url", PROFILE_PARAMETER, 1).alias("profile_id")
-
-    def latest(column: str) -> Column:
-        return F.max_by(column, F.struct("fetched_at", "page_id")).alias(column)
-
     totals = (
         articles(pages)
         .groupBy("url")
         .agg(latest("citation"))
-        .groupBy(profile_id)
+        .groupBy(profile_id("url"))
         .agg(F.count("*").alias("articles"), F.sum(count_or_zero("citation")).alias("total_citations"))
         .where("profile_id != ''")
     )
-    names = profile_headers(pages).groupBy(profile_id).agg(latest("shown_name"))
+    names = profile_headers(pages).groupBy(profile_id("url")).agg(latest("shown_name"))
     return rank_descending(stash(names.join(totals, "profile_id", "right")), {"total_citations": "citation_rank"})
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgraph.functions.text import EXTERNAL_TITLE
 from quillgraph.graph.model import smaller_first
 from quillgraph.graph.two_hop import Neighborhoods, best_strangers
 from quillgraph.jobs.common import author_network, by_author, is_internal, stored_authors
@@ -34,10 +35,10 @@ def collaboration_strength(spark: SparkSession, data: Data) -> DataFrame:
 
 
 @job
-def staff_collaboration_mix(spark: SparkSession, data: Data) -> DataFrame:
+def staff_collaboration_mix(spark: SparkSession, data: Data, outsider: str = EXTERNAL_TITLE) -> DataFrame:
     """Show how much each internal researcher works with colleagues and how much with outsiders."""
     authors = stored_authors(spark, data)
-    partners = authors.vertices.select(F.col("id").alias("dst"), is_internal().alias("is_colleague"))
+    partners = authors.vertices.select(F.col("id").alias("dst"), is_internal(outsider).alias("is_colleague"))
     is_colleague, weight = F.col("is_colleague"), F.col("weight")
     mix = (
         lookup(authors.adjacency(F.sum(weight).alias("weight")), partners, "dst", "inner")
@@ -51,7 +52,7 @@ def staff_collaboration_mix(spark: SparkSession, data: Data) -> DataFrame:
         )
     )
     everybody = authors.annotate(mix, internal_partners=0, external_partners=0, internal_weight=0, external_weight=0)
-    return by_author(everybody.where(is_internal()), "author_name", *mix.columns[1:])
+    return by_author(everybody.where(is_internal(outsider)), "author_name", *mix.columns[1:])
 
 
 @job
@@ -77,10 +78,12 @@ def job_title_mixing(spark: SparkSession, data: Data) -> DataFrame:
 
 
 @job
-def collaborator_suggestions(spark: SparkSession, data: Data, top: int = 5, min_common: int = 2) -> DataFrame:
+def collaborator_suggestions(
+    spark: SparkSession, data: Data, top: int = 5, min_common: int = 2, outsider: str = EXTERNAL_TITLE
+) -> DataFrame:
     """Suggest to each internal researcher the colleagues with whom they share most collaborators but no paper."""
     network = author_network(spark, data)
-    staff = network.vertices.where(is_internal())
+    staff = network.vertices.where(is_internal(outsider))
     equals = staff.select("id", F.lit(0).alias("prior"))
     best = best_strangers(Neighborhoods(network), equals, equals, top, worth=lambda _size: F.lit(1).cast("bigint"))
     names = staff.select("id", "author_name").toDF("dst", "candidate_name")

@@ -5,12 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgraph.functions.text import EXTERNAL_TITLE
 from quillgraph.graph.components import connected_components
 from quillgraph.graph.degrees import neighbor_counts
 from quillgraph.graph.distances import estimate_reach, nearest_seed, surroundings
+from quillgraph.graph.model import ENDS
+from quillgraph.graph.paths import shortest_paths
 from quillgraph.graph.triangles import estimate_clustering, local_clustering, overall_clustering
 from quillgraph.graph.two_hop import Neighborhoods, ball_sizes
-from quillgraph.jobs.common import author_network, by_author, in_scopes, is_internal, stored_authors
+from quillgraph.jobs.common import (
+    author_network,
+    by_author,
+    in_scopes,
+    is_internal,
+    per_scope,
+    stored_authors,
+    with_stored_end_names,
+)
 from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data
@@ -18,12 +29,14 @@ from quillgraph.sources.store import Outputs
 
 
 @job
-def clustering_report(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+def clustering_report(
+    spark: SparkSession, data: Data, out_dir: str | None = None, outsider: str = EXTERNAL_TITLE
+) -> DataFrame:
     """Give every researcher's triangles and local clustering coefficients, in both scopes.
 
     Each scope's mean directed coefficient is reported in ``global_coefficients``.
     """
-    measured = local_clustering(in_scopes(stored_authors(spark, data)))
+    measured = local_clustering(in_scopes(stored_authors(spark, data), outsider))
     report = stash(by_author(measured, "author_name", "neighbors", "triangles", "lcc_directed", "lcc_undirected"))
     means = report.groupBy("scope").agg(F.avg("lcc_directed").alias("global_coefficient"))
     Outputs(spark, out_dir)["global_coefficients"].write_csv(means)
@@ -31,9 +44,9 @@ def clustering_report(spark: SparkSession, data: Data, out_dir: str | None = Non
 
 
 @job
-def global_clustering(spark: SparkSession, data: Data) -> DataFrame:
+def global_clustering(spark: SparkSession, data: Data, outsider: str = EXTERNAL_TITLE) -> DataFrame:
     """Give the triangle total, mean clustering and transitivity of the whole and the internal network."""
-    return overall_clustering(in_scopes(stored_authors(spark, data)))
+    return overall_clustering(in_scopes(stored_authors(spark, data), outsider))
 
 
 @job
@@ -43,9 +56,9 @@ def approx_global_clustering(spark: SparkSession, data: Data) -> DataFrame:
 
 
 @job
-def collaboration_islands(spark: SparkSession, data: Data) -> DataFrame:
+def collaboration_islands(spark: SparkSession, data: Data, outsider: str = EXTERNAL_TITLE) -> DataFrame:
     """Find the connected islands of the whole and of the internal network, named by their smallest id."""
-    islands = connected_components(in_scopes(stored_authors(spark, data)))
+    islands = connected_components(in_scopes(stored_authors(spark, data), outsider))
     return by_author(islands, F.col("component").alias("island"), F.col("component_size").alias("island_size"))
 
 
@@ -57,20 +70,47 @@ def two_hop_neighborhoods(spark: SparkSession, data: Data) -> DataFrame:
 
 
 @job
-def leading_staff_surroundings(spark: SparkSession, data: Data, top: int = 10, max_hops: int = 2) -> DataFrame:
+def leading_staff_surroundings(
+    spark: SparkSession, data: Data, top: int = 10, max_hops: int = 2, outsider: str = EXTERNAL_TITLE
+) -> DataFrame:
     """Cut out the network around each of the internal researchers with the most collaborators, for drawing.
 
     There is one row per such ``centre_id`` and pair of collaborators nearby, with their hops from the centre.
     """
     network = author_network(spark, data)
     network = network.with_edges(network.simple_edges()).stashed()
-    staff = neighbor_counts(network, network.edges).join(network.vertices.where(is_internal()), "id", "left_semi")
+    staff = neighbor_counts(network, network.edges).join(network.vertices.where(is_internal(outsider)), "id", "left_semi")
     around = surroundings(network, staff.orderBy(F.desc("neighbors"), "id").limit(top), max_hops)
     return around.triplets("hops").selectExpr(
         "centre AS centre_id", "src AS src_id", "src_hops", "dst AS dst_id", "dst_hops"
     )
 
 
+@job
+def chosen_person_paths(
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    name: str = "Ilvexa Quorrandel",
+    full_hops: int = 200,
+    internal_hops: int = 30,
+    outsider: str = EXTERNAL_TITLE,
+) -> DataFrame:
+    """Show how the person of some name reaches everybody within a number of hops, in both scopes.
+
+    Every vertex of that name is a centre. For each person in reach there are the ``hops``, the number of
+    shortest ``paths``, the last go-between ``via_id``, and the centre's ``dependency`` on that person for
+    reaching others. Writes the subgraph around each centre as the table ``edges``.
+    """
+    network = in_scopes(stored_authors(spark, data), outsider)
+    centres = network.vertices.where(F.col("author_name") == name)
+    around = shortest_paths(network, centres.withColumn("max_hops", per_scope(full_hops, internal_hops)))
+    centre = F.col("source").alias("centre_id")
+    Outputs(spark, out_dir)["edges"].write(with_stored_end_names(around.edges.select("scope", centre, *ENDS)))
+    measures = ("hops", "paths", "via_id", "dependency")
+    return around.vertices.select("scope", centre, F.col("id").alias("author_id"), "author_name", *measures)
+
+
 @job
 def approx_reach(spark: SparkSession, data: Data, max_hops: int = 4) -> DataFrame:
     """Estimate how many people each researcher reaches within one, two and more hops."""
@@ -78,6 +118,6 @@ def approx_reach(spark: SparkSession, data: Data, max_hops: int = 4) -> DataFram
 
 
 @job
-def nearest_staff_distance(spark: SparkSession, data: Data) -> DataFrame:
+def nearest_staff_distance(spark: SparkSession, data: Data, outsider: str = EXTERNAL_TITLE) -> DataFrame:
     """Find for every person the nearest internal researcher and the hops to them."""
-    return by_author(nearest_seed(author_network(spark, data), is_internal()), "hops", "nearest_id")
+    return by_author(nearest_seed(author_network(spark, data), is_internal(outsider)), "hops", "nearest_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.functions.names import name_key
+from quillgraph.functions.text import EXTERNAL_TITLE
 from quillgraph.jobs.common import by_author, in_scopes, stored_authors
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.ranking import number_rows
@@ -82,7 +83,7 @@ def merge_job_titles(authors: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 @job
-def isolated_authors_drop(spark: SparkSession, data: Data) -> DataFrame:
+def isolated_authors_drop(spark: SparkSession, data: Data, outsider: str = EXTERNAL_TITLE) -> DataFrame:
     """Keep the people who have a collaboration, in the whole and in the internal network."""
-    connected = in_scopes(stored_authors(spark, data)).without_isolated()
+    connected = in_scopes(stored_authors(spark, data), outsider).without_isolated()
     return by_author(connected.vertices, "author_name", "job_title")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillgraph.functions.text import MISSING_MARKERS, digest, paper_key
+from quillgraph.functions.text import MISSING_MARKERS, digest, paper_key, whole_number
 
 
 def missing_values(rows: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
@@ -28,6 +28,26 @@ def missing_values(rows: DataFrame, markers: Sequence[str] = MISSING_MARKERS) ->
     )
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column: its type, and how many of its values are null, distinct, and whole numbers."""
+    cells = rows.select(F.posexplode(F.array(*[F.col(name).cast("string") for name in rows.columns])))
+    is_text = F.get(F.lit([kind == "string" for _, kind in rows.dtypes]), "pos")
+    is_number = F.when(is_text, whole_number("col").isNotNull()).otherwise(F.col("col").isNotNull())
+    counts = (
+        cells.groupBy("pos", "col")
+        .count()
+        .groupBy("pos")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("col").isNull(), F.col("count"))).alias("null_count"),
+            F.count("col").alias("distinct_values"),
+            F.sum(F.when(is_number, F.col("count"))).alias("number_count"),
+        )
+    )
+    columns = rows.sparkSession.tvf.posexplode(F.create_map(*[F.lit(part) for pair in rows.dtypes for part in pair]))
+    return columns.toDF("pos", "column_name", "data_type").join(counts, "pos", "left").drop("pos").fillna(0)
+
+
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``row_count`` per ``column_name`` and value (``label``), null being a value."""
     cells = rows.unpivot([], list(columns), "column_name", "label")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quillgraph.sources import csv
 
+log = logging.getLogger(__name__)
+
 ARTICLE_COLUMNS = (
     "title authors citation conference publisher journal pub_date profile_author"
 ).split()
@@ -35,6 +39,9 @@ SCHEMAS = {
     "profile_papers": f"{_text(LISTING_COLUMNS)}, scraped_at timestamp_ltz, loaded_on date",
     "scraped_articles": _text(ARTICLE_COLUMNS),
     "repository_records": _text(REPOSITORY_COLUMNS),
+    "harvested_records": (
+        "record_id bigint, title string, venue string, pub_year string, full_names string, authors_with_orcid string"
+    ),
     "stored_pages": "page_id bigint, url string, fetched_at timestamp_ltz, html string",
     "named_pairs": (
         "pair_no bigint, origin string, name1 string, name2 string, total_papers string, "
@@ -45,7 +52,13 @@ SCHEMAS = {
     "keyword_nodes": "keyword_id bigint, keyword string",
     "keyword_links": "keyword_1 bigint, keyword_2 bigint, shared_papers double",
 }
-GRAPH_TABLES = ("author_nodes", "collaborations", "keyword_nodes", "keyword_links")
+# The vertex and edge tables, with their id columns.
+GRAPH_TABLES = {
+    "author_nodes": ("author_id",),
+    "collaborations": ("src_id", "dst_id"),
+    "keyword_nodes": ("keyword_id",),
+    "keyword_links": ("keyword_1", "keyword_2"),
+}
 # In these lists, later entries take precedence or yield by their place.
 PLACE_COLUMNS = {"staff": "staff_no", "author_aliases": "alias_no", "named_pairs": "pair_no"}
 
@@ -69,16 +82,29 @@ Data = str | os.PathLike | Inputs
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """Read an input table.
 
-    Vertex and edge CSV files get their fixed schema by position, whatever their headings say.
+    Vertex and edge CSV files get their fixed schema by position, whatever their headings say; a
+    warning tells of records that do not fit it, which ``unparsed_rows`` lists in full.
     Other CSV files are matched to the table's columns by heading where that is possible.
     """
     if isinstance(data, Inputs) and table in data.csv:
         if table in GRAPH_TABLES:
-            return csv.read_by_position(spark, data.csv[table], SCHEMAS[table])
+            count, example = unparsed_rows(spark, data, table).agg(F.count("*"), F.min(csv.UNPARSED)).first()
+            if count:
+                log.warning("%s: %d records lack an id or have an unreadable number, such as %s", table, count, example)
+            return csv.read_by_position(spark, data.csv[table], SCHEMAS[table]).drop(csv.UNPARSED)
         return csv.read_by_heading(spark, data.csv[table], SCHEMAS[table], PLACE_COLUMNS.get(table))
     return spark.read.schema(SCHEMAS[table]).parquet(f"{_folder(data, table)}/{table}.parquet")
 
 
+def unparsed_rows(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    """The fields, as ``unparsed``, of each record of a vertex or edge table that lacks an id or has a bad number."""
+    ids = GRAPH_TABLES[table]
+    if isinstance(data, Inputs) and table in data.csv:
+        return csv.read_by_position(spark, data.csv[table], SCHEMAS[table], ids).select(csv.UNPARSED).dropna()
+    without_id = read_table(spark, data, table).where(" OR ".join(f"{name} IS NULL" for name in ids))
+    return without_id.select(F.to_json(F.struct("*")).alias(csv.UNPARSED))
+
+
 def stream_table(spark: SparkSession, data: Data, table: str, options: Mapping[str, str]) -> DataFrame:
     """Read a Parquet input table as a stream of the files that it has and gains."""
     # The braces make the path a pattern, which may match one file as well as a folder of them.

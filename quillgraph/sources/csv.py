@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from quillgraph.functions.text import MISSING_MARKERS
+
 # Quotes inside a field are doubled; a backslash is an ordinary character and padding is kept.
 DIALECT = {
     "header": "true",
@@ -17,40 +25,78 @@ DIALECT = {
 READING = {**DIALECT, "nullValue": "\0"}
 # What Spark calls a first column that has no heading.
 UNNAMED_INDEX = "_c0"
+UNPARSED = "unparsed"
 
 
-def read_text_fields(spark: SparkSession, path: str) -> DataFrame:
+def read_text_fields(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read all fields as text under the file's own headings, without an unnamed index column."""
     return spark.read.options(**READING, multiLine=True).csv(path).drop(UNNAMED_INDEX)
 
 
-def read_by_position(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Apply ``schema`` by position. A field that does not fit its type becomes null.
+def read_by_position(spark: SparkSession, path: str, schema: str, required: Sequence[str] = ()) -> DataFrame:
+    """Apply ``schema`` by position, and keep the fields of each faulty record in one more column, ``unparsed``.
 
-    Only text can hold a line break, so files of numbers alone are split among many tasks.
+    A whole number may be written like ``3.0``. A field that is neither missing nor fits its type
+    becomes null and makes its record faulty, as does the lack of a ``required`` one. Only text can
+    hold a line break, so files of numbers alone are split among many tasks.
     """
     columns = StructType.fromDDL(schema)
-    has_text = any(isinstance(column.dataType, StringType) for column in columns)
-    return spark.read.options(**READING, multiLine=has_text).schema(columns).csv(path)
+    numbers = [column for column in columns if not isinstance(column.dataType, StringType)]
+    reader = spark.read.options(**READING, multiLine=len(numbers) < len(columns))
+    fields = reader.schema(", ".join(f"{name} string" for name in columns.names)).csv(path)
+    typed = {column.name: F.regexp_replace(column.name, r"\.0*\z", "").try_cast(column.dataType) for column in numbers}
+    faults = [
+        value.isNull() & (F.lit(name in required) | ~F.col(name).isin("", *MISSING_MARKERS))
+        for name, value in typed.items()
+    ]
+    return fields.withColumns({**typed, UNPARSED: F.when(reduce(or_, faults), F.to_json(F.array(*columns.names)))})
 
 
 def read_by_heading(spark: SparkSession, path: str, schema: str, place_column: str | None = None) -> DataFrame:
     """Find the columns of ``schema`` by heading, ignoring case and spaces for underscores.
 
     If any is missing, the fields are taken by position instead, and columns beyond them are null.
-    A ``place_column`` that the file lacks is made from the order of its records.
+    A ``place_column`` that the file lacks is made from the order of its records. In a folder, each
+    file is read by its own header.
     """
     columns = StructType.fromDDL(schema)
-    rows = read_text_fields(spark, path)
+    parts = [_by_heading(spark, paths, columns, place_column) for paths in _files_by_header(spark, path)]
+    rows = reduce(DataFrame.union, parts)
+    if place_column:
+        rows = rows.withColumn(place_column, F.coalesce(place_column, F.monotonically_increasing_id()))
+    return rows
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path`` in groups with the same first line. Spark would apply one header to them all."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) < 2:
+        return [[path]]
+    groups = (
+        lines.where("_metadata.file_block_start = 0 AND value != ''")
+        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.min_by("value", "place").alias("header"))
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("file_path")))
+        .collect()
+    )
+    if len(groups) < 2:
+        return [[path]]
+    return sorted(list(map(unquote, files)) for _, files in groups)
+
+
+def _by_heading(spark: SparkSession, paths: list[str], columns: StructType, place_column: str | None) -> DataFrame:
+    rows = read_text_fields(spark, paths)
     rows = rows.toDF(*[heading.lower().replace(" ", "_") for heading in rows.columns])
     missing = [name for name in columns.names if name not in rows.columns]
     if place_column in missing:
-        rows = rows.select(F.monotonically_increasing_id().alias(place_column), "*")
+        rows = rows.select(F.lit(None).alias(place_column), "*")
         missing.remove(place_column)
     if missing:
         misplaced = [name for name, due in zip(rows.columns, columns.names) if name != due and name in columns.names]
         if misplaced or len(rows.columns) > len(columns):
-            raise ValueError(f"{path} lacks the headings {', '.join(missing)}, and does not fit by position either.")
+            raise ValueError(f"{paths[0]} lacks the headings {', '.join(missing)}, and does not fit by position.")
         rows = rows.toDF(*columns.names[: len(rows.columns)])
     absent = {name: F.lit(None) for name in columns.names if name not in rows.columns}
     return rows.withColumns(absent).select([F.col(column.name).try_cast(column.dataType) for column in columns])

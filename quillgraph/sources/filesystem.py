@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,13 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The full path of everything in a folder, with its size in bytes, or ``None`` for a subfolder."""
+    system, location = _resolve(spark, folder)
+    for status in system.listStatus(location):
+        yield status.getPath().toString(), None if status.isDirectory() else status.getLen()
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it, however the two are spelt."""
     return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder)}/")

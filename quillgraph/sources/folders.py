@@ -1,29 +1,57 @@
-"""Folders of export files, as one row per file."""
+"""Folders of export files, as rows of bounded size.
+
+A row has a file's ``file_name`` and, as ``content``, its header and whole records. Most files are
+one row; a long one is cut into several, whose ``part`` counts from 0. Spark reads what it can as
+whole files. The others, that is long and empty files and CSV files whose name starts with ``_`` or
+``.``, are streamed by tasks through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import io
+import logging
+import re
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgraph.functions.delimited import BYTE_ORDER_MARK
 from quillgraph.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+PART_SIZE = 2**24
+# What Spark and Hadoop leave beside the files that they write.
+BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc")
+# A line at whose end a quoted field is still open.
+UNFINISHED_LINE = re.compile(r'(?:(?:"[^"]*(?:""[^"]*)*")?(?!")[^,]*,)*"[^"]*(?:""[^"]*)*')
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of the UTF-8 files in a folder and its subfolders.
-
-    As always in Spark, files of no bytes and names that start with ``_`` or ``.`` are passed over.
-    """
-    return _as_text(spark.read.load(folder, "binaryFile", recursiveFileLookup="true"))
+    """The UTF-8 files in a folder and its subfolders. Hidden subfolders and other hidden files are logged."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup="true")
+    special = [path for path, size in _files(spark, folder) if _is_hidden(path) or not 0 < size <= PART_SIZE]
+    if not special:
+        return _whole(files)
+    paths = spark.tvf.explode(F.lit(special)).toDF("path").repartition(len(special))
+    return _whole(files).union(_in_parts(paths))
 
 
 def watch_folder(spark: SparkSession, folder: str, options: Mapping[str, str]) -> DataFrame:
-    """The stream of the files that ``read_folder`` would find, now and as they land."""
+    """The stream of a folder's files, now and as they land, except for its ``overlooked_files``."""
     reader = spark.readStream.options(recursiveFileLookup="true", **options)
-    return _as_text(reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA))
+    files = reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA)
+    return _whole(files).union(_in_parts(files.where(F.col("length") > PART_SIZE).select("path")))
+
+
+def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``path`` and ``length`` of the empty files and hidden CSV files, which Spark's own readers pass over."""
+    found = [(path, size) for path, size in _files(spark, folder) if _is_hidden(path) or not size]
+    return spark.createDataFrame(found, "path string, length bigint").coalesce(1)
 
 
 def require_outside(spark: SparkSession, out_dir: str | None, folder: str) -> None:
@@ -32,8 +60,76 @@ def require_outside(spark: SparkSession, out_dir: str | None, folder: str) -> No
         raise ValueError(f"{out_dir} lies inside {folder}, so the next run would read this one's output.")
 
 
-def _as_text(files: DataFrame) -> DataFrame:
-    return files.select(
+def _files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    for path, size in filesystem.entries(spark, folder):
+        if _is_hidden(path) and (size is None or not path.lower().endswith(".csv")):
+            if not BOOKKEEPING.fullmatch(_name(path)):
+                log.warning("%s is hidden and no CSV file, and is not read.", path)
+        elif size is None:
+            yield from _files(spark, path)
+        else:
+            yield path, size
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _is_hidden(path: str) -> bool:
+    """Spark's rule, which takes a name with an equals sign for that of a partition."""
+    return _name(path).startswith(".") or (_name(path).startswith("_") and "=" not in _name(path))
+
+
+def _whole(files: DataFrame) -> DataFrame:
+    return files.where(F.col("length") <= PART_SIZE).select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        F.lit(0).cast("bigint").alias("part"),
     )
+
+
+def _in_parts(paths: DataFrame) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with io.TextIOWrapper(_open(path), "utf-8", "replace", newline="\n") as lines:
+                for number, content in enumerate(_parts(lines)):
+                    yield pa.record_batch({"file_name": [_name(path)], "content": [content], "part": [number]})
+
+    return paths.mapInArrow(read, "file_name string, content string, part bigint")
+
+
+def _open(path: str) -> pa.NativeFile:
+    """Open a path as Hadoop spells it, in which nothing is escaped."""
+    scheme, authority, rest = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
+    if scheme == "file":
+        return LocalFileSystem().open_input_stream(rest, compression=None)
+    system, root = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
+    return system.open_input_stream(root.rstrip("/") + rest, compression=None)
+
+
+def _parts(lines: Iterable[str]) -> Iterator[str]:
+    records = _records(lines)
+    header = next(records, "")
+    part, size = [header], 0
+    for record in records:
+        if size >= PART_SIZE:
+            yield "".join(part)
+            part, size = [header], 0
+        part.append(record)
+        size += len(record)
+    yield "".join(part)
+
+
+def _records(lines: Iterable[str]) -> Iterator[str]:
+    """The records with their line ends, without empty lines and byte order mark."""
+    record = []
+    for number, line in enumerate(lines):
+        line = line if number else line.removeprefix(BYTE_ORDER_MARK)
+        is_open = UNFINISHED_LINE.fullmatch('"' + line if record else line)
+        if record or line not in ("\n", "\r\n"):
+            record.append(line)
+        if record and not is_open:
+            yield "".join(record)
+            record = []
+    if record:
+        yield "".join(record)

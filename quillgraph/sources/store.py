@@ -16,10 +16,11 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quillgraph.operators.joins import lookup
 from quillgraph.plans.concurrency import side_by_side
 from quillgraph.plans.workspace import shared_root
 from quillgraph.sources import filesystem
@@ -29,6 +30,9 @@ log = logging.getLogger(__name__)
 
 FULL = "full"
 VERSION_NAME = re.compile(r"(\d+)-(.+)")
+# Followed by a number, the label of a version that replaces all from that number on.
+MERGED_FROM = "merged-from-"
+PARTITION = "partition"
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,13 @@ class Version:
     label: str
     path: str
 
+    @property
+    def covers_from(self) -> int:
+        """The number of the oldest version whose rows this one holds."""
+        if self.label.startswith(MERGED_FROM):
+            return int(self.label.removeprefix(MERGED_FROM))
+        return 1 if self.label == FULL else self.number
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -47,12 +58,15 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def write(self, rows: DataFrame, label: str = FULL) -> DataFrame:
-        """Store ``rows`` as Parquet and return them as read back from there."""
+    def write(self, rows: DataFrame, label: str = FULL, partition: Column | None = None) -> DataFrame:
+        """Store ``rows`` as Parquet, perhaps in one subfolder per ``partition``, and return them as read back."""
         path = self._next_path(label)
-        rows.write.option(filesystem.MARK_SUCCESS, True).parquet(path)
+        writer = rows.write
+        if partition is not None:
+            writer = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+        writer.option(filesystem.MARK_SUCCESS, True).parquet(path)
         log.info("wrote %s", path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return _read_paths(self.spark, rows.schema, [path])
 
     def write_csv(self, rows: DataFrame) -> str:
         """Store ``rows`` as CSV files with a header and return their folder."""
@@ -64,9 +78,17 @@ class VersionedFolder:
     def finished(self, label: str | None = None) -> Iterator[Version]:
         """The versions that were written to the end, newest first."""
         for version in self._attempts():
-            if label in (None, version.label) and filesystem.exists(self.spark, f"{version.path}/_SUCCESS"):
+            if label in (None, version.label) and self._is_finished(version):
                 yield version
 
+    def in_force(self) -> list[Version]:
+        """The finished versions that no later one covers, newest first. Covered ones are not even looked at."""
+        versions = []
+        for version in self._attempts():
+            if (not versions or version.number < versions[-1].covers_from) and self._is_finished(version):
+                versions.append(version)
+        return versions
+
     def latest(self, label: str | None = None) -> Version | None:
         """The newest finished version, if there is one."""
         return next(self.finished(label), None)
@@ -91,6 +113,9 @@ class VersionedFolder:
         """The stored rows, which are built and written only if no earlier run finished that."""
         return self.read(label) if self.has(label) else self.write(build(), label)
 
+    def _is_finished(self, version: Version) -> bool:
+        return filesystem.exists(self.spark, f"{version.path}/_SUCCESS")
+
     def _attempts(self) -> list[Version]:
         names = map(VERSION_NAME.fullmatch, filesystem.children(self.spark, self.path))
         versions = [Version(int(name[1]), name[2], f"{self.path}/{name[0]}") for name in names if name]
@@ -106,15 +131,20 @@ class KeyedTable:
     """A stored table with one row per key, into which changes are merged.
 
     An upsert writes only its changes, so its cost does not grow with the table. ``merge`` reduces
-    the rows of one key to one; it is applied on reading, and to write a new full version once
-    ``compact_after`` upserts have piled up.
+    the rows of one key to one, and may be left out if no key is upserted twice. It is applied on
+    reading, and once over ``compact_after`` versions are in force, to combine the newer ones. Much
+    larger old versions are left alone then, so a row is rewritten only a logarithmic number of times.
+
+    A table in which keys are looked up should have a ``partition``: an integer with few values that
+    follows from the key. A lookup then opens only the partitions of its keys.
     """
 
     folder: VersionedFolder
     schema: StructType | str
     key: Sequence[str]
-    merge: Callable[[GroupedData], DataFrame]
+    merge: Callable[[GroupedData], DataFrame] | None = None
     compact_after: int = 16
+    partition: Column | None = None
 
     def has(self, label: str) -> bool:
         """Whether an upsert with this label has finished."""
@@ -122,25 +152,36 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert the new keys of ``changes``, which has one row per key, and update the known ones."""
-        self.folder.write(changes, label)
-        if len(self._live_paths()) > self.compact_after:
-            self.folder.write(self.read())
+        self.folder.write(changes, label, self.partition)
+        versions = self.folder.in_force()
+        if len(versions) > self.compact_after:
+            newer = _due_for_merging(versions)
+            merged = FULL if newer == versions else f"{MERGED_FROM}{newer[-1].covers_from}"
+            self.folder.write(self._rows(newer), merged, self.partition)
+
+    def changes(self, label: str) -> DataFrame:
+        """The rows of the finished upsert with this label."""
+        return self._rows([self.folder.latest(label)])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in ``only``."""
-        paths = self._live_paths()
-        stored = _read_paths(self.folder.spark, self.schema, paths)
+        """The current rows, or just those whose key occurs in ``only``, which should be stashed."""
+        return self._rows(self.folder.in_force(), only)
+
+    def _rows(self, versions: list[Version], only: DataFrame | None = None) -> DataFrame:
+        spark, paths = self.folder.spark, [version.path for version in versions]
+        if paths and only is not None and self.partition is not None:
+            touched = {f"{PARTITION}={value}" for (value,) in only.select(self.partition).distinct().collect()}
+            paths = [f"{path}/{name}" for path in paths for name in filesystem.children(spark, path) if name in touched]
+        stored = _read_paths(spark, self.schema, paths)
         if only is not None:
-            stored = stored.join(only, list(self.key), "left_semi")
-        return stored if len(paths) < 2 else self.merge(stored.groupBy(*self.key))
+            # Looking the keys up from the side of the table lets a few of them leave that unshuffled.
+            stored = lookup(stored, only.select(*self.key), self.key, "left_semi")
+        return self.merge(stored.groupBy(*self.key)) if self.merge and len(versions) > 1 else stored
+
 
-    def _live_paths(self) -> list[str]:
-        paths = []
-        for version in self.folder.finished():
-            paths.append(version.path)
-            if version.label == FULL:
-                break
-        return paths
+def by_hash(column: str, partitions: int = 32) -> Column:
+    """A ``partition`` for a table whose keys have no natural one."""
+    return F.pmod(F.xxhash64(column), partitions)
 
 
 def keep_greatest(*columns: str) -> Callable[[GroupedData], DataFrame]:
@@ -176,5 +217,15 @@ class Outputs:
         )
 
 
+def _due_for_merging(versions: list[Version]) -> list[Version]:
+    """The newest versions, up to the first that covers over twice as many writes as those after it together."""
+    for count, older in enumerate(versions[2:], start=2):
+        if older.number - older.covers_from + 1 > 2 * (versions[0].number - older.number):
+            return versions[:count]
+    return versions
+
+
 def _read_paths(spark: SparkSession, schema: StructType | str, paths: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema).limit(0)
+    if not paths:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

@@ -10,11 +10,11 @@ from quillgraph.jobs.pages import articles
 from quillgraph.jobs.papers import PROFILE_PAPER, current_citations, latest_visit
 from quillgraph.operators.records import csv_records, unpack
 from quillgraph.plans.sizing import spread
-from quillgraph.plans.workspace import stash
+from quillgraph.plans.workspace import release, stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import LISTING_COLUMNS, Data, stream_table
-from quillgraph.sources.folders import require_outside, watch_folder
-from quillgraph.sources.store import KeyedTable, Outputs, add_up, keep_greatest
+from quillgraph.sources.folders import overlooked_files, require_outside, watch_folder
+from quillgraph.sources.store import KeyedTable, Outputs, add_up, by_hash, keep_greatest
 from quillgraph.streaming.runner import FILES_PER_BATCH, catch_up, first_seen, source_options
 
 ARTICLE_FIELDS = ("title", "authors", "citation", "pub_date")
@@ -48,8 +48,13 @@ def stream_article_pages(
 def stream_profile_files(
     spark: SparkSession, folder: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Append the records of profile export files to one table as the files land in a folder."""
+    """Append the records of profile export files to one table as the files land in a folder.
+
+    A CSV file whose name starts with ``_`` or ``.`` counts as still being written. It is taken once it
+    has been renamed, and until then is listed in the report ``waiting_files``.
+    """
     require_outside(spark, out_dir, folder)
+    Outputs(spark, out_dir)["waiting_files"].write_csv(overlooked_files(spark, folder).where("length > 0"))
     return append_profile_files(watch_folder(spark, folder, source_options(files_per_batch)), out_dir)
 
 
@@ -68,6 +73,7 @@ def append_profile_files(files: DataFrame, out_dir: str | None = None) -> DataFr
         for table, part in parts.items():
             if not out[table].has(batch):
                 out[table].write(part, batch)
+        release(rows)
 
     catch_up(records, out, store)
     return out["records"].read_all(records.drop("record").schema)
@@ -83,7 +89,7 @@ def stream_citation_totals(
     difference that it makes to those visits.
     """
     out = Outputs(spark, out_dir)
-    visits = KeyedTable(out["visits"], VISITS_SCHEMA, PROFILE_PAPER, latest_visit)
+    visits = KeyedTable(out["visits"], VISITS_SCHEMA, PROFILE_PAPER, latest_visit, partition=by_hash("research_name"))
     totals = KeyedTable(out["totals"], TOTALS_SCHEMA, ["research_name"], _add_totals)
 
     def store(listings: DataFrame, batch: str) -> None:
@@ -101,6 +107,7 @@ def stream_citation_totals(
         if not totals.has(batch):
             totals.upsert(_add_totals(changes.groupBy("research_name")), batch)
         visits.upsert(seen, batch)
+        release(seen)
 
     catch_up(stream_table(spark, data, "profile_papers", source_options(files_per_batch)), out, store)
     return totals.read()
@@ -122,7 +129,8 @@ def stream_crawl_activity(
         sightings = dated.select(
             "visit_day", digest(*listings.columns).alias("row"), digest("research_name").alias("profile")
         )
-        novelties = first_seen(sightings.unpivot("visit_day", None, "kind", "digest"), out["seen"], batch)
+        week = F.floor(F.unix_date("visit_day") / 7)
+        novelties = first_seen(sightings.unpivot("visit_day", None, "kind", "digest"), out["seen"], batch, week)
         activity.upsert(_daily_activity(dated, novelties), batch)
 
     catch_up(stream_table(spark, data, "profile_papers", source_options(files_per_batch)), out, store)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgraph.functions.keywords import KEYWORD_SEPARATOR
 from quillgraph.functions.text import digest
 from quillgraph.graph.model import ENDS
 from quillgraph.jobs.common import stored_authors
 from quillgraph.jobs.keywords import keyword_pairs, keyword_papers
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, stream_table
-from quillgraph.sources.store import KeyedTable, Outputs, add_up
+from quillgraph.sources.store import KeyedTable, Outputs, add_up, by_hash
 from quillgraph.streaming.runner import FILES_PER_BATCH, catch_up, first_seen, source_options
 
 DEGREES_SCHEMA = "author_id bigint, total_degree bigint, partners bigint"
@@ -31,7 +32,7 @@ def stream_author_degrees(
         if degrees.has(batch):
             return
         arrived = authors.with_edges(collaborations.select("src_id", "dst_id").toDF(*ENDS)).without_dangling()
-        new_pairs = first_seen(arrived.simple_edges(), out["seen_pairs"], batch)
+        new_pairs = first_seen(arrived.simple_edges(), out["seen_pairs"], batch, by_hash("src"))
         gains = (
             arrived.edges.withColumn("is_pair", F.lit(False))
             .union(new_pairs.withColumn("is_pair", F.lit(True)))
@@ -47,7 +48,11 @@ def stream_author_degrees(
 
 @job
 def stream_keyword_pairs(
-    spark: SparkSession, data: Data, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    separator: str = KEYWORD_SEPARATOR,
 ) -> DataFrame:
     """Keep the keyword co-occurrence counts in the table ``edges``; a paper that arrives again adds nothing."""
     out = Outputs(spark, out_dir)
@@ -57,8 +62,8 @@ def stream_keyword_pairs(
         if edges.has(batch):
             return
         papers = keyword_papers(records).withColumn("paper", digest("title", "keywords"))
-        new_papers = first_seen(papers.select("paper"), out["seen_papers"], batch)
-        edges.upsert(keyword_pairs(papers.join(new_papers, "paper", "left_semi")), batch)
+        new_papers = first_seen(papers.select("paper"), out["seen_papers"], batch, by_hash("paper"))
+        edges.upsert(keyword_pairs(papers.join(new_papers, "paper", "left_semi"), separator), batch)
 
     arriving = stream_table(spark, data, "repository_records", source_options(files_per_batch))
     catch_up(arriving.select("title", "keywords"), out, store)

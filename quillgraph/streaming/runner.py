@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from quillgraph.operators.joins import lookup
 from quillgraph.plans import sizing
-from quillgraph.plans.workspace import stash
-from quillgraph.sources.store import Outputs, VersionedFolder
+from quillgraph.plans.workspace import release, stash
+from quillgraph.sources.store import KeyedTable, Outputs, VersionedFolder
 
 FILES_PER_BATCH = 10_000
 # Unless this is set, Spark starts one task per file just to look up the files of a batch.
@@ -33,18 +33,15 @@ def catch_up(stream: DataFrame, out: Outputs, store: Callable[[DataFrame, str],
         writer.trigger(availableNow=True).start(checkpointLocation=out["progress"].path).awaitTermination()
 
 
-def first_seen(rows: DataFrame, seen: VersionedFolder, batch: str) -> DataFrame:
-    """The distinct ``rows`` of a batch that no earlier batch had. They are added to ``seen``.
+def first_seen(rows: DataFrame, folder: VersionedFolder, batch: str, partition: Column) -> DataFrame:
+    """The distinct ``rows`` of a batch that no earlier batch had. They are added to the history in ``folder``.
 
-    A batch that comes again gets the same answer as before.
+    Of that history, only each ``partition`` that the batch touches is read. A batch that comes again
+    gets the same answer as before.
     """
-
-    def unseen() -> DataFrame:
-        if not seen.has():
-            return rows.distinct()
+    seen = KeyedTable(folder, rows.schema, rows.columns, partition=partition)
+    if not seen.has(batch):
         distinct = stash(rows.distinct())
-        # Looking the batch up from the side of the history lets a small batch leave that unshuffled.
-        repeats = lookup(seen.read_all(rows.schema), distinct, rows.columns, "left_semi")
-        return lookup(distinct, repeats, rows.columns, "left_anti")
-
-    return seen.read_or_write(unseen, batch)
+        seen.upsert(lookup(distinct, seen.read(only=distinct), rows.columns, "left_anti"), batch)
+        release(distinct)
+    return seen.changes(batch)
