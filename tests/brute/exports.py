@@ -56,3 +56,21 @@ def edge_rows(files):
             yield name, *[None] * 5, "bad_value"
         else:
             yield name, *numbers, None if None in numbers else numbers[2] + 0.5 * numbers[3], "ok"
+
+
+def edge_account(name, content, known):
+    outcomes, weights = [0] * 5, []
+    for _, _, fields in records([(name, content)]):
+        counts = [field for field in fields[2:] if field not in (None, "Unkown")]
+        if len(fields) != 4:
+            outcomes[0] += 1
+        elif not all(re.fullmatch("[0-9]{1,18}", field or "") for field in fields[:2]):
+            outcomes[1] += 1
+        elif not all(re.fullmatch(r"[0-9]{1,18}(\.[0-9]+)?", field) for field in counts):
+            outcomes[2] += 1
+        elif not set(map(int, fields[:2])) <= known:
+            outcomes[3] += 1
+        else:
+            outcomes[4] += 1
+            weights += [float(counts[0]) + float(counts[1]) / 2] if len(counts) == 2 else []
+    return name, *outcomes, outcomes[4] - len(weights), float(sum(weights))

@@ -79,18 +79,24 @@ def triangles(around):
     return {vertex: sum(b in around[a] for a, b in combinations(near, 2)) for vertex, near in around.items()}
 
 
+def paths_from(around, source, limit=None):
+    """Per vertex in reach: hops, shortest paths, smallest predecessor and the source's dependency."""
+    hops = distances(around, source, limit)
+    parents = {v: [u for u in around[v] if hops.get(u) == hops[v] - 1] for v in hops}
+    paths, through = {}, defaultdict(float)
+    for vertex in hops:
+        paths[vertex] = sum(paths[parent] for parent in parents[vertex]) or 1.0
+    for vertex in reversed(hops):
+        for parent in parents[vertex]:
+            through[parent] += paths[parent] / paths[vertex] * (1 + through[vertex])
+    return {v: (hops[v], paths[v], min(parents[v], default=None), through[v] * (v != source)) for v in hops}
+
+
 def betweenness(around, limit=None):
     scores = dict.fromkeys(around, 0.0)
     for source in around:
-        hops = distances(around, source, limit)
-        parents = {v: [u for u in around[v] if hops.get(u) == hops[v] - 1] for v in hops}
-        paths, through = {}, Counter()
-        for vertex in hops:
-            paths[vertex] = sum(paths[parent] for parent in parents[vertex]) or 1
-        for vertex in reversed(hops):
-            for parent in parents[vertex]:
-                through[parent] += paths[parent] / paths[vertex] * (1 + through[vertex])
-            scores[vertex] += through[vertex] * (vertex != source)
+        for vertex, (*_, dependency) in paths_from(around, source, limit).items():
+            scores[vertex] += dependency
     return scores
 
 

@@ -155,6 +155,15 @@ def leading_staff_surroundings(data):
         yield from ((centre, a, hops[a], b, hops[b]) for a, b in pairs)
 
 
+@expected
+def chosen_person_paths(data, name="Ilvexa Quorrandel", limits=(200, 30)):
+    for (scope, (vertices, edges)), limit in zip(graphs.scopes(*graphs.authors(data)).items(), limits):
+        around = graphs.neighbors(vertices, edges)
+        for centre in [vertex for vertex in vertices if vertices[vertex][0] == name]:
+            for vertex, measures in graphs.paths_from(around, centre, limit).items():
+                yield scope, centre, vertex, vertices[vertex][0], *measures
+
+
 @expected
 def keyword_label_propagation(data):
     keywords = dict(table_rows(data, "keyword_nodes"))

@@ -13,7 +13,7 @@ import pytest
 from quillgraph.plans.concurrency import separate_session
 from quillgraph.registry import all_jobs
 from quillgraph.session import build_session
-from tests import awkward_tables
+from tests import awkward_tables, small_tables
 from tests.support import write_tables
 
 
@@ -29,6 +29,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The folder of a sample of realistic tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -38,9 +40,15 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
 
 
+@pytest.fixture(scope="session")
+def small(tmp_path_factory) -> str:
+    """A folder of tables that are small enough to work out results by hand."""
+    return write_tables(tmp_path_factory.mktemp("small"), **small_tables.TABLES)
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data(request) -> str:
-    """Each of the two folders in turn."""
+    """The sample and the awkward tables in turn."""
     return request.getfixturevalue(request.param)
 
 

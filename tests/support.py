@@ -78,6 +78,11 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(table if table.num_rows else [], schema)
 
 
+def averaging_one(*values: float) -> list[float]:
+    """The values scaled as ranks are."""
+    return [value * len(values) / sum(values) for value in values]
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stands once it has run."""
     rows.collect()

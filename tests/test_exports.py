@@ -11,8 +11,10 @@ import pytest
 from quillgraph.jobs import exports
 from quillgraph.jobs.repository import repository_report
 from quillgraph.operators.records import csv_records
+from quillgraph.sources import folders
 from quillgraph.sources.catalog import Inputs
 from quillgraph.sources.store import Outputs
+from quillgraph.streaming.crawl import stream_profile_files
 from tests.brute import exports as brute
 from tests.support import assert_same_rows, frame, stored_csv, tuples, write_tables
 
@@ -36,7 +38,7 @@ def folder_of(tmp_path, files) -> str:
     return str(tmp_path / "in")
 
 
-def test_any_well_formed_file_is_cut_as_pythons_parser_cuts_it(spark):
+def well_formed_files() -> list[tuple[str, str]]:
     chance = random.Random(0)
     files = [("long", 'a,b\n"' + 'x""\n,' * 50_000 + '",y\n')]
     for number in range(200):
@@ -46,11 +48,52 @@ def test_any_well_formed_file_is_cut_as_pythons_parser_cuts_it(spark):
             fields = ["".join(chance.choices('ab ,"\n\r\\é', k=chance.randrange(4))) for _ in range(width)]
             csv.writer(text, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
         files.append((str(number), chance.choice(["", "\ufeff"]) + text.getvalue()))
+    return files
+
+
+def test_any_well_formed_file_is_cut_as_pythons_parser_cuts_it(spark):
+    files = well_formed_files()
     found = csv_records(frame(spark, files, "file_name string, content string"))
     expected = [(name, fields, len(fields) == len(header)) for name, header, fields in brute.records(files)]
     assert_same_rows(found.select("file_name", "fields", "fits_header"), expected)
 
 
+def test_cutting_a_file_into_parts_changes_no_record(monkeypatch):
+    monkeypatch.setattr(folders, "PART_SIZE", 1)
+    for name, content in [*well_formed_files(), ("inches", 'a,b\n5" nail,x\n6" nail,"y\nz"\n')]:
+        parts = [(name, part) for part in folders._parts(io.StringIO(content, newline="\n"))]
+        assert list(brute.records(parts)) == list(brute.records([(name, content)]))
+        assert len(parts) == max(1, len(list(brute.records(parts))))
+
+
+def test_long_empty_and_hidden_files_are_all_loaded(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(folders, "PART_SIZE", 200)
+    header, record = "a,b,c,d,e,f\n", 'Ada,"Two\nlines",L,V,1,2020\n'
+    files = [("Zoë_50%.csv", header + record * 99), ("_Cy_D.csv", header + record), ("No_Bytes.csv", "")]
+    staff = [(1, "Zoë 50%"), (2, "_Cy D"), (3, "No Bytes")]
+    folder = folder_of(tmp_path, [*files, (".notes", "no export"), ("_SUCCESS", "")])
+    accounts = exports.profile_folder_load(spark, write_tables(tmp_path / "data", staff=staff), folder)
+    assert [row[2:] for row in sorted(tuples(accounts))] == [(1, 99, 0, 99), (1, 1, 0, 1), (1, 0, 0, 0)]
+    assert max(len(row.content) for row in folders.read_folder(spark, folder).collect()) < 250
+    assert ".notes" in caplog.text and "_SUCCESS" not in caplog.text
+
+    assert_same_rows(stream_profile_files(spark, folder, tmp_path / "out"), brute.listing_rows(files[:1]))
+    assert stored_csv(spark, tmp_path / "out", "waiting_files").first().path.endswith("/_Cy_D.csv")
+
+
+def test_every_edge_record_and_vertex_row_is_accounted_for(spark, tmp_path):
+    lines = ["A,B,P,C", "1,2,3.0,5", "2,2,2.5,Unkown", "1,2,3", "x,9,y,1", "1,9,3.,1", "1,9,1,1"]
+    (tmp_path / "v.csv").write_text("id,name,title\n1,Ada,Dean\n2.0,Ben,\nseven,Cy,\n,Dot,\n")
+    folder, out = folder_of(tmp_path, [("e.csv", "\n".join(lines)), ("none.csv", "")]), tmp_path / "out"
+    accounts = exports.graph_files_reconcile(spark, Inputs(csv={"author_nodes": f"{tmp_path}/v.csv"}), folder, out)
+    assert_same_rows(accounts, [("e.csv", 1, 1, 1, 1, 2, 1, 5.5), ("none.csv", 0, 0, 0, 0, 0, 0, 0.0)])
+    assert_same_rows(Outputs(spark, out)["vertices"].read(), [(1, "Ada", "Dean"), (2, "Ben", None)])
+    edges = [("e.csv", 1, 2, 3.0, 5.0, 5.5), ("e.csv", 2, 2, 2.5, None, None)]
+    assert_same_rows(Outputs(spark, out)["edges"].read(), edges)
+    assert_same_rows(stored_csv(spark, out, "left_out"), zip(["e.csv"] * 4, exports.EDGE_OUTCOMES, lines[3:]))
+    assert_same_rows(stored_csv(spark, out, "unparsed_vertices"), [('["seven","Cy",null]',), ('[null,"Dot",null]',)])
+
+
 def test_combined_file_reads_back_the_same_after_a_second_run(spark, tmp_path):
     folder, out = folder_of(tmp_path, REPOSITORY_FILES), tmp_path / "out"
     exports.repository_folder_combine(spark, folder, out)

@@ -172,10 +172,14 @@ def test_louvain_keeps_up_with_the_sequential_method_on_tiny_graphs(spark):
 
 
 @pytest.mark.parametrize("hub_above", [3, 12])
-def test_two_hop_measures_do_not_depend_on_who_counts_as_a_hub(spark, hub_above):
+def test_two_hop_measures_do_not_depend_on_who_is_fused_or_counts_as_a_hub(spark, hub_above):
     edges = with_hubs(90, seed=3)
-    near = graphs.neighbors(range(90), edges)
-    around = Neighborhoods(graph_of(spark, range(90), edges), hub_above)
+    # Forty more vertices are twins of a hub and of three others.
+    for twin, original in zip(range(90, 130), [0, 7, 11, 40] * 10):
+        edges += [(twin, other) for other in graphs.neighbors(range(130), edges)[original] | {original}]
+    near = graphs.neighbors(range(130), edges)
+    around = Neighborhoods(graph_of(spark, range(130), edges), hub_above)
+    assert around.links.where("dst >= 90").isEmpty()
 
     def ball_edges(vertex):
         return len({frozenset((inner, outer)) for inner in near[vertex] for outer in near[inner]})
@@ -186,7 +190,7 @@ def test_two_hop_measures_do_not_depend_on_who_counts_as_a_hub(spark, hub_above)
 
     priors = {vertex: vertex % 4 for vertex in near if vertex % 5}
     best = []
-    for seeker in range(0, 90, 2):
+    for seeker in range(0, 130, 2):
         common = {target: near[seeker] & near[target] for target in priors.keys() - near[seeker] - {seeker}}
         scores = {t: priors[t] + sum(60 // len(near[v]) for v in shared) for t, shared in common.items() if shared}
         order = sorted(sorted(scores), key=scores.get, reverse=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from contextlib import contextmanager
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,7 @@ from quillgraph.sources.store import Outputs, VersionedFolder
 from quillgraph.streaming import crawl
 from tests.brute.exports import listing_rows
 from tests.brute.jobs import EXPECTED
-from tests.support import arrow_table, assert_same_rows, run_sql, table_rows, tuples
+from tests.support import arrow_table, assert_same_rows, run_sql, table_rows, tuples, write_tables
 
 
 def expected_rows(name: str, data: str) -> list[tuple]:
@@ -63,6 +64,23 @@ def test_edges_catch_up_with_their_teams_and_ignore_a_repeated_delivery(spark, a
     assert_same_rows(stored.read(), [row[:4] for row in expected])
 
 
+def test_a_changed_delivery_of_equal_size_is_merged_and_the_same_one_is_not(spark, tmp_path):
+    def run(title: str) -> tuple[int, int, int]:
+        listing = ("Ada", title, "Ada, Ben", None, "2", "2020", datetime(2021, 11, 1), date(2021, 11, 2))
+        data = write_tables(tmp_path / title, profile_papers=[listing])
+        papers = deliveries.profile_papers_upsert(spark, data, tmp_path / "out").count()
+        (edge,) = deliveries.collaboration_edges_incremental(spark, data, tmp_path / "out").collect()
+        return papers, edge.papers, sum(len(os.listdir(tmp_path / "out" / table)) for table in ("papers", "edges"))
+
+    assert [run(title) for title in ("Rivers", "Slates", "Rivers")] == [(1, 1, 3), (2, 2, 5), (2, 2, 5)]
+
+
+@pytest.mark.parametrize("merge", [deliveries.profile_papers_upsert, deliveries.collaboration_edges_incremental])
+def test_listings_without_a_day_of_delivery_are_refused(spark, tmp_path, merge):
+    with pytest.raises(ValueError, match="no loaded_on"):
+        merge(spark, write_tables(tmp_path, profile_papers=[("Ada", "Rivers", "Ada, Ben")]))
+
+
 def test_merging_the_staff_list_again_changes_no_row(spark, awkward, tmp_path):
     with stopped_after(writes=1):
         vertices.job_title_upsert(spark, awkward, tmp_path)
