@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from quillgraph.registry import Job, all_jobs
 from quillgraph.session import build_session
@@ -13,9 +13,9 @@ from quillgraph.sources.catalog import SCHEMAS, Inputs
 from quillgraph.sources.store import Outputs
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, store its rows under ``<out>/result`` and show the first of them."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, jobs: Iterable[Job] = ()) -> None:
+    """Run one of the library's jobs, or of ``jobs``, store its rows under ``<out>/result`` and show the first."""
+    options = _parser(jobs or all_jobs().values()).parse_args(arguments)
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
@@ -28,11 +28,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Iterable[Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quillgraph", description="Publication and network jobs on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, function in all_jobs().items():
-        description = inspect.getdoc(function).replace("``", "").replace("%", "%%")
+    for function in jobs:
+        name, description = function.__name__, inspect.getdoc(function).replace("``", "").replace("%", "%%")
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), function)
     return parser
 

@@ -93,7 +93,7 @@ def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
                 log.warning("%s: %d records lack an id or have an unreadable number, such as %s", table, count, example)
             return csv.read_by_position(spark, data.csv[table], SCHEMAS[table]).drop(csv.UNPARSED)
         return csv.read_by_heading(spark, data.csv[table], SCHEMAS[table], PLACE_COLUMNS.get(table))
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{_folder(data, table)}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data, table))
 
 
 def unparsed_rows(spark: SparkSession, data: Data, table: str) -> DataFrame:
@@ -112,6 +112,11 @@ def stream_table(spark: SparkSession, data: Data, table: str, options: Mapping[s
     return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
 
 
+def table_path(data: Data, table: str) -> str:
+    """Where a Parquet input table lies."""
+    return f"{_folder(data, table)}/{table}.parquet"
+
+
 def _folder(data: Data, table: str) -> str:
     folder = data.folder if isinstance(data, Inputs) else os.fspath(data)
     if folder is None:
