@@ -156,9 +156,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
 
 
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows, unchanged, that ``identify_languages`` gives a language and ``min_score`` at least."""
-    if not model.languages and not docs.isEmpty():
-        log.warning("No language was learned, so every document is dropped.")
+    """The rows, unchanged, that ``identify_languages`` gives a language and ``min_score`` at least.
+
+    A model that knows no language cannot judge any text, and drops nothing.
+    """
+    if not model.languages:
+        log.warning("No language was learned, so no document is dropped.")
+        return docs
     shared, verdict = docs.sparkSession.sparkContext.broadcast(model), unused_name(docs, "is_known")
 
     def judge(texts: Texts) -> Columns:

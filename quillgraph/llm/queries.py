@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from quillgraph.llm import embeddings, language, mixing, quality, repeats, secret_scan, sharding, simhash, tokens
 from quillgraph.llm.packing import Packer
 from quillgraph.plans.sizing import spread
+from quillgraph.sources.catalog import Data, table_path
 
 HELD_OUT_FOLDS = 5
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
 
-def read_documents(spark: SparkSession, data: str) -> DataFrame:
+def read_documents(spark: SparkSession, data: Data) -> DataFrame:
     """The table ``documents`` of a data folder."""
-    return spread(spark.read.parquet(f"{data}/documents.parquet"))
+    return spread(spark.read.parquet(table_path(data, "documents")))
 
 
-def language_id(spark: SparkSession, data: str) -> DataFrame:
+def language_id(spark: SparkSession, data: Data) -> DataFrame:
     """Predict every document's language, learning from four fifths and marking the rest as held out."""
     docs = read_documents(spark, data)
     held_out = F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0
@@ -27,20 +28,20 @@ def language_id(spark: SparkSession, data: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def quality_rules(spark: SparkSession, data: str) -> DataFrame:
+def quality_rules(spark: SparkSession, data: Data) -> DataFrame:
     """Measure every document, and judge it by the thresholds of its language and source."""
     judged = quality.judge_quality(read_documents(spark, data))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("outliers", ",").alias("outliers"))
 
 
-def near_copies(spark: SparkSession, data: str, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+def near_copies(spark: SparkSession, data: Data, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Group the documents whose SimHash fingerprints differ in a few bits at most."""
     groups = simhash.simhash_groups(read_documents(spark, data), shingle_words, max_distance)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def repeated_passages(spark: SparkSession, data: str, min_length: int = 100) -> DataFrame:
+def repeated_passages(spark: SparkSession, data: Data, min_length: int = 100) -> DataFrame:
     """Remove every passage that also stands earlier in the corpus, and sum up what each document loses."""
     return repeats.remove_repeats(read_documents(spark, data), min_length).select(
         "doc_id",
@@ -52,18 +53,18 @@ def repeated_passages(spark: SparkSession, data: str, min_length: int = 100) ->
 
 
 def packed_pieces(
-    spark: SparkSession, data: str, vocabulary: str = PACKING_VOCABULARY, capacity: int = 4096
+    spark: SparkSession, data: Data, vocabulary: str = PACKING_VOCABULARY, capacity: int = 4096
 ) -> DataFrame:
     """Pack all documents into training sequences, and tell where each piece lies."""
     return Packer(vocabulary, capacity).layout(read_documents(spark, data))
 
 
-def source_mix(spark: SparkSession, data: str) -> DataFrame:
+def source_mix(spark: SparkSession, data: Data) -> DataFrame:
     """Draw a mix as large as the corpus in which large sources weigh less and small ones repeat."""
     return mixing.mix_sources(read_documents(spark, data))
 
 
-def secret_spans(spark: SparkSession, data: str) -> DataFrame:
+def secret_spans(spark: SparkSession, data: Data) -> DataFrame:
     """List the secrets of every document, with counts and a digest of those that the patterns found."""
 
     def listed(secrets: Column) -> Column:
@@ -80,7 +81,7 @@ def secret_spans(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def shuffled_shards(spark: SparkSession, data: str, shards: int = 8) -> DataFrame:
+def shuffled_shards(spark: SparkSession, data: Data, shards: int = 8) -> DataFrame:
     """Shuffle all documents into shards of equal row count, and give size and checksum of what arrived."""
     utf8 = F.coalesce("text", F.lit("")).cast("binary")
     return sharding.shuffle_into_shards(read_documents(spark, data).select("doc_id", "text"), shards).select(
@@ -94,12 +95,26 @@ def shuffled_shards(spark: SparkSession, data: str, shards: int = 8) -> DataFram
     )
 
 
-def token_counts(spark: SparkSession, data: str, vocabulary: str = COUNTING_VOCABULARY, limit: int = 512) -> DataFrame:
+def token_counts(spark: SparkSession, data: Data, vocabulary: str = COUNTING_VOCABULARY, limit: int = 512) -> DataFrame:
     """Count the bytes and tokens of every document, and flag those with more tokens than a limit."""
     counted = tokens.count_tokens(read_documents(spark, data), vocabulary)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def near_embeddings(spark: SparkSession, data: str, threshold: float = 0.9) -> DataFrame:
+def near_embeddings(spark: SparkSession, data: Data, threshold: float = 0.9) -> DataFrame:
     """Group the vectors of the table ``embeddings`` that point in nearly the same direction."""
-    return embeddings.embedding_groups(spark.read.parquet(f"{data}/embeddings.parquet"), threshold)
+    return embeddings.embedding_groups(spark.read.parquet(table_path(data, "embeddings")), threshold)
+
+
+JOBS = (
+    language_id,
+    quality_rules,
+    near_copies,
+    repeated_passages,
+    packed_pieces,
+    source_mix,
+    secret_spans,
+    shuffled_shards,
+    token_counts,
+    near_embeddings,
+)

@@ -73,8 +73,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_segments: int
 
 def _candidates(texts: DataFrame, windows: Windows) -> DataFrame:
     """Per ``doc_id``, the ranges of windows that share their bucket with another run."""
+    # What a batch sends depends on which rows it has, so a task that runs again must get them in the same order.
     runs = map_batches(
-        texts,
+        texts.sortWithinPartitions("doc_id", "text"),
         partial(_list_runs, windows=windows),
         "bucket bigint, doc_id bigint, start int, count int, is_shared boolean",
     )

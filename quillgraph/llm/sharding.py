@@ -61,8 +61,11 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, key: Sequen
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder of Parquet files per shard, which in order of their names hold the rows by slot."""
-    sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the result of ``shuffle_into_shards`` to a new folder, with a subfolder of Parquet files per shard.
+
+    Each file is sorted by ``slot``. The rows are written where the exchange left them, without another shuffle.
+    """
+    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def communication_matrix(partition_sizes: Sequence[int], shards: int, seed: int) -> np.ndarray:

@@ -74,3 +74,4 @@ def test_an_empty_table_teaches_nothing(spark):
     blank = language.learn_languages(documents(spark, []))
     assert language.identify_languages(documents(spark, []), blank).collect() == []
     assert in_order(language.identify_languages(documents(spark, [(1, "words")]), blank).collect()) == [(1, "und", 0.0)]
+    assert language.drop_unknown_languages(documents(spark, [(1, "words")]), blank).count() == 1

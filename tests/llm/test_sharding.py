@@ -63,8 +63,9 @@ def test_the_matrix_has_exact_margins_beyond_a_billion_rows():
 def test_written_files_hold_each_shard_in_order(spark, tmp_path):
     sharding.write_shards(sharding.shuffle_into_shards(spark.range(100).toDF("doc_id"), 2), f"{tmp_path}/shards")
     for shard in range(2):
-        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
-        assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(50))
+        files = [pq.read_table(file)["slot"].to_pylist() for file in tmp_path.glob(f"shards/shard={shard}/*.parquet")]
+        assert all(slots == sorted(slots) for slots in files)
+        assert sorted(slot for slots in files for slot in slots) == list(range(50))
 
 
 def test_an_empty_table_stays_empty(spark):

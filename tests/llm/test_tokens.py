@@ -10,8 +10,10 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
+from quillgraph import cli
 from quillgraph.llm import queries, tokens
 from quillgraph.llm.batches import Texts
+from quillgraph.sources.store import Outputs
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
 
 AWKWARD_PIECES = [*" \n\t\r.,!?'sA7é́ \u0085 　\x1cΣİ汉😀", " ", "\n", "'ll", "word", "<|endoftext|>"]
@@ -67,5 +69,11 @@ def test_a_tokenizer_that_crosses_word_ends_gets_whole_texts(spark, tmp_path):
     assert tokens.Encoder(spark, tmp_path / "whole.json").lengths(Texts(pa.array([text]))).tolist() == [expected]
 
 
+def test_counts_are_stored_from_the_command_line(spark, tmp_path):
+    documents(spark, [(1, "one two three")]).write.parquet(f"{tmp_path}/documents.parquet")
+    cli.main(["token_counts", "--data", str(tmp_path), "--out", f"{tmp_path}/out", "--limit", "2"], queries.JOBS)
+    assert in_order(Outputs(spark, tmp_path / "out")["result"].read().collect()) == [(1, 13, 3, True)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert tokens.count_tokens(documents(spark, []), queries.COUNTING_VOCABULARY).collect() == []
