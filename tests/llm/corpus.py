@@ -25,7 +25,8 @@ def prose(seed: int, words: int, lang: str = "en") -> str:
     """Random words of a language, in lines of varying length."""
     pick = random.Random(seed)
     ends = [" "] * 12 + [", ", ". ", ".\n"]
-    return "".join("".join(pick.choices(SYLLABLES[lang], k=pick.randint(1, 4))) + pick.choice(ends) for _ in range(words))
+    spelt = ("".join(pick.choices(SYLLABLES[lang], k=pick.randint(1, 4))) for _ in range(words))
+    return "".join(word + pick.choice(ends) for word in spelt)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -45,7 +45,7 @@ def test_planted_copies_are_found_and_no_link_is_false(spark, tmp_path):
 
 def test_odd_vectors_link_with_nothing(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0], [1.0, 0.0, 0.0], [-1.0, 0.0]]
-    together = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e200, 1e199]), (2**40, [1e-200, 0.0]), (30, [2.0]), (31, [3.0])]
+    together = [*[(20, [1.0, 0.0])] * 2, (21, [1e200, 1e199]), (2**40, [1e-200, 0.0]), (30, [2.0]), (31, [3.0])]
     table = spark.createDataFrame([*enumerate(alone + alone[:6]), *together, (None, [1.0, 0.0])], SCHEMA)
     found = embeddings.embedding_groups(with_clashing_columns(table)).drop("audited_recall")
     assert in_order(found.collect()) == in_order(
@@ -56,7 +56,8 @@ def test_odd_vectors_link_with_nothing(spark):
 
 def test_shards_stay_small_and_hold_every_vector(spark):
     table = spark.createDataFrame([(number, [1.0, 2.0]) for number in range(600)], SCHEMA)
-    sizes = [row["count"] for row in embeddings.build_index(table, 0.9, shard_components=200).groupBy("shard").count().collect()]
+    index = embeddings.build_index(table, 0.9, shard_components=200)
+    sizes = [size for _, size in index.groupBy("shard").count().collect()]
     assert (len(sizes), sum(sizes)) == (6, 600)
     assert max(sizes) < 140
 

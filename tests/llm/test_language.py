@@ -39,7 +39,8 @@ def test_a_profile_is_the_weighted_sum_of_products_of_rotated_letter_vectors():
         return np.roll(letters[0], 16) * np.roll(letters[1], 8) * letters[2]
 
     profile = 8 * (vector("\0ab") + vector("ab\0")) + 4 * vector("\0é\0")
-    predicted, score = language.LanguageModel(space, ["xx"], profile[None]).predict(Texts(pa.array(["ab AB,ab 1Ab é"])))
+    model = language.LanguageModel(space, ["xx"], profile[None])
+    predicted, score = model.predict(Texts(pa.array(["ab AB,ab 1Ab é"])))
     assert (predicted.to_pylist(), score.tolist()) == (["xx"], [pytest.approx(1)])
 
 
@@ -61,7 +62,8 @@ def test_a_score_does_not_depend_on_the_rest_of_the_batch(model):
 
 def test_equally_near_languages_go_by_name(spark):
     table = documents(spark, [(1, "same words", "zz"), (2, "same words", "aa")])
-    assert {row.lang_pred for row in language.identify_languages(table, language.learn_languages(table)).collect()} == {"aa"}
+    found = language.identify_languages(table, language.learn_languages(table))
+    assert {row.lang_pred for row in found.collect()} == {"aa"}
 
 
 def test_texts_in_no_known_language_are_dropped(spark, model):

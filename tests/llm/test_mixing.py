@@ -1,6 +1,7 @@
 """Temperature mixing of sources."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from quillgraph.llm import mixing, queries
 from quillgraph.llm.mixing import MixTarget
 from tests.llm.corpus import documents, in_order, odd_rows, with_clashing_columns
+from tests.support import final_plan
 
 TOKENS = {"web": 90_000, "books": 9_000, None: 1_000}
 
@@ -33,7 +35,8 @@ def test_the_exponent_meets_the_target_entropy(spark):
     found = weights(spark, MixTarget(entropy_gain=0.5, max_epochs=1000))
     powers = {source: tokens ** found["web"].exponent for source, tokens in TOKENS.items()}
     assert entropy(powers.values()) == pytest.approx((entropy(TOKENS.values()) + math.log(3)) / 2, abs=1e-5)
-    assert [found[source].weight for source in TOKENS] == pytest.approx([one / sum(powers.values()) for one in powers.values()])
+    normalised = [power / sum(powers.values()) for power in powers.values()]
+    assert [found[source].weight for source in TOKENS] == pytest.approx(normalised)
 
 
 def test_the_repetition_limit_stops_the_flattening(spark):
@@ -82,7 +85,7 @@ def test_the_sample_is_evened_out_without_python_workers(spark, sample):
         drawn[row.source] += row.n_tokens
     assert entropy(drawn.values()) > entropy(natural.values())
     assert drawn.total() == pytest.approx(natural.total(), rel=0.02)
-    assert not any(word in mix._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow", "RDD"))
+    assert not re.search("Python|Arrow|RDD", final_plan(mix))
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

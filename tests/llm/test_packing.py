@@ -41,7 +41,8 @@ def sequence_lengths(layout: list) -> list[int]:
 def test_the_sample_is_packed_whole_and_tightly(spark, sample):
     layout = queries.packed_pieces(spark, sample).collect()
     lengths = sequence_lengths(layout)
-    assert in_order(row[:5] for row in layout) == expected_pieces(spark.read.parquet(f"{sample}/documents.parquet").collect(), 4096)
+    rows = spark.read.parquet(f"{sample}/documents.parquet").collect()
+    assert in_order(row[:5] for row in layout) == expected_pieces(rows, 4096)
     assert max(lengths) <= 4096
     assert len(lengths) <= 1.005 * math.ceil(sum(lengths) / 4096)
 

@@ -60,7 +60,7 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_sketches_merge_without_loss_and_keep_their_error_bound(spark):
     values = np.append(np.random.default_rng(0).lognormal(0, 3, 3000), np.zeros(1000))
-    rows = spark.createDataFrame([(place % 7, value) for place, value in enumerate(values.tolist())], "part int, x double")
+    rows = spark.createDataFrame(enumerate(values.tolist()), "place int, x double").selectExpr("place % 7 AS part", "x")
     merged = quantile_sketch.merge(quantile_sketch.sketch(rows, ["part"], "x"), [])
     assert in_order(merged.collect()) == in_order(quantile_sketch.sketch(rows, [], "x").collect())
     count, *found = quantile_sketch.quantiles(merged, [], {"low": 0.1, "middle": 0.5, "high": 0.99}).first()

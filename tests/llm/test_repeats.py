@@ -77,7 +77,10 @@ def test_an_empty_table_stays_empty(spark):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from([b"\0", b"a" * 9, b"ab" * 8, b"\xff", b"c" * 70]), min_size=20, max_size=60), st.integers(8, 20))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a" * 9, b"ab" * 8, b"\xff", b"c" * 70]), min_size=20, max_size=60),
+    st.integers(8, 20),
+)
 def test_suffixes_are_ranked_as_by_sorting_them(parts, half_depth):
     data, depth = b"".join(parts) * 2, 2 * half_depth - 1
     starts = np.arange(len(data) - depth + 1)
@@ -98,4 +101,5 @@ def test_every_window_is_in_one_run_and_equal_windows_share_a_bucket(length, mon
             listed.append(start)
             window = texts.data[start : start + length].tobytes()
             assert buckets.setdefault(window, (bucket, anchor - start)) == (bucket, anchor - start)
-    assert listed == [start for first, end in zip(texts.bounds, texts.bounds[1:]) for start in range(first, end - length + 1)]
+    spans = zip(texts.bounds, texts.bounds[1:])
+    assert listed == [start for first, end in spans for start in range(first, end - length + 1)]

@@ -15,6 +15,8 @@ from quillgraph.llm.secret_scan import PATTERN_KINDS, secrets_in
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
 
 NOISE = random.Random(0).randbytes(400)
+SURROUNDINGS = [("é 😀 ", " end"), ("-----\n", "\n-----END"), ("-----\\n", "\\n-----"), ("a\n", "\nNext words")]
+PATTERN_PIECES = [*"=:\"' \né", "Token", "api_KEY", "to\N{KELVIN SIGN}en", "AKIA", "ABCDEF12", "0123456789abcdef"]
 
 
 def der(tag: int, *parts: bytes) -> bytes:
@@ -44,7 +46,8 @@ def pattern_spans(text: str) -> list[tuple]:
     """Each pattern matched without its length, which is tested afterwards."""
     assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
-    found = [(kind, *hit.span(1)) for kind, rule, size in rules for hit in re.finditer(rule, text) if len(hit[1]) >= size]
+    hits = [(kind, size, hit) for kind, rule, size in rules for hit in re.finditer(rule, text)]
+    found = [(kind, *hit.span(1)) for kind, size, hit in hits if len(hit[1]) >= size]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -76,7 +79,7 @@ def test_private_keys_are_confirmed_in_every_spelling(kind):
         KEYS[kind].hex(":").upper(),
     ]
     for spelling in spellings:
-        for before, after in [("é 😀 ", " end"), ("-----\n", "\n-----END"), ("-----\\n", "\\n-----"), ("a\n", "\nNext words")]:
+        for before, after in SURROUNDINGS:
             assert confirmed(before + spelling + after) == [(kind, spelling)]
 
 
@@ -101,12 +104,12 @@ def test_public_and_random_data_is_left_alone():
 
 def test_signed_tokens_need_a_header_that_fits_their_signature():
     good = token(b'{"alg":"HS256","typ":"JWT"}', 32)
-    bad = [token(b'{"alg":"HS512"}', 32), token(b'{"alg":["HS256"]}', 32), token(b'["alg","HS256"]', 32), token(NOISE[:20], 32)]
+    bad = [token(header, 32) for header in (b'{"alg":"HS512"}', b'{"alg":["HS256"]}', b'["alg","HS256"]', NOISE[:20])]
     assert confirmed(f"Bearer {good}. {' '.join(bad)} some.{good}") == [("signed_token", good)] * 2
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"=:\"' \né", "Token", "api_KEY", "toKen", "AKIA", "ABCDEF12", "0123456789abcdef"])).map("".join))
+@given(st.lists(st.sampled_from(PATTERN_PIECES)).map("".join))
 def test_patterns_match_their_plain_statement_and_pass_the_quick_filter(text):
     assert [span for span in secrets_in(text) if span.kind in PATTERN_KINDS] == pattern_spans(text)
     assert not secrets_in(text) or re.search(secret_scan.POSSIBLE_SECRET, text)

@@ -1,6 +1,7 @@
 """The uniform shuffle into shards."""
 
 import math
+import re
 import zlib
 from collections import Counter
 
@@ -10,6 +11,7 @@ import pytest
 
 from quillgraph.llm import queries, sharding
 from tests.llm.corpus import documents, in_order, odd_rows, with_clashing_columns
+from tests.support import final_plan
 
 
 def assert_even_and_gapless(rows: list, shards: int) -> None:
@@ -24,7 +26,7 @@ def test_the_sample_arrives_whole_without_python_workers(spark, sample):
     expected = [(row.doc_id, len(row.text.encode()) + 1, zlib.crc32(row.text.encode())) for row in given]
     assert_even_and_gapless(rows, 8)
     assert in_order(row[:3] for row in rows) == in_order(expected)
-    assert not any(word in result._jdf.queryExecution().executedPlan().toString() for word in ("Python", "Arrow", "RDD"))
+    assert not re.search("Python|Arrow|RDD", final_plan(result))
 
 
 @pytest.mark.parametrize("shards", [3, 20])

@@ -23,7 +23,8 @@ def fingerprint(text: str | None) -> int:
 def brute_groups(rows: list[tuple]) -> list[tuple]:
     prints = {row[0]: fingerprint(row[1]) for row in rows}
     ids = [one for one in prints if one is not None]
-    groups = smallest_reachable(ids, [(a, b) for a, b in combinations(ids, 2) if (prints[a] ^ prints[b]).bit_count() <= 3])
+    links = [(a, b) for a, b in combinations(ids, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
+    groups = smallest_reachable(ids, links)
     return in_order((row[0], prints[row[0]], groups.get(row[0])) for row in rows)
 
 
@@ -37,7 +38,7 @@ def clustered_fingerprints(count: int) -> list[int]:
 def test_the_sample_matches_brute_force(spark, sample):
     rows = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect()
     expected = [(one, f"{bits:016x}", group) for one, bits, group in brute_groups(rows)]
-    assert in_order(queries.near_copies(spark, sample).select("doc_id", "fingerprint", "component_id").collect()) == expected
+    assert in_order(queries.near_copies(spark, sample).collect()) == expected
 
 
 def test_odd_rows_match_brute_force(spark):
@@ -53,7 +54,8 @@ def test_the_trie_join_finds_each_close_pair_of_a_trie_once(distance, monkeypatc
     tries, prints = np.array([row[0] for row in rows]), np.array([row[1] for row in rows], np.uint64)
     found = [pair for left, right in hamming_trie.close_pairs(tries, prints, distance) for pair in zip(left, right)]
     pairs = combinations(range(len(rows)), 2)
-    assert sorted(found) == [(a, b) for a, b in pairs if rows[a][0] == rows[b][0] and (rows[a][1] ^ rows[b][1]).bit_count() <= distance]
+    close = [(a, b) for a, b in pairs if (rows[a][1] ^ rows[b][1]).bit_count() <= distance]
+    assert sorted(found) == [(a, b) for a, b in close if tries[a] == tries[b]]
 
 
 def test_a_crowd_of_near_copies_is_split_into_small_tries_without_losing_a_pair(spark):

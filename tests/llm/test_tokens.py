@@ -16,7 +16,8 @@ from quillgraph.llm.batches import Texts
 from quillgraph.sources.store import Outputs
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
 
-AWKWARD_PIECES = [*" \n\t\r.,!?'sA7é́ \u0085 　\x1cΣİ汉😀", " ", "\n", "'ll", "word", "<|endoftext|>"]
+AWKWARD_CHARACTERS = " \n\t\r.,!?'sA7\u0301\u00a0\u0085\u2028\u3000\x1céΣİ汉😀"
+AWKWARD_PIECES = [*AWKWARD_CHARACTERS, " ", "\n", "'ll", "word", "<|endoftext|>"]
 
 
 def library(name: str):
