@@ -93,7 +93,7 @@ def _settle(graph: Graph, links: Links, state: DataFrame) -> tuple[DataFrame, fl
 
 
 def _choices(graph: Graph, links: Links, state: DataFrame) -> DataFrame:
-    """Each vertex with its ``label`` and ``worth``, the label most ``wanted`` and the ``gain`` of moving there alone."""
+    """Each vertex with its ``label`` and ``worth``, the label ``wanted`` and the ``gain`` of moving there alone."""
     volumes = state.groupBy(graph.key("label")).agg(F.sum("strength").alias("volume"))
     options = (
         links.carry(lookup(state, volumes, graph.key("label")))

@@ -83,7 +83,8 @@ def twin_pagerank(graph: Graph, precision: float = 1e-8, reset: float = RESET) -
     links = lookup(pairs, degrees, graph.key("src"))
     shares = stash(links.select(graph.key(*ENDS, share.alias("share"), F.expr("src = dst AS is_own"), "neighbors")))
     sizes = shares.where("is_own").selectExpr(*graph.key("src AS id", "neighbors"))
-    return graph.annotate(sizes.join(_converge(graph, shares.drop("neighbors"), None, precision, reset), graph.key("id")))
+    ranks = _converge(graph, shares.drop("neighbors"), None, precision, reset)
+    return graph.annotate(sizes.join(ranks, graph.key("id")))
 
 
 def _converge(

@@ -74,7 +74,7 @@ class PathSearch:
         return reduce(DataFrame.union, done)
 
     def _step(self, senders: DataFrame, residents: DataFrame, visits: int, sources: int) -> DataFrame:
-        """Per ``source`` and ``id``: the sum ``received`` from neighbouring senders, and its ``own`` value as a resident.
+        """Per ``source`` and ``id``: the sum ``received`` from neighbouring senders, and a resident's ``own`` value.
 
         Both inputs are visits with one value as their last column.
         """

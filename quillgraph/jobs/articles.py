@@ -87,7 +87,7 @@ def article_schema_report(
     articles, out = read_table(spark, data, "scraped_articles"), Outputs(spark, out_dir)
     screened = screen_articles(articles, staff_names(spark, data), rejected_years)
     stages = {"raw": articles, "clean": out["clean"].write(screened.where(F.col("status") == KEPT).drop("status"))}
-    before, after = (audit.column_profile(rows).select(F.lit(name).alias("stage"), "*") for name, rows in stages.items())
+    before, after = (audit.column_profile(stages[name]).select(F.lit(name).alias("stage"), "*") for name in stages)
     report = stash(before.union(after))
     out["schema_report"].write_csv(report)
     return report

@@ -81,7 +81,8 @@ def build_network(listings: DataFrame, data: Data, out: Outputs, outsider: str)
     staff = stash(cleaned_staff(spark, data))
     mentions = stash(_staff_profile_mentions(listings, name_cleaner(spark, data), staff))
     pairs = _owner_pairs(mentions).withColumn("origin", F.lit("staff"))
-    pairs = _per_pair(pairs.unionByName(_outsider_pairs(mentions, staff).withColumn("origin", F.lit("external"))), "origin")
+    pairs = pairs.unionByName(_outsider_pairs(mentions, staff).withColumn("origin", F.lit("external")))
+    pairs = _per_pair(pairs, "origin")
     # An owner is no partner of their own misspelt name.
     of_staff = pairs.withColumn("staff_name", F.when(F.col("origin") == "staff", F.col(PAIR[0])))
     named = stash(without_similar(of_staff, "staff_name", PAIR[1]).drop("staff_name"))

@@ -72,7 +72,8 @@ def internal_subgraph(
     """
     authors = stored_authors(spark, data)
     out = Outputs(spark, out_dir)
-    vertices = out["vertices"].write(by_author(authors.vertices.where(is_internal(outsider)), "author_name", "job_title"))
+    internal = authors.vertices.where(is_internal(outsider))
+    vertices = out["vertices"].write(by_author(internal, "author_name", "job_title"))
     described = _described(Graph(vertices.toDF("id", "name", "title"), authors.edges), "papers", "citations", "weight")
     return out["edges"].write(described)
 

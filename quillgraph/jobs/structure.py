@@ -79,7 +79,8 @@ def leading_staff_surroundings(
     """
     network = author_network(spark, data)
     network = network.with_edges(network.simple_edges()).stashed()
-    staff = neighbor_counts(network, network.edges).join(network.vertices.where(is_internal(outsider)), "id", "left_semi")
+    internal = network.vertices.where(is_internal(outsider))
+    staff = neighbor_counts(network, network.edges).join(internal, "id", "left_semi")
     around = surroundings(network, staff.orderBy(F.desc("neighbors"), "id").limit(top), max_hops)
     return around.triplets("hops").selectExpr(
         "centre AS centre_id", "src AS src_id", "src_hops", "dst AS dst_id", "dst_hops"

@@ -9,6 +9,7 @@ from tests.awkward_tables import article_row
 SEPTEMBER, OCTOBER = datetime(2021, 9, 1, tzinfo=timezone.utc), datetime(2021, 10, 5, tzinfo=timezone.utc)
 ORCID = "9000-0000-0000-001X"
 SITE = "https://site.example/"
+TEAM = "Ada, bn, Cy, Dot"
 PLANTS = "Earth > Plants. UNSPECIFIED. "
 
 ADA, BEN, CY, DOT, LONER = AUTHORS = [
@@ -81,7 +82,7 @@ TABLES = {
     ],
     "stored_pages": [
         (1, f"{SITE}p?user=b", SEPTEMBER, '<html><p id="gsc_prf_in">Bn</p><p class="gsc_prf_il">Head, Lab</p></html>'),
-        (2, f"{SITE}1?user=a", OCTOBER, article_page("Rivers", Authors="Ada, bn, Cy, Dot", Total_citations="Cited by 4")),
+        (2, f"{SITE}1?user=a", OCTOBER, article_page("Rivers", Authors=TEAM, Total_citations="Cited by 4")),
         (3, f"{SITE}1?user=a", SEPTEMBER, article_page("Rivers", Authors="Ada, Zed")),
         (4, f"{SITE}1?user=a", OCTOBER, "<html>Come back"),
         (5, f"{SITE}2?user=b", OCTOBER, article_page("Slate")),

@@ -165,7 +165,8 @@ def test_louvain_keeps_up_with_the_sequential_method_on_tiny_graphs(spark):
     edge_lists = list(filter(None, map(tiny, range(400))))
     reached = dict(tuples(louvain(side_by_side(spark, edge_lists), F.col("weight")).select("copy", "modularity")))
     all_ties = [graphs.ties(edges, weighted=True) for edges in edge_lists]
-    leads = [reached[copy] - graphs.modularity(ties, graphs.sequential_louvain(ties)) for copy, ties in enumerate(all_ties)]
+    sequential = [graphs.modularity(ties, graphs.sequential_louvain(ties)) for ties in all_ties]
+    leads = [reached[copy] - modularity for copy, modularity in enumerate(sequential)]
     # On a handful of vertices, the sequential method now and then just has the luckier order.
     assert sum(lead < -0.03 for lead in leads) <= 2
     assert sum(leads) > 0

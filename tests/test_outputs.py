@@ -14,7 +14,11 @@ from tests.support import assert_same_rows, averaging_one, stored_csv, table_row
 
 @pytest.mark.parametrize(
     ("job", "output"),
-    [(pages.article_page_extract, "articles"), (edges.edge_direction_fix, "edges"), (vertices.job_title_codes, "vertices")],
+    [
+        (pages.article_page_extract, "articles"),
+        (edges.edge_direction_fix, "edges"),
+        (vertices.job_title_codes, "vertices"),
+    ],
 )
 def test_the_result_is_written_as_csv_with_a_header(spark, small, tmp_path, job, output):
     result, stored = job(spark, small, tmp_path), stored_csv(spark, tmp_path, output)
@@ -35,7 +39,9 @@ def test_pairs_are_written_with_ids_for_names(spark, small, tmp_path):
     assert_same_rows(ends, [(1, 1, 0), (2, 0, 1), (3, 0, 3), (4, 2, None)])
 
 
-@pytest.mark.parametrize(("job", "output"), [(edges.internal_subgraph, "vertices"), (edges.network_view_export, "nodes")])
+@pytest.mark.parametrize(
+    ("job", "output"), [(edges.internal_subgraph, "vertices"), (edges.network_view_export, "nodes")]
+)
 def test_the_internal_network_is_written_with_its_isolated_vertices(spark, small, tmp_path, job, output):
     result, out = job(spark, small, tmp_path), Outputs(spark, tmp_path)
     assert_same_rows([row[:2] for row in tuples(out[output].read())], [one[:2] for one in (ADA, BEN, DOT, LONER)])
