@@ -1,95 +1,138 @@
-"""Shortest paths from many sources at once, by the method of Brandes (2001), with one join per level."""
+"""Shortest paths from many sources at once, by the method of Brandes (2001), with one join per level.
+
+Sources travel in *convoys*. A row holds what all sources of a convoy know about one vertex, each in
+a column of its own, its *lane*, so that they share the cost of following a link (Then et al., 2014).
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgraph.graph.model import Graph
 from quillgraph.operators.joins import lookup
+from quillgraph.operators.ranking import number_rows
 from quillgraph.plans.sizing import width_for
 from quillgraph.plans.workspace import pin, stash
 
-# A visit is a source with a vertex that it has reached.
-MIN_VISITS_PER_TASK = 20_000
-MAX_VISITS_PER_TASK = 500_000
-
+# With more lanes, the generated code grows too large for the JVM to compile.
+MAX_LANES = 16
+MIN_ROWS_PER_TASK = 5_000
+MAX_ROWS_PER_TASK = 100_000
+DEPENDENCY = "paths{lane} * beyond{lane}"
 
-class Level(NamedTuple):
-    """The ``size`` visits at one distance: each ``source`` and ``id``, and the shortest ``paths`` between them."""
 
-    visits: DataFrame
-    size: int
+def search_links(graph: Graph) -> DataFrame:
+    """The undirected, unweighted links of a graph, and one from each vertex to itself, stored for ``PathSearch``."""
+    links = stash(graph.adjacency().union(graph.vertices.select(graph.key("id", "id"))))
+    return links.selectExpr(*graph.key("src AS id", "src = dst AS stays", "dst"))
 
 
 class PathSearch:
-    """Breadth-first searches over the undirected, unweighted neighbours of a graph.
+    """Breadth-first searches from ``sources``, which have an ``id``, their ``max_hops`` and any other columns.
 
-    The visits are spread over the cluster by their source. While the links are small enough for
-    Spark to broadcast them, what flows along them is thus summed up without a shuffle.
+    The rows are spread over the cluster by their convoy. While the links are small enough for Spark
+    to broadcast them, what flows along them is thus summed up without a shuffle.
     """
 
-    def __init__(self, graph: Graph):
-        self._graph = graph
-        links = graph.adjacency().union(graph.vertices.select(graph.key("id", "id")))
-        self._links = stash(links).selectExpr(*graph.key("src AS id", "src = dst AS stays", "dst"))
-
-    def levels(self, sources: DataFrame) -> list[Level]:
-        """The visits by distance, from 0 up, of ``sources`` that have an ``id`` and their ``max_hops``."""
-        key = self._graph.key
-        count, lowest_limit = sources.agg(F.count("*"), F.min("max_hops")).first()
-        found = [Level(sources.selectExpr(*key("id AS source", "id", "1D AS paths")), count)]
-        while found[-1].size:
-            frontier = found[-1].visits
-            if len(found) > lowest_limit:
-                going_on = sources.where(F.col("max_hops") >= len(found)).selectExpr(*key("id AS source"))
-                frontier = lookup(frontier, going_on, key("source"), "left_semi")
-            # In an undirected graph a step leads back one level at most.
-            known = reduce(DataFrame.union, [level.visits for level in found[-2:]])
-            arrivals = self._step(frontier, known, 2 * sum(level.size for level in found[-2:]), count)
-            visits = pin(arrivals.where("own IS NULL").selectExpr(*key("source", "id", "received AS paths")))
-            found.append(Level(visits, visits.count()))
-        return found[:-1] or found
-
-    def dependencies(self, levels: list[Level], weigh: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """All visits with their ``hops`` and ``dependency``: the vertex's share of the paths to all those beyond.
-
-        ``weigh`` may add a ``demand`` to visits, which tells how many pairs each stands for instead of one.
+    def __init__(self, graph: Graph, links: DataFrame, sources: DataFrame):
+        self._graph, self._links, self._key = graph, links, graph.key("convoy", "id")
+        self._convoys = _convoys(sources)
+        extent = self._convoys.agg(F.count("*"), F.max(F.size("sources")), F.min("max_hops"))
+        self._count, lanes, lowest_limit = extent.first()
+        self._lanes = range(lanes or 1)
+        starts = self._convoys.select(*graph.key("convoy"), F.posexplode("sources").alias("lane", "id"))
+        #: Per distance from 0 up, the number of shortest ``paths`` in each lane, or 0 at another distance.
+        self._levels = [starts.selectExpr(*self._key, *self._each("double(lane = {lane}) AS paths{lane}"))]
+        self._sizes = [self._count]
+        while self._count and self._advance(some_stop=len(self._levels) > lowest_limit):
+            pass
+
+    @property
+    def rows(self) -> int:
+        """How many rows the search has stored."""
+        return sum(self._sizes)
+
+    def walk_back(self, demand: Column) -> DataFrame:
+        """The rows of all levels for ``totals`` and ``visits``, completed from the deepest level inwards.
+
+        ``demand`` tells how many pairs a source and a vertex stand for, from their columns and ``hops``.
         """
-        key, weigh = self._graph.key, weigh or (lambda visits: visits.withColumn("demand", F.lit(1)))
-        done = []
-        for hops, level in reversed(list(enumerate(levels))):
-            visits = level.visits.withColumn("dependency", F.lit(0.0))
-            if done and hops:
-                senders = done[-1].selectExpr(*key("source", "id", "(demand + dependency) / paths"))
-                returns = self._step(senders, level.visits, level.size + levels[hops + 1].size, levels[0].size)
-                shares = key("source", "id", "own AS paths", "own * nvl(received, 0) AS dependency")
-                visits = pin(returns.where("own IS NOT NULL").selectExpr(*shares))
-            done.append(weigh(visits.withColumn("hops", F.lit(hops))))
-        return reduce(DataFrame.union, done)
-
-    def _step(self, senders: DataFrame, residents: DataFrame, visits: int, sources: int) -> DataFrame:
-        """Per ``source`` and ``id``: the sum ``received`` from neighbouring senders, and a resident's ``own`` value.
-
-        Both inputs are visits with one value as their last column.
+        nothing_beyond = self._each("0D AS beyond{lane}")
+        per_path = self._each("if(paths{lane} > 0, demand / paths{lane} + beyond{lane}, 0)")
+        levels = [level.selectExpr("*", *nothing_beyond) for level in self._levels]
+        for hops in reversed(range(1, len(levels) - 1)):
+            outer = self._described(levels[hops + 1], hops + 1).withColumn("demand", demand)
+            senders = outer.selectExpr(*self._key, *self._each("0D"), *per_path)
+            returns = self._step(senders, levels[hops], sum(self._sizes[hops : hops + 2]))
+            levels[hops] = pin(returns.where("stays").drop("stays"))
+        with_hops = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
+        return self._described(reduce(DataFrame.union, with_hops))
+
+    def totals(self, walked: DataFrame) -> DataFrame:
+        """Per convoy, vertex and ``hops``: how many sources have ``reached`` it, and their summed ``dependency``.
+
+        A source's dependency on a vertex is that vertex's share of its paths to all those beyond.
         """
-        key = self._graph.key
-        rows = senders.select("*", F.lit(False)).union(residents.select("*", F.lit(True)))
-        rows = rows.toDF(*key("source", "id", "value", "stays"))
-        tasks = min(width_for(rows.sparkSession, visits, MAX_VISITS_PER_TASK), math.ceil(visits / MIN_VISITS_PER_TASK))
-        # A few sources in a large graph cannot fill the tasks by themselves.
-        rows = rows.repartition(tasks, "source" if sources >= 4 * tasks else "id")
+        reached, dependency = (" + ".join(self._each(term)) for term in ("int(paths{lane} > 0)", DEPENDENCY))
+        return walked.selectExpr("*", f"{reached} AS reached", f"{dependency} AS dependency")
+
+    def visits(self, walked: DataFrame) -> DataFrame:
+        """Per ``source`` and vertex that it reaches: the ``hops``, the shortest ``paths`` and the ``dependency``."""
+        lanes = ", ".join(self._each(f"struct(paths{{lane}} AS paths, {DEPENDENCY} AS dependency)"))
+        unpacked = walked.selectExpr("*", f"posexplode(array({lanes})) AS (lane, visit)").where("visit.paths > 0")
+        return unpacked.selectExpr("*", "get(sources, lane) AS source", "visit.*")
+
+    def _described(self, rows: DataFrame, hops: int | None = None) -> DataFrame:
+        """Add the columns of the sources and the vertices. Adding ``hops`` on the small side lets levels share code."""
+        convoys = self._convoys if hops is None else self._convoys.withColumn("hops", F.explode(F.lit([hops])))
+        return rows.join(convoys, self._graph.key("convoy")).join(self._graph.vertices, self._graph.key("id"))
+
+    def _advance(self, some_stop: bool) -> bool:
+        """Add the next level, unless it is empty."""
+        frontier = self._levels[-1]
+        if some_stop:
+            going_on = self._convoys.where(F.col("max_hops") >= len(self._levels))
+            frontier = lookup(frontier, going_on, self._graph.key("convoy"), "left_semi")
+        # A step leads back one level at most. There, minus infinity swallows whatever arrives.
+        known = reduce(DataFrame.union, self._levels[-2:]).selectExpr(
+            *self._key, *self._each("if(paths{lane} > 0, double('-inf'), 0) AS paths{lane}")
+        )
+        arrivals = self._step(frontier, known, self._sizes[-1] + sum(self._sizes[-2:]))
+        is_new = " OR ".join(self._each("paths{lane} > 0"))
+        new_paths = self._each("greatest(paths{lane}, 0) AS paths{lane}")
+        level = pin(arrivals.where(is_new).selectExpr(*self._key, *new_paths))
+        if size := level.count():
+            self._levels.append(level)
+            self._sizes.append(size)
+        return size > 0
+
+    def _step(self, senders: DataFrame, residents: DataFrame, size: int) -> DataFrame:
+        """Per convoy and vertex, the sums over neighbouring ``senders`` and, if it ``stays``, its ``residents``."""
+        rows = residents.withColumn("stays", F.lit(True)).union(senders.select("*", F.lit(False)))
+        tasks = min(width_for(rows.sparkSession, size, MAX_ROWS_PER_TASK), math.ceil(size / MIN_ROWS_PER_TASK))
+        # A few convoys in a large graph cannot fill the tasks by themselves.
+        rows = rows.repartition(tasks, "convoy" if self._count >= tasks else "id")
+        sums = [F.expr(f"sum({name}) AS {name}") for name in residents.columns[len(self._key) :]]
         return (
-            rows.join(self._links, key("id", "stays"))
-            .groupBy(key("source", F.col("dst").alias("id")))
-            .agg(F.expr("sum(if(stays, NULL, value)) AS received"), F.expr("sum(if(stays, value, NULL)) AS own"))
+            rows.join(self._links, self._graph.key("id", "stays"))
+            .groupBy(self._graph.key("convoy", F.col("dst").alias("id")))
+            .agg(*sums, F.max("stays").alias("stays"))
         )
 
+    def _each(self, template: str) -> list[str]:
+        return [template.format(lane=lane) for lane in self._lanes]
+
+
+def _convoys(sources: DataFrame) -> DataFrame:
+    """Arrays of the ids of ``sources`` that agree in all other columns. The smallest names the ``convoy``."""
+    alike = sources.drop("id").columns
+    grouped = number_rows(sources, [*alike, "id"], "number").groupBy(*alike, F.expr(f"number div {MAX_LANES} AS turn"))
+    return stash(grouped.agg(F.min("id").alias("convoy"), F.collect_list("id").alias("sources")).drop("turn"))
+
 
 def shortest_paths(graph: Graph, sources: DataFrame) -> Graph:
     """The subgraph within ``max_hops`` of each of the ``sources``, told apart by the column ``source``.
@@ -98,17 +141,16 @@ def shortest_paths(graph: Graph, sources: DataFrame) -> Graph:
     nearer as ``via_id``, and the source's ``dependency`` on them. Its edges are the pairs of neighbours,
     smaller id first, with an end under ``max_hops`` away.
     """
-    sources = stash(sources.select(graph.key("id", "max_hops")))
-    search = PathSearch(graph)
-    visits = stash(search.dependencies(search.levels(sources)).drop("demand"))
+    search = PathSearch(graph, search_links(graph), sources.select(graph.key("id", "max_hops")))
+    visits = search.visits(search.walk_back(demand=F.lit(1)))
+    visits = stash(visits.select(*graph.vertices.columns, "source", "max_hops", "hops", "paths", "dependency"))
     by_source = graph.key("source")
-    inner = lookup(visits, sources.withColumnRenamed("id", "source"), by_source).where("hops < max_hops")
-    starts = inner.selectExpr(*by_source, "id AS src", "hops AS src_hops")
+    starts = visits.where("hops < max_hops").selectExpr(*by_source, "id AS src", "hops AS src_hops")
     ends = visits.selectExpr(*by_source, "id AS dst", "hops AS dst_hops")
     steps = lookup(lookup(graph.adjacency(), starts, graph.key("src"), "inner"), ends, [*by_source, "dst"])
     outward = stash(steps.where("src_hops < dst_hops OR (src_hops = dst_hops AND src < dst)"))
 
-    around = Graph(lookup(visits, graph.vertices, graph.key("id")), outward, tuple(by_source))
+    around = Graph(visits.drop("max_hops"), outward, tuple(by_source))
     nearer = outward.where("src_hops < dst_hops").groupBy(around.key(F.col("dst").alias("id")))
     edges = outward.selectExpr(*by_source, "least(src, dst) AS src", "greatest(src, dst) AS dst")
     return Graph(around.annotate(nearer.agg(F.min("src").alias("via_id"))), edges, around.by)

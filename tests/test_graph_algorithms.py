@@ -95,7 +95,7 @@ def test_betweenness_of_a_tailed_triangle(spark, options, expected):
 
 @pytest.mark.parametrize("max_hops", [3, None])
 def test_betweenness_in_several_batches_and_without_broadcasts(spark, monkeypatch, max_hops):
-    monkeypatch.setattr("quillgraph.graph.betweenness.BATCH_VISITS_PER_TASK", 220)
+    monkeypatch.setattr("quillgraph.graph.betweenness.BATCH_ROWS_PER_TASK", 150)
     edges = [*with_hubs(60, seed=1), (56, 57), (57, 58), *[(leaf, 45 + leaf % 3) for leaf in range(60, 68)], (68, 69)]
     with sizing.applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         measured = tuples(betweenness(graph_of(spark, range(70), edges), max_hops))
@@ -203,6 +203,7 @@ def test_two_hop_measures_do_not_depend_on_who_is_fused_or_counts_as_a_hub(spark
 
 def test_the_links_of_a_hub_are_shared_among_partitions(spark, monkeypatch):
     monkeypatch.setattr("quillgraph.graph.links.MIN_SLICE_ROWS", 100)
+    monkeypatch.setattr(sizing, "MIN_ROWS_PER_TASK", 100)
     star = stash(both_ways(spark.range(1, 20_001).selectExpr("0L AS src", "id AS dst")))
     with laid_out(star) as links:
         loads = [count for _, count in links.rows.groupBy(F.spark_partition_id()).count().collect()]
