@@ -38,8 +38,11 @@ SORT_BATCH_SEGMENTS = 1024
 SEGMENTS_PER_TASK = 1_000_000
 SPLIT_WAYS = 4
 ANCHOR_BATCH_BYTES = 2**24
-# Each step ends in a stored table, after which its shuffle files are of no use even for recovery.
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+SPARE_DISK = {
+    # Each step ends in a stored table, after which its shuffle files are of no use even for recovery.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_segments: int = BUCKET_SEGMENTS) -> DataFrame:
@@ -56,12 +59,12 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_segments: int
     """
     windows = Windows(min_length)
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    with applied(docs.sparkSession, FREE_SHUFFLE_FILES):
+    with applied(docs.sparkSession, SPARE_DISK):
         candidates = stash(_candidates(texts.dropna(), windows))
         segments = map_batches(
             texts.join(candidates, "doc_id"),
             partial(_cut_segments, windows=windows),
-            "bucket bigint, content binary, anchor int, doc_id bigint, checksum bigint, start int",
+            "content binary, anchor int, doc_id bigint, checksum bigint, start int",
         )
         earliest = stash(_earliest_windows(_bounded_buckets(segments, windows, bucket_segments), windows))
     return map_batches(
@@ -115,18 +118,25 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterat
         runs = runs.where(np.searchsorted(starts, runs.stops) > np.searchsorted(stops, runs.starts, "right"))
         sizes = runs.stops - runs.starts + windows.length - 1
         for part in arrays.limited_slices(arrays.bounds_of(sizes), BATCH_BYTES):
-            rows, firsts, _, anchors, buckets = runs.where(part)
+            rows, firsts, _, anchors, _ = runs.where(part)
             content = arrays.binary_array(texts.data[arrays.ranges(firsts, sizes[part])], arrays.bounds_of(sizes[part]))
-            yield buckets, content, anchors - firsts, ids[rows], checksums[rows], firsts - texts.bounds[rows]
+            yield content, anchors - firsts, ids[rows], checksums[rows], firsts - texts.bounds[rows]
 
 
 def _bounded_buckets(segments: DataFrame, windows: Windows, bucket_segments: int) -> DataFrame:
-    """The distinct segments at their earliest places, in buckets of at most ``bucket_segments``."""
+    """The distinct segments at their earliest places, each with a ``bucket`` of at most ``bucket_segments``.
+
+    A segment's windows start within one band of ``reach`` distances before their anchor. Its bucket
+    is a hash of the bytes that all windows of that band cover, so equal windows share it. A bucket
+    that is too large gets narrower bands, which cover more bytes; at reach 1 it is a single string.
+    """
     reach, finished = windows.reach, []
     while True:
         place = F.min(F.struct("doc_id", "checksum", "start")).alias("place")
-        combined = segments.groupBy("bucket", "content", "anchor").agg(place)
-        distinct = stash(combined.select("*", "place.*").drop("place"))
+        covered = f"substr(content, anchor % {reach} + 1, {windows.length - reach + 1})"
+        bucket = f"xxhash64(anchor div {reach}, {covered}) AS bucket"
+        combined = segments.groupBy("content", "anchor").agg(place)
+        distinct = stash(combined.selectExpr(bucket, "content", "anchor", "place.*"))
         oversized = stash(distinct.groupBy("bucket").count().where(F.col("count") > bucket_segments).select("bucket"))
         if reach == 1 or oversized.isEmpty():
             return reduce(DataFrame.union, finished, distinct)
@@ -136,17 +146,10 @@ def _bounded_buckets(segments: DataFrame, windows: Windows, bucket_segments: int
 
 
 def _split_segments(segments: DataFrame, length: int, reach: int) -> DataFrame:
-    """Segments cut so that the windows of each part lie in one band of ``reach`` distances from their anchor.
-
-    Such windows overlap in more bytes than a whole run, and the hash of those is their new bucket.
-    Equal windows have equal distances and so stay together. At reach 1, a bucket is a single string.
-    """
+    """Segments cut so that the windows of each part lie in one band of ``reach`` distances from their anchor."""
     farthest, nearest = F.col("anchor"), F.col("anchor") - (F.length("content") - length)
-    band = F.col("band")
-    first, last = F.least(farthest, band + reach - 1), F.greatest(nearest, band)
-    overlap = F.substring("content", farthest - band + 1, F.lit(length - reach + 1))
+    first, last = F.least(farthest, F.col("band") + reach - 1), F.greatest(nearest, "band")
     return segments.withColumn("band", F.explode(F.sequence(nearest - nearest % reach, farthest, F.lit(reach)))).select(
-        F.xxhash64(band, overlap).alias("bucket"),
         F.substring("content", farthest - first + 1, first - last + length).alias("content"),
         first.alias("anchor"),
         "doc_id",
