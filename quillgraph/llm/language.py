@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 UNDETERMINED = "und"
 # A text that shares no trigram with a language scores about 1 / sqrt(dimensions), or 0.02, by chance.
 MIN_SCORE = 0.1
-# The model is collected and broadcast, at 16 KB per language with the default dimensions.
+# The model is collected and sent to every task, at 16 KB per language with the default dimensions.
 MAX_LANGUAGES = 4096
 
 CODE_POINT_BITS = 21
@@ -144,15 +144,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     0, as is every text if the model knows no language. Of equally near languages the first by name
     wins. Rows are judged one by one without a shuffle, so repeated rows and null ids stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(
-        docs,
-        lambda texts: shared.value.predict(texts),
-        "lang_pred string, score double",
-        keep,
-        PROFILE_BATCH_BYTES,
-        PROFILE_BATCH_ROWS,
-    )
+    schema = "lang_pred string, score double"
+    return map_texts(docs, model.predict, schema, keep, PROFILE_BATCH_BYTES, PROFILE_BATCH_ROWS)
 
 
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -163,10 +156,10 @@ def drop_unknown_languages(docs: DataFrame, model: LanguageModel, min_score: flo
     if not model.languages:
         log.warning("No language was learned, so no document is dropped.")
         return docs
-    shared, verdict = docs.sparkSession.sparkContext.broadcast(model), unused_name(docs, "is_known")
+    verdict = unused_name(docs, "is_known")
 
     def judge(texts: Texts) -> Columns:
-        _, scores = shared.value.predict(texts)
+        _, scores = model.predict(texts)
         return [(scores > 0) & (scores >= min_score)]
 
     judged = map_texts(docs, judge, f"{verdict} boolean", docs.columns, PROFILE_BATCH_BYTES, PROFILE_BATCH_ROWS)

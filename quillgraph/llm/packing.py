@@ -62,11 +62,11 @@ class Packer:
         histogram = np.zeros(self.capacity + 1, np.int64)
         for length, count in pieces.groupBy("length").count().collect():
             histogram[length] = count
-        slots = docs.sparkSession.sparkContext.broadcast(_Slots(plan_packing(histogram, self.groups, self.small_share)))
+        slots = _Slots(plan_packing(histogram, self.groups, self.small_share))
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
-                yield [*batch.drop_columns("number").columns, *slots.value.find(batch["number"].to_numpy())]
+                yield [*batch.drop_columns("number").columns, *slots.find(batch["number"].to_numpy())]
 
         numbered = number_rows(pieces, ["length", "doc_id", "piece", "ids_crc32"], "number")
         return map_batches(numbered, place, f"{PIECE}, sequence_id bigint, offset bigint")

@@ -1,5 +1,10 @@
 """The stages from raw documents to packed sequences."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import corpus_pipeline
 from quillgraph.sources.store import Outputs
 from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
@@ -38,6 +43,18 @@ def test_every_stage_takes_effect_and_a_second_run_repeats_none(spark, tmp_path)
     assert len(list(tmp_path.glob("out/*/*-full"))) == len(corpus_pipeline.STAGES)
 
 
+def test_workers_need_no_copy_of_the_library(spark, tmp_path):
+    documents(spark, [(1, prose(1, 50))]).write.parquet(f"{tmp_path}/documents.parquet")
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(corpus_pipeline.__file__).parent)!r})
+import corpus_pipeline
+from quillgraph.session import build_session
+assert corpus_pipeline.run(build_session("local[2]"), ".").count() == 1
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env={**os.environ, "PYTHONPATH": ""}, check=True)
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
