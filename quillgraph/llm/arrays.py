@@ -95,3 +95,12 @@ class DisjointSets:
             np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
             while ((above := self.roots[self.roots]) != self.roots).any():
                 self.roots = above
+
+    def parents(self, fan_out: int = 32) -> np.ndarray:
+        """Each member's parent in a shallow tree over its set, in which no member is a hub. A root is its own."""
+        order = np.argsort(self.roots, kind="stable")
+        bounds = run_bounds(self.roots[order])
+        firsts = np.repeat(bounds[:-1], np.diff(bounds))
+        parents = np.empty_like(order)
+        parents[order] = order[firsts + np.maximum(np.arange(len(order)) - firsts - 1, 0) // fan_out]
+        return parents

@@ -105,7 +105,7 @@ def _trie_links(distinct: DataFrame, max_distance: int, trie_size: int) -> DataF
             for left, right in close_pairs(tries, fingerprints.view(np.uint64), max_distance):
                 sets.unite(left, right)
             joined = np.flatnonzero(sets.roots != np.arange(len(batch)))
-            yield ids[joined], ids[sets.roots[joined]]
+            yield ids[joined], ids[sets.parents()[joined]]
 
     count = distinct.count()
     tasks = width_for(distinct.sparkSession, count * (max_distance + 1), FINGERPRINTS_PER_TASK)
