@@ -53,7 +53,7 @@ def embedding_groups(
     found = stash(_search_all_shards(index, threshold, min_recall))
     recall = found.agg(F.coalesce(F.min("recall"), F.lit(1.0))).first()[0]
     counts = found.where("n_links > 0").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    links = found.where("vec_id != root").selectExpr("vec_id AS src", "root AS dst")
+    links = found.where("vec_id != parent").selectExpr("vec_id AS src", "parent AS dst")
     component = F.coalesce("component", "vec_id")
     return (
         embeddings.select(F.col("vec_id").cast("bigint"))
@@ -97,7 +97,7 @@ def build_index(embeddings: DataFrame, fold_cosine: float, shard_components: int
 
 
 def _search_all_shards(index: DataFrame, threshold: float, min_recall: float) -> DataFrame:
-    """Per pair of shards and linked vector: its ``n_links`` there, the ``root`` of its group, and the ``recall``."""
+    """Per pair of shards and linked vector: its ``n_links`` there, a ``parent`` in its group, and the ``recall``."""
     shards = index.agg(F.coalesce(F.max("last_shard") + 1, F.lit(0))).first()[0]
     searching, searched = F.least("shard", "other"), F.greatest("shard", "other")
     pairs = index.withColumn("other", F.explode(F.sequence("first_shard", "last_shard"))).select(
@@ -111,7 +111,7 @@ def _search_all_shards(index: DataFrame, threshold: float, min_recall: float) ->
         F.when(F.col("shard") == searched, F.col("neighbours")).alias("neighbours"),
     )
     search = partial(_search_shard, threshold=threshold, min_recall=min_recall)
-    schema = "vec_id bigint, n_links bigint, root bigint, recall double"
+    schema = "vec_id bigint, n_links bigint, parent bigint, recall double"
     return _apply_per_task(pairs, "pair", shards * (shards + 1) // 2, search, schema)
 
 
@@ -170,7 +170,7 @@ def _search_shard(rows: pa.Table, threshold: float, min_recall: float) -> pa.Tab
     # The first row always goes out, to report the audit.
     wanted = np.union1d(np.flatnonzero(counts), [0])
     ids = rows["vec_id"].to_numpy()
-    found = {"vec_id": ids[wanted], "n_links": counts[wanted], "root": ids[sets.roots[wanted]]}
+    found = {"vec_id": ids[wanted], "n_links": counts[wanted], "parent": ids[sets.parents()[wanted]]}
     return pa.table({**found, "recall": np.full(len(wanted), recall)})
 
 
