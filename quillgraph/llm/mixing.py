@@ -14,7 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quillgraph.functions.text import digest
 from quillgraph.operators.joins import lookup
+from quillgraph.plans.evaluation import once
 from quillgraph.plans.workspace import stash
 
 # One pass over the table of sources tries every exponent that so many halvings could ask for.
@@ -78,9 +80,10 @@ def mix_documents(
     docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``mix_sources`` draws it."""
-    identity = ["doc_id", "source", "n_tokens"]
-    draws = mix_sources(docs, target, tokens, seed).groupBy(F.struct(*identity).alias("identity")).count()
-    rows = docs.select(F.struct("doc_id", "source", _size(tokens)).alias("identity"), F.struct("*").alias("row"))
+    identity = digest("doc_id", "source", "n_tokens")
+    draws = mix_sources(docs, target, tokens, seed).groupBy(identity.alias("identity")).count()
+    rows = docs.select("doc_id", "source", _size(tokens), F.struct("*").alias("row"))
+    rows = rows.select(once(identity).alias("identity"), "row")
     # Rows that the mix cannot tell apart share their draws in turn.
     twins = Window.partitionBy("identity")
     turn = F.row_number().over(twins.orderBy("identity"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quillgraph.llm import mixing, queries
 from quillgraph.llm.mixing import MixTarget
+from quillgraph.plans.sizing import applied
 from tests.llm.corpus import documents, in_order, odd_rows, with_clashing_columns
 from tests.support import final_plan
 
@@ -76,6 +77,12 @@ def test_a_natural_mix_of_odd_rows_has_each_once_per_epoch(spark):
     assert in_order(mixed.collect()) == in_order(table.collect() * 2)
 
 
+def test_mixing_shuffles_the_texts_once(spark, skewed):
+    with applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        above_join, _ = final_plan(mixing.mix_documents(skewed)).split("Join", maxsplit=1)
+    assert "Window" in above_join and "Exchange" not in above_join
+
+
 def test_the_sample_is_evened_out_without_python_workers(spark, sample):
     mix = queries.source_mix(spark, sample)
     natural, drawn = Counter(), Counter()
