@@ -96,7 +96,8 @@ def test_betweenness_of_a_tailed_triangle(spark, options, expected):
 @pytest.mark.parametrize("max_hops", [3, None])
 def test_betweenness_in_several_batches_and_without_broadcasts(spark, monkeypatch, max_hops):
     monkeypatch.setattr("quillgraph.graph.betweenness.BATCH_ROWS_PER_TASK", 150)
-    edges = [*with_hubs(60, seed=1), (56, 57), (57, 58), *[(leaf, 45 + leaf % 3) for leaf in range(60, 68)], (68, 69)]
+    leaves, tails = [(leaf, 45 + leaf % 3) for leaf in range(60, 65)], [(0, 65), (65, 66), (66, 67)]
+    edges = [*with_hubs(60, seed=1), (55, 56), (56, 57), (57, 58), *leaves, *tails, (68, 69)]
     with sizing.applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         measured = tuples(betweenness(graph_of(spark, range(70), edges), max_hops))
     assert_same_rows(measured, graphs.betweenness(graphs.neighbors(range(70), edges), max_hops).items())
@@ -114,11 +115,11 @@ def test_the_default_hop_limit_cuts_off_a_long_internal_chain(spark, tmp_path):
     assert (measured["full", 17], measured["internal", 17]) == (2 * 17 * 16, 2 * (17 * 16 - 6))
 
 
-def test_the_estimate_copes_with_a_chain_on_a_hub_whatever_the_ids(spark):
-    spokes, chain = 300, 14
-    edges = [(0, spoke) for spoke in range(1, spokes + 1)] + [(spoke, spoke + 1) for spoke in range(1, spokes, 2)]
-    edges += [(spokes + link, spokes + link + 1) for link in range(chain)]
-    size = spokes + chain + 1
+def test_the_estimate_copes_with_chains_on_a_hub_whatever_the_ids(spark):
+    # A hub with 300 spokes in pairs, a chain of 10 that ends in a triangle, and a tail of 140.
+    edges = [(0, spoke) for spoke in range(1, 301)] + [(spoke, spoke + 1) for spoke in range(1, 300, 2)]
+    edges += [(vertex, vertex + 1) for vertex in range(300, 450) if vertex != 310] + [(308, 310), (0, 311)]
+    size = 451
     exact = sum(graphs.betweenness(graphs.neighbors(range(size), edges)).values())
     shuffles = [random.Random(seed).sample(range(size), size) for seed in range(20)]
     copies = side_by_side(spark, [[(ids[a], ids[b], 1.0) for a, b in edges] for ids in shuffles])
