@@ -156,14 +156,14 @@ def drop_unknown_languages(docs: DataFrame, model: LanguageModel, min_score: flo
     if not model.languages:
         log.warning("No language was learned, so no document is dropped.")
         return docs
-    verdict = unused_name(docs, "is_known")
+    is_known = unused_name(docs, "is_known")
 
     def judge(texts: Texts) -> Columns:
         _, scores = model.predict(texts)
         return [(scores > 0) & (scores >= min_score)]
 
-    judged = map_texts(docs, judge, f"{verdict} boolean", docs.columns, PROFILE_BATCH_BYTES, PROFILE_BATCH_ROWS)
-    return judged.where(verdict).drop(verdict)
+    judged = map_texts(docs, judge, f"{is_known} boolean", docs.columns, PROFILE_BATCH_BYTES, PROFILE_BATCH_ROWS)
+    return judged.where(is_known).drop(is_known)
 
 
 def _trigram_counts(texts: Texts, classes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,6 +1,6 @@
 """What some queries compute, said in plain DuckDB SQL. The tests compare the queries with these statements."""
 
-# The counts of ``quality_rules``. Its verdict rests on sketches, which SQL does not have.
+# The counts of ``quality_rules``. Its thresholds rest on sketches, which SQL does not have.
 QUALITY_COUNTS = r"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS body,

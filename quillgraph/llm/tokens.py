@@ -28,11 +28,12 @@ PIECES_PER_STRING = 128
 CACHE_BYTES = 2**25
 ID_BYTES = 4
 
-PUNCTUATION = b".,;:!?"
+# What ends a run of letters. With the digits, even a long hex dump falls into short pieces.
+WORD_BREAKS = b".,;:!?0123456789"
 # The last two bytes of each white space character beyond ASCII.
 WIDE_SPACE_ENDINGS = [int.from_bytes(c.encode()[-2:], "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()]
 # Letters, digits and marks before and after every kind of boundary.
-BOUNDARY_PROBE = "One two.\nThree,  4 56\n\n'tis é \n x\n7 ! a.b,c;d:e!f?g...\n"
+BOUNDARY_PROBE = "One two.\nThree,  4 56\n\n'tis é \n x\n7 ! a.b,c;d:e!f?g8h90...\n"
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | os.PathLike, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -137,12 +138,12 @@ class Encoder:
 def word_ends(data: np.ndarray) -> np.ndarray:
     """For each place in some UTF-8 and its end, whether it is a safe boundary.
 
-    That is where a space or line feed follows something visible, or punctuation follows an ASCII letter.
+    That is where a space or line feed follows something visible, or one of ``WORD_BREAKS`` an ASCII letter.
     """
     values = np.arange(256, dtype=np.uint8)
-    is_blank, is_punctuation = np.isin(values, list(b" \n")), np.isin(values, list(PUNCTUATION))
+    is_blank, is_break = np.isin(values, list(b" \n")), np.isin(values, list(WORD_BREAKS))
     is_letter = (values | 0x20) - ord("a") < 26
-    places = 1 + np.flatnonzero((is_blank | is_punctuation)[data[1:]])
+    places = 1 + np.flatnonzero((is_blank | is_break)[data[1:]])
     before = data[places - 1]
     endings = data[np.maximum(places - 2, 0)].astype(np.uint16) << 8 | before
     is_visible = (before > ord(" ")) & np.isin(endings, WIDE_SPACE_ENDINGS, invert=True, kind="table")

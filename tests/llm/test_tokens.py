@@ -3,6 +3,7 @@
 import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -60,6 +61,11 @@ def test_no_cut_changes_the_ids(spark, name, monkeypatch):
     holds()
 
 
+def test_a_hex_dump_is_cut_although_it_has_no_spaces():
+    dump = Texts(pa.array([bytes(range(256)).hex() * 10]))
+    assert np.diff(np.flatnonzero(tokens.word_ends(dump.data))).max() < 30
+
+
 def test_a_tokenizer_that_crosses_word_ends_gets_whole_texts(spark, tmp_path):
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
