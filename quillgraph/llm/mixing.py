@@ -14,15 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quillgraph.functions.text import digest
+from quillgraph.llm.occurrences import content_hash, number_occurrences
 from quillgraph.operators.joins import lookup
-from quillgraph.plans.evaluation import once
 from quillgraph.plans.workspace import stash
 
 # One pass over the table of sources tries every exponent that so many halvings could ask for.
 HALVINGS_PER_PASS = 7
 PASSES = 3
 ROUNDING = 1e-12
+IDENTITY = ("doc_id", "occurrence")
 
 
 @dataclass(frozen=True)
@@ -60,36 +60,18 @@ def mix_sources(
     Repeated rows are drawn each for itself, and an empty table gives an empty mix.
     """
     sized = stash(docs.select("doc_id", "source", _size(tokens)))
-    sources = stash(weigh_sources(sized, target))
-
-    # With as many blocks as documents in a block, ten billion documents of one source make windows of 100,000 rows.
-    block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.sqrt("documents")))
-    blocked = lookup(sized, sources.select("source", "documents"), "source").withColumn("block", block)
-    in_block = Window.partitionBy("source", "block").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "n_tokens")
-    placed = blocked.withColumn("start_in_block", _sum_before("n_tokens", in_block))
-
-    drawn = lookup(placed, _drawn_blocks(blocked, sources, seed), ["source", "block"], "inner")
-    start = F.col("block_start") + F.col("start_in_block")
-    progress = (start + F.col("n_tokens") / 2) / F.col("budget")
-    return drawn.select(
-        "doc_id", "source", "n_tokens", "epoch", start.alias("start"), progress.alias("progress"), "weight", "exponent"
-    ).where("progress < 1")
+    return _draws(number_occurrences(sized, "doc_id", ["source", "n_tokens"]), target, seed).drop("occurrence")
 
 
 def mix_documents(
     docs: DataFrame, target: MixTarget = MixTarget(), tokens: Column | None = None, seed: int = 0
 ) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``mix_sources`` draws it."""
-    identity = digest("doc_id", "source", "n_tokens")
-    draws = mix_sources(docs, target, tokens, seed).groupBy(identity.alias("identity")).count()
     rows = docs.select("doc_id", "source", _size(tokens), F.struct("*").alias("row"))
-    rows = rows.select(once(identity).alias("identity"), "row")
-    # Rows that the mix cannot tell apart share their draws in turn.
-    twins = Window.partitionBy("identity")
-    turn = F.row_number().over(twins.orderBy("identity"))
-    times = F.floor((F.col("count") - turn) / F.count("*").over(twins)) + 1
-    drawn = rows.join(draws, "identity").select("row", times.cast("int").alias("times"))
-    return drawn.select("row", F.explode(F.array_repeat(F.lit(0), "times"))).select("row.*")
+    rows = number_occurrences(rows, "doc_id", ["source", "n_tokens", content_hash("row")])
+    times = _draws(stash(rows.drop("row")), target, seed).groupBy(*IDENTITY).count()
+    drawn = lookup(rows, stash(times), IDENTITY, "inner")
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
 
 
 def weigh_sources(sized: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
@@ -150,6 +132,25 @@ def _mixes(sources: DataFrame, low: float, high: float) -> list[Row]:
     return sorted(mixes.collect())
 
 
+def _draws(sized: DataFrame, target: MixTarget, seed: int) -> DataFrame:
+    """The rows of ``mix_sources`` for stored sizes in which ``doc_id`` and ``occurrence`` name a document."""
+    sources = stash(weigh_sources(sized, target))
+    block_hash, order_hash = (F.xxhash64(F.lit(f"{seed}:{use}"), *IDENTITY) for use in range(2))
+
+    # With as many blocks as documents in a block, ten billion documents of one source make windows of 100,000 rows.
+    block = F.pmod(block_hash, F.ceil(F.sqrt("documents")))
+    blocked = lookup(sized, sources.select("source", "documents"), "source").withColumn("block", block)
+    in_block = Window.partitionBy("source", "block").orderBy(order_hash, *IDENTITY)
+    placed = blocked.withColumn("start_in_block", _sum_before("n_tokens", in_block))
+
+    drawn = lookup(placed, _drawn_blocks(blocked, sources, seed), ["source", "block"], "inner")
+    start = F.col("block_start") + F.col("start_in_block")
+    progress = (start + F.col("n_tokens") / 2) / F.col("budget")
+    return drawn.select(
+        *IDENTITY, "source", "n_tokens", "epoch", start.alias("start"), progress.alias("progress"), "weight", "exponent"
+    ).where("progress < 1")
+
+
 def _drawn_blocks(blocked: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """The blocks that start within their source's budget, once for each such epoch."""
     blocks = blocked.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillgraph.llm.batches import column
+from quillgraph.llm.occurrences import content_hash, number_occurrences
 from quillgraph.plans.workspace import stash
 
 # The bound on partitions times shards, and so on all that is collected or broadcast here.
@@ -29,14 +30,18 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, key: Sequen
     The shards differ by one row at most. Partitions and permutations come from hashes of ``key`` and
     ``seed``, so a task that runs again, or a run on another cluster, puts every row in the same place.
     Texts are only carried along, whatever they are. A null key is hashed like any other, and rows
-    with equal keys get slots of their own. An empty table gives an empty result.
+    with equal keys are placed independently of each other. An empty table gives an empty result.
     """
     if not 1 <= shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"shards must lie between 1 and {MAX_MATRIX_CELLS}.")
     width = min(math.isqrt(docs.count()) + 1, MAX_MATRIX_CELLS // shards)
-    partition, first_order, lane, second_order = (F.xxhash64(F.lit(f"{seed}:{use}"), *key) for use in range(4))
-    rows = docs.select(
-        F.struct(*map(column, docs.drop("shard", "slot").columns)).alias("row"),
+    carried = F.struct(*map(column, docs.drop("shard", "slot").columns))
+    keyed = docs.select(carried.alias("row"), F.xxhash64(*key).alias("key"))
+    partition, first_order, lane, second_order = (
+        F.xxhash64(F.lit(f"{seed}:{use}"), "key", "occurrence") for use in range(4)
+    )
+    rows = number_occurrences(keyed, "key", [content_hash("row")]).select(
+        "row",
         F.pmod(partition, width).cast("int").alias("partition"),
         first_order.alias("first_order"),
         # A shard is too large for one task. Its rows pick random lanes, which are permuted one by one.

@@ -15,7 +15,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -23,6 +23,7 @@ from quillgraph.llm.arrays import DisjointSets, bounds_of, flat_bytes, owners_of
 from quillgraph.llm.batches import Columns, Texts, map_batches, map_texts, whole_groups
 from quillgraph.llm.groups import smallest_reachable
 from quillgraph.llm.hamming_trie import BITS, close_pairs
+from quillgraph.llm.occurrences import content_hash, number_occurrences
 from quillgraph.operators.joins import lookup
 from quillgraph.plans.sizing import width_for
 from quillgraph.plans.workspace import stash
@@ -66,12 +67,14 @@ def simhash_groups(
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """All columns of the document with the smallest id in each of the ``simhash_groups``.
 
-    Of repeated rows one stays. Rows with a null id cannot be named as copies, and all stay.
+    Of rows with the same id one stays, chosen by a hash of its content. Rows with a null id cannot be
+    named as copies, and all stay. The texts are not shuffled while Spark can broadcast the ids to drop.
     """
-    copies = simhash_groups(docs, shingle_words, max_distance).where("doc_id != component_id").select("doc_id")
-    row = docs.join(copies, "doc_id", "left_anti").select(F.struct(docs["*"]).alias("row"), "doc_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return row.withColumn("place", place).where("place = 1 OR doc_id IS NULL").select("row.*")
+    groups = simhash_groups(docs, shingle_words, max_distance)
+    copies = stash(groups.where("doc_id != component_id").select("doc_id").distinct())
+    rows = docs.select(F.struct(docs["*"]).alias("row"), "doc_id")
+    numbered = number_occurrences(lookup(rows, copies, "doc_id", "left_anti"), "doc_id", [content_hash("row")])
+    return numbered.where("occurrence = 0 OR doc_id IS NULL").select("row.*")
 
 
 def _fingerprints(texts: Texts, shingle_words: int) -> Columns:

@@ -80,7 +80,17 @@ def test_a_natural_mix_of_odd_rows_has_each_once_per_epoch(spark):
 def test_mixing_shuffles_the_texts_once(spark, skewed):
     with applied(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         above_join, _ = final_plan(mixing.mix_documents(skewed)).split("Join", maxsplit=1)
-    assert "Window" in above_join and "Exchange" not in above_join
+    assert "Window" not in above_join and "Exchange" not in above_join
+
+
+def test_documents_without_an_id_are_drawn_like_any_others(skewed):
+    table = skewed.withColumns({"number": F.col("doc_id"), "doc_id": F.expr("if(doc_id % 3 = 0, NULL, doc_id)")})
+    mix, mixed = mixing.mix_sources(table).collect(), mixing.mix_documents(table).collect()
+    assert Counter((row.doc_id, row.source) for row in mixed) == Counter((row.doc_id, row.source) for row in mix)
+    assert max(Counter(row.number for row in mixed if row.source == "web").values()) == 1
+    for quarter in range(4):
+        ids = [row.doc_id for row in mix if row.source == "web" and int(4 * row.progress) == quarter]
+        assert ids.count(None) / len(ids) == pytest.approx(1 / 3, abs=0.05)
 
 
 def test_the_sample_is_evened_out_without_python_workers(spark, sample):

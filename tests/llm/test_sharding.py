@@ -49,6 +49,19 @@ def test_places_are_random_but_depend_only_on_key_and_seed(spark):
     assert np.abs(np.corrcoef(first.T) - np.eye(3)).max() < 0.06
 
 
+def test_rows_with_one_key_are_scattered_like_any_others(spark):
+    def shuffled(partitions: int) -> list:
+        columns = ["if(id % 3 = 0, NULL, id) AS doc_id", "map('kind', id % 2) AS tags"]
+        return sharding.shuffle_into_shards(spark.range(0, 6000, 1, partitions).selectExpr(*columns), 4).collect()
+
+    rows = shuffled(2)
+    assert_even_and_gapless(rows, 4)
+    assert in_order(rows) == in_order(shuffled(5))
+    has_no_id = np.array([row.doc_id is None for row in sorted(rows, key=lambda row: (row.shard, row.slot))])
+    assert has_no_id.reshape(4, -1).mean(axis=1) == pytest.approx([1 / 3] * 4, abs=0.05)
+    assert np.mean(has_no_id[1:] & has_no_id[:-1]) == pytest.approx(1 / 9, abs=0.02)
+
+
 def test_the_matrix_follows_the_hypergeometric_law():
     drawn = Counter(sharding.communication_matrix([3, 5, 4], 2, seed)[1, 0] for seed in range(3000))
     exact = [math.comb(6, count) * math.comb(6, 5 - count) / math.comb(12, 5) for count in range(6)]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -75,5 +76,11 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert in_order(simhash.drop_near_copies(table).collect()) == in_order(expected.collect())
 
 
+def test_one_row_of_a_common_id_stays_and_all_without_an_id(spark):
+    table = documents(spark, [((None, 1, number)[number % 3], prose(number, 40)) for number in range(90)])
+    kept = simhash.drop_near_copies(table).collect()
+    assert Counter(row.doc_id for row in kept) == {None: 30, 1: 1, **dict.fromkeys(range(2, 90, 3), 1)}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert simhash.drop_near_copies(documents(spark, [])).collect() == []
