@@ -15,9 +15,14 @@ COUNTING_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
 
+def stored_documents(spark: SparkSession, data: Data) -> DataFrame:
+    """The table ``documents`` of a data folder, in the splits of its files."""
+    return spark.read.parquet(table_path(data, "documents"))
+
+
 def read_documents(spark: SparkSession, data: Data) -> DataFrame:
-    """The table ``documents`` of a data folder."""
-    return spread(spark.read.parquet(table_path(data, "documents")))
+    """The table ``documents`` of a data folder, spread over all cores for work that is costly per byte."""
+    return spread(stored_documents(spark, data))
 
 
 def language_id(spark: SparkSession, data: Data) -> DataFrame:
@@ -61,7 +66,7 @@ def packed_pieces(
 
 def source_mix(spark: SparkSession, data: Data) -> DataFrame:
     """Draw a mix as large as the corpus in which large sources weigh less and small ones repeat."""
-    return mixing.mix_sources(read_documents(spark, data))
+    return mixing.mix_sources(stored_documents(spark, data))
 
 
 def secret_spans(spark: SparkSession, data: Data) -> DataFrame:
@@ -84,7 +89,7 @@ def secret_spans(spark: SparkSession, data: Data) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data: Data, shards: int = 8) -> DataFrame:
     """Shuffle all documents into shards of equal row count, and give size and checksum of what arrived."""
     utf8 = F.coalesce("text", F.lit("")).cast("binary")
-    return sharding.shuffle_into_shards(read_documents(spark, data).select("doc_id", "text"), shards).select(
+    return sharding.shuffle_into_shards(stored_documents(spark, data).select("doc_id", "text"), shards).select(
         "doc_id",
         (F.length(utf8).cast("bigint") + 1).alias("size"),
         F.crc32(utf8).alias("text_crc32"),
