@@ -30,6 +30,13 @@ PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f7
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 # The authenticating ciphers append a tag.
 OPENSSH_TAG_BYTES = 16
+# OpenPGP (RFC 9580): the packet of a secret key, those that may follow it, and its versions and algorithms.
+OPENPGP_SECRET_KEY = 5
+OPENPGP_KEY_PACKETS = {2, 5, 7, 12, 13, 14, 17, 21}
+OPENPGP_VERSIONS = {4, 5, 6}
+OPENPGP_ALGORITHMS = {1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28}
+# Bytes in a block of the ciphers that the header of an encrypted PEM file may name (RFC 1423).
+CIPHER_BLOCK_BYTES = {"DES-CBC": 8, "DES-EDE3-CBC": 8, "AES-128-CBC": 16, "AES-192-CBC": 16, "AES-256-CBC": 16}
 # Bytes in the signature of a JSON Web Token, by algorithm (RFC 7518 and 8037).
 SIGNATURE_BYTES = {
     "HS256": [32],
@@ -57,11 +64,19 @@ def private_key_kind(data: bytes) -> str | None:
     try:
         if data.startswith(OPENSSH_MAGIC):
             return "openssh_key" if _is_openssh_body(data[len(OPENSSH_MAGIC) :]) else None
+        if data and data[0] & 0x80:
+            return "openpgp_key" if _is_openpgp_key(data) else None
         return _der_key_kind(data) if data and data[0] == SEQUENCE else None
     except ValueError:
         return None
 
 
+def is_encrypted_pem(cipher: str, initial_vector: bytes, data: bytes) -> bool:
+    """Whether ``data`` is whole blocks of the cipher that its header names, with one block as initial vector."""
+    block = CIPHER_BLOCK_BYTES.get(cipher)
+    return len(initial_vector) == block and len(data) > 0 and len(data) % block == 0
+
+
 def is_signed_token(header: str, payload: str, signature: str) -> bool:
     """Whether three base64 parts are a JSON Web Token whose signature is as long as its header promises."""
     try:
@@ -120,6 +135,39 @@ def _is_openssh_body(data: bytes) -> bool:
     return bool(key_types and private) and is_intact and reader.at_end()
 
 
+def _is_openpgp_key(data: bytes) -> bool:
+    (tag, body), *others = _openpgp_packets(data)
+    reader = _Reader(body)
+    version, _created, algorithm = reader.number(1), reader.number(4), reader.number(1)
+    is_secret_key = tag == OPENPGP_SECRET_KEY and version in OPENPGP_VERSIONS and algorithm in OPENPGP_ALGORITHMS
+    return is_secret_key and all(other in OPENPGP_KEY_PACKETS for other, _ in others)
+
+
+def _openpgp_packets(data: bytes) -> list[tuple[int, bytes]]:
+    """Tag and body of the packets, with legacy or current headers, that fill ``data`` exactly."""
+    reader, packets = _Reader(data), []
+    while not reader.at_end():
+        header = reader.number(1)
+        if header >> 6 == 0b11:
+            packets.append((header & 0x3F, reader.take(_openpgp_length(reader))))
+        elif header >> 6 == 0b10 and header & 3 != 3:
+            packets.append((header >> 2 & 0x0F, reader.take(reader.number(1 << (header & 3)))))
+        else:
+            raise ValueError("not the header of a packet with a known length")
+    return packets
+
+
+def _openpgp_length(reader: _Reader) -> int:
+    first = reader.number(1)
+    if first < 192:
+        return first
+    if first < 224:
+        return (first - 192) * 256 + reader.number(1) + 192
+    if first < 255:
+        raise ValueError("the packets of a key do not come in parts")
+    return reader.number(4)
+
+
 class _Reader:
     """Reads fields from the front of some bytes, and raises ``ValueError`` beyond their end."""
 

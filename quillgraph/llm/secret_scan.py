@@ -35,6 +35,7 @@ BASE64_LINE = re.compile(rf"{LINE_BREAK}?([\w+/=-]+)", re.ASCII)
 BASE64_BLOCK = re.compile(rf"(?<!\\)[\w+/-]{{60,}}(?:{LINE_BREAK}(?!---)[\w+/-]+)*={{0,2}}", re.ASCII)
 HEX_BYTES = re.compile(r"[0-9A-Fa-f]{2}(?::?[0-9A-Fa-f]{2}){47,}")
 DOTTED_TRIPLE = re.compile(r"(?<![\w-])(?=([\w-]{16,})\.([\w-]+)\.([\w-]{43,}))", re.ASCII)
+CIPHER_HEADER = re.compile(rf"DEK-Info: ?([A-Z0-9-]+),((?:[0-9A-Fa-f]{{2}})+){LINE_BREAK}+")
 ARMOUR = b"-----BEGIN "
 
 # Whatever the expressions above match contains a match of this one, which Arrow runs in linear time.
@@ -102,13 +103,15 @@ def _suspects(texts: Texts) -> Iterator[tuple[int, str]]:
 
 
 def _keys_in_base64(text: str) -> Iterator[Secret]:
+    headers = {header.end(): header for header in CIPHER_HEADER.finditer(text)}
     for block in BASE64_BLOCK.finditer(text):
         lines = list(BASE64_LINE.finditer(text, *block.span()))
         reported = 0
         for reading in _readings(lines):
-            if reading[0].start(1) >= reported and (kind := _base64_key_kind("".join(line[1] for line in reading))):
+            start, encoded = reading[0].start(1), "".join(line[1] for line in reading)
+            if start >= reported and (kind := _base64_key_kind(encoded, headers.get(start))):
                 reported = reading[-1].end()
-                yield Secret(kind, reading[0].start(1), reported)
+                yield Secret(kind, start, reported)
 
 
 def _readings(lines: list[re.Match]) -> Iterator[list[re.Match]]:
@@ -126,8 +129,10 @@ def _readings(lines: list[re.Match]) -> Iterator[list[re.Match]]:
             first = end
 
 
-def _base64_key_kind(encoded: str) -> str | None:
+def _base64_key_kind(encoded: str, header: re.Match | None) -> str | None:
     data = key_formats.from_base64(encoded)
+    if header and key_formats.is_encrypted_pem(header[1], bytes.fromhex(header[2]), data):
+        return "encrypted_key"
     if ARMOUR in data and data.isascii():
         # Configuration files often hold a whole key file, encoded once more.
         return next((secret.kind for secret in _keys_in_base64(data.decode("latin-1"))), None)

@@ -51,6 +51,9 @@ def pattern_spans(text: str) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
+# Version 4, a time of creation, RSA and its numbers; then a user id with a current header.
+OPENPGP_BODY = b"\4" + NOISE[:4] + b"\1" + NOISE[:294]
+OPENPGP_USER = b"\xcd\6nobody"
 CURVE = der(0x30, der(0x06, b"\x2b\x65\x70"))
 KEYS = {
     "rsa_key": der(0x30, der(0x02, b"\0"), *[der(0x02, NOISE[start : start + 40]) for start in range(8)]),
@@ -64,6 +67,7 @@ KEYS = {
     + prefixed(b"none", b"none", b"")
     + b"\0\0\0\1"
     + prefixed(prefixed(b"ssh-ed25519", NOISE[:32]), b"samesame" + NOISE[:64]),
+    "openpgp_key": b"\x95\x01\x2c" + OPENPGP_BODY + OPENPGP_USER,
 }
 
 
@@ -102,6 +106,23 @@ def test_public_and_random_data_is_left_alone():
     assert confirmed(" ".join(map(b64, [public_key, certificate, NOISE, deep, prose(1, 99).encode()]))) == []
 
 
+@pytest.mark.parametrize("length", [b"\xc0\x6c", b"\xff\0\0\x01\x2c"])
+def test_secret_openpgp_keys_are_told_from_public_ones(length):
+    secret, public = (textwrap.fill(b64(tag + length + OPENPGP_BODY), 64) for tag in (b"\xc5", b"\xc6"))
+    assert confirmed(f"-----\n\n{public}\n=AbCd\n-----\n\n{secret}\n=AbCd\n-----") == [("openpgp_key", secret)]
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\\n"])
+def test_an_encrypted_pem_body_has_to_fit_the_cipher_in_its_header(line_break):
+    def found(cipher: str, vector_bytes: int, body_bytes: int) -> bool:
+        body = line_break.join(textwrap.wrap(b64(NOISE[:body_bytes]), 64))
+        lines = [f"DEK-Info: {cipher},{NOISE[:vector_bytes].hex().upper()}", "", body, "-----END"]
+        return ("encrypted_key", body) in confirmed(line_break.join(lines))
+
+    assert found("AES-128-CBC", 16, 128) and found("DES-EDE3-CBC", 8, 136)
+    assert not any([found("AES-128-CBC", 8, 128), found("AES-128-CBC", 16, 136), found("ROT-13", 16, 128)])
+
+
 def test_signed_tokens_need_a_header_that_fits_their_signature():
     good = token(b'{"alg":"HS256","typ":"JWT"}', 32)
     bad = [token(header, 32) for header in (b'{"alg":"HS512"}', b'{"alg":["HS256"]}', b'["alg","HS256"]', NOISE[:20])]
