@@ -70,7 +70,8 @@ def mix_documents(
     rows = docs.select("doc_id", "source", _size(tokens), F.struct("*").alias("row"))
     rows = number_occurrences(rows, "doc_id", ["source", "n_tokens", content_hash("row")])
     times = _draws(stash(rows.drop("row")), target, seed).groupBy(*IDENTITY).count()
-    drawn = lookup(rows, stash(times), IDENTITY, "inner")
+    # The counts grow with the corpus, so they are never broadcast. Hashing them spares sorting the texts.
+    drawn = lookup(rows, stash(times).hint("shuffle_hash"), IDENTITY, "inner")
     return drawn.select("row", F.explode(F.sequence(F.lit(1), "count"))).select("row.*")
 
 

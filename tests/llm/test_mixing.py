@@ -83,6 +83,10 @@ def test_mixing_shuffles_the_texts_once(spark, skewed):
     assert "Window" not in above_join and "Exchange" not in above_join
 
 
+def test_the_counts_of_draws_are_not_broadcast_even_if_few(skewed):
+    assert "Broadcast" not in final_plan(mixing.mix_documents(skewed))
+
+
 def test_documents_without_an_id_are_drawn_like_any_others(skewed):
     table = skewed.withColumns({"number": F.col("doc_id"), "doc_id": F.expr("if(doc_id % 3 = 0, NULL, doc_id)")})
     mix, mixed = mixing.mix_sources(table).collect(), mixing.mix_documents(table).collect()
