@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +57,7 @@ def external_collaboration_edges(spark: SparkSession, data: Data) -> DataFrame:
     """Count joint papers and citations of the outsiders who appear together on staff profiles."""
     listings, staff = read_table(spark, data, "profile_papers"), stash(cleaned_staff(spark, data))
     mentions = stash(_staff_profile_mentions(listings, name_cleaner(spark, data), staff).drop("owner"))
-    return _per_pair(_outsider_pairs(mentions, staff))
+    return _per_pair(pairs_within(_outsider_teams(mentions, staff), "names", *PAIR))
 
 
 @job
@@ -76,23 +76,29 @@ def collaboration_graph_build(
 
 
 def build_network(listings: DataFrame, data: Data, out: Outputs, outsider: str) -> Graph:
-    """The network of ``collaboration_graph_build`` for any listings, checked and written to ``out``."""
+    """The network of ``collaboration_graph_build`` for any listings, checked and written to ``out``.
+
+    The vertices follow from the teams alone. They are numbered first, so the pairs of outsiders, which
+    are nearly all edges, are made and summed as integers.
+    """
     spark = listings.sparkSession
     staff = stash(cleaned_staff(spark, data))
     mentions = stash(_staff_profile_mentions(listings, name_cleaner(spark, data), staff))
-    pairs = _owner_pairs(mentions).withColumn("origin", F.lit("staff"))
-    pairs = pairs.unionByName(_outsider_pairs(mentions, staff).withColumn("origin", F.lit("external")))
-    pairs = _per_pair(pairs, "origin")
     # An owner is no partner of their own misspelt name.
-    of_staff = pairs.withColumn("staff_name", F.when(F.col("origin") == "staff", F.col(PAIR[0])))
-    named = stash(without_similar(of_staff, "staff_name", PAIR[1]).drop("staff_name"))
+    of_owners = stash(without_similar(_per_pair(_owner_pairs(mentions)), *PAIR))
+    outsiders = with_unique_ids(_outsider_teams(mentions, staff))
+    members = outsiders.select(F.col("id").alias("team"), "paper", "citations", F.explode("names").alias("name"))
 
-    names = named.select(F.explode(F.array(*PAIR)).alias("name")).distinct()
+    names = members.select("name").union(of_owners.select(F.explode(F.array(*PAIR)))).distinct()
     numbered = number_rows(names.join(staff, "name", "left").fillna(outsider, "job_title"), ["name"], "id")
-    by_name = Graph(numbered.selectExpr("name AS id", "id AS number"), named.withColumnsRenamed(dict(zip(PAIR, ENDS))))
-    edges = by_name.at_ends(by_name.edges, by_name.vertices, "left")
-    edges = stash(edges.selectExpr("src_number AS src", "dst_number AS dst", "papers", "citations", "origin"))
-    release(mentions, named)
+    ids = numbered.select("name", "id")
+    groups = lookup(members, ids, "name").groupBy("team", "paper", "citations").agg(_sorted_set("id")).drop("team")
+    external = _per_pair(pairs_within(groups, "ids", *ENDS), ENDS).withColumn("origin", F.lit("external"))
+    of_staff = of_owners.withColumn("origin", F.lit("staff"))
+    for name, end in zip(PAIR, ENDS):
+        of_staff = lookup(of_staff, ids.toDF(name, end), name).drop(name)
+    edges = stash(external.unionByName(of_staff))
+    release(mentions, of_owners, outsiders)
 
     vertices = numbered.selectExpr("id", "name AS author_name", "job_title")
     audit.require_unique(vertices, "author_name")
@@ -128,30 +134,39 @@ def staff_shared_papers(spark: SparkSession, data: Data) -> DataFrame:
 
 @job
 def collaboration_by_year(spark: SparkSession, data: Data) -> DataFrame:
-    """Count per publication year the active authors, their pairs, first-time pairs and pairs of staff."""
+    """Count per publication year the active authors, their pairs, first-time pairs and pairs of staff.
+
+    Authors who stand on exactly the same lists form a class, and only classes are paired. The pairs
+    of people within a class, or between two, follow from their sizes.
+    """
     listings = read_table(spark, data, "profile_papers")
     lists = listings.select(four_digit_year("pub_year").alias("pub_year"), "author_list").dropna().distinct()
-    staff = cleaned_staff(spark, data).select("name", F.col("name").alias("staff_name"))
-    groups = stash(
-        lookup(name_cleaner(spark, data).mentions(lists, "author_list"), staff, "name")
-        .groupBy("pub_year", "list_key")
-        .agg(_sorted_set("name"), _sorted_set("staff_name"))
-        .drop("list_key")
+    mentions = name_cleaner(spark, data).mentions(lists, "author_list")
+    mentions = stash(mentions.select("pub_year", "list_key", "name").distinct())
+    authors = mentions.groupBy("name").agg(set_digest(F.struct("pub_year", "list_key")).alias("lists"))
+    twins = with_unique_ids(
+        lookup(authors, cleaned_staff(spark, data).select("name", F.lit(True).alias("is_staff")), "name")
+        .groupBy("lists")
+        .agg(F.min("name").alias("name"), F.count("*").alias("members"), F.count("is_staff").alias("staff"))
+    )
+    present = lookup(mentions, twins.select("name", F.struct("id", "members", "staff").alias("twin")), "name", "inner")
+    groups = present.groupBy("pub_year", "list_key").agg(_sorted_set("twin")).drop("list_key").distinct()
+    links = (
+        pairs_within(groups, "twins", "a", "b")
+        .union(present.select("pub_year", "twin", "twin"))
+        .groupBy("a", "b")
+        .agg(F.collect_set("pub_year").alias("years"), F.min("pub_year").alias("first_year"))
     )
 
-    def yearly_pairs(names: str) -> DataFrame:
-        return pairs_within(groups.select("pub_year", names), names, *PAIR).distinct()
+    def pairs_of(size: str) -> Column:
+        return F.expr(f"if(a.id = b.id, a.{size} * (a.{size} - 1) div 2, a.{size} * b.{size})")
 
-    pairs = yearly_pairs("names")
-    counted = {
-        "authors": groups.select("pub_year", F.explode("names")).distinct(),
-        "pairs": pairs,
-        "new_pairs": pairs.groupBy(*PAIR).agg(F.min("pub_year").alias("pub_year")),
-        "staff_pairs": yearly_pairs("staff_names"),
-    }
-    tagged = [rows.select("pub_year", F.lit(kind).alias("kind")) for kind, rows in counted.items()]
-    events = reduce(DataFrame.union, tagged)
-    return events.groupBy("pub_year").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in counted])
+    return links.withColumn("pub_year", F.explode("years")).groupBy("pub_year").agg(
+        F.expr("sum(if(a.id = b.id, a.members, 0)) AS authors"),
+        F.sum(pairs_of("members")).alias("pairs"),
+        F.sum(F.when(F.col("pub_year") == F.col("first_year"), pairs_of("members")).otherwise(0)).alias("new_pairs"),
+        F.sum(pairs_of("staff")).alias("staff_pairs"),
+    )
 
 
 @job
@@ -209,12 +224,14 @@ def _owner_pairs(mentions: DataFrame) -> DataFrame:
     return smaller_first(pairs, *PAIR).drop("list_key")
 
 
-def _outsider_pairs(mentions: DataFrame, staff: DataFrame) -> DataFrame:
+def _outsider_teams(mentions: DataFrame, staff: DataFrame) -> DataFrame:
+    """The distinct sets of two or more ``names`` of each paper that are no spelling of a staff member's."""
     staff_spellings = best_matches(stash(mentions.select("name").distinct()), staff.select("name"))
-    return pairs_within(teams(lookup(mentions, staff_spellings, "name", "left_anti")), "names", *PAIR)
+    listed = teams(lookup(mentions, staff_spellings, "name", "left_anti")).where(F.size("names") > 1)
+    return listed.groupBy("paper", "names").agg(F.max("citations").alias("citations"))
 
 
-def _per_pair(pairs: DataFrame, *columns: str) -> DataFrame:
+def _per_pair(pairs: DataFrame, ends: Sequence[str] = PAIR) -> DataFrame:
     """A paper counts once for a pair, with its highest count, however often it was listed."""
-    per_paper = pairs.groupBy(*PAIR, *columns, "paper").agg(F.max("citations").alias("citations"))
-    return per_paper.groupBy(*PAIR, *columns).agg(F.count("*").alias("papers"), F.sum("citations").alias("citations"))
+    per_paper = pairs.groupBy(*ends, "paper").agg(F.max("citations").alias("citations"))
+    return per_paper.groupBy(*ends).agg(F.count("*").alias("papers"), F.sum("citations").alias("citations"))
