@@ -36,6 +36,9 @@ class PathSearch:
 
     The rows are spread over the cluster by their convoy. While the links are small enough for Spark
     to broadcast them, what flows along them is thus summed up without a shuffle.
+
+    Sources may have a ``locality``, which only decides who travels together. Those that lie close to
+    each other reach a vertex at nearly the same level, and so need fewer rows.
     """
 
     def __init__(self, graph: Graph, links: DataFrame, sources: DataFrame):
@@ -129,8 +132,9 @@ class PathSearch:
 
 def _convoys(sources: DataFrame) -> DataFrame:
     """Arrays of the ids of ``sources`` that agree in all other columns. The smallest names the ``convoy``."""
-    alike = sources.drop("id").columns
-    grouped = number_rows(sources, [*alike, "id"], "number").groupBy(*alike, F.expr(f"number div {MAX_LANES} AS turn"))
+    alike = sources.drop("id", "locality").columns
+    order = [*alike, "locality", "id"] if "locality" in sources.columns else [*alike, "id"]
+    grouped = number_rows(sources, order, "number").groupBy(*alike, F.expr(f"number div {MAX_LANES} AS turn"))
     return stash(grouped.agg(F.min("id").alias("convoy"), F.collect_list("id").alias("sources")).drop("turn"))
 
 
