@@ -75,11 +75,11 @@ class Packer:
         """One row per sequence of a ``layout`` of ``docs``: ``sequence_id``, its ``ids``, and the pieces' ``offsets``.
 
         The documents are tokenized again, which costs less than keeping their ids through the planning.
+        Repeated rows share one copy of their ids, which each of their places looks up.
         """
-        places = layout.groupBy(*PIECE_KEY).agg(F.collect_list(F.struct("sequence_id", "offset")).alias("places"))
-        pieces = lookup(self._pieces(docs, with_ids=True), places, PIECE_KEY, "inner").select(F.inline("places"), "ids")
-        # Each of several repeated rows finds the places of all of them, and the set keeps one per place.
-        ordered = F.sort_array(F.collect_set(F.struct("offset", "ids")))
+        distinct = self._pieces(docs, with_ids=True).select(*PIECE_KEY, "ids").dropDuplicates(list(PIECE_KEY))
+        pieces = lookup(layout, distinct, PIECE_KEY, "inner")
+        ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
         return pieces.groupBy("sequence_id").agg(
             F.flatten(ordered["ids"]).alias("ids"), ordered["offset"].alias("offsets")
         )

@@ -60,6 +60,14 @@ def test_odd_rows_are_all_packed_and_come_back_from_the_sequences(spark):
     assert all(checksum(sequences[row.sequence_id][row.offset :][: row.length]) == row.ids_crc32 for row in placed)
 
 
+def test_a_row_that_is_repeated_many_times_fills_each_of_its_places_once(spark):
+    repeats, packer = 50_000, Packer(queries.PACKING_VOCABULARY, capacity=64)
+    table = spark.range(repeats).selectExpr("bigint(NULL) AS doc_id", "'same short text' AS text")
+    ids = [*library(queries.PACKING_VOCABULARY)("same short text"), 1]
+    found = packer.sequences(table, packer.layout(table)).groupBy("ids").count().collect()
+    assert found == [(ids * (64 // len(ids)), repeats * len(ids) // 64)]
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert Packer(queries.PACKING_VOCABULARY).layout(documents(spark, [])).collect() == []
 
