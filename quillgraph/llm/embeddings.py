@@ -1,6 +1,7 @@
 """Near-duplicate vectors by one small-world graph per shard.
 
-Vectors are dealt into shards by a hash of their ids, which also spreads a crowd of copies evenly.
+Equal vectors are counted and then indexed as one, so exact copies cost no search however many there
+are. The rest are dealt into shards by a hash of their ids, which spreads a crowd of near copies evenly.
 Each shard's graph is searched by the vectors of that shard and of all before it, so every pair of
 vectors is decided in exactly one task. A task returns counts and one link per vector, never the pairs.
 """
@@ -12,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgraph.llm.arrays import DisjointSets, bounds_of, run_bounds
@@ -20,7 +21,7 @@ from quillgraph.llm.groups import smallest_reachable
 from quillgraph.llm.hnsw import SmallWorld, layer_sizes
 from quillgraph.llm.vector_search import RangeSearch
 from quillgraph.operators.joins import lookup
-from quillgraph.plans.workspace import stash
+from quillgraph.plans.workspace import release, stash
 
 # Vectors times dimensions in a shard: 32 MB in double precision. A task holds two shards.
 SHARD_COMPONENTS = 2**22
@@ -29,8 +30,8 @@ MAX_TASKS = 100_000
 MIN_FOLD_COSINE = 0.9
 
 INDEX = (
-    "first_shard bigint, last_shard bigint, shard bigint, vec_id bigint, place bigint, vector array<double>, "
-    "host bigint, neighbours array<int>"
+    "first_shard bigint, last_shard bigint, shard bigint, vec_id bigint, copies bigint, place bigint, "
+    "vector array<double>, host bigint, neighbours array<int>"
 )
 
 
@@ -49,17 +50,21 @@ def embedding_groups(
     """
     if not 0 < threshold <= 1 or not 0 <= min_recall <= 1:
         raise ValueError("threshold must lie above 0 and min_recall from 0, both up to 1.")
-    index = stash(build_index(embeddings, max(threshold, MIN_FOLD_COSINE), shard_components))
+    usable = _usable(embeddings).withColumn("digest", _digest("embedding"))
+    members = stash(usable.groupBy("vec_id").agg(F.min("digest").alias("digest")))
+    classes = members.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    distinct = stash(usable.drop("vec_id").dropDuplicates(["digest"]).join(classes.hint("merge"), "digest"))
+    index = stash(build_index(distinct, max(threshold, MIN_FOLD_COSINE), shard_components, F.col("copies")))
+    release(distinct)
     found = stash(_search_all_shards(index, threshold, min_recall))
+    release(index)
+
     recall = found.agg(F.coalesce(F.min("recall"), F.lit(1.0))).first()[0]
-    counts = found.where("n_links > 0").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    links = found.where("vec_id != parent").selectExpr("vec_id AS src", "parent AS dst")
     component = F.coalesce("component", "vec_id")
     return (
         embeddings.select(F.col("vec_id").cast("bigint"))
         .distinct()
-        .join(counts, "vec_id", "left")
-        .join(smallest_reachable(links).withColumnRenamed("id", "vec_id"), "vec_id", "left")
+        .join(lookup(members, _linked_classes(classes, found), "digest"), "vec_id", "left")
         .select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -70,16 +75,17 @@ def embedding_groups(
     )
 
 
-def build_index(embeddings: DataFrame, fold_cosine: float, shard_components: int = SHARD_COMPONENTS) -> DataFrame:
+def build_index(
+    embeddings: DataFrame, fold_cosine: float, shard_components: int = SHARD_COMPONENTS, copies: Column | int = 1
+) -> DataFrame:
     """One row for every usable vector: its ``shard``, its ``place`` there, and its unit ``vector``.
 
     ``host`` is the place of the node that stands for it, and ``neighbours`` are its links, layer by
-    layer. Vectors of its length fill the shards from ``first_shard`` to ``last_shard``.
+    layer. Vectors of its length fill the shards from ``first_shard`` to ``last_shard``. ``copies`` tells
+    how many equal vectors a row stands for.
     """
-    vector = F.col("embedding").cast("array<double>")
-    is_usable = F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(vector, lambda value: value != 0)
-    usable = embeddings.where(is_usable & F.col("vec_id").isNotNull()).select(
-        F.col("vec_id").cast("bigint"), vector.alias("vector"), F.size(vector).alias("dimensions")
+    usable = _usable(embeddings, F.lit(copies).cast("bigint").alias("copies")).selectExpr(
+        "vec_id", "copies", "CAST(embedding AS array<double>) AS vector", "size(embedding) AS dimensions"
     )
     # One row per length of vector, of which a table rarely has more than one.
     lengths = sorted(usable.groupBy("dimensions").count().collect())
@@ -96,6 +102,30 @@ def build_index(embeddings: DataFrame, fold_cosine: float, shard_components: int
     )
 
 
+def _usable(embeddings: DataFrame, *others: Column) -> DataFrame:
+    """``vec_id``, ``embedding`` and the ``others`` of the rows that have an id and a direction."""
+    vector = F.col("embedding").cast("array<double>")
+    is_usable = F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(vector, lambda value: value != 0)
+    rows = embeddings.where(is_usable & F.col("vec_id").isNotNull())
+    return rows.select(F.col("vec_id").cast("bigint"), "embedding", *others)
+
+
+def _digest(vector: str) -> Column:
+    """A hash of 128 bits, as 64 would collide among billions of vectors."""
+    return F.struct(*[F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")])
+
+
+def _linked_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """Per ``digest`` of equal vectors, their ``component`` and the ``n_links`` of each, also to one another."""
+    counts = found.where("n_links > 0").groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
+    links = found.where("vec_id != parent").selectExpr("vec_id AS src", "parent AS dst")
+    return (
+        classes.join(counts, "vec_id", "left")
+        .join(smallest_reachable(links).withColumnRenamed("id", "vec_id"), "vec_id", "left")
+        .selectExpr("digest", "copies - 1 + nvl(n_links, 0) AS n_links", "nvl(component, vec_id) AS component")
+    )
+
+
 def _search_all_shards(index: DataFrame, threshold: float, min_recall: float) -> DataFrame:
     """Per pair of shards and linked vector: its ``n_links`` there, a ``parent`` in its group, and the ``recall``."""
     shards = index.agg(F.coalesce(F.max("last_shard") + 1, F.lit(0))).first()[0]
@@ -106,6 +136,7 @@ def _search_all_shards(index: DataFrame, threshold: float, min_recall: float) ->
         (F.col("shard") == searched).alias("is_indexed"),
         "place",
         "vec_id",
+        "copies",
         "vector",
         "host",
         F.when(F.col("shard") == searched, F.col("neighbours")).alias("neighbours"),
@@ -135,7 +166,7 @@ def _index_shard(rows: pa.Table, fold_cosine: float) -> pa.Table:
     neighbours = np.vstack(graph.layers)[np.argsort(owners, kind="stable")]
     return pa.table(
         {
-            **{name: rows[name] for name in ("first_shard", "last_shard", "shard", "vec_id")},
+            **{name: rows[name] for name in ("first_shard", "last_shard", "shard", "vec_id", "copies")},
             "place": np.arange(len(rows)),
             "vector": _lists(vectors, np.ones(len(rows), np.int64)),
             "host": graph.hosts,
@@ -159,14 +190,15 @@ def _search_shard(rows: pa.Table, threshold: float, min_recall: float) -> pa.Tab
     counts, sets, recall = np.zeros(len(rows), np.int64), DisjointSets(len(rows)), 1.0
     if len(queries) and len(indexed):
         search = RangeSearch(_load_graph(indexed), _matrix(indexed["vector"]), threshold)
-        vectors = _matrix(queries["vector"])
+        vectors, copies = _matrix(queries["vector"]), rows["copies"].to_numpy()
         beam, recall = search.audited_beam(vectors, min_recall)
-        for left, right in search.neighbours(vectors, beam):
+        for left, members, is_found in search.neighbours(vectors, beam):
+            right = first_indexed + members
             # Within one shard a pair is found from both sides, and counts from its first.
-            is_counted = left < first_indexed + right
-            left, right = left[is_counted], first_indexed + right[is_counted]
-            counts += np.bincount(np.concatenate([left, right]), minlength=len(rows))
-            sets.unite(left, right)
+            is_link = is_found & (left[:, None] < right)
+            counts[left] += np.einsum("ij,j->i", is_link, copies[right])
+            counts[right] += np.einsum("ij,i->j", is_link, copies[left])
+            _unite_block(sets, left, right, is_link)
     # The first row always goes out, to report the audit.
     wanted = np.union1d(np.flatnonzero(counts), [0])
     ids = rows["vec_id"].to_numpy()
@@ -174,6 +206,15 @@ def _search_shard(rows: pa.Table, threshold: float, min_recall: float) -> pa.Tab
     return pa.table({**found, "recall": np.full(len(wanted), recall)})
 
 
+def _unite_block(sets: DisjointSets, left: np.ndarray, right: np.ndarray, is_link: np.ndarray) -> None:
+    """Follow all links of a block. One link per vector unites a crowd, and only those still apart are listed."""
+    rows, columns = np.flatnonzero(is_link.any(axis=1)), np.flatnonzero(is_link.any(axis=0))
+    sets.unite(left[rows], right[is_link.argmax(axis=1)[rows]])
+    sets.unite(left[is_link.argmax(axis=0)[columns]], right[columns])
+    rows, columns = np.nonzero(is_link & (sets.roots[left][:, None] != sets.roots[right]))
+    sets.unite(left[rows], right[columns])
+
+
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,6 +19,14 @@ ROUNDING = 1e-3
 VERIFY_BLOCK = 4096
 
 
+class Matches(NamedTuple):
+    """The places of some ``queries`` and indexed ``members``, and a matrix that tells which of them are linked."""
+
+    queries: np.ndarray
+    members: np.ndarray
+    is_link: np.ndarray
+
+
 class RangeSearch:
     """Searches a ``graph`` of the unit ``vectors``, given in double precision, for cosines from ``threshold`` up."""
 
@@ -42,8 +51,8 @@ class RangeSearch:
             beam *= 2
         return beam, recall
 
-    def neighbours(self, queries: np.ndarray, beam: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Portions of the pairs of a query and an indexed vector that the graph finds and the exact cosine confirms."""
+    def neighbours(self, queries: np.ndarray, beam: float) -> Iterator[Matches]:
+        """The links that the graph finds and the exact cosine confirms, block by block and never as a list of pairs."""
         for first in range(0, len(queries), BATCH):
             batch = queries[first : first + BATCH]
             is_hit = self._hits(batch, beam)
@@ -51,8 +60,7 @@ class RangeSearch:
             for start in range(0, len(members), VERIFY_BLOCK):
                 block = members[start : start + VERIFY_BLOCK]
                 is_near = batch[rows] @ self._vectors[block].T >= self._threshold
-                query, member = np.nonzero(is_near & is_hit[np.ix_(rows, self._graph.hosts[block])])
-                yield first + rows[query], block[member]
+                yield Matches(first + rows, block, is_near & is_hit[np.ix_(rows, self._graph.hosts[block])])
 
     def _hits(self, queries: np.ndarray, beam: float) -> np.ndarray:
         """A matrix that tells for each query which nodes may stand for a neighbour."""
@@ -75,8 +83,10 @@ class RangeSearch:
         return float(np.mean(self._counts(queries[truth > 0], beam) / truth[truth > 0]))
 
     def _counts(self, queries: np.ndarray, beam: float) -> np.ndarray:
-        found = (np.bincount(rows, minlength=len(queries)) for rows, _ in self.neighbours(queries, beam))
-        return sum(found, np.zeros(len(queries)))
+        counts = np.zeros(len(queries))
+        for matches in self.neighbours(queries, beam):
+            counts[matches.queries] += matches.is_link.sum(axis=1)
+        return counts
 
     def _turned(self, vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
         aside = random.normal(size=vectors.shape)

@@ -54,6 +54,19 @@ def test_odd_vectors_link_with_nothing(spark):
     )
 
 
+def test_equal_vectors_are_searched_once_and_all_counted(spark):
+    copies = 100_000
+    # Three directions of a chain: each is near the next only.
+    table = spark.range(3 * copies).selectExpr("id AS vec_id", "array(cos(id % 3 / 3), sin(id % 3 / 3)) AS embedding")
+    found = embeddings.embedding_groups(table).selectExpr("vec_id % 3 AS step", "n_links", "component_id", "kept")
+    assert sorted(found.groupBy(found.columns).count().collect()) == [
+        (0, 2 * copies - 1, 0, False, copies - 1),
+        (0, 2 * copies - 1, 0, True, 1),
+        (1, 3 * copies - 1, 0, False, copies),
+        (2, 2 * copies - 1, 0, False, copies),
+    ]
+
+
 def test_shards_stay_small_and_hold_every_vector(spark):
     table = spark.createDataFrame([(number, [1.0, 2.0]) for number in range(600)], SCHEMA)
     index = embeddings.build_index(table, 0.9, shard_components=200)
