@@ -2,7 +2,8 @@
 
 Edges are pointed at the end with more neighbours. No vertex then has more than sqrt(2 x edges)
 edges ahead of it, however large a hub it is, and each triangle is found once, from its lowest
-corner (Schank and Wagner, 2005).
+corner (Schank and Wagner, 2005). The vertices ahead are divided by a hash of their ids into as many
+parts as keep every array short, and only arrays of the same part are intersected.
 """
 
 from __future__ import annotations
@@ -17,7 +18,10 @@ from quillgraph.graph.model import ENDS, Graph, both_ways
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
 from quillgraph.operators.ranking import top_per_group
-from quillgraph.plans.workspace import stash
+from quillgraph.plans.workspace import release, stash
+
+# The number of vertices that the longest array is meant to hold.
+FAN_SIZE = 1024
 
 
 def local_clustering(graph: Graph) -> DataFrame:
@@ -28,24 +32,18 @@ def local_clustering(graph: Graph) -> DataFrame:
     """
     stored = graph.with_edges(graph.edges.withColumn("ascends", F.expr("src < dst")))
     edges = stash(stored.simple_edges((F.min("ascends") != F.max("ascends")).alias("two_way")))
-    neighbors = neighbor_counts(graph, edges)
-    fans = stash(
-        _towards_hubs(graph, edges, neighbors)
-        .groupBy(graph.key("src"))
-        .agg(
-            F.collect_list("dst").alias("ahead"),
-            F.collect_list(F.when(F.col("two_way"), F.col("dst"))).alias("mutual"),
-        )
-    )
+    pointed = stash(_towards_hubs(graph, edges, neighbor_counts(graph, edges)))
+    release(edges)
+    fans = stash(_fans(graph, pointed))
     far_fans = fans.withColumnsRenamed({"src": "dst", "ahead": "dst_ahead", "mutual": "dst_mutual"})
-    sides = fans.where(F.size("ahead") > 1).withColumn("dst", F.explode("ahead"))
-    triangles = lookup(sides, far_fans, graph.key("dst")).withColumn(
+    sides = lookup(pointed, fans, graph.key("src"), "inner").where("size(ahead) > 1 OR ahead[0] != dst")
+    triangles = lookup(sides, far_fans, graph.key("dst", "part"), "inner").withColumn(
         "third", F.explode(F.array_intersect("ahead", "dst_ahead"))
     )
     opposite_is_two_way = {
         "src": F.array_contains("dst_mutual", F.col("third")),
         "dst": F.array_contains("mutual", F.col("third")),
-        "third": F.array_contains("mutual", F.col("dst")),
+        "third": F.col("two_way"),
     }
     corners = [F.struct(F.col(at).alias("id"), both.alias("two_way")) for at, both in opposite_is_two_way.items()]
     counts = (
@@ -53,6 +51,7 @@ def local_clustering(graph: Graph) -> DataFrame:
         .groupBy(graph.key("id"))
         .agg(F.count("*").alias("triangles"), F.count_if("two_way").alias("two_ways"))
     )
+    neighbors = neighbor_counts(graph, pointed)
     counted = graph.annotate(neighbors.join(counts, graph.key("id"), "left"), neighbors=0, triangles=0, two_ways=0)
     ordered_pairs = F.greatest(F.col("neighbors") * (F.col("neighbors") - 1.0), F.lit(1.0))
     return counted.withColumns(
@@ -112,6 +111,15 @@ def _towards_hubs(graph: Graph, simple_edges: DataFrame, neighbors: DataFrame) -
     return graph.at_ends(simple_edges, neighbors).withColumns(turned).select(simple_edges.columns)
 
 
+def _fans(graph: Graph, pointed: DataFrame) -> DataFrame:
+    """Per ``src`` and ``part``, the vertices ``ahead``, and those among them whose edge is ``mutual``."""
+    widest = pointed.groupBy(graph.key("src")).count().agg(F.max("count")).first()[0] or 1
+    part = F.pmod(F.xxhash64("dst"), math.ceil(widest / FAN_SIZE)).alias("part")
+    return pointed.groupBy(graph.key("src", part)).agg(
+        F.collect_list("dst").alias("ahead"), F.collect_list(F.when(F.col("two_way"), F.col("dst"))).alias("mutual")
+    )
+
+
 def _test_wedges(links: DataFrame, simple_edges: DataFrame, width: int) -> Row:
     """Totals from testing, at each ``src``, the wedges among up to ``width`` of its links."""
     picked = (

@@ -79,6 +79,18 @@ def test_clustering_ignores_repeats_and_loops_but_not_direction(spark, extra, wa
     assert_same_rows(overall_clustering(graph), [(6, 2, 7 / 18 * ways, 7 / 9, 0.6)])
 
 
+def test_triangles_are_all_found_when_the_neighbours_come_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("quillgraph.graph.triangles.FAN_SIZE", 2)
+    edges = {*with_hubs(60, seed=2), *combinations(range(30, 45), 2), *[(44, other) for other in range(30, 36)]}
+    around = graphs.neighbors(range(60), edges)
+    expected = []
+    for vertex in range(60):
+        ways = [((a, b) in edges) + ((b, a) in edges) for a, b in combinations(around[vertex], 2)]
+        expected.append((vertex, sum(map(bool, ways)), sum(ways) / max(2 * len(ways), 1)))
+    measured = local_clustering(graph_of(spark, range(60), sorted(edges)))
+    assert_same_rows(measured.select("id", "triangles", "lcc_directed"), expected)
+
+
 def test_clustering_estimate_widens_its_sample_until_rare_triangles_show(spark):
     bipartite = [(left, right) for left in range(20) for right in range(20, 40)]
     [row] = estimate_clustering(graph_of(spark, range(40), [*bipartite, (0, 1)]), wedge_budget=500).collect()
