@@ -63,6 +63,8 @@ def rank_descending(rows: DataFrame, ranks: Mapping[str, str], by: Sequence[str]
     ranked = lookup(counts, bands, [*group, "_band"]).withColumn(
         "_rank", F.col("_above") + rows_above([*group, "_band"], "_value") + 1
     )
+    # Spark would push each measure's filter down, and so count and rank once per measure.
+    ranked = stash(ranked) if len(ranks) > 1 else ranked
     for measure, rank in ranks.items():
         of_measure = ranked.where(F.col("_measure") == measure).select(*by, "_value", "_rank")
         rows = lookup(rows, of_measure.toDF(*by, measure, rank), [*by, measure])
