@@ -55,6 +55,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_segments: int
     A null text is empty. Rows that repeat, id and text alike, are one document and each get its
     result; different texts under one id are ordered by their checksums. A row with a null id has no
     place in the order, and is neither changed nor matched. An empty table gives an empty result.
+    Texts count whole however long they are, and other columns are ignored whatever their names.
     ``bucket_segments`` bounds the memory of a task and does not change the result.
     """
     windows = Windows(min_length)
@@ -75,7 +76,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_segments: int
 
 
 def _candidates(texts: DataFrame, windows: Windows) -> DataFrame:
-    """Per ``doc_id``, the ranges of windows that share their bucket with another run."""
+    """Per ``doc_id``, the ranges of windows that share their bucket with another run.
+
+    A range is listed once however often its row repeats, since each of those rows gets the whole list.
+    """
     # What a batch sends depends on which rows it has, so a task that runs again must get them in the same order.
     runs = map_batches(
         texts.sortWithinPartitions("doc_id", "text"),
@@ -87,7 +91,7 @@ def _candidates(texts: DataFrame, windows: Windows) -> DataFrame:
         runs.withColumn("is_shared", F.col("is_shared") | (F.count("*").over(same_bucket) > 1))
         .where("is_shared")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "count")).alias("candidates"))
+        .agg(F.collect_set(F.struct("start", "count")).alias("candidates"))
     )
 
 

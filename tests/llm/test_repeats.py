@@ -72,6 +72,13 @@ def test_different_texts_under_one_id_lose_their_common_passage_once(spark):
     assert sorted(size - len(kept) for _, size, _, kept in found) == [0, len(passage)]
 
 
+def test_a_row_that_is_repeated_many_times_is_one_document(spark):
+    copies, passage = 30_000, prose(1, 40)[:120]
+    table = spark.range(copies).selectExpr("7L AS doc_id", f"'{passage}#{passage}' AS text")
+    found = repeats.remove_repeats(table).groupBy("removed", "kept").count().collect()
+    assert found == [([(121, 241)], f"{passage}#".encode(), copies)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert removal(documents(spark, [])) == []
 
