@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it
-kept and ``sf_dir`` the data folder. All but the last return the columns that they were given.
+kept and ``sf_dir`` the data folder. All but the last return the columns that they were given,
+extra ones unchanged whatever their names. Every stage reads whole texts however long they are, and
+turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -21,29 +23,52 @@ from quillgraph.sources.store import Outputs
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that are in none of them."""
+    """Learn the languages from the labelled documents, and drop the texts that are in none of them.
+
+    Null and empty texts, and all others without a letter, go too. A row with a null ``lang`` teaches
+    nothing but is judged like the rest, and no other null matters. Repeated rows stay or go together,
+    and a tie between languages keeps the text. If no language can be learned, all rows stay.
+    """
     docs = spread(docs)
     return language.drop_unknown_languages(docs, language.learn_languages(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    The first is the one with the smallest id, and of several rows with one id a hash of their content
+    picks one. Null, empty and blank texts are copies of each other. Rows with a null id all stay, and
+    nulls in other columns are carried along.
+    """
     return simhash.drop_near_copies(spread(docs), shingle_words=3, max_distance=3)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials, private keys and signed tokens by a mask, and bring ``n_chars`` up to date."""
+    """Replace credentials, private keys and signed tokens by a mask, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated ones and those with nulls included. Findings that overlap or start together
+    share one mask. Null and empty texts stay as they are, and a null text has a null ``n_chars``.
+    """
     masked = secret_scan.redact_secrets(spread(docs))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")).select(*map(column, docs.columns))
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat documents of the small ones, one row for each draw."""
+    """Thin out the large sources and repeat documents of the small ones, one row for each draw.
+
+    Null is a source or id like any other, and a null or empty text weighs one token. Repeated rows are
+    drawn each for itself. Sources of equal size weigh the same, and seeded hashes decide all order.
+    """
     return mixing.mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out every drawn document in sequences of 4,096 tokens, one row per piece."""
+    """Lay out every drawn document in sequences of 4,096 tokens, one row per piece.
+
+    A null or empty text is its end token alone, and a longer one than fits is cut. Each repeated row is
+    packed, and a null id is carried along. Pieces of equal length are placed in order of their ids.
+    Columns other than ``doc_id`` and ``text`` are ignored.
+    """
     return Packer(PACKING_VOCABULARY).layout(spread(docs))
 
 

@@ -46,7 +46,8 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths or a row with a null id. Rows with the same id count
-    as one, with one of their usable vectors. An empty table gives an empty result.
+    as one, with one of their usable vectors. Equal vectors under different ids all link with each other.
+    An empty table gives an empty result, and other columns are ignored whatever their names.
     """
     if not 0 < threshold <= 1 or not 0 <= min_recall <= 1:
         raise ValueError("threshold must lie above 0 and min_recall from 0, both up to 1.")

@@ -142,7 +142,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
 
     Only the text decides, and all of it. A text that is null or has no letter is ``und`` with score
     0, as is every text if the model knows no language. Of equally near languages the first by name
-    wins. Rows are judged one by one without a shuffle, so repeated rows and null ids stay.
+    wins. Rows are judged one by one without a shuffle, so repeated rows and null ids stay, and an empty
+    table stays empty. Other columns are ignored, and the results replace kept ones of the same name.
     """
     schema = "lang_pred string, score double"
     return map_texts(docs, model.predict, schema, keep, PROFILE_BATCH_BYTES, PROFILE_BATCH_ROWS)

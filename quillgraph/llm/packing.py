@@ -36,7 +36,7 @@ class Packer:
     null or empty text is one token. Only longer documents are cut, into pieces of full capacity and
     a rest. Repeated rows are each packed, as a mix with several epochs needs it, and a null id is
     carried along. Pieces of equal length are placed in order of their ids. An empty table gives no
-    rows. ``groups`` and ``small_share`` are as for ``plan_packing``.
+    rows, and other columns are ignored. ``groups`` and ``small_share`` are as for ``plan_packing``.
     """
 
     def __init__(

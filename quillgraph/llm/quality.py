@@ -67,8 +67,9 @@ def judge_quality(
     """The rows of ``measure_quality``, with the names of the ``outliers`` among their signals and ``kept``.
 
     A document is kept if it passes the base rules and has no outlier; a value that equals a threshold
-    is none. A null text has no words and fails the base rules. Null is a language or source like
-    any other. Repeated rows are each counted and each judged, and an empty table stays empty.
+    is none. A null or empty text has no words and fails the base rules, and a long one counts whole.
+    Null is a language, source or id like any other. Repeated rows are each counted and each judged, and
+    an empty table stays empty. Other columns are ignored whatever their names.
     """
     measured = stash(measure_quality(docs))
     thresholds = stash(learn_thresholds(measured, signals, tolerance, min_group_size))

@@ -55,7 +55,7 @@ def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFram
 
     Each has a ``kind``, ``start`` and ``end``, in the order of ``secrets_in``. A null or empty text has
     none. Rows are scanned one by one without a shuffle, so repeated rows and null ids stay, and an
-    empty table gives an empty result.
+    empty table gives an empty result. Other columns are ignored, and so is a kept one called ``secrets``.
     """
 
     def measure(texts: Texts) -> Columns:

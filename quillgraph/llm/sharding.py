@@ -31,6 +31,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, key: Sequen
     ``seed``, so a task that runs again, or a run on another cluster, puts every row in the same place.
     Texts are only carried along, whatever they are. A null key is hashed like any other, and rows
     with equal keys are placed independently of each other. An empty table gives an empty result.
+    Columns called ``shard`` or ``slot`` are replaced, and all others stay whatever their names.
     """
     if not 1 <= shards <= MAX_MATRIX_CELLS:
         raise ValueError(f"shards must lie between 1 and {MAX_MATRIX_CELLS}.")

@@ -41,7 +41,8 @@ def count_tokens(docs: DataFrame, vocabulary: str | os.PathLike, keep: Sequence[
 
     ``vocabulary`` is as for ``Encoder``. Only lengths leave the Python workers, and nothing is
     shuffled. A null or empty text has no bytes and no tokens. Rows are counted one by one, so
-    repeated rows and null ids stay as they are, and an empty table gives an empty result.
+    repeated rows and null ids stay as they are, and an empty table gives an empty result. Other
+    columns are ignored, and the results replace kept ones of the same name.
     """
     encoder = Encoder(docs.sparkSession, vocabulary)
 

@@ -52,7 +52,7 @@ class RangeSearch:
         return beam, recall
 
     def neighbours(self, queries: np.ndarray, beam: float) -> Iterator[Matches]:
-        """The links that the graph finds and the exact cosine confirms, block by block and never as a list of pairs."""
+        """The links that the graph finds and the exact cosine confirms, as matrices of bounded size."""
         for first in range(0, len(queries), BATCH):
             batch = queries[first : first + BATCH]
             is_hit = self._hits(batch, beam)

@@ -17,7 +17,8 @@ SYLLABLES = {
 # Names that the operators give to their results, or use along the way.
 CLASHING_COLUMNS = (
     "score lang_pred kept n_words fingerprint component_id id row place count start length piece shard slot "
-    "partition n_tokens n_bytes block weight identity secrets masked_0 is_known_0 bucket candidates a.b"
+    "partition n_tokens n_bytes block weight identity secrets masked_0 is_known_0 bucket candidates a.b "
+    "copies digest occurrence"
 ).split()
 
 

@@ -43,6 +43,16 @@ def test_every_stage_takes_effect_and_a_second_run_repeats_none(spark, tmp_path)
     assert len(list(tmp_path.glob("out/*/*-full"))) == len(corpus_pipeline.STAGES)
 
 
+def test_the_later_stages_take_the_odd_rows_that_the_first_would_drop(spark):
+    table = with_clashing_columns(documents(spark, odd_rows()))
+    given = table.collect()
+    unique, masked, mixed, layout = (stage(spark, table, "").collect() for _, stage in corpus_pipeline.STAGES[1:])
+    assert in_order(unique) == in_order({row for row in given if row.doc_id not in (-8, -7, -3)})
+    assert in_order(masked) == in_order(given)
+    assert {row for row in given if row.source != "books"} <= set(mixed) <= set(given)
+    assert in_order(row[:5] for row in layout) == expected_pieces(given, 4096)
+
+
 def test_workers_need_no_copy_of_the_library(spark, tmp_path):
     documents(spark, [(1, prose(1, 50))]).write.parquet(f"{tmp_path}/documents.parquet")
     script = f"""
