@@ -32,32 +32,49 @@ WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
+QUANTILES = {"bottom": 0.01, "first": 0.25, "median": 0.5, "third": 0.75, "top": 0.99}
+# The name under which the number of words is sketched beside the signals.
+LENGTH = "_length"
+
 
 @dataclass(frozen=True)
 class Signal:
     """A ratio of two counts that is suspect when it is high, or if ``two_sided`` also when it is low.
 
-    Where nearly all documents of a group agree, as in having no symbols at all, the distance between
-    the quartiles counts as ``min_spread``, so that a slight deviation is not yet an outlier.
+    One occurrence of what is counted adds ``step`` to the numerator.
     """
 
     name: str
     numerator: str
     denominator: str
-    min_spread: float
+    step: int = 1
     two_sided: bool = False
 
     def value(self) -> Column:
         """The ratio, or 0 for a text without words."""
         return F.col(self.numerator) / F.greatest(self.denominator, F.lit(1))
 
+    def is_outside(self, ranges: Column, tolerance: float) -> Column:
+        """Whether the ratio lies more than ``tolerance`` spreads outside the quartiles in a group's ``ranges``.
+
+        A ratio scatters more in a short text, so below the median length the spread grows as a standard
+        error does. It also grows by one occurrence per text, or in a longer one per median length, so
+        that a stray symbol is no outlier even in a group that usually has none.
+        """
+        usual, lengths = ranges[self.name], F.greatest("n_words", F.lit(1)) / ranges[LENGTH]["median"]
+        occurrence = self.step * F.greatest(lengths, F.lit(1)) / F.greatest(self.denominator, F.lit(1))
+        margin = tolerance * (usual["spread"] / F.sqrt(F.least(lengths, F.lit(1))) + occurrence)
+        is_high = self.value() > usual["third"] + margin
+        return is_high | (self.value() < usual["first"] - margin) if self.two_sided else is_high
+
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", 0.6, two_sided=True),
-    Signal("symbols", "n_symbols", "n_words", 0.03),
-    Signal("capitals", "n_capitals", "word_chars", 0.05),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.06),
+    Signal("word_length", "word_chars", "n_words", two_sided=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("capitals", "n_capitals", "word_chars"),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines"),
+    # A window that comes again is counted in both of its places.
+    Signal("repeated_words", "n_repeat_words", "n_words", step=2 * WINDOW_WORDS),
 )
 
 
@@ -72,15 +89,11 @@ def judge_quality(
     an empty table stays empty. Other columns are ignored whatever their names.
     """
     measured = stash(measure_quality(docs))
-    thresholds = stash(learn_thresholds(measured, signals, tolerance, min_group_size))
-
-    def if_outside(signal: Signal) -> Column:
-        limits = F.col("limits")[signal.name]
-        return F.when((signal.value() < limits["low"]) | (signal.value() > limits["high"]), signal.name)
-
+    ranges = stash(learn_ranges(measured, signals, min_group_size))
+    outliers = [F.when(signal.is_outside(F.col("ranges"), tolerance), signal.name) for signal in signals]
     return (
-        lookup(measured, thresholds, GROUP)
-        .select(*measured.columns, F.array_compact(F.array(*map(if_outside, signals))).alias("outliers"))
+        lookup(measured, ranges, GROUP)
+        .select(*measured.columns, F.array_compact(F.array(*outliers)).alias("outliers"))
         .withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
     )
 
@@ -97,36 +110,37 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 
 
-def learn_thresholds(
-    measured: DataFrame, signals: Sequence[Signal] = SIGNALS, tolerance: float = 3.0, min_group_size: int = 30
-) -> DataFrame:
-    """Per ``lang`` and ``source``, the map ``limits`` from each signal's name to its ``low`` and ``high``.
+def learn_ranges(measured: DataFrame, signals: Sequence[Signal] = SIGNALS, min_group_size: int = 30) -> DataFrame:
+    """Per ``lang`` and ``source``, the map ``ranges`` from each signal's name, and ``LENGTH``, to what is usual.
 
-    The limits lie ``tolerance`` times the distance between the quartiles outside them, so a clean
-    group loses nothing. A group with under ``min_group_size`` documents that pass the base rules
-    takes the merged sketches of its language, and if those are too few, of the whole corpus.
+    That is the ``median``, the ``first`` and ``third`` quartile, moved outwards by the sketch's error, and
+    the ``spread`` between them. Where they coincide, as among many copies of one text, the spread is that
+    of the outer percentiles; but not at zero, where the few documents with a value may all be junk.
+
+    A group with under ``min_group_size`` documents that pass the base rules takes the merged sketches
+    of its language, and if those are too few, of the whole corpus.
     """
-    values = F.create_map(*[part for signal in signals for part in (F.lit(signal.name), signal.value())])
+    ratios = [part for signal in signals for part in (F.lit(signal.name), signal.value())]
+    values = F.create_map(*ratios, F.lit(LENGTH), F.col("n_words"))
     rows = measured.where("NOT base_failed").select(*GROUP, F.explode(values).alias("signal", "value"))
     sketches = stash(quantile_sketch.sketch(rows, [*GROUP, "signal"], "value"))
 
     def quartiles(name: str, by: list[str], min_count: int) -> DataFrame:
-        found = quantile_sketch.quantiles(quantile_sketch.merge(sketches, by), by, {"first": 0.25, "third": 0.75})
-        return found.select(*by, F.when(F.col("count") >= min_count, F.struct("first", "third")).alias(name))
+        found = quantile_sketch.quantiles(quantile_sketch.merge(sketches, by), by, QUANTILES)
+        return found.select(*by, F.when(F.col("count") >= min_count, F.struct(*QUANTILES)).alias(name))
 
     levels = quartiles("of_group", [*GROUP, "signal"], min_group_size)
     levels = lookup(levels, quartiles("of_language", ["lang", "signal"], min_group_size), ["lang", "signal"])
     levels = lookup(levels, quartiles("of_corpus", ["signal"], 1), "signal")
     usual = F.coalesce("of_group", "of_language", "of_corpus")
 
-    def fences(signal: Signal) -> Column:
-        margin = tolerance * F.greatest(usual["third"] - usual["first"], F.lit(signal.min_spread))
-        low = usual["first"] - margin if signal.two_sided else F.lit(0.0)
-        high = usual["third"] + margin
-        return F.when(F.col("signal") == signal.name, F.struct(low.alias("low"), high.alias("high")))
-
-    entries = F.collect_list(F.struct("signal", F.coalesce(*map(fences, signals))))
-    return levels.groupBy(*GROUP).agg(F.map_from_entries(entries).alias("limits"))
+    error = quantile_sketch.RELATIVE_ERROR
+    first, third = usual["first"] / (1 + error), usual["third"] / (1 - error)
+    coincide = (usual["first"] == usual["third"]) & (third > 0)
+    spread = F.when(coincide, usual["top"] - usual["bottom"]).otherwise(third - first)
+    parts = {"first": first, "median": usual["median"], "third": third, "spread": spread}
+    entries = F.collect_list(F.struct("signal", F.struct(*[part.alias(name) for name, part in parts.items()])))
+    return levels.groupBy(*GROUP).agg(F.map_from_entries(entries).alias("ranges"))
 
 
 def _counts(texts: Texts) -> Columns:

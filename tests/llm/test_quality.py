@@ -49,6 +49,25 @@ def test_thresholds_follow_the_source_and_small_sources_follow_their_language(sp
     assert {row.doc_id: row.outliers for row in dropped} == {300: ["symbols"], 301: ["symbols"], 302: ["symbols"]}
 
 
+def test_the_width_of_the_fences_follows_the_spread_of_the_source(spark):
+    def styled(seed: int, words: int) -> str:
+        # The stars and capitals are made up for the test.
+        *head, tail = prose(seed, 400).split(" ", words)
+        return "".join(f"*{word.upper()} " for word in head) + tail
+
+    rows = [
+        *[(seed, styled(seed, 0), "en", "news") for seed in range(40)],
+        *[(seed, styled(seed, seed % 12), "en", "forum") for seed in range(100, 140)],
+        *[(seed, styled(0 if seed < 235 else seed, 0), "en", "copies") for seed in range(200, 240)],
+        (300, styled(300, 20), "en", "news"),
+        (301, styled(300, 20), "en", "forum"),
+        (302, prose(302, 20) + "5%", "en", "news"),
+        (303, prose(303, 4000) + "1% 2% 3% 4% 5%", "en", "news"),
+    ]
+    dropped = quality.judge_quality(documents(spark, rows)).where("NOT kept").collect()
+    assert {row.doc_id: row.outliers for row in dropped} == {300: ["symbols", "capitals"]}
+
+
 def test_odd_rows_are_each_judged(spark):
     judged = quality.judge_quality(with_clashing_columns(documents(spark, odd_rows()))).select("doc_id", "kept")
     assert in_order(judged.collect()) == in_order((row[0], row[0] in (-4, -3, 2**40, None)) for row in odd_rows())
