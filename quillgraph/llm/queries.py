@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.llm import embeddings, language, mixing, quality, repeats, secret_scan, sharding, simhash, tokens
+from quillgraph.llm.negatives import mine_hard_negatives
 from quillgraph.llm.packing import Packer
+from quillgraph.llm.preferences import MAX_PAIRS, classify_quality
+from quillgraph.llm.prefix_trie import prefix_trie, with_end_digests
 from quillgraph.plans.sizing import spread
 from quillgraph.sources.catalog import Data, table_path
 
 HELD_OUT_FOLDS = 5
+LABEL_FOLDS = 3
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
@@ -111,6 +115,25 @@ def near_embeddings(spark: SparkSession, data: Data, threshold: float = 0.9) ->
     return embeddings.embedding_groups(spark.read.parquet(table_path(data, "embeddings")), threshold)
 
 
+def hard_negatives(spark: SparkSession, data: Data, anchor_every: int = 50) -> DataFrame:
+    """Mine training triples from the table ``embeddings``, for the anchors whose id is a multiple of a number."""
+    vectors = spark.read.parquet(table_path(data, "embeddings"))
+    return mine_hard_negatives(vectors, is_anchor=F.col("vec_id") % anchor_every == 0)
+
+
+def shared_prefixes(spark: SparkSession, data: Data) -> DataFrame:
+    """List the prefixes of the table ``conversations``, with who shares each and what sharing it saves."""
+    return with_end_digests(prefix_trie(spark.read.parquet(table_path(data, "conversations"))))
+
+
+def quality_scores(spark: SparkSession, data: Data, max_pairs: int = MAX_PAIRS) -> DataFrame:
+    """Score every document's quality, learning from two thirds of the ``labels`` and marking the rest as held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS == 1
+    labels = spark.read.parquet(table_path(data, "labels")).where(~held_out)
+    scored = classify_quality(read_documents(spark, data), labels, max_pairs=max_pairs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 JOBS = (
     language_id,
     quality_rules,
@@ -122,4 +145,7 @@ JOBS = (
     shuffled_shards,
     token_counts,
     near_embeddings,
+    hard_negatives,
+    shared_prefixes,
+    quality_scores,
 )
