@@ -38,18 +38,18 @@ class Links:
 
 
 @contextmanager
-def laid_out(links: DataFrame, by: Sequence[str] = (), states_per_vertex: int = 1) -> Iterator[Links]:
-    """Lay out ``links``, which are stashed and have distinct ``(src, dst)``, for a ``with`` block.
+def laid_out(
+    links: DataFrame, by: Sequence[str] = (), states_per_vertex: int = 1, count: int | None = None
+) -> Iterator[Links]:
+    """Lay out the stashed ``links`` from ``src`` to ``dst``, whose ``count`` may be known, for a ``with`` block.
 
     Shuffles inside the block are sized to the links, so pin what must outlive it. The cache is
     only a copy of the stored links, from which a lost executor's share is read again.
     """
     spark = links.sparkSession
     key = [*by, "id"]
-    count = links.count()
-    settings = sizing.loop_settings(spark, count * states_per_vertex)
-    width = int(settings[sizing.SHUFFLE_PARTITIONS])
-    with sizing.applied(spark, settings):
+    count = links.count() if count is None else count
+    with sizing.sized_to(spark, count * states_per_vertex) as width:
         rows = links.withColumnRenamed("src", "id")
         hubs = _hubs(rows, key, count, slice_rows=max(MIN_SLICE_ROWS, count // (2 * width)))
         layout = key
@@ -59,7 +59,9 @@ def laid_out(links: DataFrame, by: Sequence[str] = (), states_per_vertex: int =
             layout = [*key, "_slice"]
         rows = rows.repartition(width, *layout).persist()
         try:
-            rows.count()
+            # Adaptive execution only trusts the partitioning of a cache that is filled.
+            if spark.conf.get(sizing.ADAPTIVE) == "true":
+                rows.count()
             yield Links(rows, count, key, hubs)
         finally:
             rows.unpersist()

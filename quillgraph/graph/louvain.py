@@ -1,128 +1,216 @@
-"""Communities by the Louvain method (Blondel et al., 2008), with vertices moving in parallel.
+"""Communities by the Louvain method (Blondel et al., 2008), with the refinement of Leiden (Traag et al., 2019).
 
-On each level, all vertices weigh the communities around them at once and some of them move, until
-that gains no more. Every community then becomes one vertex of the next level. On the way back down,
-every level is swept again, which mends what the coarser view got wrong. All levels, however small,
-are handled by the same joins.
+On each level, all vertices weigh the communities around them at once. Those that can gain are
+*active*, and some of them move, until few are left. Each community is then refined into connected
+*parts*, and every part becomes one vertex of the next level. There it may leave as a whole, which
+is how a community splits. Active vertices join no part, so they keep their freedom while the settled
+ones are never weighed singly again. The end comes when none is active and no part grows. No rule
+looks at the size of a gain, so dense graphs fare as well as sparse ones, and all levels take the same joins.
 
-A level is a table of links in both directions, whose weights add up to 1 in each graph. Each vertex
-has a link to itself, whose weight is that of the links inside it.
+A level is a table of links in both directions, whose weights add up to 1 in each *trial*, that is,
+one attempt at one graph. Each vertex has a link to itself, whose weight is that of the links inside it.
 """
 
 from __future__ import annotations
 
-import itertools
-from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgraph.graph.links import Links, laid_out
 from quillgraph.graph.model import ENDS, Graph
-from quillgraph.operators.joins import lookup
+from quillgraph.operators.joins import bounded, lookup
 from quillgraph.operators.ranking import heaviest
-from quillgraph.plans.workspace import pin, release, stash
+from quillgraph.plans.sizing import sized_to
+from quillgraph.plans.workspace import observed, pin, release, stash
 
-ATTEMPTS = 4
-# Sweeps and levels go on for as long as they can raise the modularity by this much.
-MIN_GAIN = 0.002
-# Moves that are each good may spoil one another. So many sweeps in a row may fail to gain.
-PATIENCE = 3
+ATTEMPTS = 16
+# Luck in the order of the moves evens out among this many links of equal weight.
+STEADY_LINKS = 2000
+# A level is swept until the active vertices are no more than this share of those about to fuse, or this many times.
+CALM_SHARE = 0.2
+MAX_SWEEPS = 10
+# A part reaches this many steps from its leader.
+PART_RADIUS = 4
 
+VERTEX = ["trial", "id"]
 
-def louvain(graph: Graph, weight: Column | None = None, attempts: int = ATTEMPTS) -> DataFrame:
+
+class Census(NamedTuple):
+    """How many ``vertices`` a sweep has weighed, how many are ``active``, and how many would join a part."""
+
+    vertices: int
+    active: int
+    joining: int
+
+
+def louvain(
+    graph: Graph, weight: Column | None = None, attempts: int = ATTEMPTS, start: Column | None = None
+) -> DataFrame:
     """The vertices that have a neighbour, with ``community``, its size and their graph's ``modularity``.
 
     Neighbours are tied with weight 1, or with the sum of a positive ``weight`` over their rows. A
-    community is named by its smallest id. The outcome depends on the order of the moves, so several
-    ``attempts`` run side by side and the best counts. On large graphs they hardly differ, and one will do.
+    community is connected, and is named by its smallest id. Vertices with the same value of ``start``
+    begin together, as when earlier communities are brought up to date.
+
+    Where a few links hold much of a graph's weight, the outcome depends on the order of the moves. Such
+    a graph gets up to ``attempts`` trials side by side, the more the fewer those links, and the best counts.
     """
-    tries = replace(graph, by=(*graph.by, "attempt"))
-    ties = stash(graph.adjacency((F.lit(1.0) if weight is None else F.sum(weight)).alias("weight")))
-    own_links = ties.select(graph.key("src")).distinct().select(graph.key("src", "src", F.lit(0.0)))
-    links = ties.union(own_links).withColumn("attempt", F.explode(F.lit(list(range(attempts)))))
-    totals = links.groupBy(*tries.by).agg(F.sum("weight").alias("total"))
-    level = lookup(links, totals, tries.by).withColumn("weight", F.expr("weight / total")).drop("total")
-    assigned = _partition(tries, level)
+    name = F.xxhash64(F.lit(0), *graph.by).alias("graph")
+    tie = (F.lit(1.0) if weight is None else F.sum(weight)).alias("weight")
+    ties = stash(graph.adjacency(tie).select(name, *ENDS, "weight"))
+    trials, (size,) = observed(stash, _trials(ties, attempts), "nvl(sum(links), 0)")
+    shares = lookup(ties, trials, "graph", "inner").selectExpr("graph", "trial", *ENDS, "weight / total AS weight")
+    state = shares.groupBy("graph", "trial", F.col("src").alias("id")).agg(F.sum("weight").alias("strength"))
+    if start is None:
+        state = state.withColumn("label", F.col("id").cast("bigint"))
+    else:
+        state = state.join(graph.vertices.select(name, "id", F.xxhash64(start).alias("label")), ["graph", "id"])
+    with sized_to(ties.sparkSession, 2 * size):
+        state = stash(state.selectExpr(*VERTEX, "strength", "label", "0 AS moves", "0 AS sweep"))
+        assigned = _partition(shares.drop("graph").union(state.select(*VERTEX, "id", F.lit(0.0))), state)
+    release(ties)
 
     winners = (
-        assigned.groupBy(*tries.by)
+        assigned.groupBy("trial")
         .agg(F.round(F.sum("worth"), 12).alias("modularity"))
-        .groupBy(*graph.by)
-        .agg(heaviest("attempt", "modularity").alias("attempt"), F.max("modularity").alias("modularity"))
+        .join(trials, "trial")
+        .groupBy("graph")
+        .agg(heaviest("trial", "modularity").alias("trial"), F.max("modularity").alias("modularity"))
     )
-    members = lookup(assigned, winners, tries.by, "inner")
-    label = graph.key("label")
-    named = members.groupBy(label).agg(F.min("id").alias("community"), F.count("*").alias("community_size"))
-    described = lookup(members, named, label).select(graph.key("id", "community", "community_size", "modularity"))
-    return graph.vertices.join(described, graph.key("id"))
-
-
-def _partition(graph: Graph, level: DataFrame) -> DataFrame:
-    """Per ``id`` of a level, its ``label`` and the ``worth`` that it adds to the modularity."""
-    strengths = level.groupBy(graph.key("dst")).agg(F.sum("weight").alias("dst_strength"))
-    weighed = stash(lookup(level, strengths, graph.key("dst")))
-    vertices = weighed.where("src = dst").selectExpr(*graph.key("src AS id", "dst_strength AS strength"))
-    with laid_out(weighed, graph.by) as links:
-        assigned, gain = _settle(graph, links, vertices.withColumn("label", F.col("id")))
-        if gain >= MIN_GAIN:
-            merged = _partition(graph, _contract(graph, weighed, assigned))
-            groups = merged.selectExpr(*graph.key("id AS group", "label"))
-            members = assigned.selectExpr(*graph.key("id", "strength", "label AS group"))
-            assigned, _ = _settle(graph, links, stash(lookup(members, groups, graph.key("group")).drop("group")))
-    release(weighed)
-    return assigned
-
-
-def _settle(graph: Graph, links: Links, state: DataFrame) -> tuple[DataFrame, float]:
-    """Sweep until the gain stops. Gives the best state seen, and by how much it is better than the first."""
-    seen, best = [], state
-    for sweep in itertools.count():
-        choices = pin(_choices(graph, links, state))
-        per_graph = choices.groupBy(*graph.by).agg(F.sum("worth").alias("worth"), F.sum("gain").alias("gain"))
-        modularity, open_gain = per_graph.agg(F.sum("worth"), F.max("gain")).fillna(0).first()
-        seen.append(modularity)
-        if modularity == max(seen):
-            best = choices
-        if open_gain < MIN_GAIN or (sweep >= PATIENCE and max(seen) < max(seen[:-PATIENCE]) + MIN_GAIN):
-            return best, max(seen) - seen[0]
-        label = F.when(_may_move(sweep), F.col("wanted")).otherwise(F.col("label"))
-        state = choices.select(graph.key("id", "strength", label.alias("label")))
-        # A sweep joins the state with itself, so its estimated size has to be reset now and then.
-        state = stash(state) if sweep % 8 == 7 else state
-
-
-def _choices(graph: Graph, links: Links, state: DataFrame) -> DataFrame:
-    """Each vertex with its ``label`` and ``worth``, the label ``wanted`` and the ``gain`` of moving there alone."""
-    volumes = state.groupBy(graph.key("label")).agg(F.sum("strength").alias("volume"))
-    options = (
-        links.carry(lookup(state, volumes, graph.key("label")))
-        .groupBy(graph.key("dst", F.col("dst_strength").alias("strength"), "label"))
-        .agg(
-            F.sum("weight").alias("pull"),
-            F.expr("sum(if(id = dst, weight, NULL)) AS inner_weight"),
-            F.max("volume").alias("volume"),
-        )
+    label = ["trial", "label"]
+    named = assigned.groupBy(label).agg(F.min("id").alias("community"), F.count("*").alias("community_size"))
+    described = lookup(lookup(assigned, winners, "trial", "inner"), named, label)
+    found = described.select(F.col("graph").alias("_graph"), "id", "community", "community_size", "modularity")
+    members = graph.vertices.withColumn("_graph", name).join(found, ["_graph", "id"])
+    return members.select(*graph.vertices.columns, *found.columns[2:])
+
+
+def _trials(ties: DataFrame, attempts: int) -> DataFrame:
+    """Each ``graph`` with its ``links`` and their ``total`` weight, once for every ``trial`` of it."""
+    sums = ("sum(weight) AS total", "sum(weight * weight) AS squares", "count(*) AS links")
+    count = f"least({attempts}, greatest(1, ceil({STEADY_LINKS} * (squares / total / total))))"
+    totals = ties.groupBy("graph").agg(*map(F.expr, sums))
+    numbered = totals.selectExpr("*", f"explode(sequence(1L, {count})) AS attempt")
+    return numbered.selectExpr("graph", "total", "links", "xxhash64(graph, attempt) AS trial")
+
+
+def _partition(level: DataFrame, state: DataFrame) -> DataFrame:
+    """Per vertex of the first level, its final ``label``. Their ``worth`` adds up to the modularity."""
+    fusions, superseded = [], []
+    while True:
+        level, (count,) = observed(stash, _described(level, state), "count(*)")
+        release(*superseded)
+        with laid_out(level, ["trial"], count=count) as links:
+            choices, census = _sweep(links, state)
+            superseded = [level, state]
+            if not census.active and not census.joining:
+                assigned = stash(_unfolded(choices, fusions))
+                release(*superseded, *fusions)
+                return assigned
+            fusions.append(stash(_refined(choices, census.vertices)))
+            level, state = _contracted(level, fusions[-1])
+
+
+def _described(level: DataFrame, state: DataFrame) -> DataFrame:
+    """The links with the strength of ``dst``, and their ``bond`` if ``dst`` would gain by following ``src``.
+
+    Only the weaker follows the stronger, and a hash decides among those of like strength. So nobody
+    follows in a circle, and no line of followers is long.
+    """
+    rank = "floor(log2(strength)) + xxhash64(id, trial, sweep) / 2e19 AS rank"
+    ends = Graph(state, level, ("trial",)).at_ends(level, state.selectExpr(*VERTEX, "strength", rank))
+    affinity = "weight - src_strength * dst_strength"
+    # Of equal bonds the one to the highest rank wins, so that a clique becomes one part at once.
+    bond = f"if(src_rank > dst_rank AND {affinity} >= 0, ({affinity}) * (1 + src_rank * 1e-6), NULL) AS bond"
+    return ends.selectExpr("trial", *ENDS, "weight", "dst_strength", bond)
+
+
+def _sweep(links: Links, state: DataFrame) -> tuple[DataFrame, Census]:
+    """Let the active vertices move until few are left. Gives the last choices, which are not yet carried out."""
+    for _ in range(MAX_SWEEPS):
+        choices, counts = observed(pin, _choices(links, state), "count(*)", "count_if(is_active)", "count(partner)")
+        census = Census(*counts)
+        if census.active <= CALM_SHARE * census.joining:
+            break
+        state = choices.selectExpr(*VERTEX, "strength", "next_label AS label", "moves", "sweep")
+    return choices, census
+
+
+def _choices(links: Links, state: DataFrame) -> DataFrame:
+    """Each vertex with its ``label`` and ``worth``, its ``next_label`` and, if it is settled, a ``partner`` to follow.
+
+    If all moved at once, neighbours would swap places. So each border is crossed one way in one sweep
+    and the other way in the next, and a vertex whose ``moves`` have not settled it moves ever more rarely.
+    """
+    volumes = state.groupBy("trial", "label").agg(F.sum("strength").alias("volume"))
+    pulls = links.carry(state).groupBy("trial", "dst", "dst_strength", "sweep", "label").agg(
+        F.expr("sum(weight) AS pull"),
+        F.expr("sum(if(id = dst, weight - strength * strength, NULL)) AS inner_worth"),
+        F.expr("max(if(id = dst, moves, NULL)) AS moves"),
+        F.expr("max_by(id, bond) AS partner"),
+    )
+    options = lookup(pulls, bounded(volumes, links.count), ["trial", "label"]).selectExpr(
+        "*", "pull - dst_strength * volume - nvl(inner_worth, 0) AS appeal", "moves IS NOT NULL AS is_own"
     )
-    is_own, worth = F.col("inner_weight").isNotNull(), F.expr("pull - strength * volume")
-    appeal = worth - F.expr("nvl(inner_weight - strength * strength, 0)")
-    # Single precision makes offers equal that differ only by the order in which their weights were added.
-    preference = F.struct(appeal.cast("float"), is_own, F.xxhash64("label", "attempt"))
-    return options.groupBy(graph.key(F.col("dst").alias("id"), "strength")).agg(
-        F.max(F.when(is_own, F.col("label"))).alias("label"),
-        F.max(F.when(is_own, worth)).alias("worth"),
-        F.max_by("label", preference).alias("wanted"),
-        (2 * (F.max(appeal) - F.max(F.when(is_own, appeal)))).alias("gain"),
+    height = "(xxhash64({}, trial, sweep div 2) ^ -(sweep % 2))".format
+    # Of offers that differ only by rounding, the one that lies furthest in this sweep's direction wins.
+    preference = f"appeal + dst_strength * {height('label')} * 1e-30"
+    best = options.groupBy("trial", F.expr("dst AS id"), F.expr("dst_strength AS strength"), "sweep").agg(
+        F.expr("max(if(is_own, label, NULL)) AS label"),
+        F.expr("max(if(is_own, partner, NULL)) AS partner"),
+        F.expr("max(if(is_own, appeal, NULL)) AS own_appeal"),
+        F.expr("max(appeal + inner_worth) AS worth"),
+        F.expr("max(moves) AS moves"),
+        F.expr("max(appeal) AS appeal"),
+        F.expr(f"max_by(label, {preference}) AS wanted"),
+    )
+    # Being alone has an appeal of 0.
+    is_active = "greatest(appeal, 0) > own_appeal + strength * 1e-9"
+    has_turn = f"(appeal <= 0 OR {height('wanted')} > {height('label')})"
+    goes = f"{is_active} AND {has_turn} AND pmod(xxhash64(id, trial, sweep), moves + 3) < 3"
+    return best.selectExpr(
+        *VERTEX,
+        "strength",
+        "label",
+        "worth",
+        f"{is_active} AS is_active",
+        f"if({is_active}, NULL, partner) AS partner",
+        f"if({goes}, if(appeal > 0, wanted, xxhash64(id, sweep)), label) AS next_label",
+        f"if({is_active}, moves + int({goes}), 0) AS moves",
+        "sweep + 1 AS sweep",
     )
 
 
-def _may_move(sweep: int) -> Column:
-    """If all moved at once, neighbours would swap places. So vertices cross each border one way, then the other."""
-    wanted, own = (F.xxhash64(label, "attempt", F.lit(sweep // 2)) for label in ("wanted", "label"))
-    return (wanted < own) == bool(sweep % 2)
+def _refined(choices: DataFrame, vertices: int) -> DataFrame:
+    """Each vertex with the leader of its ``part``, to which its partners lead within ``PART_RADIUS`` steps."""
+    partners = bounded(choices.selectExpr("trial", "id AS part", "partner"), vertices)
+    led = choices.withColumn("part", F.col("id"))
+    for _ in range(PART_RADIUS):
+        led = lookup(led.withColumn("part", F.expr("nvl(partner, part)")).drop("partner"), partners, ["trial", "part"])
+    return led.selectExpr(*VERTEX, "nvl2(partner, id, part) AS part", "strength", "next_label", "moves", "sweep")
 
 
-def _contract(graph: Graph, level: DataFrame, assigned: DataFrame) -> DataFrame:
-    labelled = graph.at_ends(level, assigned.select(graph.key("id", "label")))
-    between = labelled.groupBy(graph.key(*[F.col(f"{end}_label").alias(end) for end in ENDS]))
-    return between.agg(F.sum("weight").alias("weight"))
+def _contracted(level: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The next level and its state. A part goes where its leader was about to go."""
+    state = stash(
+        parts.groupBy("trial", F.expr("part AS id")).agg(
+            F.expr("sum(strength) AS strength"),
+            F.expr("max(if(id = part, next_label, NULL)) AS label"),
+            F.expr("max(moves) AS moves"),
+            F.expr("max(sweep) AS sweep"),
+        )
+    )
+    labelled = Graph(parts, level, ("trial",)).triplets("part")
+    between = labelled.groupBy("trial", *[F.col(f"{end}_part").alias(end) for end in ENDS])
+    return between.agg(F.sum("weight").alias("weight")), state
+
+
+def _unfolded(choices: DataFrame, fusions: list[DataFrame]) -> DataFrame:
+    """Hand the labels of the last level down to the first. A part's worth stays with its leader."""
+    assigned = choices.select(*VERTEX, "label", "worth")
+    for parts in reversed(fusions):
+        members = lookup(parts, assigned.withColumnRenamed("id", "part"), ["trial", "part"])
+        assigned = members.selectExpr(*VERTEX, "label", "if(id = part, worth, NULL) AS worth")
+    return assigned

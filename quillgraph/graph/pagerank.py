@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quillgraph.graph.links import laid_out
 from quillgraph.graph.model import ENDS, Graph
 from quillgraph.operators.joins import lookup
-from quillgraph.plans.workspace import pin, stash
+from quillgraph.plans.workspace import observed, pin, stash
 from quillgraph.sources.store import VersionedFolder
 
 RESET = 0.15
@@ -109,8 +109,8 @@ def _converge(
         while True:
             for _ in range(STEPS_PER_CHECKPOINT):
                 state = links.carry(state).groupBy(receiver).agg(*next_state)
-            state = progress.write(state) if progress else pin(state)
-            if not state.where(F.col("residual") > precision).count():
+            state, (residual,) = observed(progress.write if progress else pin, state, "nvl(max(residual), 0)")
+            if residual <= precision:
                 return state.select(graph.key("id", "pagerank"))
 
 

@@ -27,11 +27,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def bounded(table: DataFrame, rows: int) -> DataFrame:
+    """A table of a few numeric columns and no more than ``rows`` rows, marked for broadcast if those are few."""
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+
+
 def pin_counted(table: DataFrame) -> tuple[DataFrame, int]:
-    """A table of a few numeric columns, pinned, and its rows. If those are few, it is marked for broadcast."""
+    """A table of a few numeric columns, pinned and ``bounded``, and its rows."""
     table = pin(table)
     count = table.count()
-    return F.broadcast(table) if count <= MAX_BROADCAST_ROWS else table, count
+    return bounded(table, count), count
 
 
 def tiles(own_rows: Column, other_rows: Column, identity: Column, is_left: bool) -> Column:

@@ -13,3 +13,11 @@ def once(value: Column) -> Column:
     cannot do that with the output of a generator, here one that yields exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def ending_a_stage(condition: Column) -> Column:
+    """``condition`` in a form that ends the code which Spark generates for a stage, since it has a lambda.
+
+    Equal steps with no shuffle between them then share one compiled class, instead of making a long one.
+    """
+    return F.exists(F.array(condition), lambda holds: holds)

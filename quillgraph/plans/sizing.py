@@ -9,9 +9,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 4_000_000
+LOOP_SETTINGS = {
+    # With equal class names, the steps share one compiled and warmed-up class per stage.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # In a long plan, deriving null checks and describing every operator take longer than running it.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 def full_width(spark: SparkSession) -> int:
@@ -36,11 +44,16 @@ def spread(scanned: DataFrame) -> DataFrame:
     return scanned.repartition(cores) if scanned.rdd.getNumPartitions() <= cores / 2 else scanned
 
 
-def loop_settings(spark: SparkSession, rows: int) -> dict[str, str]:
-    """Session settings for a loop whose every step moves about ``rows`` rows. Only the width depends on those."""
+@contextmanager
+def sized_to(spark: SparkSession, rows: int) -> Iterator[int]:
+    """Tune the session, for a ``with`` block, to many stages that each move about ``rows`` rows. Gives their width."""
     width = min(width_for(spark, rows, MAX_ROWS_PER_TASK), rows // MIN_ROWS_PER_TASK + 2)
-    # With equal class names, the steps share one compiled and warmed-up class per stage.
-    return {"spark.sql.codegen.useIdInClassName": "false", SHUFFLE_PARTITIONS: str(width)}
+    settings = {**LOOP_SETTINGS, SHUFFLE_PARTITIONS: str(width)}
+    if rows <= MAX_ROWS_PER_TASK:
+        # No key is then too hot for a task, and planning again after every stage would only cost time.
+        settings[ADAPTIVE] = "false"
+    with applied(spark, settings):
+        yield width
 
 
 @contextmanager

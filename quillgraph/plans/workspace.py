@@ -7,9 +7,11 @@ import logging
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from quillgraph.sources import filesystem
 
@@ -71,6 +73,14 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     return stashed
 
 
+def observed(store: Callable[[DataFrame], DataFrame], rows: DataFrame, *figures: str) -> tuple[DataFrame, list]:
+    """What ``pin`` or ``stash`` makes of ``rows``, and aggregates of them in SQL that the same job has taken."""
+    observation = Observation()
+    named = [F.expr(figure).alias(f"figure_{place}") for place, figure in enumerate(figures)]
+    stored = store(rows.observe(observation, *named))
+    return stored, list(observation.get.values())
+
+
 def release(*stashed: DataFrame) -> None:
     """Remove the files of tables that ``stash`` returned, once nothing is going to read them again."""
     for table in stashed:

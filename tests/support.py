@@ -71,6 +71,13 @@ def graph_of(spark: SparkSession, vertices: Iterable[int], edges: Iterable[tuple
     )
 
 
+def side_by_side(spark: SparkSession, edge_lists: list[list[tuple]]) -> Graph:
+    """One graph per list of edges with an optional weight, told apart by the column ``copy``."""
+    edges = [(copy, *edge, 1.0)[:4] for copy, edge_list in enumerate(edge_lists) for edge in edge_list]
+    vertices = frame(spark, {(edge[0], end) for edge in edges for end in edge[1:3]}, "copy bigint, id bigint")
+    return Graph(vertices, frame(spark, edges, "copy bigint, src bigint, dst bigint, weight double"), ("copy",))
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame that is handed to the JVM at once, which is far quicker to scan than Python rows."""
     names = [column.split()[0] for column in schema.split(", ")]
@@ -86,7 +93,8 @@ def averaging_one(*values: float) -> list[float]:
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it stands once it has run."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: Iterable[tuple], tolerance=1e-9) -> None:

@@ -23,7 +23,7 @@ from quillgraph.jobs.centrality import k_betweenness
 from quillgraph.plans import sizing
 from quillgraph.plans.workspace import stash
 from tests.brute import graphs
-from tests.support import assert_same_rows, final_plan, frame, graph_of, tuples, write_tables
+from tests.support import assert_same_rows, final_plan, frame, graph_of, side_by_side, tuples, write_tables
 
 # A triangle with a tail and an isolated vertex, and two triangles with a bridge.
 TAILED = [(0, 1), (0, 2), (1, 2), (2, 3), (3, 4)]
@@ -41,13 +41,6 @@ def with_hubs(vertices: int, seed: int) -> list[tuple[int, int]]:
     return sparse + [(hub, chance.randrange(vertices - 20)) for hub in range(4) for _ in range(vertices // 2)]
 
 
-def side_by_side(spark, edge_lists: list[list[tuple]]) -> Graph:
-    """One graph per list of weighted edges, told apart by the column ``copy``."""
-    edges = [(copy, *edge) for copy, edge_list in enumerate(edge_lists) for edge in edge_list]
-    vertices = frame(spark, {(edge[0], end) for edge in edges for end in edge[1:3]}, "copy bigint, id bigint")
-    return Graph(vertices, frame(spark, edges, "copy bigint, src bigint, dst bigint, weight double"), ("copy",))
-
-
 def test_degrees_count_every_row_and_loops_twice(spark):
     measured = degrees(graph_of(spark, range(6), [*TAILED, (1, 1), (1, 0)]))
     assert by_id(measured, "total_degree") == [3, 5, 3, 2, 1, 0]
@@ -175,16 +168,40 @@ def test_louvain_keeps_up_with_the_sequential_method_on_tiny_graphs(spark):
         pairs = [pair for pair in combinations(range(size), 2) if chance.random() < degree / size]
         return [(*pair, chance.paretovariate(1) if seed % 2 else 1.0) for pair in pairs]
 
-    edge_lists = list(filter(None, map(tiny, range(400))))
+    edge_lists = list(filter(None, map(tiny, range(1200))))
     reached = dict(tuples(louvain(side_by_side(spark, edge_lists), F.col("weight")).select("copy", "modularity")))
     all_ties = [graphs.ties(edges, weighted=True) for edges in edge_lists]
     sequential = [graphs.modularity(ties, graphs.sequential_louvain(ties)) for ties in all_ties]
     leads = [reached[copy] - modularity for copy, modularity in enumerate(sequential)]
-    # On a handful of vertices, the sequential method now and then just has the luckier order.
-    assert sum(lead < -0.03 for lead in leads) <= 2
+    assert min(leads) >= -0.03
     assert sum(leads) > 0
 
 
+def test_louvain_finds_two_teams_in_which_everybody_has_over_a_thousand_partners(spark):
+    people = spark.range(2100)
+    teams = people.selectExpr("id AS src", "explode(sequence(id, id div 1050 * 1050 + 1049)) AS dst")
+    found = louvain(Graph(people, teams)).drop("id").distinct()
+    assert_same_rows(found, [(0, 1050, 0.5), (1050, 1050, 0.5)])
+
+
+def test_refinement_splits_communities_that_no_single_vertex_would_leave(spark):
+    cliques = [pair for first in range(0, 24, 6) for pair in combinations(range(first, first + 6), 2)]
+    found = louvain(graph_of(spark, range(24), [*cliques, (5, 6)]), start=F.expr("id div 12"))
+    assert by_id(found, "community") == [vertex // 6 * 6 for vertex in range(24)]
+
+
+def test_louvain_settles_where_simultaneous_moves_chase_each_other(spark):
+    bipartite = [(a, b) for a in range(12) for b in range(12, 24)]
+    grid = [(vertex, vertex + step) for vertex in range(90) for step in (1, 10)]
+    found = tuples(louvain(side_by_side(spark, [bipartite, grid]), attempts=2))
+    for copy, edges in enumerate([bipartite, grid]):
+        ties = graphs.ties(edges, weighted=False)
+        community = {row[1]: row[2] for row in found if row[0] == copy}
+        assert graphs.modularity(ties, community) >= graphs.modularity(ties, graphs.sequential_louvain(ties)) - 0.03
+        pieces = graphs.components(graphs.neighbors(ties, [(a, b) for a, b in edges if community[a] == community[b]]))
+        assert community == {vertex: smallest for vertex, (smallest, _) in pieces.items()}
+
+
 @pytest.mark.parametrize("hub_above", [3, 12])
 def test_two_hop_measures_do_not_depend_on_who_is_fused_or_counts_as_a_hub(spark, hub_above):
     edges = with_hubs(90, seed=3)
