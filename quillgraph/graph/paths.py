@@ -1,141 +1,268 @@
-"""Shortest paths from many sources at once, by the method of Brandes (2001), with one join per level.
+"""Shortest paths from many sources at once, by the method of Brandes (2001), with one join per hop.
 
-Sources travel in *convoys*. A row holds what all sources of a convoy know about one vertex, each in
-a column of its own, its *lane*, so that they share the cost of following a link (Then et al., 2014).
+Sources travel in *convoys*. A row holds what all sources of a convoy know about one vertex at one
+distance, each in a column of its own, its *lane*, so that they share the cost of following a link
+(Then et al., 2014). Distances are taken in *buckets* of a few hops, each of them one Spark job. A link
+may stand for a whole chain. What is sent along it waits until its distance comes up, and distances at
+which nothing arrives are skipped (Dial, 1969), so the length of a link costs nothing.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillgraph.graph.model import Graph
+from quillgraph.graph.links import laid_out
+from quillgraph.graph.model import Graph, both_ways
 from quillgraph.operators.joins import lookup
-from quillgraph.operators.ranking import number_rows
-from quillgraph.plans.sizing import width_for
-from quillgraph.plans.workspace import pin, stash
+from quillgraph.plans import sizing
+from quillgraph.plans.evaluation import ending_a_stage
+from quillgraph.plans.workspace import release, stash
 
 # With more lanes, the generated code grows too large for the JVM to compile.
 MAX_LANES = 16
-MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 100_000
-DEPENDENCY = "paths{lane} * beyond{lane}"
+BUCKET_HOPS = 6
+MAX_BROADCAST_LINKS = 1_000_000
+MAX_ROWS_PER_TASK = 1_000_000
+
+# The role of a row: at the distance that is being left, one hop behind it, further behind, or not yet due.
+FRONT, RECENT, OLD, WAITING = range(4)
+# What a link does with a row: sends it on, keeps it, or settles its vertex, so that nothing later counts there.
+SEND, KEEP, SETTLE = range(3)
+OWN_LINKS = ((FRONT, KEEP), (FRONT, SETTLE), (RECENT, KEEP), (RECENT, SETTLE), (OLD, KEEP), (WAITING, KEEP))
+
+
+class Bucket(NamedTuple):
+    """The ``rows`` at the distances from ``nearest`` to ``farthest``."""
+
+    nearest: int
+    farthest: int
+    rows: DataFrame
+
+
+class Step(NamedTuple):
+    """A hop: a row's ``role`` and ``prepared`` columns, its ``arrival`` by a link, the ``sums`` and what survives."""
+
+    role: Column
+    prepared: dict[str, Column]
+    arrival: list[Column]
+    sums: list[Column]
+    survives: Column
 
 
 def search_links(graph: Graph) -> DataFrame:
-    """The undirected, unweighted links of a graph, and one from each vertex to itself, stored for ``PathSearch``."""
-    links = stash(graph.adjacency().union(graph.vertices.select(graph.key("id", "id"))))
-    return links.selectExpr(*graph.key("src AS id", "src = dst AS stays", "dst"))
+    """The stored links for ``PathSearch``, from undirected edges with a ``length`` and vertices with ``is_watched``.
 
+    The ends of every edge longer than 1 must be watched. Edges between the same two vertices are different paths.
+    """
+    columns = graph.key("src", "dst", "role", "kind", "length", "is_watched")
+    sends = both_ways(graph.edges).selectExpr("*", f"{FRONT} AS role", f"{SEND} AS kind", "false AS is_watched")
+    own = graph.vertices.selectExpr(*graph.key("id AS src", "id AS dst", "0 AS length", "is_watched"))
+    usual = own.selectExpr("*", f"inline(array({', '.join(map(str, OWN_LINKS))})) AS (role, kind)")
+    # A hop leads back by one hop at most. Only a long link can return to a vertex that was reached long ago.
+    lasting = own.where("is_watched").selectExpr("*", f"{OLD} AS role", f"{SETTLE} AS kind")
+    return stash(reduce(DataFrame.union, [links.select(columns) for links in (sends, usual, lasting)]))
 
-class PathSearch:
-    """Breadth-first searches from ``sources``, which have an ``id``, their ``max_hops`` and any other columns.
 
-    The rows are spread over the cluster by their convoy. While the links are small enough for Spark
-    to broadcast them, what flows along them is thus summed up without a shuffle.
+class PathSearch:
+    """Searches from ``sources``, which have an ``id``, their ``max_hops`` and any other columns.
 
     Sources may have a ``locality``, which only decides who travels together. Those that lie close to
-    each other reach a vertex at nearly the same level, and so need fewer rows.
+    each other reach a vertex at nearly the same distance, and so need fewer rows.
     """
 
     def __init__(self, graph: Graph, links: DataFrame, sources: DataFrame):
-        self._graph, self._links, self._key = graph, links, graph.key("convoy", "id")
+        self._graph, self._links, self._key = graph, links, graph.key("convoy", "id", "hops")
         self._convoys = _convoys(sources)
-        extent = self._convoys.agg(F.count("*"), F.max(F.size("sources")), F.min("max_hops"))
-        self._count, lanes, lowest_limit = extent.first()
-        self._lanes = range(lanes or 1)
+        extent = self._convoys.selectExpr("count(*)", "max(size(sources))", "min(max_hops)", "max(max_hops)")
+        self._count, lanes, self._lowest_limit, self._highest_limit = extent.first()
+        self._lanes, self._link_count = range(lanes or 1), links.count()
+        self._stored = [self._convoys]
+        #: How many rows the search has stored.
+        self.rows = 0
         starts = self._convoys.select(*graph.key("convoy"), F.posexplode("sources").alias("lane", "id"))
-        #: Per distance from 0 up, the number of shortest ``paths`` in each lane, or 0 at another distance.
-        self._levels = [starts.selectExpr(*self._key, *self._each("double(lane = {lane}) AS paths{lane}"))]
-        self._sizes = [self._count]
-        while self._count and self._advance(some_stop=len(self._levels) > lowest_limit):
-            pass
+        paths = self._each("double(lane = {lane}) AS paths{lane}")
+        starts = starts.withColumn("hops", F.lit(0)).selectExpr(*self._key, *paths)
+        # A row has the number of shortest paths in each lane, or 0 if that source is at another distance.
+        self._buckets = [Bucket(0, 0, starts), *(self._walk_out(starts) if self._count else ())]
 
-    @property
-    def rows(self) -> int:
-        """How many rows the search has stored."""
-        return sum(self._sizes)
+    def reached(self) -> DataFrame:
+        """All rows with the columns of their sources and their vertex, for ``visits``."""
+        return self._described(reduce(DataFrame.union, [bucket.rows for bucket in self._buckets]))
 
-    def walk_back(self, demand: Column) -> DataFrame:
-        """The rows of all levels for ``totals`` and ``visits``, completed from the deepest level inwards.
+    def visits(self, rows: DataFrame) -> DataFrame:
+        """Per ``source`` in its ``lane`` and vertex that it reaches, the ``hops`` and the shortest ``paths``.
 
-        ``demand`` tells how many pairs a source and a vertex stand for, from their columns and ``hops``.
+        Rows from ``walk_back`` also give the source's ``dependency``: the vertex's share of its paths to all beyond.
         """
-        nothing_beyond = self._each("0D AS beyond{lane}")
-        per_path = self._each("if(paths{lane} > 0, demand / paths{lane} + beyond{lane}, 0)")
-        levels = [level.selectExpr("*", *nothing_beyond) for level in self._levels]
-        for hops in reversed(range(1, len(levels) - 1)):
-            outer = self._described(levels[hops + 1], hops + 1).withColumn("demand", demand)
-            senders = outer.selectExpr(*self._key, *self._each("0D"), *per_path)
-            returns = self._step(senders, levels[hops], sum(self._sizes[hops : hops + 2]))
-            levels[hops] = pin(returns.where("stays").drop("stays"))
-        with_hops = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
-        return self._described(reduce(DataFrame.union, with_hops))
-
-    def totals(self, walked: DataFrame) -> DataFrame:
-        """Per convoy, vertex and ``hops``: how many sources have ``reached`` it, and their summed ``dependency``.
-
-        A source's dependency on a vertex is that vertex's share of its paths to all those beyond.
+        dependency = ", paths{lane} * beyond{lane} AS dependency" if "beyond0" in rows.columns else ""
+        lanes = ", ".join(self._each(f"struct(paths{{lane}} AS paths{dependency})"))
+        unpacked = rows.selectExpr("*", f"posexplode(array({lanes})) AS (lane, visit)").where("visit.paths > 0")
+        return unpacked.selectExpr("*", "get(sources, lane) AS source", "visit.*")
+
+    def walk_back(self, demand: Column, onward: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The ``credit`` per ``id``, which sums the dependency of all sources, and the rows of the watched vertices.
+
+        ``demand`` tells how many pairs a source and a vertex stand for, from their columns and ``hops``.
+        ``onward`` adds to some visits the ``per_path`` demand that goes on from there to vertices outside the graph.
         """
-        reached, dependency = (" + ".join(self._each(term)) for term in ("int(paths{lane} > 0)", DEPENDENCY))
-        return walked.selectExpr("*", f"{reached} AS reached", f"{dependency} AS dependency")
+        beyond = self._each("beyond{lane}")
+        nothing = dict.fromkeys([*beyond, "credit"], F.lit(0.0))
+        values = [*self._each("paths{lane}"), *beyond, "demand", "credit"]
 
-    def visits(self, walked: DataFrame) -> DataFrame:
-        """Per ``source`` and vertex that it reaches: the ``hops``, the shortest ``paths`` and the ``dependency``."""
-        lanes = ", ".join(self._each(f"struct(paths{{lane}} AS paths, {DEPENDENCY} AS dependency)"))
-        unpacked = walked.selectExpr("*", f"posexplode(array({lanes})) AS (lane, visit)").where("visit.paths > 0")
-        return unpacked.selectExpr("*", "get(sources, lane) AS source", "visit.*")
+        def due(rows: DataFrame) -> DataFrame:
+            return self._described(rows).withColumns({**nothing, "demand": demand}).select(*self._key, *values)
+
+        finished, handed_on = [due(self._buckets[0].rows)], []
+        for nearest, farthest, rows in reversed(self._buckets[1:]):
+            state = reduce(DataFrame.union, handed_on, due(rows))
+            if onward is not None:
+                in_lane = self._each("if(lane = {lane}, per_path, 0)")
+                added = onward.where(F.col("hops").between(nearest, farthest))
+                state = state.union(added.selectExpr(*self._key, *self._each("0D"), *in_lane, "0D", "0D"))
+            # The nearest rows are sent on in the next bucket, where their receivers are.
+            steps = farthest - nearest + (2 if nearest == self._buckets[1].nearest else 1)
+            state = state.withColumn("wait", F.expr(f"{farthest + 1} - hops"))
+            stored = self._run(state, self._step_back(), steps)
+            finished.append(stored.where("wait IS NULL").select(*self._key, *values))
+            handed_on = [stored.where("wait IS NOT NULL").select(*self._key, *values)]
+        rows = reduce(DataFrame.union, finished)
+        credits = rows.where("convoy IS NULL").select(self._graph.key("id", "credit"))
+        return credits, self._described(rows.where("convoy IS NOT NULL"))
+
+    def release(self) -> None:
+        """Remove what the search has stored, once nothing is going to read its results again."""
+        release(*self._stored)
+
+    def _described(self, rows: DataFrame) -> DataFrame:
+        with_sources = lookup(rows, self._convoys, self._graph.key("convoy"), "inner")
+        return lookup(with_sources, self._graph.vertices, self._graph.key("id"), "inner")
+
+    def _walk_out(self, state: DataFrame) -> Iterator[Bucket]:
+        now = 0
+        while now < self._highest_limit:
+            nearest, steps = now + 1, min(BUCKET_HOPS, self._highest_limit - now)
+            rows = self._run(state.withColumn("wait", F.col("hops") - now), self._step_out(), steps).drop("wait")
+            now += steps
+            if now > self._lowest_limit:
+                limited = lookup(rows, self._convoys, self._graph.key("convoy"))
+                rows = limited.where("hops <= max_hops").select(rows.columns)
+            is_new = f"hops BETWEEN {nearest} AND {now}"
+            extent = rows.selectExpr(f"count_if({is_new})", f"max(if({is_new}, hops, 0))", "max(hops)")
+            count, farthest, end = extent.first()
+            if count:
+                self.rows += count
+                yield Bucket(nearest, farthest, rows.where(is_new))
+            if end is None or end < now:
+                return
+            state, waiting = self._carried_over(rows, now)
+            if end > now:
+                self._stored.append(waiting := stash(waiting))
+                state = state.union(waiting)
+            if farthest < now:
+                arrival = waiting.agg(F.min("hops")).first()[0]
+                if arrival is None:
+                    return
+                now = arrival - 1
+
+    def _carried_over(self, rows: DataFrame, now: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that may still settle a vertex, and those on long links that no shorter path has overtaken."""
+        watched = self._graph.vertices.where("is_watched").select(self._graph.key("id"))
+        ends = lookup(rows.where(f"hops <= {now}"), watched, self._graph.key("id"), "left_semi")
+        place = self._graph.key("convoy", "id")
+        known = ends.groupBy(place).agg(*map(F.expr, self._each("max(paths{lane}) AS known{lane}")))
+        unsettled = self._each("if(known{lane} > 0, 0, paths{lane}) AS paths{lane}")
+        waiting = lookup(rows.where(f"hops > {now}"), known, place).selectExpr(*self._key, *unsettled)
+        settling = rows.where(f"hops IN ({now - 1}, {now})").union(ends.where(f"hops < {now - 1}"))
+        return settling, waiting.where(self._any("paths{lane} > 0"))
 
-    def _described(self, rows: DataFrame, hops: int | None = None) -> DataFrame:
-        """Add the columns of the sources and the vertices. Adding ``hops`` on the small side lets levels share code."""
-        convoys = self._convoys if hops is None else self._convoys.withColumn("hops", F.explode(F.lit([hops])))
-        return rows.join(convoys, self._graph.key("convoy")).join(self._graph.vertices, self._graph.key("id"))
-
-    def _advance(self, some_stop: bool) -> bool:
-        """Add the next level, unless it is empty."""
-        frontier = self._levels[-1]
-        if some_stop:
-            going_on = self._convoys.where(F.col("max_hops") >= len(self._levels))
-            frontier = lookup(frontier, going_on, self._graph.key("convoy"), "left_semi")
-        # A step leads back one level at most. There, minus infinity swallows whatever arrives.
-        known = reduce(DataFrame.union, self._levels[-2:]).selectExpr(
-            *self._key, *self._each("if(paths{lane} > 0, double('-inf'), 0) AS paths{lane}")
+    def _step_out(self) -> Step:
+        """One hop outwards. Where a lane is settled, a huge negative number swallows whatever arrives."""
+        return Step(
+            role=F.expr(f"if(wait > 0, {WAITING}, least(-wait, {OLD}))"),
+            prepared={},
+            arrival=[
+                F.col("convoy"),
+                F.expr(f"if(kind = {SETTLE}, hops - wait + 1, hops + length) AS hops"),
+                F.expr(f"if(kind = {SETTLE}, 0, wait + length - 1) AS wait"),
+            ],
+            sums=[*map(F.expr, self._each("greatest(sum(paths{lane} * factor), 0) AS paths{lane}"))],
+            survives=self._any("paths{lane} > 0"),
         )
-        arrivals = self._step(frontier, known, self._sizes[-1] + sum(self._sizes[-2:]))
-        is_new = " OR ".join(self._each("paths{lane} > 0"))
-        new_paths = self._each("greatest(paths{lane}, 0) AS paths{lane}")
-        level = pin(arrivals.where(is_new).selectExpr(*self._key, *new_paths))
-        if size := level.count():
-            self._levels.append(level)
-            self._sizes.append(size)
-        return size > 0
-
-    def _step(self, senders: DataFrame, residents: DataFrame, size: int) -> DataFrame:
-        """Per convoy and vertex, the sums over neighbouring ``senders`` and, if it ``stays``, its ``residents``."""
-        rows = residents.withColumn("stays", F.lit(True)).union(senders.select("*", F.lit(False)))
-        tasks = min(width_for(rows.sparkSession, size, MAX_ROWS_PER_TASK), math.ceil(size / MIN_ROWS_PER_TASK))
-        # A few convoys in a large graph cannot fill the tasks by themselves.
-        rows = rows.repartition(tasks, "convoy" if self._count >= tasks else "id")
-        sums = [F.expr(f"sum({name}) AS {name}") for name in residents.columns[len(self._key) :]]
-        return (
-            rows.join(self._links, self._graph.key("id", "stays"))
-            .groupBy(self._graph.key("convoy", F.col("dst").alias("id")))
-            .agg(*sums, F.max("stays").alias("stays"))
+
+    def _step_back(self) -> Step:
+        """One hop inwards. A row that is due sends its demand per path, and leaves its credit under a null convoy."""
+        is_due = f"role = {FRONT}"
+        sent = self._each("if(paths{lane} > 0, demand / paths{lane} + beyond{lane}, 0)")
+        dependency = " + ".join(self._each("paths{lane} * beyond{lane}"))
+        # What is not watched has no further use once it has been sent.
+        is_spent = f"kind = {SETTLE} OR (kind = {KEEP} AND {is_due} AND NOT is_watched)"
+        sums = [
+            *self._each(f"sum(if(kind = {KEEP}, paths{{lane}}, 0)) AS paths{{lane}}"),
+            *self._each(f"sum(if(kind = {SEND}, sent{{lane}}, beyond{{lane}})) AS beyond{{lane}}"),
+            f"sum(if(kind = {KEEP}, demand, 0)) AS demand",
+            f"sum(if(kind = {SETTLE}, dependency, credit)) AS credit",
+        ]
+        return Step(
+            role=F.expr(f"if(wait <= 0, {FRONT}, {WAITING})"),
+            prepared={"dependency": F.expr(dependency), **dict(zip(self._each("sent{lane}"), map(F.expr, sent)))},
+            arrival=[
+                F.expr(f"if({is_spent}, NULL, convoy) AS convoy"),
+                F.expr(f"if({is_spent}, 0, hops - length) AS hops"),
+                F.expr(f"if({is_due} AND kind != {SEND}, NULL, wait + length - 1) AS wait"),
+            ],
+            sums=[*map(F.expr, sums)],
+            survives=F.expr("convoy IS NULL OR wait > 0") | self._any("paths{lane} > 0"),
         )
 
+    def _run(self, state: DataFrame, step: Step, times: int) -> DataFrame:
+        """Take a step several times in one job, and store the outcome."""
+        receiver = self._graph.key("task", F.col("dst").alias("id"), *step.arrival)
+        prepared, survives = {"role": step.role, **step.prepared}, ending_a_stage(step.survives)
+        with self._carrier(state) as (state, carry):
+            for _ in range(times):
+                state = carry(state.withColumns(prepared)).groupBy(receiver).agg(*step.sums).where(survives)
+            self._stored.append(stash(state.drop("task")))
+        return self._stored[-1].select(*self._key, "wait", *state.columns[len(receiver) :])
+
+    @contextmanager
+    def _carrier(self, state: DataFrame) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
+        """The state with a ``task`` for each convoy, and a function that joins such rows with their links.
+
+        If the links are few enough to be broadcast and the convoys can fill the cluster, each stays in its
+        task for a whole bucket. Otherwise the rows go to their links, of which those of hubs are cut into slices.
+        """
+        spark, by = state.sparkSession, self._graph.key("role")
+        links = self._links.withColumn("factor", F.expr(f"if(kind = {SETTLE}, -1e308D, 1D)"))
+        if self._link_count > MAX_BROADCAST_LINKS or self._count < sizing.full_width(spark):
+            with laid_out(links, by, states_per_vertex=self._count) as layout:
+                yield state.withColumn("task", F.lit(0)), layout.carry
+        else:
+            tasks = sizing.width_for(spark, self._count * self._link_count / len(OWN_LINKS), MAX_ROWS_PER_TASK)
+            dealt = state.withColumn("task", (F.col("convoy") % tasks).cast("int")).repartitionById(tasks, "task")
+            shared = F.broadcast(links.withColumnRenamed("src", "id"))
+            with sizing.sized_to(spark, self._link_count):
+                yield dealt, lambda rows: rows.join(shared, [*by, "id"])
+
     def _each(self, template: str) -> list[str]:
         return [template.format(lane=lane) for lane in self._lanes]
 
+    def _any(self, template: str) -> Column:
+        return F.expr(" OR ".join(self._each(template)))
+
 
 def _convoys(sources: DataFrame) -> DataFrame:
-    """Arrays of the ids of ``sources`` that agree in all other columns. The smallest names the ``convoy``."""
+    """Arrays of the ids of ``sources`` that agree in all other columns, numbered as ``convoy``."""
     alike = sources.drop("id", "locality").columns
     order = [*alike, "locality", "id"] if "locality" in sources.columns else [*alike, "id"]
-    grouped = number_rows(sources, order, "number").groupBy(*alike, F.expr(f"number div {MAX_LANES} AS turn"))
-    return stash(grouped.agg(F.min("id").alias("convoy"), F.collect_list("id").alias("sources")).drop("turn"))
+    lined_up = sources.orderBy(order).withColumn("turn", F.expr(f"monotonically_increasing_id() div {MAX_LANES}"))
+    grouped = lined_up.groupBy(*alike, "turn").agg(F.collect_list("id").alias("sources"))
+    return stash(grouped.drop("turn").withColumn("convoy", F.monotonically_increasing_id()))
 
 
 def shortest_paths(graph: Graph, sources: DataFrame) -> Graph:
@@ -145,13 +272,17 @@ def shortest_paths(graph: Graph, sources: DataFrame) -> Graph:
     nearer as ``via_id``, and the source's ``dependency`` on them. Its edges are the pairs of neighbours,
     smaller id first, with an end under ``max_hops`` away.
     """
-    search = PathSearch(graph, search_links(graph), sources.select(graph.key("id", "max_hops")))
-    visits = search.visits(search.walk_back(demand=F.lit(1)))
-    visits = stash(visits.select(*graph.vertices.columns, "source", "max_hops", "hops", "paths", "dependency"))
+    edges = stash(graph.simple_edges()).withColumn("length", F.lit(1))
+    watched = Graph(graph.vertices.withColumn("is_watched", F.lit(True)), edges, graph.by)
+    search = PathSearch(watched, search_links(watched), sources.select(graph.key("id", "max_hops")))
+    _, walked = search.walk_back(demand=F.lit(1.0))
+    visits = search.visits(walked).select(*graph.vertices.columns, "source", "max_hops", "hops", "paths", "dependency")
+    visits = stash(visits)
+    search.release()
     by_source = graph.key("source")
     starts = visits.where("hops < max_hops").selectExpr(*by_source, "id AS src", "hops AS src_hops")
     ends = visits.selectExpr(*by_source, "id AS dst", "hops AS dst_hops")
-    steps = lookup(lookup(graph.adjacency(), starts, graph.key("src"), "inner"), ends, [*by_source, "dst"])
+    steps = lookup(lookup(both_ways(edges), starts, graph.key("src"), "inner"), ends, [*by_source, "dst"])
     outward = stash(steps.where("src_hops < dst_hops OR (src_hops = dst_hops AND src < dst)"))
 
     around = Graph(visits.drop("max_hops"), outward, tuple(by_source))

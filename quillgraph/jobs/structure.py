@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.functions.text import EXTERNAL_TITLE
+from quillgraph.graph.blocks import weak_points
 from quillgraph.graph.components import connected_components
 from quillgraph.graph.degrees import neighbor_counts
 from quillgraph.graph.distances import estimate_reach, nearest_seed, surroundings
@@ -62,6 +63,17 @@ def collaboration_islands(spark: SparkSession, data: Data, outsider: str = EXTER
     return by_author(islands, F.col("component").alias("island"), F.col("component_size").alias("island_size"))
 
 
+@job
+def network_weak_points(spark: SparkSession, data: Data, outsider: str = EXTERNAL_TITLE) -> DataFrame:
+    """Show how each person's island would fall apart if they left, in the whole and in the internal network.
+
+    The rest would make so many ``pieces``, with ``cut_off`` people outside the largest. ``bridges`` counts
+    the person's collaborations that are the only connection between their two sides.
+    """
+    measured = weak_points(in_scopes(stored_authors(spark, data), outsider))
+    return by_author(measured, "author_name", "pieces", "cut_off", "bridges")
+
+
 @job
 def two_hop_neighborhoods(spark: SparkSession, data: Data) -> DataFrame:
     """Count the people and the edges within two hops of every researcher."""

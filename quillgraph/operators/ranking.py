@@ -14,6 +14,7 @@ from quillgraph.plans.workspace import stash
 # monotonically_increasing_id keeps the position within the partition in this many low bits.
 POSITION_BITS = 33
 BANDS_PER_DOUBLING = 256
+STRETCHES_PER_GROUP = 4096
 
 Order = Sequence[Column | str]
 
@@ -36,6 +37,22 @@ def number_rows(rows: DataFrame, order: Order, into: str, by: Sequence[str] = ()
     return lookup(numbered, starts, by).withColumn(into, F.col(into) - F.col("_start")).drop("_start")
 
 
+def with_offsets(rows: DataFrame, group: str, item: str, size: str, into: str) -> DataFrame:
+    """Lay the items of each group end to end, in some fixed order, and add where each of them starts.
+
+    A group is cut into stretches by a hash. Only the totals of those come together. ``rows`` is read twice.
+    """
+
+    def before(partition: list[str], order: str) -> Column:
+        return F.sum(size).over(Window.partitionBy(*partition).orderBy(order)) - F.col(size)
+
+    stretch = [group, "_stretch"]
+    cut = rows.withColumn("_stretch", F.pmod(F.xxhash64(item), STRETCHES_PER_GROUP))
+    starts = cut.groupBy(stretch).agg(F.sum(size).alias(size)).select(*stretch, before([group], "_stretch").alias(into))
+    placed = lookup(cut.withColumn("_within", before(stretch, item)), starts, stretch)
+    return placed.select(*rows.columns, (F.col(into) + F.col("_within")).alias(into))
+
+
 def rank_descending(rows: DataFrame, ranks: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """Add, for each ``measure: rank`` entry, 1 + the number of rows with a larger measure.
 

@@ -65,6 +65,17 @@ def components(around):
     return found
 
 
+def weak_point(around, vertex):
+    """The pieces left without a vertex, how many lie outside the largest, and those that it held by one edge."""
+    rest = {**around, vertex: set()}
+    pieces, waiting = [], set(around[vertex])
+    while waiting:
+        pieces.append(distances(rest, waiting.pop()).keys() - {vertex})
+        waiting -= pieces[-1]
+    sizes = sorted(map(len, pieces))
+    return len(pieces), sum(sizes[:-1]), sum(len(piece & around[vertex]) == 1 for piece in pieces)
+
+
 def nearest(around, seeds):
     best = {seed: (0, seed) for seed in seeds}
     queue = sorted(seeds)

@@ -137,6 +137,13 @@ def collaboration_islands(data):
         yield from ((scope, vertex, *island) for vertex, island in graphs.components(graphs.neighbors(*graph)).items())
 
 
+@expected
+def network_weak_points(data):
+    for scope, (vertices, edges) in graphs.scopes(*graphs.authors(data)).items():
+        around = graphs.neighbors(vertices, edges)
+        yield from ((scope, vertex, name, *graphs.weak_point(around, vertex)) for vertex, (name, _) in vertices.items())
+
+
 @expected
 def nearest_staff_distance(data):
     vertices, edges = graphs.authors(data)
