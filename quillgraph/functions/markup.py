@@ -1,7 +1,11 @@
 """Elements and text of HTML pages.
 
-Pages are searched in the JVM. Of the short texts cut out of them, only those with an entity go
-through Python, to have it decoded.
+One pass cuts a page into ``tokens``, each a tag with the text that follows it. Sorting the tags then
+pairs those that open and close, so an *element* is two offsets: the token at which it has its ``start``,
+and the ``stop`` before which it ends. Searches run on these offsets, and only what is asked for is put
+together again, which keeps the work in proportion to the page however many elements it has.
+
+All this happens in the JVM. Only short texts with an entity go through Python, to have it decoded.
 """
 
 from __future__ import annotations
@@ -10,84 +14,132 @@ import html
 import re
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from quillgraph.functions.text import squeeze
+from quillgraph.plans.evaluation import bound, once
 
-ANY_TAG = r"[a-z][^\s/>]*+"
+TAG_NAME = r"[a-z][^\s/>]*+"
+SHOWN_TAG = rf"(?!script\s|style\s){TAG_NAME}"
 QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 ATTRIBUTE = rf"[^\s=>]++(?:\s*+=\s*+(?:{QUOTED}|[^\s>]*+))?+"
-REST_OF_TAG = rf"(?:[^>=]++|=\s*+{QUOTED}?+)*+>"
-TAG = rf"</?[A-Za-z]{REST_OF_TAG}|<[!?][^>]*+>"
-NOT_SHOWN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
+# What is left unfinished runs to the end of the page, so no stretch of it is searched twice.
+REST_OF_TAG = rf"(?:[^>=]++|=\s*+{QUOTED}?+)*+>?"
+# Comments, scripts and styles each count as one tag, as ids and classes in them are mere mentions.
+NOT_SHOWN = r"(?is:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
+TAG = rf"<(?:{NOT_SHOWN}|/?[A-Za-z]{REST_OF_TAG}|[!?][^>]*+>?)"
+TEXT = r"(?:[^<]++|<(?![!?]|/?[A-Za-z]))*+"
 
 
-def visible_markup(page: Column | str) -> Column:
-    """A page without comments, scripts and styles, in which ids and classes are mere mentions."""
-    return F.regexp_replace(page, NOT_SHOWN, "")
+def tokenized(pages: DataFrame, markup: str) -> DataFrame:
+    """Replace the column ``markup`` by ``tokens`` and ``elements``, which the other functions here read."""
+    tokens = pages.withColumn("tokens", once(F.regexp_extract_all(markup, F.lit(TAG + TEXT), 0))).drop(markup)
+    return tokens.withColumn("elements", once(bound(bound(_tags_by_name(), _by_depth), _paired)))
 
 
-def first_with_id(markup: Column | str, element_id: str) -> Column:
-    """The inner markup of the first element with this id; null if there is none."""
+def with_id(element_id: str) -> Column:
+    """The elements with this id, in the order of the page."""
     name = re.escape(element_id)
-    return _first(markup, _from_opening(ANY_TAG, "id", rf""""{name}"|'{name}'|{name}(?=[\s>])"""))
+    return _opened_by(SHOWN_TAG, "id", rf""""{name}"|'{name}'|{name}(?=[\s>])""", element_id)
 
 
-def all_with_class(markup: Column | str, css_class: str, tag: str = ANY_TAG) -> Column:
-    """The inner markup of each element that has this class among its classes."""
-    return F.transform(F.regexp_extract_all(markup, F.lit(_with_class(tag, css_class)), 1), _content)
+def with_class(css_class: str, tag: str = SHOWN_TAG) -> Column:
+    """The elements that have this class among their classes, in the order of the page."""
+    name = re.escape(css_class)
+    in_quotes = [rf"{quote}(?:[^{quote}]*\s)?{name}(?:\s[^{quote}]*+)?{quote}" for quote in "\"'"]
+    return _opened_by(tag, "class", "|".join([*in_quotes, rf"{name}(?=[\s>])"]), css_class)
 
 
-def first_with_class(markup: Column | str, css_class: str, tag: str = ANY_TAG) -> Column:
-    """The first of ``all_with_class``; null if there is none."""
-    return _first(markup, _with_class(tag, css_class))
+def first_within(outers: Column, inners: Column) -> Column:
+    """For each of the ``outers``, the first of the ``inners`` that starts in it; null if there is none.
 
+    Both are merged by their starts. An outer's place there, less its place among the outers, is the
+    number of inners before it.
+    """
 
-def strip_tags(markup: Column) -> Column:
-    """``markup`` without its tags."""
-    return F.regexp_replace(markup, TAG, "")
+    def marked(elements: Column, is_outer: bool) -> Column:
+        return F.transform(elements, lambda one: F.struct(one["start"], F.lit(is_outer).alias("is_outer"), one["stop"]))
 
+    def among(inners: Column) -> Column:
+        def first_inner(outer: Column, rank: Column) -> Column:
+            inner = F.get(inners, outer["place"] - rank)
+            clipped = F.struct(inner["start"], F.least(inner["stop"], outer["stop"]).alias("stop"))
+            return F.when(inner["start"] < outer["stop"], clipped)
 
-def texts(fragments: Column | str) -> Column:
-    """The text of each fragment of an array: tags removed, entities decoded, spacing squeezed."""
-    plain = F.transform(fragments, strip_tags)
-    has_entity = F.exists(fragments, lambda fragment: fragment.contains("&"))
-    return F.transform(F.coalesce(_decode_entities(F.when(has_entity, plain)), plain), squeeze)
+        merged = _placed(F.sort_array(F.concat(marked(inners, False), marked(outers, True))))
+        return F.transform(F.filter(merged, lambda one: one["is_outer"]), first_inner)
 
+    return bound(inners, among)
 
-def _with_class(tag: str, css_class: str) -> str:
-    name = re.escape(css_class)
-    in_quotes = [rf"{quote}(?:[^{quote}]*\s)?{name}(?:\s[^{quote}]*+)?{quote}" for quote in "\"'"]
-    return _from_opening(tag, "class", "|".join([*in_quotes, rf"{name}(?=[\s>])"]))
 
+def with_texts(pages: DataFrame, name: str, elements: Column) -> DataFrame:
+    """Add the array of the texts of ``elements``: tags removed, entities decoded, spacing squeezed. Null stays null."""
 
-def _from_opening(tag: str, attribute: str, value: str) -> str:
-    """A pattern for the ``<`` of such an opening tag, whose group is all that follows it."""
+    def without_tags(element: Column) -> Column:
+        own_tokens = F.slice("tokens", element["start"] + 1, element["stop"] - element["start"])
+        return F.regexp_replace(F.array_join(own_tokens, ""), TAG, "")
+
+    plain = pages.withColumn(name, once(F.transform(elements, without_tags)))
+    with_entity = F.when(F.exists(name, lambda text: text.contains("&")), F.col(name))
+    return plain.withColumn(name, once(F.transform(F.coalesce(_decode_entities(with_entity), name), squeeze)))
+
+
+def _opened_by(tag: str, attribute: str, value: str, mention: str) -> Column:
+    """The elements whose opening ``tag`` has a ``value`` as its first such ``attribute``."""
     wanted = rf"(?i:{attribute})\s*+=\s*+"
-    opening = rf"(?i:{tag})\s(?:\s*+(?!{wanted}){ATTRIBUTE})*+\s*+{wanted}(?:{value}){REST_OF_TAG}"
-    return rf"<(?={opening})(?=((?s:.*+)))"
+    opening = rf"\A<(?i:{tag})\s(?:\s*+(?!{wanted}){ATTRIBUTE})*+\s*+{wanted}(?:{value})"
+
+    def is_wanted(element: Column) -> Column:
+        token = F.get("tokens", element["start"])
+        return token.contains(mention) & token.rlike(opening)
+
+    return F.filter("elements", is_wanted)
+
+
+def _placed(structs: Column) -> Column:
+    return F.transform(structs, lambda one, place: one.withField("place", place))
+
+
+def _tags_by_name() -> Column:
+    """Each tag's ``name``, its ``token`` and whether it ``opens``, with its ``place`` when sorted so."""
+
+    def described(token: Column, number: Column) -> Column:
+        name = F.lower(F.regexp_extract(token, rf"(?i)\A</?({TAG_NAME})", 1))
+        return F.struct(name.alias("name"), number.alias("token"), (~token.startswith("</")).alias("opens"))
+
+    return _placed(F.sort_array(F.transform("tokens", described)))
+
+
+def _by_depth(tags: Column) -> Column:
+    """The sorted tags, sorted again by the depth inside them, so that the one that closes a tag comes next.
+
+    A depth is the opening tags so far less the closing ones, which follows from a tag's rank among its kind.
+    """
 
+    def at_depth(tag: Column, depth: Column) -> Column:
+        return F.struct(tag["name"], depth.alias("depth"), tag["token"], tag["opens"])
 
-def _first(markup: Column | str, pattern: str) -> Column:
-    found = F.array_remove(F.array(F.regexp_extract(markup, pattern, 1)), "")
-    return F.get(F.transform(found, _content), 0)
+    opening, closing = F.filter(tags, lambda tag: tag["opens"]), F.filter(tags, lambda tag: ~tag["opens"])
+    return F.sort_array(
+        F.concat(
+            F.transform(opening, lambda tag, rank: at_depth(tag, 2 * rank - tag["place"] + 1)),
+            F.transform(closing, lambda tag, rank: at_depth(tag, tag["place"] - 2 * rank)),
+        )
+    )
 
 
-def _content(rest: Column) -> Column:
-    """The inner markup of the element that ``rest`` starts in, up to where the tags of its name balance."""
-    name = F.regexp_extract(rest, r"\A[^\s/>\\]*+", 0)
-    pieces = F.split(rest, F.concat(F.lit(r"(?i)<(?=/?\Q"), name, F.lit(r"\E[\s>])")))
+def _paired(tags: Column) -> Column:
+    """The elements of tags that are sorted by depth. One that is never closed runs to the end of the page."""
 
-    def advance(so_far: Column, piece: Column) -> Column:
-        depth = so_far["depth"] + F.when(piece.startswith("/"), -1).otherwise(1)
-        length = so_far["length"] + F.when(depth > 0, F.length(piece) + 1).otherwise(0)
-        # Once the element is closed, the depth stays null.
-        return F.struct(F.when(depth > 0, depth).alias("depth"), length.alias("length"))
+    def element(tag: Column, place: Column) -> Column:
+        after = F.get(tags, place + 1)
+        is_closed = (after["name"] == tag["name"]) & (after["depth"] == tag["depth"])
+        stop = F.when(is_closed, after["token"]).otherwise(F.size("tokens"))
+        return F.when(tag["opens"], F.struct(tag["token"].alias("start"), stop.alias("stop")))
 
-    element = F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit(-1).alias("length")), advance)
-    return F.regexp_replace(F.substr(rest, F.lit(1), element["length"]), rf"\A{REST_OF_TAG}", "")
+    return F.sort_array(F.array_compact(F.transform(tags, element)))
 
 
 def _unescape(text: str | None) -> str | None:

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.functions import markup
-from quillgraph.functions.text import UNKNOWN, count_or_zero, squeeze
+from quillgraph.functions.text import UNKNOWN, count_or_zero
 from quillgraph.operators.aliases import last_authors
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.ranking import rank_descending
-from quillgraph.plans.evaluation import once
+from quillgraph.operators.records import unpack
+from quillgraph.plans.evaluation import bound, once
 from quillgraph.plans.sizing import spread
 from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
@@ -40,47 +41,32 @@ PAGE_COLUMNS = ("page_id", "url", "fetched_at")
 
 def profile_headers(pages: DataFrame) -> DataFrame:
     """The complete profile pages, with their ``shown_name`` and ``position_text``."""
-    fragments = F.array("element", markup.first_with_class("body", POSITION_CLASS))
-    return (
-        _having(pages, NAME_ID)
-        .withColumn("texts", markup.texts(fragments))
-        .select(*PAGE_COLUMNS, F.get("texts", 0).alias("shown_name"), F.get("texts", 1).alias("position_text"))
-    )
+    elements = F.array("element", F.get(markup.with_class(POSITION_CLASS), 0))
+    decoded = markup.with_texts(_having(pages, NAME_ID), "texts", elements)
+    return decoded.select(*PAGE_COLUMNS, *unpack("texts", ["shown_name", "position_text"]))
 
 
 def articles(pages: DataFrame) -> DataFrame:
     """The complete article pages, with their title and six fields; an absent field is ``Unknown``."""
-
-    def cells(row: Column) -> Column:
-        return F.struct(markup.first_with_class(row, HEADING_CLASS).alias("heading"), row.alias("row"))
-
-    def may_be_wanted(cell: Column) -> Column:
-        return squeeze(markup.strip_tags(cell["heading"])).rlike("|".join(["&", *HEADINGS.values()]))
-
-    def value(row: Column) -> Column:
-        return F.coalesce(markup.first_with_class(row, VALUE_CLASS), F.lit(""))
-
-    rows = F.filter(F.transform(markup.all_with_class("body", ROW_CLASS), cells), may_be_wanted)
-    title = F.coalesce(markup.first_with_class("body", TITLE_LINK_CLASS, tag="a"), "element")
-    decoded = (
-        _having(pages, TITLE_ID)
-        .select(*PAGE_COLUMNS, title.alias("title"), once(rows).alias("rows"))
-        .select(
-            *PAGE_COLUMNS,
-            F.get(markup.texts(F.array("title")), 0).alias("title"),
-            markup.texts("rows.heading").alias("headings"),
-            markup.texts(F.transform("rows.row", value)).alias("values"),
-        )
-    )
+    headings = markup.first_within(F.col("rows"), markup.with_class(HEADING_CLASS))
+    values = markup.first_within(F.col("rows"), markup.with_class(VALUE_CLASS))
+    title = F.coalesce(F.get(markup.with_class(TITLE_LINK_CLASS, tag="a"), 0), "element")
+    places = F.array(*[F.array_position("headings", heading).cast("int") - 1 for heading in HEADINGS.values()])
+    wanted = bound(values, lambda found: F.transform("places", lambda place: F.get(found, place)))
+    tabled = _having(pages, TITLE_ID).withColumn("rows", once(markup.with_class(ROW_CLASS)))
+    placed = markup.with_texts(tabled, "headings", headings).withColumn("places", once(places))
+    decoded = markup.with_texts(placed, "texts", F.array_append(wanted, title))
     fields = {
-        name: F.get("values", F.array_position("headings", heading).cast("int") - 1)
-        for name, heading in HEADINGS.items()
+        name: F.when(F.get("places", number) >= 0, F.coalesce(F.get("texts", number), F.lit("")))
+        for number, name in enumerate(HEADINGS)
     }
     # The values read "Cited by 12 ..." and "2019/3/5".
     fields["citation"] = F.get(F.split(fields["citation"], " ", 4), 2)
     fields["pub_date"] = F.substring(fields["pub_date"], 1, 4)
     return decoded.select(
-        *PAGE_COLUMNS, "title", *[F.coalesce(field, F.lit(UNKNOWN)).alias(name) for name, field in fields.items()]
+        *PAGE_COLUMNS,
+        F.element_at("texts", -1).alias("title"),
+        *[F.coalesce(field, F.lit(UNKNOWN)).alias(name) for name, field in fields.items()],
     )
 
 
@@ -141,11 +127,7 @@ def pages_to_citation_ranking(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def _having(pages: DataFrame, element_id: str) -> DataFrame:
-    """The complete pages with this element: their visible ``body`` and the ``element``'s content."""
+    """The complete pages with this id, tokenized, and the first ``element`` that has it."""
     likely = pages.where(F.col("html").contains("</html>") & F.col("html").contains(element_id))
-    return (
-        likely.select(*PAGE_COLUMNS, once(markup.visible_markup("html")).alias("body"))
-        .where(F.col("body").contains(element_id))
-        .withColumn("element", once(markup.first_with_id("body", element_id)))
-        .dropna(subset="element")
-    )
+    first = F.explode(F.slice(markup.with_id(element_id), 1, 1))
+    return markup.tokenized(likely.select(*PAGE_COLUMNS, "html"), "html").withColumn("element", first)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +23,8 @@ def ending_a_stage(condition: Column) -> Column:
     Equal steps with no shuffle between them then share one compiled class, instead of making a long one.
     """
     return F.exists(F.array(condition), lambda holds: holds)
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """The ``body`` of a ``value`` that is computed once. In a lambda, Spark would compute it for every element."""
+    return F.transform(F.array(value), body)[0]

@@ -42,7 +42,8 @@ class TreeBuilder(HTMLParser):
                 pass
 
     def handle_data(self, data):
-        self.open[-1].children.append(data)
+        if self.open[-1].tag not in ("script", "style"):
+            self.open[-1].children.append(data)
 
 
 def first_text(elements: list[Element]) -> str | None:
