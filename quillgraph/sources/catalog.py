@@ -59,6 +59,8 @@ GRAPH_TABLES = {
     "keyword_nodes": ("keyword_id",),
     "keyword_links": ("keyword_1", "keyword_2"),
 }
+# The counts in an edge file may have decimals, as when a paper is shared out among its authors.
+FILE_SCHEMAS = {**SCHEMAS, "collaborations": "src_id bigint, dst_id bigint, papers double, citations double"}
 # In these lists, later entries take precedence or yield by their place.
 PLACE_COLUMNS = {"staff": "staff_no", "author_aliases": "alias_no", "named_pairs": "pair_no"}
 
@@ -90,17 +92,17 @@ def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
         if table in GRAPH_TABLES:
             count, example = unparsed_rows(spark, data, table).agg(F.count("*"), F.min(csv.UNPARSED)).first()
             if count:
-                log.warning("%s: %d records lack an id or have an unreadable number, such as %s", table, count, example)
-            return csv.read_by_position(spark, data.csv[table], SCHEMAS[table]).drop(csv.UNPARSED)
+                log.warning("%s: %d records have a wrong length, id or number, such as %s", table, count, example)
+            return csv.read_by_position(spark, data.csv[table], FILE_SCHEMAS[table]).drop(csv.UNPARSED)
         return csv.read_by_heading(spark, data.csv[table], SCHEMAS[table], PLACE_COLUMNS.get(table))
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data, table))
 
 
 def unparsed_rows(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """The fields, as ``unparsed``, of each record of a vertex or edge table that lacks an id or has a bad number."""
+    """As ``unparsed``, each record of a vertex or edge table that lacks an id, or has a bad number or length."""
     ids = GRAPH_TABLES[table]
     if isinstance(data, Inputs) and table in data.csv:
-        return csv.read_by_position(spark, data.csv[table], SCHEMAS[table], ids).select(csv.UNPARSED).dropna()
+        return csv.read_by_position(spark, data.csv[table], FILE_SCHEMAS[table], ids).select(csv.UNPARSED).dropna()
     without_id = read_table(spark, data, table).where(" OR ".join(f"{name} IS NULL" for name in ids))
     return without_id.select(F.to_json(F.struct("*")).alias(csv.UNPARSED))
 

@@ -7,9 +7,9 @@ from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quillgraph.functions.text import MISSING_MARKERS
 
@@ -35,20 +35,26 @@ def read_text_fields(spark: SparkSession, path: str | list[str]) -> DataFrame:
 def read_by_position(spark: SparkSession, path: str, schema: str, required: Sequence[str] = ()) -> DataFrame:
     """Apply ``schema`` by position, and keep the fields of each faulty record in one more column, ``unparsed``.
 
-    A whole number may be written like ``3.0``. A field that is neither missing nor fits its type
-    becomes null and makes its record faulty, as does the lack of a ``required`` one. Only text can
-    hold a line break, so files of numbers alone are split among many tasks.
+    A whole number may be written like ``3.0``. A field that is neither missing nor a finite number of its
+    type becomes null and makes its record faulty, as does the lack of a ``required`` one. A record with
+    too few or too many fields may have any of them out of place, so all its values are null and ``unparsed``
+    is its text. Only text can hold a line break, so files of numbers alone are split among many tasks.
     """
     columns = StructType.fromDDL(schema)
     numbers = [column for column in columns if not isinstance(column.dataType, StringType)]
-    reader = spark.read.options(**READING, multiLine=len(numbers) < len(columns))
-    fields = reader.schema(", ".join(f"{name} string" for name in columns.names)).csv(path)
-    typed = {column.name: F.regexp_replace(column.name, r"\.0*\z", "").try_cast(column.dataType) for column in numbers}
+    # Spark counts the fields of a record only if it does not skip those that a job has no use for.
+    reader = spark.read.options(
+        **READING, multiLine=len(numbers) < len(columns), columnNameOfCorruptRecord=UNPARSED, columnPruning=False
+    )
+    fields = reader.schema(", ".join(f"{name} string" for name in [*columns.names, UNPARSED])).csv(path)
+    typed = {column.name: _number(column) for column in numbers}
     faults = [
         value.isNull() & (F.lit(name in required) | ~F.col(name).isin("", *MISSING_MARKERS))
         for name, value in typed.items()
     ]
-    return fields.withColumns({**typed, UNPARSED: F.when(reduce(or_, faults), F.to_json(F.array(*columns.names)))})
+    values = {name: F.when(F.col(UNPARSED).isNull(), typed.get(name, F.col(name))) for name in columns.names}
+    unparsed = F.coalesce(UNPARSED, F.when(reduce(or_, faults), F.to_json(F.array(*columns.names))))
+    return fields.withColumns({**values, UNPARSED: unparsed})
 
 
 def read_by_heading(spark: SparkSession, path: str, schema: str, place_column: str | None = None) -> DataFrame:
@@ -66,6 +72,11 @@ def read_by_heading(spark: SparkSession, path: str, schema: str, place_column: s
     return rows
 
 
+def _number(column: StructField) -> Column:
+    number = F.regexp_replace(column.name, r"\.0*\z", "").try_cast(column.dataType)
+    return F.when(F.abs(number.cast("double")) < float("inf"), number)
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The files under ``path`` in groups with the same first line. Spark would apply one header to them all."""
     lines = spark.read.text(path)
