@@ -14,6 +14,14 @@ BYTE_ORDER_MARK = "\ufeff"
 # All repeats are possessive: matching takes linear time and no stack, however long a field is.
 FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 RECORD = rf"(?:\A{BYTE_ORDER_MARK})?+({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
+# A record with its line end, in which every quoted field is closed. A quote inside a field opens nothing.
+CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+CLOSED_RECORD = rf"{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\n"
+
+
+def first_record(content: Column | str) -> Column:
+    """The first record that is no empty line, with its line end; empty if there is none."""
+    return F.regexp_extract(content, rf"\A(?:\r?\n)*+({RECORD})", 1)
 
 
 def split_records(content: Column | str) -> Column:

@@ -59,7 +59,8 @@ def edge_csv_typed_load(spark: SparkSession, folder: str, out_dir: str | None =
 def graph_files_reconcile(spark: SparkSession, data: Data, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load a network from a folder of edge files with decimal counts, and account for every record left out."""
     require_outside(spark, out_dir, folder)
-    return reconcile_edge_files(read_folder(spark, folder), data, out_dir)
+    _, accounts = reconcile_edge_files(read_folder(spark, folder), data, Outputs(spark, out_dir))
+    return accounts
 
 
 def combine_repository_files(files: DataFrame, out_dir: str | None = None) -> DataFrame:
@@ -130,15 +131,15 @@ def load_edge_files(files: DataFrame, out_dir: str | None = None) -> DataFrame:
     return screened.drop("record")
 
 
-def reconcile_edge_files(files: DataFrame, data: Data, out_dir: str | None = None) -> DataFrame:
-    """Per ``file_name``, how many records had each of the ``EDGE_OUTCOMES``, and the weight of those loaded.
+def reconcile_edge_files(files: DataFrame, data: Data, out: Outputs) -> tuple[Graph, DataFrame]:
+    """The network in the files, and per file how many records had each of the ``EDGE_OUTCOMES``, and their weight.
 
     Fields are two ids and two counts, taken by position. A count may have decimals or be missing, and
     both ends must be among the ``author_nodes``. Writes the tables ``vertices`` and ``edges``, and the
     reports ``left_out`` and ``unparsed_vertices``; the latter has the rows of a vertex file without an id.
+    As two subfolders may have a name in common, ``file_name`` is the file's ``path`` throughout.
     """
-    spark = files.sparkSession
-    out = Outputs(spark, out_dir)
+    spark, files = files.sparkSession, files.withColumn("file_name", F.col("path"))
     vertices = out["vertices"].write(read_table(spark, data, "author_nodes").dropna(subset="author_id"))
     ids = {end: whole_number(name, MAX_EDGE_DIGITS) for end, name in zip(ENDS, EDGE_IDS)}
     counts = {name: F.regexp_extract(name, DECIMAL_COUNT, 0).try_cast("double") for name in EDGE_COUNTS}
@@ -159,8 +160,9 @@ def reconcile_edge_files(files: DataFrame, data: Data, out_dir: str | None = Non
         .select("file_name", *ENDS, *EDGE_COUNTS, collaboration_weight().alias("weight"), "outcome", "record")
     )
     is_loaded = F.col("outcome") == "loaded"
+    network = Graph(vertices.withColumnRenamed("author_id", "id"), screened.where(is_loaded).drop("outcome", "record"))
     out.write(
-        tables={"edges": with_stored_end_names(screened.where(is_loaded).drop("outcome", "record"))},
+        tables={"edges": with_stored_end_names(network.edges)},
         csv={
             "left_out": screened.where(~is_loaded).selectExpr("file_name", "outcome AS reason", "record"),
             "unparsed_vertices": unparsed_rows(spark, data, "author_nodes"),
@@ -171,7 +173,7 @@ def reconcile_edge_files(files: DataFrame, data: Data, out_dir: str | None = Non
         F.count_if(is_loaded & F.col("weight").isNull()).alias("unweighted"),
         F.sum(F.when(is_loaded, F.col("weight"))).alias("total_weight"),
     )
-    return files.select("file_name").distinct().join(accounts, "file_name", "left").fillna(0)
+    return network, files.select("file_name").distinct().join(accounts, "file_name", "left").fillna(0)
 
 
 def _set_aside(

@@ -9,36 +9,32 @@ from pyspark.sql import functions as F
 
 from quillgraph.functions.delimited import split_fields, split_records
 from quillgraph.plans.evaluation import once
-from quillgraph.plans.sizing import full_width
 
 
 def csv_records(
     files: DataFrame, headings: Sequence[str] = (), tidy_heading: Callable[[Column], Column] | None = None
 ) -> DataFrame:
-    """One row per record of ``files`` (``file_name``, ``content``), which may be a stream.
+    """One row per record in the ``content`` of ``files``, with their other columns.
 
     ``record`` is its text and ``fields`` its values; ``fits_header`` tells whether it has as many as
     the header. ``named`` holds the values under the first occurrence of each of ``headings``, null
     for those that the file lacks.
-
-    A field may span lines, so one task has to find the records of a file. They are then dealt out
-    evenly, which keeps a very large file from holding up all later work.
     """
+    about = files.drop("content").columns
     header = split_fields(F.get("records", 0))
     place_of = F.transform(
         F.lit(list(headings)).cast("array<string>"), lambda heading: F.array_position("header", heading)
     )
     records = (
-        files.select("file_name", split_records("content").alias("records"))
+        files.select(*about, split_records("content").alias("records"))
         .withColumn("header", F.transform(header, tidy_heading) if tidy_heading else header)
-        .select("file_name", "records", F.size("header").alias("width"), place_of.alias("places"))
+        .select(*about, "records", F.size("header").alias("width"), place_of.alias("places"))
         .withColumn("record", F.explode(F.slice("records", 2, F.size("records"))))
         .drop("records")
-        .repartition(full_width(files.sparkSession))
         .withColumn("fields", once(split_fields("record")))
     )
     return records.select(
-        "file_name",
+        *about,
         "record",
         "fields",
         (F.size("fields") == F.col("width")).alias("fits_header"),

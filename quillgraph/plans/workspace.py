@@ -7,7 +7,9 @@ import logging
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,6 +23,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scratch_areas: dict[str, str] = {}
 _stash_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -67,12 +70,18 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     time to time, or Spark ends up computing with numbers of millions of digits.
     """
     folder = scratch_folder(rows.sparkSession, "table")
+    _short_lived.get([]).append(folder)
     rows.write.option(filesystem.MARK_SUCCESS, False).parquet(folder, partitionBy=partition_by)
     stashed = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _stash_folders[stashed] = folder
     return stashed
 
 
+def reopened(stashed: DataFrame, session: SparkSession) -> DataFrame:
+    """A table that ``stash`` returned, for use in another session."""
+    return session.read.schema(stashed.schema).parquet(_stash_folders[stashed])
+
+
 def observed(store: Callable[[DataFrame], DataFrame], rows: DataFrame, *figures: str) -> tuple[DataFrame, list]:
     """What ``pin`` or ``stash`` makes of ``rows``, and aggregates of them in SQL that the same job has taken."""
     observation = Observation()
@@ -85,3 +94,16 @@ def release(*stashed: DataFrame) -> None:
     """Remove the files of tables that ``stash`` returned, once nothing is going to read them again."""
     for table in stashed:
         filesystem.remove(table.sparkSession, _stash_folders.pop(table))
+
+
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """At the end of a ``with`` block, remove all tables that this thread has stashed in it."""
+    folders = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            filesystem.remove(spark, folder)

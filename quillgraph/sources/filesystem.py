@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The write option that decides whether Spark puts a _SUCCESS file into a finished folder.
 MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Spark takes a name with an equals sign for that of a partition, even after an underscore.
+HIDDEN = re.compile(r"/(\.[^/]*|_[^/=]*)\Z")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -25,11 +28,36 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def entries(spark: SparkSession, folder: str) -> Iterator[tuple[str, int | None]]:
-    """The full path of everything in a folder, with its size in bytes, or ``None`` for a subfolder."""
-    system, location = _resolve(spark, folder)
-    for status in system.listStatus(location):
-        yield status.getPath().toString(), None if status.isDirectory() else status.getLen()
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The full paths below a folder that Spark's readers pass over, as their names start with ``_`` or ``.``.
+
+    Hadoop matches the names, with one search for each level of subfolders.
+    """
+    system, _ = _resolve(spark, folder)
+    hadoop = spark._jvm.org.apache.hadoop
+    found = []
+    while system.globStatus(hadoop.fs.Path(f"{folder}/*")):
+        paths = hadoop.fs.FileUtil.stat2Paths(system.globStatus(hadoop.fs.Path(f"{folder}/[._]*")))
+        found += filter(HIDDEN.search, _as_sequence(spark, paths).mkString("\0").split("\0"))
+        folder += "/[^._]*"
+    return found
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The URI, as ``path``, of each file that Spark has listed for a scan. Empty ones count, and none is opened."""
+    spark = scan.sparkSession
+    uris, strings = _as_sequence(spark, scan._jdf.inputFiles()), spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, strings).toDF(), spark).toDF("path")
+
+
+def mounted(spark: SparkSession, files: Mapping[str, str]) -> tuple[list[str], dict[str, str]]:
+    """Paths that show ``files`` under other names, without a copy, to a reader that has the returned options."""
+    table = uuid.uuid4().hex
+    links = {
+        f"fs.viewfs.mounttable.{table}.link./{name}": _resolve(spark, path)[1].toUri().toString()
+        for name, path in files.items()
+    }
+    return [f"viewfs://{table}/{name}" for name in files], links
 
 
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
@@ -58,6 +86,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString().rstrip("/")
 
 
+def _as_sequence(spark: SparkSession, java_array):
+    return spark._jvm.scala.Predef.genericWrapArray(java_array).toList()
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

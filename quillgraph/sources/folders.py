@@ -1,57 +1,63 @@
 """Folders of export files, as rows of bounded size.
 
-A row has a file's ``file_name`` and, as ``content``, its header and whole records. Most files are
-one row; a long one is cut into several, whose ``part`` counts from 0. Spark reads what it can as
-whole files. The others, that is long and empty files and CSV files whose name starts with ``_`` or
-``.``, are streamed by tasks through Arrow's file systems.
+A row has a file's ``path`` within the folder, its ``file_name`` and, as ``content``, its header and whole
+records. Most files are one row; a long one is several, whose ``part`` counts from 0. Every file is read
+by Spark's own text reader, so on any file system that the session knows, and a long one by many tasks.
 """
 
 from __future__ import annotations
 
-import io
 import logging
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillgraph.functions.delimited import BYTE_ORDER_MARK
 from quillgraph.sources import filesystem
+from quillgraph.sources.pieces import whole_records
 
 log = logging.getLogger(__name__)
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-PART_SIZE = 2**24
+# A carriage return may be part of a field, so only the line feed ends a line.
+TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 # What Spark and Hadoop leave beside the files that they write.
-BOOKKEEPING = re.compile(r"_SUCCESS|\..*\.crc")
-# A line at whose end a quoted field is still open.
-UNFINISHED_LINE = re.compile(r'(?:(?:"[^"]*(?:""[^"]*)*")?(?!")[^,]*,)*"[^"]*(?:""[^"]*)*')
+BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)\Z")
+SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
+SHOWN = "shown-"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 files in a folder and its subfolders. Hidden subfolders and other hidden files are logged."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup="true")
-    special = [path for path, size in _files(spark, folder) if _is_hidden(path) or not 0 < size <= PART_SIZE]
-    if not special:
-        return _whole(files)
-    paths = spark.tvf.explode(F.lit(special)).toDF("path").repartition(len(special))
-    return _whole(files).union(_in_parts(paths))
+    """The UTF-8 files in a folder and its subfolders, the empty ones too.
+
+    Of the names that start with ``_`` or ``.``, those of CSV files are read and the others are logged.
+    """
+    scans = [(spark.read.options(**TEXT_OPTIONS).text(folder), _within(spark, folder))]
+    if hidden := hidden_csv_files(spark, folder):
+        paths, options = filesystem.mounted(spark, {SHOWN + quote(path, safe=""): path for path in hidden})
+        true_path = F.url_decode(F.regexp_extract(_decoded("path"), f"/{SHOWN}(.*)", 1))
+        scans.append((spark.read.options(**TEXT_OPTIONS, **options).text(paths), _within(spark, folder, true_path)))
+    return reduce(DataFrame.union, [_named(_all_parts(scan), path) for scan, path in scans])
 
 
 def watch_folder(spark: SparkSession, folder: str, options: Mapping[str, str]) -> DataFrame:
-    """The stream of a folder's files, now and as they land, except for its ``overlooked_files``."""
-    reader = spark.readStream.options(recursiveFileLookup="true", **options)
-    files = reader.load(folder, "binaryFile", BINARY_FILE_SCHEMA)
-    return _whole(files).union(_in_parts(files.where(F.col("length") > PART_SIZE).select("path")))
+    """The stream of the lines of a folder's files, now and as they land, except for its ``hidden_csv_files``."""
+    return _lines(spark.readStream.options(**TEXT_OPTIONS, **options).text(folder))
+
+
+def files_of_batch(lines: DataFrame, folder: str) -> DataFrame:
+    """A batch from ``watch_folder``, which always has whole files, as the rows that ``read_folder`` gives."""
+    return _named(whole_records(lines), _within(lines.sparkSession, folder))
 
 
-def overlooked_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``path`` and ``length`` of the empty files and hidden CSV files, which Spark's own readers pass over."""
-    found = [(path, size) for path, size in _files(spark, folder) if _is_hidden(path) or not size]
-    return spark.createDataFrame(found, "path string, length bigint").coalesce(1)
+def hidden_csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The full paths of the CSV files that Spark's readers would pass over."""
+    hidden = [path for path in filesystem.hidden_entries(spark, folder) if not BOOKKEEPING.search(path)]
+    if others := [path for path in hidden if not path.lower().endswith(".csv")]:
+        log.warning("%d entries, such as %s, are hidden and no CSV files, and are not read.", len(others), others[0])
+    return sorted(set(hidden) - set(others))
 
 
 def require_outside(spark: SparkSession, out_dir: str | None, folder: str) -> None:
@@ -60,76 +66,32 @@ def require_outside(spark: SparkSession, out_dir: str | None, folder: str) -> No
         raise ValueError(f"{out_dir} lies inside {folder}, so the next run would read this one's output.")
 
 
-def _files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    for path, size in filesystem.entries(spark, folder):
-        if _is_hidden(path) and (size is None or not path.lower().endswith(".csv")):
-            if not BOOKKEEPING.fullmatch(_name(path)):
-                log.warning("%s is hidden and no CSV file, and is not read.", path)
-        elif size is None:
-            yield from _files(spark, path)
-        else:
-            yield path, size
+def _lines(scan: DataFrame) -> DataFrame:
+    return scan.selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_block_start AS range_start", "make_valid_utf8(value) AS line"
+    )
 
 
-def _name(path: str) -> str:
-    return path.rpartition("/")[2]
+def _all_parts(scan: DataFrame) -> DataFrame:
+    """The parts of a scan's files. Those of its manifest that have no line get an empty one."""
+    parts, manifest = (
+        rows.withColumn("path", F.regexp_replace("path", SCHEME_AND_HOST, ""))
+        for rows in (whole_records(_lines(scan)), filesystem.scanned_files(scan))
+    )
+    empty = manifest.join(parts.where("part = 0").select("path"), "path", "left_anti")
+    return parts.union(empty.selectExpr("path", "'' AS content", "0L AS part"))
 
 
-def _is_hidden(path: str) -> bool:
-    """Spark's rule, which takes a name with an equals sign for that of a partition."""
-    return _name(path).startswith(".") or (_name(path).startswith("_") and "=" not in _name(path))
+def _decoded(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
-def _whole(files: DataFrame) -> DataFrame:
-    return files.where(F.col("length") <= PART_SIZE).select(
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        F.lit(0).cast("bigint").alias("part"),
-    )
+def _within(spark: SparkSession, folder: str, path: Column | None = None) -> Column:
+    """A full path, by default the URI in the column ``path``, without as many levels as ``folder`` has."""
+    levels = re.sub(SCHEME_AND_HOST, "", filesystem.qualified(spark, folder)).count("/")
+    leading = rf"\A(?:{SCHEME_AND_HOST})?+(?:/[^/]*){{0,{levels}}}/"
+    return F.regexp_replace(_decoded("path") if path is None else path, leading, "")
 
 
-def _in_parts(paths: DataFrame) -> DataFrame:
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with io.TextIOWrapper(_open(path), "utf-8", "replace", newline="\n") as lines:
-                for number, content in enumerate(_parts(lines)):
-                    yield pa.record_batch({"file_name": [_name(path)], "content": [content], "part": [number]})
-
-    return paths.mapInArrow(read, "file_name string, content string, part bigint")
-
-
-def _open(path: str) -> pa.NativeFile:
-    """Open a path as Hadoop spells it, in which nothing is escaped."""
-    scheme, authority, rest = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", path, re.DOTALL).groups()
-    if scheme == "file":
-        return LocalFileSystem().open_input_stream(rest, compression=None)
-    system, root = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
-    return system.open_input_stream(root.rstrip("/") + rest, compression=None)
-
-
-def _parts(lines: Iterable[str]) -> Iterator[str]:
-    records = _records(lines)
-    header = next(records, "")
-    part, size = [header], 0
-    for record in records:
-        if size >= PART_SIZE:
-            yield "".join(part)
-            part, size = [header], 0
-        part.append(record)
-        size += len(record)
-    yield "".join(part)
-
-
-def _records(lines: Iterable[str]) -> Iterator[str]:
-    """The records with their line ends, without empty lines and byte order mark."""
-    record = []
-    for number, line in enumerate(lines):
-        line = line if number else line.removeprefix(BYTE_ORDER_MARK)
-        is_open = UNFINISHED_LINE.fullmatch('"' + line if record else line)
-        if record or line not in ("\n", "\r\n"):
-            record.append(line)
-        if record and not is_open:
-            yield "".join(record)
-            record = []
-    if record:
-        yield "".join(record)
+def _named(parts: DataFrame, path: Column) -> DataFrame:
+    return parts.select(path.alias("path"), F.substring_index(path, "/", -1).alias("file_name"), "content", "part")

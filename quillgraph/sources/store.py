@@ -16,11 +16,10 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quillgraph.operators.joins import lookup
 from quillgraph.plans.concurrency import side_by_side
 from quillgraph.plans.workspace import shared_root
 from quillgraph.sources import filesystem
@@ -32,7 +31,6 @@ FULL = "full"
 VERSION_NAME = re.compile(r"(\d+)-(.+)")
 # Followed by a number, the label of a version that replaces all from that number on.
 MERGED_FROM = "merged-from-"
-PARTITION = "partition"
 
 
 @dataclass(frozen=True)
@@ -58,13 +56,10 @@ class VersionedFolder:
     spark: SparkSession
     path: str
 
-    def write(self, rows: DataFrame, label: str = FULL, partition: Column | None = None) -> DataFrame:
-        """Store ``rows`` as Parquet, perhaps in one subfolder per ``partition``, and return them as read back."""
+    def write(self, rows: DataFrame, label: str = FULL) -> DataFrame:
+        """Store ``rows`` as Parquet, and return them as read back."""
         path = self._next_path(label)
-        writer = rows.write
-        if partition is not None:
-            writer = rows.withColumn(PARTITION, partition).hint("rebalance", PARTITION).write.partitionBy(PARTITION)
-        writer.option(filesystem.MARK_SUCCESS, True).parquet(path)
+        rows.write.option(filesystem.MARK_SUCCESS, True).parquet(path)
         log.info("wrote %s", path)
         return _read_paths(self.spark, rows.schema, [path])
 
@@ -131,20 +126,16 @@ class KeyedTable:
     """A stored table with one row per key, into which changes are merged.
 
     An upsert writes only its changes, so its cost does not grow with the table. ``merge`` reduces
-    the rows of one key to one, and may be left out if no key is upserted twice. It is applied on
-    reading, and once over ``compact_after`` versions are in force, to combine the newer ones. Much
-    larger old versions are left alone then, so a row is rewritten only a logarithmic number of times.
-
-    A table in which keys are looked up should have a ``partition``: an integer with few values that
-    follows from the key. A lookup then opens only the partitions of its keys.
+    the rows of one key to one. It is applied on reading, and once over ``compact_after`` versions are
+    in force, to combine the newer ones. Much larger old versions are left alone then, so a row is
+    rewritten only a logarithmic number of times.
     """
 
     folder: VersionedFolder
     schema: StructType | str
     key: Sequence[str]
-    merge: Callable[[GroupedData], DataFrame] | None = None
+    merge: Callable[[GroupedData], DataFrame]
     compact_after: int = 16
-    partition: Column | None = None
 
     def has(self, label: str) -> bool:
         """Whether an upsert with this label has finished."""
@@ -152,36 +143,20 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, label: str) -> None:
         """Insert the new keys of ``changes``, which has one row per key, and update the known ones."""
-        self.folder.write(changes, label, self.partition)
+        self.folder.write(changes, label)
         versions = self.folder.in_force()
         if len(versions) > self.compact_after:
             newer = _due_for_merging(versions)
             merged = FULL if newer == versions else f"{MERGED_FROM}{newer[-1].covers_from}"
-            self.folder.write(self._rows(newer), merged, self.partition)
-
-    def changes(self, label: str) -> DataFrame:
-        """The rows of the finished upsert with this label."""
-        return self._rows([self.folder.latest(label)])
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose key occurs in ``only``, which should be stashed."""
-        return self._rows(self.folder.in_force(), only)
-
-    def _rows(self, versions: list[Version], only: DataFrame | None = None) -> DataFrame:
-        spark, paths = self.folder.spark, [version.path for version in versions]
-        if paths and only is not None and self.partition is not None:
-            touched = {f"{PARTITION}={value}" for (value,) in only.select(self.partition).distinct().collect()}
-            paths = [f"{path}/{name}" for path in paths for name in filesystem.children(spark, path) if name in touched]
-        stored = _read_paths(spark, self.schema, paths)
-        if only is not None:
-            # Looking the keys up from the side of the table lets a few of them leave that unshuffled.
-            stored = lookup(stored, only.select(*self.key), self.key, "left_semi")
-        return self.merge(stored.groupBy(*self.key)) if self.merge and len(versions) > 1 else stored
+            self.folder.write(self._rows(newer), merged)
 
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._rows(self.folder.in_force())
 
-def by_hash(column: str, partitions: int = 32) -> Column:
-    """A ``partition`` for a table whose keys have no natural one."""
-    return F.pmod(F.xxhash64(column), partitions)
+    def _rows(self, versions: list[Version]) -> DataFrame:
+        stored = _read_paths(self.folder.spark, self.schema, [version.path for version in versions])
+        return self.merge(stored.groupBy(*self.key)) if len(versions) > 1 else stored
 
 
 def keep_greatest(*columns: str) -> Callable[[GroupedData], DataFrame]:
@@ -228,4 +203,4 @@ def _due_for_merging(versions: list[Version]) -> list[Version]:
 def _read_paths(spark: SparkSession, schema: StructType | str, paths: list[str]) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    return spark.read.schema(schema).parquet(*paths)

@@ -2,7 +2,6 @@
 
 Each run takes the files that have arrived since the last run with the same ``out_dir``, and returns
 the table. Rows may come weeks late, or again, and must still count exactly once, so no watermark
-could ever expire what a stream remembers. It is therefore kept in tables instead of Spark's state
-store. That also lets each batch be combined before its shuffles and have its hot keys split, which
-Spark's stateful operators do not do.
+could ever expire what a stream remembers. That is kept by key in Spark's state store, and a batch
+writes only the changes that it makes, so its cost does not grow with the history.
 """

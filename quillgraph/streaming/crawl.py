@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from quillgraph.functions.text import digest, is_blank, utc_day, whole_number
+from quillgraph.functions.text import count_or_zero, digest, is_blank, utc_day, whole_number
+from quillgraph.jobs.common import titled
 from quillgraph.jobs.pages import articles
-from quillgraph.jobs.papers import PROFILE_PAPER, current_citations, latest_visit
+from quillgraph.jobs.papers import PROFILE_PAPER
 from quillgraph.operators.records import csv_records, unpack
 from quillgraph.plans.sizing import spread
-from quillgraph.plans.workspace import release, stash
+from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import LISTING_COLUMNS, Data, stream_table
-from quillgraph.sources.folders import overlooked_files, require_outside, watch_folder
-from quillgraph.sources.store import KeyedTable, Outputs, add_up, by_hash, keep_greatest
-from quillgraph.streaming.runner import FILES_PER_BATCH, catch_up, first_seen, source_options
+from quillgraph.sources.folders import files_of_batch, hidden_csv_files, require_outside, watch_folder
+from quillgraph.sources.store import KeyedTable, Outputs, add_up, keep_greatest
+from quillgraph.streaming.runner import FILES_PER_BATCH, catch_up, keep_current, source_options
+from quillgraph.streaming.state import first_seen, revisions
 
 ARTICLE_FIELDS = ("title", "authors", "citation", "pub_date")
 ARTICLES_SCHEMA = (
     "url string, fetched_at timestamp_ltz, page_id bigint, "
     "title string, authors string, citation string, pub_date string"
 )
-VISITS_SCHEMA = "research_name string, paper string, scraped_at timestamp_ltz, citations bigint"
 TOTALS_SCHEMA = "research_name string, papers bigint, total_citations bigint, last_scraped_at timestamp_ltz"
 ACTIVITY_FIGURES = ("row_count", "distinct_rows", "profiles", "late_rows", "bad_rows")
 LATE_AFTER_DAYS = 3
@@ -50,22 +51,19 @@ def stream_profile_files(
 ) -> DataFrame:
     """Append the records of profile export files to one table as the files land in a folder.
 
+    Records of six fields go to the table ``records``, and all others to ``quarantine``.
     A CSV file whose name starts with ``_`` or ``.`` counts as still being written. It is taken once it
     has been renamed, and until then is listed in the report ``waiting_files``.
     """
     require_outside(spark, out_dir, folder)
-    Outputs(spark, out_dir)["waiting_files"].write_csv(overlooked_files(spark, folder).where("length > 0"))
-    return append_profile_files(watch_folder(spark, folder, source_options(files_per_batch)), out_dir)
-
-
-def append_profile_files(files: DataFrame, out_dir: str | None = None) -> DataFrame:
-    """Append the six-field records of a stream of files to ``records``, and all others to ``quarantine``."""
-    out = Outputs(files.sparkSession, out_dir)
+    out = Outputs(spark, out_dir)
+    waiting = F.lit(hidden_csv_files(spark, folder)).cast("array<string>")
+    out["waiting_files"].write_csv(spark.tvf.explode(waiting).toDF("path"))
     rejected_text = F.when(F.size("fields") != len(LISTING_COLUMNS), F.col("record")).alias("record")
-    records = csv_records(files).select("file_name", *unpack("fields", LISTING_COLUMNS), rejected_text)
 
-    def store(rows: DataFrame, batch: str) -> None:
-        rows = stash(rows)
+    def store(lines: DataFrame, batch: str) -> None:
+        records = csv_records(files_of_batch(lines, folder))
+        rows = stash(records.select("file_name", *unpack("fields", LISTING_COLUMNS), rejected_text))
         parts = {
             "records": rows.where("record IS NULL").drop("record"),
             "quarantine": rows.select("file_name", "record").dropna(),
@@ -73,10 +71,9 @@ def append_profile_files(files: DataFrame, out_dir: str | None = None) -> DataFr
         for table, part in parts.items():
             if not out[table].has(batch):
                 out[table].write(part, batch)
-        release(rows)
 
-    catch_up(records, out, store)
-    return out["records"].read_all(records.drop("record").schema)
+    catch_up(watch_folder(spark, folder, source_options(files_per_batch)), out, store)
+    return out["records"].read_all(", ".join(f"{column} string" for column in ["file_name", *LISTING_COLUMNS]))
 
 
 @job
@@ -85,32 +82,20 @@ def stream_citation_totals(
 ) -> DataFrame:
     """Keep each profile's papers and citations in the table ``totals`` while new visits revise old counts.
 
-    The table ``visits`` holds the visit that counts for each paper. A batch adds to the totals the
-    difference that it makes to those visits.
+    The stream remembers the visit that counts for each paper. A batch adds to the totals the difference
+    that it makes to those visits.
     """
     out = Outputs(spark, out_dir)
-    visits = KeyedTable(out["visits"], VISITS_SCHEMA, PROFILE_PAPER, latest_visit, partition=by_hash("research_name"))
     totals = KeyedTable(out["totals"], TOTALS_SCHEMA, ["research_name"], _add_totals)
-
-    def store(listings: DataFrame, batch: str) -> None:
-        seen = stash(current_citations(listings))
-        known = visits.read(only=seen).select(*PROFILE_PAPER, F.struct("scraped_at", "citations").alias("old"))
-        compared = seen.join(known, list(PROFILE_PAPER), "left")
-        newer = compared.where("old IS NULL OR struct(scraped_at, citations) > old")
-        changes = newer.selectExpr(
-            "research_name",
-            "bigint(old IS NULL) AS papers",
-            "citations - nvl(old.citations, 0) AS total_citations",
-            "scraped_at AS last_scraped_at",
-        )
-        # Totals go first: once the visits are stored, a repeated batch no longer sees its changes.
-        if not totals.has(batch):
-            totals.upsert(_add_totals(changes.groupBy("research_name")), batch)
-        visits.upsert(seen, batch)
-        release(seen)
-
-    catch_up(stream_table(spark, data, "profile_papers", source_options(files_per_batch)), out, store)
-    return totals.read()
+    listings = stream_table(spark, data, "profile_papers", source_options(files_per_batch))
+    visits = titled(listings).withColumns({"paper": digest("paper"), "citations": count_or_zero("citation_count")})
+    differences = revisions(visits, PROFILE_PAPER, ["scraped_at", "citations"]).selectExpr(
+        "research_name",
+        "bigint(old IS NULL) AS papers",
+        "new.citations - nvl(old.citations, 0) AS total_citations",
+        "new.scraped_at AS last_scraped_at",
+    )
+    return keep_current(differences, out, totals, lambda rows: _add_totals(rows.groupBy("research_name")))
 
 
 @job
@@ -121,42 +106,30 @@ def stream_crawl_activity(
     out = Outputs(spark, out_dir)
     schema = ", ".join(["visit_day date", *[f"{figure} bigint" for figure in ACTIVITY_FIGURES]])
     activity = KeyedTable(out["activity"], schema, ["visit_day"], add_up(*ACTIVITY_FIGURES))
-
-    def store(listings: DataFrame, batch: str) -> None:
-        if activity.has(batch):
-            return
-        dated = listings.withColumn("visit_day", utc_day("scraped_at"))
-        sightings = dated.select(
-            "visit_day", digest(*listings.columns).alias("row"), digest("research_name").alias("profile")
-        )
-        week = F.floor(F.unix_date("visit_day") / 7)
-        novelties = first_seen(sightings.unpivot("visit_day", None, "kind", "digest"), out["seen"], batch, week)
-        activity.upsert(_daily_activity(dated, novelties), batch)
-
-    catch_up(stream_table(spark, data, "profile_papers", source_options(files_per_batch)), out, store)
-    return activity.read()
-
-
-def _daily_activity(listings: DataFrame, novelties: DataFrame) -> DataFrame:
-    """What a batch adds to each day, given the rows and profiles that are new to the day."""
-    is_bad = is_blank("title") | is_blank("author_list") | whole_number("citation_count").isNull()
-    arrivals = listings.select(
+    listings = stream_table(spark, data, "profile_papers", source_options(files_per_batch))
+    dated = listings.withColumn("visit_day", utc_day("scraped_at"))
+    sightings = dated.select(
+        "visit_day", digest(*listings.columns).alias("row"), digest("research_name").alias("profile")
+    )
+    arrivals = dated.select(
         "visit_day",
         F.lit("arrival").alias("kind"),
         (F.datediff("loaded_on", "visit_day") >= LATE_AFTER_DAYS).alias("is_late"),
-        is_bad.alias("is_bad"),
+        (is_blank("title") | is_blank("author_list") | whole_number("citation_count").isNull()).alias("is_bad"),
     )
+    novelties = first_seen(sightings.unpivot("visit_day", None, "kind", "digest")).drop("digest")
+    return keep_current(arrivals.unionByName(novelties, allowMissingColumns=True), out, activity, _daily_activity)
+
+
+def _daily_activity(events: DataFrame) -> DataFrame:
+    """What a batch adds to each day, given its arrivals and the rows and profiles that are new to the day."""
     kind = F.col("kind")
-    return (
-        arrivals.unionByName(novelties, allowMissingColumns=True)
-        .groupBy("visit_day")
-        .agg(
-            F.count_if(kind == "arrival").alias("row_count"),
-            F.count_if(kind == "row").alias("distinct_rows"),
-            F.count_if(kind == "profile").alias("profiles"),
-            F.count_if("is_late").alias("late_rows"),
-            F.count_if("is_bad").alias("bad_rows"),
-        )
+    return events.groupBy("visit_day").agg(
+        F.count_if(kind == "arrival").alias("row_count"),
+        F.count_if(kind == "row").alias("distinct_rows"),
+        F.count_if(kind == "profile").alias("profiles"),
+        F.count_if("is_late").alias("late_rows"),
+        F.count_if("is_bad").alias("bad_rows"),
     )
 
 

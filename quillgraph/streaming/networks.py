@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.functions.keywords import KEYWORD_SEPARATOR
-from quillgraph.functions.text import digest
-from quillgraph.graph.model import ENDS
+from quillgraph.functions.text import NO_KEYWORDS, digest
+from quillgraph.graph.model import ENDS, smaller_first
 from quillgraph.jobs.common import stored_authors
-from quillgraph.jobs.keywords import keyword_pairs, keyword_papers
+from quillgraph.jobs.keywords import keyword_pairs
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, stream_table
-from quillgraph.sources.store import KeyedTable, Outputs, add_up, by_hash
-from quillgraph.streaming.runner import FILES_PER_BATCH, catch_up, first_seen, source_options
+from quillgraph.sources.store import KeyedTable, Outputs, add_up
+from quillgraph.streaming.runner import FILES_PER_BATCH, keep_current, source_options
+from quillgraph.streaming.state import first_seen
 
 DEGREES_SCHEMA = "author_id bigint, total_degree bigint, partners bigint"
 KEYWORD_EDGES_SCHEMA = "keyword_a string, keyword_b string, shared_papers bigint"
@@ -28,22 +31,19 @@ def stream_author_degrees(
     out = Outputs(spark, out_dir)
     degrees = KeyedTable(out["degrees"], DEGREES_SCHEMA, ["author_id"], add_up("total_degree", "partners"))
 
-    def store(collaborations: DataFrame, batch: str) -> None:
-        if degrees.has(batch):
-            return
-        arrived = authors.with_edges(collaborations.select("src_id", "dst_id").toDF(*ENDS)).without_dangling()
-        new_pairs = first_seen(arrived.simple_edges(), out["seen_pairs"], batch, by_hash("src"))
-        gains = (
-            arrived.edges.withColumn("is_pair", F.lit(False))
-            .union(new_pairs.withColumn("is_pair", F.lit(True)))
-            .withColumn("author_id", F.explode(F.array(*ENDS)))
-            .groupBy("author_id")
-            .agg(F.count_if(~F.col("is_pair")).alias("total_degree"), F.count_if("is_pair").alias("partners"))
+    def gains(edges: DataFrame) -> DataFrame:
+        ends = authors.with_edges(edges).without_dangling().edges.withColumn("author_id", F.explode(F.array(*ENDS)))
+        is_pair = F.col("is_pair")
+        return ends.groupBy("author_id").agg(
+            F.count_if(~is_pair).alias("total_degree"), F.count_if(is_pair).alias("partners")
         )
-        degrees.upsert(gains, batch)
 
-    catch_up(stream_table(spark, data, "collaborations", source_options(files_per_batch)), out, store)
-    return authors.vertices.selectExpr("id AS author_id", "author_name").join(degrees.read(), "author_id")
+    arriving = stream_table(spark, data, "collaborations", source_options(files_per_batch))
+    rows = arriving.select("src_id", "dst_id").toDF(*ENDS)
+    new_pairs = first_seen(smaller_first(rows.where("src != dst")))
+    both = rows.withColumn("is_pair", F.lit(False)).union(new_pairs.withColumn("is_pair", F.lit(True)))
+    names = authors.vertices.selectExpr("id AS author_id", "author_name")
+    return names.join(keep_current(both, out, degrees, gains), "author_id")
 
 
 @job
@@ -57,14 +57,6 @@ def stream_keyword_pairs(
     """Keep the keyword co-occurrence counts in the table ``edges``; a paper that arrives again adds nothing."""
     out = Outputs(spark, out_dir)
     edges = KeyedTable(out["edges"], KEYWORD_EDGES_SCHEMA, ["keyword_a", "keyword_b"], add_up("shared_papers"))
-
-    def store(records: DataFrame, batch: str) -> None:
-        if edges.has(batch):
-            return
-        papers = keyword_papers(records).withColumn("paper", digest("title", "keywords"))
-        new_papers = first_seen(papers.select("paper"), out["seen_papers"], batch, by_hash("paper"))
-        edges.upsert(keyword_pairs(papers.join(new_papers, "paper", "left_semi"), separator), batch)
-
     arriving = stream_table(spark, data, "repository_records", source_options(files_per_batch))
-    catch_up(arriving.select("title", "keywords"), out, store)
-    return edges.read()
+    papers = arriving.where(F.col("keywords") != NO_KEYWORDS).select(digest("title").alias("title"), "keywords")
+    return keep_current(first_seen(papers), out, edges, partial(keyword_pairs, separator=separator))

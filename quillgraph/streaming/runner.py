@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from quillgraph.operators.joins import lookup
 from quillgraph.plans import sizing
-from quillgraph.plans.workspace import release, stash
-from quillgraph.sources.store import KeyedTable, Outputs, VersionedFolder
+from quillgraph.plans.workspace import releasing, stash
+from quillgraph.sources.store import KeyedTable, Outputs
+from quillgraph.streaming.state import STATE_SETTINGS
 
 FILES_PER_BATCH = 10_000
 # Unless this is set, Spark starts one task per file just to look up the files of a batch.
@@ -21,27 +22,38 @@ def source_options(files_per_batch: int) -> dict[str, str]:
     return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "365000d"}
 
 
-def catch_up(stream: DataFrame, out: Outputs, store: Callable[[DataFrame, str], None]) -> None:
+def catch_up(stream: DataFrame, out: Outputs, store: Callable[[DataFrame, str], None]) -> StreamingQuery:
     """Hand ``store`` each batch of new rows with a label of its own, until no input is left.
 
-    Progress is kept in ``progress``. After a stop, the unfinished batch comes again with the same
-    label and the same rows, so ``store`` has to be safe to repeat.
+    Progress and state are kept in ``progress``. After a stop, the unfinished batch comes again with the same
+    label and the same rows, so ``store`` has to be safe to repeat. What it stashes lasts for one batch.
     """
-    spark = stream.sparkSession
-    writer = stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"batch-{number}"))
-    with sizing.applied(spark, {LISTING_TASKS: str(sizing.full_width(spark))}):
-        writer.trigger(availableNow=True).start(checkpointLocation=out["progress"].path).awaitTermination()
-
 
-def first_seen(rows: DataFrame, folder: VersionedFolder, batch: str, partition: Column) -> DataFrame:
-    """The distinct ``rows`` of a batch that no earlier batch had. They are added to the history in ``folder``.
+    def take(rows: DataFrame, number: int) -> None:
+        with releasing(rows.sparkSession):
+            store(rows, f"batch-{number}")
 
-    Of that history, only each ``partition`` that the batch touches is read. A batch that comes again
-    gets the same answer as before.
-    """
-    seen = KeyedTable(folder, rows.schema, rows.columns, partition=partition)
-    if not seen.has(batch):
-        distinct = stash(rows.distinct())
-        seen.upsert(lookup(distinct, seen.read(only=distinct), rows.columns, "left_anti"), batch)
-        release(distinct)
-    return seen.changes(batch)
+    spark = stream.sparkSession
+    widths = dict.fromkeys([LISTING_TASKS, sizing.SHUFFLE_PARTITIONS], str(sizing.full_width(spark)))
+    writer = stream.writeStream.outputMode("update").foreachBatch(take).trigger(availableNow=True)
+    with sizing.applied(spark, {**STATE_SETTINGS, **widths}):
+        query = writer.start(checkpointLocation=out["progress"].path)
+        query.awaitTermination()
+    return query
+
+
+def keep_current(
+    stream: DataFrame, out: Outputs, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Upsert the ``changes`` that each batch of a stream with state makes, exactly once, and return the table."""
+
+    def store(rows: DataFrame, batch: str) -> None:
+        # Reading a batch is what advances the state, so it is read once, even if its changes are stored already.
+        rows = stash(rows)
+        if not table.has(batch):
+            # Spark turns adaptive execution off around state, but the joins that follow may have hot keys.
+            with sizing.applied(rows.sparkSession, {sizing.ADAPTIVE: "true"}):
+                table.upsert(changes(rows), batch)
+
+    catch_up(stream, out, store)
+    return table.read()

@@ -123,12 +123,12 @@ def test_suite_skips_finished_jobs_and_redoes_an_unfinished_one(spark, awkward,
     ("name", "table", "writes"),
     [
         ("stream_article_pages", "stored_pages", 2),
-        ("stream_citation_totals", "profile_papers", 3),
-        ("stream_citation_totals", "profile_papers", 4),
+        ("stream_citation_totals", "profile_papers", 1),
+        ("stream_citation_totals", "profile_papers", 2),
         ("stream_crawl_activity", "profile_papers", 2),
         ("stream_author_degrees", "collaborations", 2),
+        ("stream_keyword_pairs", "repository_records", 1),
         ("stream_keyword_pairs", "repository_records", 2),
-        ("stream_keyword_pairs", "repository_records", 3),
     ],
 )
 def test_stream_in_shuffled_batches_with_a_stop(spark, awkward, tmp_path, name, table, writes):
