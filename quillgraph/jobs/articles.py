@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillgraph.functions.names import split_names
 from quillgraph.functions.text import UNKNOWN, whole_number
 from quillgraph.jobs.common import staff_names
 from quillgraph.operators import audit
+from quillgraph.operators.aliases import last_authors
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.ranking import rank_descending
+from quillgraph.operators.rules import apply_rules, ledger, parse_rules
 from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
@@ -22,6 +25,8 @@ from quillgraph.sources.store import Outputs
 IMPLAUSIBLE_YEARS = ("85", "1963", "1976", "1978", "2022")
 GARBLED_TEXT = "Ã|â€"
 
+DEFAULT_RULES = "article_rules.json"
+
 KEPT = "kept"
 
 
@@ -110,3 +115,50 @@ def author_citation_report(
         .withColumn("mean_citations", F.try_divide("total_citations", "cited_papers"))
     )
     return rank_descending(stash(totals), {"total_citations": "total_rank", "mean_citations": "mean_rank"})
+
+
+@job
+def article_rules_apply(spark: SparkSession, data: Data, out_dir: str | None = None, rules: str = "") -> DataFrame:
+    """Clean the scraped articles by your own ordered list of repairs and rejects, and account for each rule.
+
+    ``rules`` is the path of a JSON file. Without it, those in quillgraph/jobs/article_rules.json apply, which
+    also show the format. A repair may have ``author_aliases`` as its lookup table.
+
+    Returns, per ``rule_no``, the rows that it has ``repaired`` and ``rejected``, and the rows, owners and
+    citations that it has left. Writes the tables ``clean`` and ``quarantine``, and the report ``repairs``.
+    """
+    if rules:
+        listed = parse_rules("".join(row.value for row in spark.read.text(str(rules), lineSep="\0").collect()))
+    else:
+        listed = parse_rules(files(__package__).joinpath(DEFAULT_RULES).read_text(encoding="utf-8"))
+    articles = read_table(spark, data, "scraped_articles")
+    aliases = last_authors(read_table(spark, data, "author_aliases"))
+    screened = apply_rules(articles, listed, {"author_aliases": aliases})
+    Outputs(spark, out_dir).write(
+        tables={
+            "clean": screened.where("rejected_by IS NULL").select(articles.columns),
+            "quarantine": screened.dropna(subset="rejected_by").drop("repairs"),
+        },
+        csv={"repairs": screened.select("title", F.inline("repairs"))},
+    )
+    return _rule_accounts(screened, len(listed))
+
+
+def _rule_accounts(screened: DataFrame, rules: int) -> DataFrame:
+    """What each rule has done and left. The work grows with the rows and repairs, not with rows times rules."""
+    rows_from_here = F.sum("rows").over(Window.partitionBy("value").orderBy(F.desc("rule_no")))
+    owners_lost = (rows_from_here > 0).cast("int") - (rows_from_here > F.col("rows")).cast("int")
+    citations_lost = F.col("rows") * whole_number("value")
+    entries = screened.sparkSession.range(1, rules + 1, numPartitions=1).selectExpr("int(id) AS rule_no")
+    for lost in (
+        screened.select(F.explode("repairs.rule_no").alias("rule_no"), F.lit(1).alias("repaired")),
+        ledger(screened, "citation", rules).select("rule_no", "rows", citations_lost.alias("citations")),
+        ledger(screened, "profile_author", rules).dropna().select("rule_no", owners_lost.alias("owners")),
+    ):
+        entries = entries.unionByName(lost, allowMissingColumns=True)
+    totals = entries.groupBy("rule_no").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
+    # This window has one row per rule.
+    later = Window.orderBy(F.desc("rule_no")).rowsBetween(Window.unboundedPreceding, -1)
+    left = [F.sum(name).over(later).alias(f"{name}_left") for name in ("rows", "owners", "citations")]
+    accounts = totals.select("rule_no", "repaired", F.col("rows").alias("rejected"), *left)
+    return accounts.where(F.col("rule_no") <= rules).fillna(0)

@@ -44,6 +44,12 @@ def teams(mentions: DataFrame) -> DataFrame:
     return gathered.drop("list_key")
 
 
+def colleague_pairs(spark: SparkSession, data: Data, staff: DataFrame) -> DataFrame:
+    """The pairs of ``staff_collaboration_edges`` in which both have a ``name`` of ``staff``, without their counts."""
+    mentions = _staff_profile_mentions(read_table(spark, data, "profile_papers"), name_cleaner(spark, data), staff)
+    return without_similar(_owner_pairs(lookup(mentions, staff, "name", "left_semi")).select(*PAIR).distinct(), *PAIR)
+
+
 @job
 def staff_collaboration_edges(spark: SparkSession, data: Data) -> DataFrame:
     """Count joint papers and citations of each staff member with everybody on their profile's lists."""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.functions.keywords import KEYWORD_SEPARATOR, keyword_list, keyword_set
-from quillgraph.functions.text import NO_KEYWORDS
+from quillgraph.functions.text import NO_KEYWORDS, cross_source_key, digest, whole_number
 from quillgraph.graph.labels import propagate_labels
 from quillgraph.graph.model import ENDS, Graph
-from quillgraph.jobs.common import staff_names
+from quillgraph.jobs.common import last_job_title, staff_names
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
 from quillgraph.operators.ranking import number_rows, top_per_group
@@ -21,7 +21,7 @@ from quillgraph.sources.store import Outputs
 
 
 def keyword_papers(records: DataFrame) -> DataFrame:
-    """The distinct ``title`` and ``keywords`` of the records, or stream of them, that have keywords."""
+    """The distinct ``title`` and ``keywords`` of the records that have keywords."""
     return records.where(F.col("keywords") != NO_KEYWORDS).select("title", "keywords").dropDuplicates()
 
 
@@ -101,6 +101,38 @@ def researcher_expertise(
     return best.select("research_name", "place", "keyword", "papers", "researchers")
 
 
+@job
+def expert_directory_build(
+    spark: SparkSession, data: Data, out_dir: str | None = None, top: int = 3, separator: str = KEYWORD_SEPARATOR
+) -> DataFrame:
+    """Tell newcomers whom to ask about any keyword: the staff whose deposits on it are cited most.
+
+    A deposit has the highest count that any profile shows for its title. Equal citations are settled by the
+    number of ``papers``, and ``researchers`` counts all who have the keyword. Writes the table ``directory``.
+    """
+
+    def with_paper(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("paper", cross_source_key("title")).where("paper != ''")
+        return keyed.withColumn("paper", digest("paper"))
+
+    listings = with_paper(read_table(spark, data, "profile_papers"))
+    cited = listings.groupBy("paper").agg(F.max(whole_number("citation_count")).alias("citations"))
+    keyword = F.explode(keyword_set("keywords", separator)).alias("keyword")
+    written = with_paper(_staff_records(spark, data)).select("research_name", "paper", keyword).distinct()
+    experts = stash(
+        lookup(written, cited, "paper")
+        .groupBy("keyword", "research_name")
+        .agg(F.count("*").alias("papers"), F.expr("nvl(sum(citations), 0) AS citations"))
+    )
+    best = top_per_group(experts, ["keyword"], [F.desc("citations"), F.desc("papers"), "research_name"], top)
+    titles = read_table(spark, data, "staff").groupBy(F.trim("researcher").alias("research_name")).agg(last_job_title())
+    counted = best.join(experts.groupBy("keyword").agg(F.count("*").alias("researchers")), "keyword")
+    directory = lookup(counted, titles, "research_name").select(
+        "keyword", "place", "research_name", "job_title", "papers", "citations", "researchers"
+    )
+    return Outputs(spark, out_dir)["directory"].write(directory)
+
+
 @job
 def topic_peers(
     spark: SparkSession, data: Data, min_jaccard: float = 0.3, separator: str = KEYWORD_SEPARATOR

@@ -1,21 +1,29 @@
-"""The whole study in one job: from stored pages to the measures of the network."""
+"""The whole study in one job: from stored pages, or from edge files, to the measures of the network."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.functions.text import EXTERNAL_TITLE, UNKNOWN
-from quillgraph.graph.model import both_ways
-from quillgraph.graph.pagerank import incremental_pagerank
+from quillgraph.graph.louvain import louvain
+from quillgraph.graph.model import Graph, both_ways
+from quillgraph.graph.pagerank import converged_pagerank, incremental_pagerank
 from quillgraph.graph.triangles import local_clustering
 from quillgraph.jobs.collaborations import build_network
-from quillgraph.jobs.common import in_scopes
+from quillgraph.jobs.common import by_author, in_scopes, with_stored_end_names
+from quillgraph.jobs.exports import reconcile_edge_files
 from quillgraph.jobs.pages import articles, latest, profile_id
 from quillgraph.operators.joins import lookup
+from quillgraph.plans.concurrency import separate_session, side_by_side
 from quillgraph.plans.sizing import spread
+from quillgraph.plans.workspace import reopened, stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
+from quillgraph.sources.folders import read_folder, require_outside
 from quillgraph.sources.store import Outputs
 
 
@@ -38,6 +46,36 @@ def pages_to_network_study(
     return measured.selectExpr("scope", "author_name", "id AS author_id", "job_title", *measures)
 
 
+@job
+def edge_files_weighted_study(
+    spark: SparkSession, data: Data, folder: str, out_dir: str | None = None, outsider: str = EXTERNAL_TITLE
+) -> DataFrame:
+    """Go from a folder of edge files to everybody's strength, weighted PageRank and community, in both scopes.
+
+    The files are read as by ``graph_files_reconcile``, so counts may have decimals, and its outputs are written
+    too. The report ``unweighted`` lists the edges that lack a count and so tie nobody. Whoever has no edge of
+    positive weight has no community. Writes the result as the table ``measures``.
+    """
+    require_outside(spark, out_dir, folder)
+    out = Outputs(spark, out_dir)
+    loaded, _ = reconcile_edge_files(read_folder(spark, folder), data, out)
+    out["unweighted"].write_csv(with_stored_end_names(loaded.edges.where("weight IS NULL").drop("weight")))
+    ties = loaded.with_edges(loaded.edges.where("weight > 0")).simple_edges(F.sum("weight").alias("weight"))
+    network = in_scopes(loaded.with_edges(ties), outsider).stashed()
+    vertex = network.key("id")
+    ids = stash(network.vertices.select(vertex))
+
+    def measure(algorithm: Callable[[Graph, Column], DataFrame]) -> DataFrame:
+        session = separate_session(spark)
+        graph = Graph(reopened(ids, session), reopened(network.edges, session), network.by)
+        return reopened(stash(algorithm(graph, F.col("weight"))), spark)
+
+    ranks, communities = side_by_side(spark, partial(measure, converged_pagerank), partial(measure, louvain))
+    strengths = both_ways(network.edges).groupBy(network.key("src")).sum("weight").toDF(*vertex, "strength")
+    measured = network.annotate(strengths, strength=0.0).join(ranks, vertex).join(communities, vertex, "left")
+    return out["measures"].write(by_author(measured, "author_name", "strength", "pagerank", "community", "modularity"))
+
+
 def page_listings(spark: SparkSession, data: Data) -> DataFrame:
     """The latest good fetch of each article on a staff member's profile, as a listing of that person."""
     owners = (

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 from urllib.parse import urlsplit
 
+from quillgraph.sources.catalog import ARTICLE_COLUMNS
 from tests.brute import graphs, names, pages
 from tests.support import table_rows
 
@@ -212,6 +213,75 @@ def repository_topic_communities(data):
     return [(keyword, count, label[keyword], sizes[label[keyword]]) for keyword, count in papers.items()]
 
 
+@expected
+def article_rules_apply(data, rules=None):
+    """``rules`` are triples of a column, whether to reject, and a function that repairs or picks a value."""
+    fixes = {alias.strip(" "): author.strip(" ") for _, alias, author in sorted(table_rows(data, "author_aliases"))}
+    rules = rules or [
+        ("profile_author", False, lambda owner: fixes.get(owner, owner)),
+        ("profile_author", False, lambda owner: "Ilvexa Quorrandel" if "Ilvexa Quorrandel" in owner else owner),
+        ("profile_author", True, lambda owner: "…" in owner),
+        ("pub_date", True, lambda year: year in ("85", "1963", "1976", "1978", "2022")),
+        ("citation", True, lambda count: "â€" in count),
+        ("publisher", True, lambda publisher: publisher in ("Brinitic Éditions", "Thilenal Publishing")),
+    ]
+    rows = [dict(zip(ARTICLE_COLUMNS, row)) for row in table_rows(data, "scraped_articles")]
+    for number, (column, rejects, rule) in enumerate(rules, start=1):
+        if rejects:
+            before, rows = rows, [row for row in rows if row[column] is not None and not rule(row[column])]
+        else:
+            before, rows = rows, [row if row[column] is None else {**row, column: rule(row[column])} for row in rows]
+        repaired = 0 if rejects else sum(old != new for old, new in zip(before, rows))
+        owners = {row["profile_author"] for row in rows} - {None}
+        citations = sum(names.count(row["citation"]) or 0 for row in rows)
+        yield number, repaired, len(before) - len(rows), len(rows), len(owners), citations
+
+
+@expected
+def publication_catalogue_build(data):
+    sources = {
+        "profile_papers": ("author_list", "pub_year", "citation_count"),
+        "scraped_articles": ("authors", "pub_date", "citation"),
+        "repository_records": ("full_names", "pub_year"),
+        "harvested_records": ("full_names", "pub_year"),
+    }
+    works = defaultdict(list)
+    for table, columns in sources.items():
+        for title, listed, year, *cited in table_rows(data, table, "title", *columns):
+            if paper := (title or "").lower().lstrip(" ").rstrip(" ."):
+                people, rows = set(names.plain_names(None if listed == "Unknown" else listed)), [(table, year, *cited)]
+                for linked in [work for work in works[paper] if work[0] & people or work[0] == people]:
+                    works[paper].remove(linked)
+                    people, rows = people | linked[0], rows + linked[1]
+                works[paper].append((people, rows))
+    for paper, of_paper in works.items():
+        for people, rows in of_paper:
+            years = [int(row[1]) for row in rows if re.fullmatch("[0-9]{4}", row[1] or "")]
+            counts = {names.count(text) for row in rows for text in row[2:]} - {None}
+            figures = len(people), min(years, default=None), max(counts, default=None)
+            yield paper, min(people, default=""), *figures, *[sum(row[0] == one for row in rows) for one in sources]
+
+
+@expected
+def unit_collaboration_report(data):
+    clean, deposits = names.cleaner(data), defaultdict(lambda: defaultdict(set))
+    for name, code, cell in table_rows(data, "repository_records", "research_name", "id_code", "faculties"):
+        if None not in (name, code, cell):
+            for path in {piece.strip(" ") for piece in cell.split(". ")} - {"", "UNSPECIFIED"}:
+                deposits[clean(name)][path].add(code)
+    units = {
+        member: max(sorted(deposits[member].items()), key=lambda filed: len(filed[1]), default=["(none)"])[0]
+        for member in names.staff_titles(data)
+    }
+    pairs = [edge[:2] for edge in graphs.among(units, names.collaboration_edges(data, "staff"))]
+    for unit, size in Counter(units.values()).items():
+        inside = [pair for pair in pairs if units[pair[0]] == units[pair[1]] == unit]
+        others = Counter(units[b] for pair in pairs for a, b in (pair, pair[::-1]) if units[a] == unit != units[b])
+        density = len(inside) / math.comb(size, 2) if size > 1 else None
+        partner = max(sorted(others), key=others.get, default=None)
+        yield unit, size, len(inside), others.total(), size - len(set().union(*inside)), density, partner
+
+
 def _keyword_sets(data):
     cells = [cell for _, cell in set(table_rows(data, "repository_records", "title", "keywords"))]
     tidy = [re.sub(r"\s+", " ", cell, flags=re.ASCII).lower() for cell in cells if cell not in (None, "None")]

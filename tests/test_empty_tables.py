@@ -8,6 +8,7 @@ from tests.support import write_tables
 # Reports that have rows whatever the input.
 FIXED_ROWS = {
     "approx_global_clustering": 1,
+    "article_rules_apply": 6,
     "article_schema_report": 18,
     "duplicate_title_audit": 3,
     "graph_integrity_report": 2,

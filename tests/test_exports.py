@@ -5,18 +5,22 @@ from __future__ import annotations
 import csv
 import io
 import random
+import uuid
 
 import pytest
 
 from quillgraph.jobs import exports
 from quillgraph.jobs.repository import repository_report
+from quillgraph.jobs.study import edge_files_weighted_study
 from quillgraph.operators.records import csv_records
-from quillgraph.sources import folders
+from quillgraph.plans.sizing import applied
+from quillgraph.sources import folders, pieces
 from quillgraph.sources.catalog import Inputs
 from quillgraph.sources.store import Outputs
 from quillgraph.streaming.crawl import stream_profile_files
 from tests.brute import exports as brute
-from tests.support import assert_same_rows, frame, stored_csv, tuples, write_tables
+from tests.brute import graphs
+from tests.support import assert_same_rows, frame, stored_csv, table_rows, tuples, write_tables
 
 # These files are made up, with their faults, for the tests.
 REPOSITORY_FILES = [
@@ -58,16 +62,40 @@ def test_any_well_formed_file_is_cut_as_pythons_parser_cuts_it(spark):
     assert_same_rows(found.select("file_name", "fields", "fits_header"), expected)
 
 
-def test_cutting_a_file_into_parts_changes_no_record(monkeypatch):
-    monkeypatch.setattr(folders, "PART_SIZE", 1)
-    for name, content in [*well_formed_files(), ("inches", 'a,b\n5" nail,x\n6" nail,"y\nz"\n')]:
-        parts = [(name, part) for part in folders._parts(io.StringIO(content, newline="\n"))]
-        assert list(brute.records(parts)) == list(brute.records([(name, content)]))
-        assert len(parts) == max(1, len(list(brute.records(parts))))
+@pytest.mark.parametrize(("piece_lines", "range_bytes"), [(1, 2**20), (3, 2**20), (2**14, 1000)])
+def test_cutting_files_by_lines_and_bytes_changes_no_record(spark, tmp_path, monkeypatch, piece_lines, range_bytes):
+    monkeypatch.setattr(pieces, "PIECE_LINES", piece_lines)
+    long, *short = well_formed_files()
+    joined = "".join(content.removeprefix("\ufeff") for _, content in short)
+    inches = 'a,b\n5" nail,x\n6" nail,"y\nz"\n' * 99
+    files = [long, *short[:40], ("joined", "\n\r\n\n" + joined * 5), ("inches", inches)]
+    ranges = {"spark.sql.files.maxPartitionBytes": str(range_bytes), "spark.sql.files.maxPartitionNum": "16"}
+    with applied(spark, ranges):
+        parts = folders.read_folder(spark, folder_of(tmp_path, files))
+    expected = [(name, fields, len(fields) == len(header)) for name, header, fields in brute.records(files)]
+    assert_same_rows(csv_records(parts).select("file_name", "fields", "fits_header"), expected)
+    assert parts.where("file_name = 'joined'").count() > 10
+
+
+def test_a_quote_that_is_never_closed_does_not_pull_a_file_into_one_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pieces, "PIECE_LINES", 10)
+    parts = folders.read_folder(spark, folder_of(tmp_path, [("open.csv", 'a,b\n"open,x\n' + "1,2\n" * 500)]))
+    assert max(len(row.content) for row in parts.collect()) < 60
+    assert csv_records(parts).count() == 501
+
+
+def test_a_mounted_folder_with_empty_hidden_and_long_files_loads(spark, tmp_path):
+    files = [("Empty.csv", ""), ("_Zoë +50%[1].csv", "h\n1\n"), (".dot.csv", ""), ("Ré.csv", "h\n" + "2\n" * 40_000)]
+    folder, table = folder_of(tmp_path, files), uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./exports", f"file://{folder}")
+    parts = folders.read_folder(spark, f"viewfs://{table}/exports")
+    paths = [(f"{number}/{name}", name) for number, (name, _) in enumerate(files)]
+    assert_same_rows(parts.where("part = 0").select("path", "file_name"), paths)
+    assert_same_rows(csv_records(parts).groupBy("file_name").count(), [(files[1][0], 1), (files[3][0], 40_000)])
 
 
 def test_long_empty_and_hidden_files_are_all_loaded(spark, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr(folders, "PART_SIZE", 200)
+    monkeypatch.setattr(pieces, "PIECE_LINES", 13)
     header, record = "a,b,c,d,e,f\n", 'Ada,"Two\nlines",L,V,1,2020\n'
     files = [("Zoë_50%.csv", header + record * 99), ("_Cy_D.csv", header + record), ("No_Bytes.csv", "")]
     staff = [(1, "Zoë 50%"), (2, "_Cy D"), (3, "No Bytes")]
@@ -84,16 +112,42 @@ def test_long_empty_and_hidden_files_are_all_loaded(spark, tmp_path, monkeypatch
 def test_every_edge_record_and_vertex_row_is_accounted_for(spark, tmp_path):
     lines = ["A,B,P,C", "1,2,3.0,5", "2,2,2.5,Unkown", "1,2,3", "x,9,y,1", "1,9,3.,1", "1,9,1,1"]
     (tmp_path / "v.csv").write_text("id,name,title\n1,Ada,Dean\n2.0,Ben,\nseven,Cy,\n,Dot,\n")
-    folder, out = folder_of(tmp_path, [("e.csv", "\n".join(lines)), ("none.csv", "")]), tmp_path / "out"
+    folder, out = folder_of(tmp_path, [("e.csv", "\n".join(lines)), ("e.csv", "")]), tmp_path / "out"
     accounts = exports.graph_files_reconcile(spark, Inputs(csv={"author_nodes": f"{tmp_path}/v.csv"}), folder, out)
-    assert_same_rows(accounts, [("e.csv", 1, 1, 1, 1, 2, 1, 5.5), ("none.csv", 0, 0, 0, 0, 0, 0, 0.0)])
+    assert_same_rows(accounts, [("0/e.csv", 1, 1, 1, 1, 2, 1, 5.5), ("1/e.csv", 0, 0, 0, 0, 0, 0, 0.0)])
     assert_same_rows(Outputs(spark, out)["vertices"].read(), [(1, "Ada", "Dean"), (2, "Ben", None)])
-    edges = [("e.csv", 1, 2, 3.0, 5.0, 5.5), ("e.csv", 2, 2, 2.5, None, None)]
+    edges = [("0/e.csv", 1, 2, 3.0, 5.0, 5.5), ("0/e.csv", 2, 2, 2.5, None, None)]
     assert_same_rows(Outputs(spark, out)["edges"].read(), edges)
-    assert_same_rows(stored_csv(spark, out, "left_out"), zip(["e.csv"] * 4, exports.EDGE_OUTCOMES, lines[3:]))
+    assert_same_rows(stored_csv(spark, out, "left_out"), zip(["0/e.csv"] * 4, exports.EDGE_OUTCOMES, lines[3:]))
     assert_same_rows(stored_csv(spark, out, "unparsed_vertices"), [('["seven","Cy",null]',), ('[null,"Dot",null]',)])
 
 
+def test_the_weighted_study_loses_no_decimal_however_the_edges_are_spread_over_files(spark, data, tmp_path):
+    # Each count of papers is given a made-up fraction of a quarter. Edge files have no negative numbers.
+    rows = [row for row in table_rows(data, "collaborations") if "-" not in str(row)]
+    lines = ["{},{},{}.25,{}.0".format(*row).replace("None.25", "Unkown").replace("None.0", "") for row in rows]
+    folder = folder_of(tmp_path, [("e.csv", "\n".join(["A,B,P,C", *lines[part::3], "1,2"])) for part in range(3)])
+    found = edge_files_weighted_study(spark, data, folder, tmp_path / "out").collect()
+
+    authors, _ = graphs.authors(data)
+    edges = [(a, b, papers + 0.25 + cited / 2) for a, b, papers, cited in rows if None not in (papers, cited)]
+    for scope, (vertices, of_scope) in graphs.scopes(authors, graphs.among(authors, edges)).items():
+        ties, measured = graphs.ties(of_scope, weighted=True), [row for row in found if row.scope == scope]
+        community = {row.author_id: row.community for row in measured if row.community is not None}
+        assert community.keys() == ties.keys()
+        reached = graphs.modularity(ties, community)
+        assert reached >= graphs.modularity(ties, graphs.sequential_louvain(ties)) - 0.03
+        strengths = {vertex: sum(ties[vertex].values()) for vertex in community}
+        expected = [
+            (vertex, vertices[vertex][0], strengths.get(vertex, 0.0), rank, reached if vertex in community else None)
+            for vertex, rank in graphs.pagerank(vertices, ties).items()
+        ]
+        assert_same_rows([(*row[1:5], row.modularity) for row in measured], expected, tolerance=1e-7)
+    loaded = graphs.among(authors, rows)
+    assert stored_csv(spark, tmp_path / "out", "unweighted").count() == sum(None in row for row in loaded)
+    assert stored_csv(spark, tmp_path / "out", "left_out").count() == len(rows) - len(loaded) + 3
+
+
 def test_combined_file_reads_back_the_same_after_a_second_run(spark, tmp_path):
     folder, out = folder_of(tmp_path, REPOSITORY_FILES), tmp_path / "out"
     exports.repository_folder_combine(spark, folder, out)
