@@ -24,11 +24,13 @@ from quillgraph.plans import sizing
 from quillgraph.plans.evaluation import ending_a_stage
 from quillgraph.plans.workspace import release, stash
 
-# With more lanes, the generated code grows too large for the JVM to compile.
-MAX_LANES = 16
+# With more lanes, the generated code grows too large for the JVM to compile well.
+MAX_LANES = 12
 BUCKET_HOPS = 6
 MAX_BROADCAST_LINKS = 1_000_000
 MAX_ROWS_PER_TASK = 1_000_000
+# The groups of a step far outgrow the small hash table that Spark would try first for every row.
+STEP_SETTINGS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
 
 # The role of a row: at the distance that is being left, one hop behind it, further behind, or not yet due.
 FRONT, RECENT, OLD, WAITING = range(4)
@@ -114,6 +116,9 @@ class PathSearch:
         beyond = self._each("beyond{lane}")
         nothing = dict.fromkeys([*beyond, "credit"], F.lit(0.0))
         values = [*self._each("paths{lane}"), *beyond, "demand", "credit"]
+        # A row that has been sent has added its own demand to what lies beyond it.
+        without_own = self._each("if(paths{lane} > 0, beyond{lane} - demand / paths{lane}, 0)")
+        unsent = dict(zip(beyond, map(F.expr, without_own)))
 
         def due(rows: DataFrame) -> DataFrame:
             return self._described(rows).withColumns({**nothing, "demand": demand}).select(*self._key, *values)
@@ -129,7 +134,7 @@ class PathSearch:
             steps = farthest - nearest + (2 if nearest == self._buckets[1].nearest else 1)
             state = state.withColumn("wait", F.expr(f"{farthest + 1} - hops"))
             stored = self._run(state, self._step_back(), steps)
-            finished.append(stored.where("wait IS NULL").select(*self._key, *values))
+            finished.append(stored.where("wait IS NULL").withColumns(unsent).select(*self._key, *values))
             handed_on = [stored.where("wait IS NOT NULL").select(*self._key, *values)]
         rows = reduce(DataFrame.union, finished)
         credits = rows.where("convoy IS NULL").select(self._graph.key("id", "credit"))
@@ -198,19 +203,19 @@ class PathSearch:
     def _step_back(self) -> Step:
         """One hop inwards. A row that is due sends its demand per path, and leaves its credit under a null convoy."""
         is_due = f"role = {FRONT}"
-        sent = self._each("if(paths{lane} > 0, demand / paths{lane} + beyond{lane}, 0)")
+        sent = self._each("if(paths{lane} > 0, beyond{lane} + if(wait <= 0, demand, 0) / paths{lane}, 0)")
         dependency = " + ".join(self._each("paths{lane} * beyond{lane}"))
         # What is not watched has no further use once it has been sent.
         is_spent = f"kind = {SETTLE} OR (kind = {KEEP} AND {is_due} AND NOT is_watched)"
         sums = [
-            *self._each(f"sum(if(kind = {KEEP}, paths{{lane}}, 0)) AS paths{{lane}}"),
-            *self._each(f"sum(if(kind = {SEND}, sent{{lane}}, beyond{{lane}})) AS beyond{{lane}}"),
-            f"sum(if(kind = {KEEP}, demand, 0)) AS demand",
-            f"sum(if(kind = {SETTLE}, dependency, credit)) AS credit",
+            *self._each("nvl(sum(paths{lane} * keeps), 0) AS paths{lane}"),
+            *self._each("nvl(sum(beyond{lane}), 0) AS beyond{lane}"),
+            "nvl(sum(demand * keeps), 0) AS demand",
+            f"nvl(sum(if(kind = {SETTLE}, dependency, credit)), 0) AS credit",
         ]
         return Step(
             role=F.expr(f"if(wait <= 0, {FRONT}, {WAITING})"),
-            prepared={"dependency": F.expr(dependency), **dict(zip(self._each("sent{lane}"), map(F.expr, sent)))},
+            prepared={"dependency": F.expr(dependency), **dict(zip(self._each("beyond{lane}"), map(F.expr, sent)))},
             arrival=[
                 F.expr(f"if({is_spent}, NULL, convoy) AS convoy"),
                 F.expr(f"if({is_spent}, 0, hops - length) AS hops"),
@@ -224,7 +229,9 @@ class PathSearch:
         """Take a step several times in one job, and store the outcome."""
         receiver = self._graph.key("task", F.col("dst").alias("id"), *step.arrival)
         prepared, survives = {"role": step.role, **step.prepared}, ending_a_stage(step.survives)
-        with self._carrier(state) as (state, carry):
+        # Lanes that cannot be null halve the arguments in the generated code, which the JVM then compiles well.
+        state = state.fillna(0.0, [name for name, kind in state.dtypes if kind == "double"])
+        with sizing.applied(state.sparkSession, STEP_SETTINGS), self._carrier(state) as (state, carry):
             for _ in range(times):
                 state = carry(state.withColumns(prepared)).groupBy(receiver).agg(*step.sums).where(survives)
             self._stored.append(stash(state.drop("task")))
@@ -238,7 +245,8 @@ class PathSearch:
         task for a whole bucket. Otherwise the rows go to their links, of which those of hubs are cut into slices.
         """
         spark, by = state.sparkSession, self._graph.key("role")
-        links = self._links.withColumn("factor", F.expr(f"if(kind = {SETTLE}, -1e308D, 1D)"))
+        factors = f"if(kind = {SETTLE}, -1e308D, 1D) AS factor", f"if(kind = {KEEP}, 1D, 0D) AS keeps"
+        links = self._links.selectExpr("*", *factors)
         if self._link_count > MAX_BROADCAST_LINKS or self._count < sizing.full_width(spark):
             with laid_out(links, by, states_per_vertex=self._count) as layout:
                 yield state.withColumn("task", F.lit(0)), layout.carry

@@ -97,6 +97,13 @@ def final_plan(rows: DataFrame) -> str:
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How many bytes a local application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: Iterable[tuple], tolerance=1e-9) -> None:
     """Compare rows in any order, floats to a relative tolerance."""
     actual = tuples(actual) if isinstance(actual, DataFrame | pa.Table) else actual
