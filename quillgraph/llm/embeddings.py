@@ -2,12 +2,15 @@
 
 Equal vectors are counted and then indexed as one, so exact copies cost no search however many there
 are. The rest are dealt into shards by a hash of their ids, which spreads a crowd of near copies evenly.
-Each shard's graph is searched by the vectors of that shard and of all before it, so every pair of
-vectors is decided in exactly one task. A task returns counts and one link per vector, never the pairs.
+One task builds a shard's graph, audits it and links its vectors among each other. Of any two shards, one
+then streams past the other's graph straight from the stored index, so every pair of vectors is decided in
+exactly one task, and a vector is shuffled twice however many shards there are. A task returns counts and
+one link per vector, never the pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -16,23 +19,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillgraph.llm.arrays import DisjointSets, bounds_of, run_bounds
+from quillgraph.llm.arrays import DisjointSets, bounds_of
+from quillgraph.llm.batches import Columns
 from quillgraph.llm.groups import smallest_reachable
 from quillgraph.llm.hnsw import SmallWorld, layer_sizes
-from quillgraph.llm.vector_search import RangeSearch
+from quillgraph.llm.parts import Parts, stream_past
+from quillgraph.llm.vector_search import Matches, RangeSearch, directions
 from quillgraph.operators.joins import lookup
 from quillgraph.plans.workspace import release, stash
 
-# Vectors times dimensions in a shard: 32 MB in double precision. A task holds two shards.
-SHARD_COMPONENTS = 2**22
+# Vectors times dimensions in a shard: 128 MB in single precision, which a task holds about four times.
+SHARD_COMPONENTS = 2**25
 MIN_SHARDS = 4
-MAX_TASKS = 100_000
 MIN_FOLD_COSINE = 0.9
 
 INDEX = (
-    "first_shard bigint, last_shard bigint, shard bigint, vec_id bigint, copies bigint, place bigint, "
-    "vector array<double>, host bigint, neighbours array<int>"
+    "part int, vec_id bigint, copies bigint, vector {}, place bigint, host bigint, neighbours array<int>, "
+    "beam bigint, recall double, n_links bigint, parent bigint"
 )
+LINKS = "vec_id bigint, n_links bigint, parent bigint"
 
 
 def embedding_groups(
@@ -41,7 +46,7 @@ def embedding_groups(
     """Per ``vec_id``: ``n_links``, the smallest id that links lead to as ``component_id``, and whether it is ``kept``.
 
     A link is a pair whose ``embedding`` has a cosine of ``threshold`` or more in double precision. None
-    is false. Every search widens its beam until audits against brute force show ``min_recall``; the
+    is false. Each shard's beam is widened until audits against brute force show ``min_recall``; the
     lowest result of any audit is in the column ``audited_recall``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
@@ -55,12 +60,13 @@ def embedding_groups(
     members = stash(usable.groupBy("vec_id").agg(F.min("digest").alias("digest")))
     classes = members.groupBy("digest").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     distinct = stash(usable.drop("vec_id").dropDuplicates(["digest"]).join(classes.hint("merge"), "digest"))
-    index = stash(build_index(distinct, max(threshold, MIN_FOLD_COSINE), shard_components, F.col("copies")))
+    index = Parts(build_index(distinct, threshold, min_recall, shard_components, F.col("copies")))
     release(distinct)
-    found = stash(_search_all_shards(index, threshold, min_recall))
-    release(index)
+    shards = index.rows.where("place = 0").select("part", F.size("vector"), "recall").collect()
+    found = _links(index, {shard: dimensions for shard, dimensions, _ in shards}, threshold)
+    index.release()
 
-    recall = found.agg(F.coalesce(F.min("recall"), F.lit(1.0))).first()[0]
+    recall = min((shard.recall for shard in shards), default=1.0)
     component = F.coalesce("component", "vec_id")
     return (
         embeddings.select(F.col("vec_id").cast("bigint"))
@@ -77,29 +83,34 @@ def embedding_groups(
 
 
 def build_index(
-    embeddings: DataFrame, fold_cosine: float, shard_components: int = SHARD_COMPONENTS, copies: Column | int = 1
+    embeddings: DataFrame,
+    threshold: float,
+    min_recall: float = 0.98,
+    shard_components: int = SHARD_COMPONENTS,
+    copies: Column | int = 1,
 ) -> DataFrame:
-    """One row for every usable vector: its ``shard``, its ``place`` there, and its unit ``vector``.
+    """One row for every usable vector, whose ids must differ: its shard as ``part``, and its ``place`` there.
 
-    ``host`` is the place of the node that stands for it, and ``neighbours`` are its links, layer by
-    layer. Vectors of its length fill the shards from ``first_shard`` to ``last_shard``. ``copies`` tells
-    how many equal vectors a row stands for.
+    ``host`` is the place of the node that stands for it, and ``neighbours`` are its links, layer by layer.
+    The shard's audit has shown a ``recall`` for this ``beam``. Within the shard, the vector has ``n_links`` and
+    a ``parent`` in its group. ``copies`` tells how many equal vectors a row stands for.
     """
+    kind = "array<float>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "array<double>"
     usable = _usable(embeddings, F.lit(copies).cast("bigint").alias("copies")).selectExpr(
-        "vec_id", "copies", "CAST(embedding AS array<double>) AS vector", "size(embedding) AS dimensions"
+        "vec_id", "copies", f"CAST(embedding AS {kind}) AS vector", "size(embedding) AS dimensions"
     )
     # One row per length of vector, of which a table rarely has more than one.
     lengths = sorted(usable.groupBy("dimensions").count().collect())
-    bounds = bounds_of([max(MIN_SHARDS, -(-size * count // shard_components)) for size, count in lengths]).tolist()
-    shards = embeddings.sparkSession.createDataFrame(
-        [(size, first, end - 1) for (size, _), first, end in zip(lengths, bounds, bounds[1:])],
-        "dimensions int, first_shard bigint, last_shard bigint",
-    )
-    shard = F.expr("first_shard + pmod(xxhash64(vec_id), last_shard - first_shard + 1)")
+    counts = [max(MIN_SHARDS, -(-size * count // shard_components)) for size, count in lengths]
+    bounds, sizes = bounds_of(counts), np.array([size for size, _ in lengths], np.int32)
+    shards = pa.table({"dimensions": sizes, "first": bounds[:-1], "shards": np.diff(bounds)})
     return (
-        lookup(usable, stash(shards.coalesce(1)), "dimensions", "inner")
-        .withColumns({"shard": shard, "order": F.xxhash64(shard, "vec_id"), "version": F.xxhash64("vector")})
-        .transform(_apply_per_task, "shard", bounds[-1], partial(_index_shard, fold_cosine=fold_cosine), INDEX)
+        lookup(usable, embeddings.sparkSession.createDataFrame(shards), "dimensions", "inner")
+        .withColumn("part", F.expr("int(first + pmod(xxhash64(vec_id), shards))"))
+        .select("part", "vec_id", "copies", "vector", F.xxhash64("part", "vec_id").alias("order"))
+        .repartitionById(max(int(bounds[-1]), 1), "part")
+        .groupBy("part")
+        .applyInArrow(lambda rows: _index_shard(rows, threshold, min_recall), INDEX.format(kind))
     )
 
 
@@ -127,84 +138,70 @@ def _linked_classes(classes: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def _search_all_shards(index: DataFrame, threshold: float, min_recall: float) -> DataFrame:
-    """Per pair of shards and linked vector: its ``n_links`` there, a ``parent`` in its group, and the ``recall``."""
-    shards = index.agg(F.coalesce(F.max("last_shard") + 1, F.lit(0))).first()[0]
-    searching, searched = F.least("shard", "other"), F.greatest("shard", "other")
-    pairs = index.withColumn("other", F.explode(F.sequence("first_shard", "last_shard"))).select(
-        (F.shiftright(searched * (searched + 1), 1) + searching).alias("pair"),
-        (F.col("shard") == searching).alias("is_query"),
-        (F.col("shard") == searched).alias("is_indexed"),
-        "place",
-        "vec_id",
-        "copies",
-        "vector",
-        "host",
-        F.when(F.col("shard") == searched, F.col("neighbours")).alias("neighbours"),
-    )
-    search = partial(_search_shard, threshold=threshold, min_recall=min_recall)
-    schema = "vec_id bigint, n_links bigint, parent bigint, recall double"
-    return _apply_per_task(pairs, "pair", shards * (shards + 1) // 2, search, schema)
+def _links(index: Parts, dimensions: dict[int, int], threshold: float) -> DataFrame:
+    """Rows that each add ``n_links`` to a ``vec_id`` and give it a ``parent`` in its group, from all shards."""
 
+    def meet(held: int, passing: int) -> bool:
+        # Which of two shards is searched alternates, so that all have as much to do.
+        is_searched = (held < passing) == ((held + passing) % 2 == 0)
+        return is_searched and dimensions[held] == dimensions[passing]
 
-def _apply_per_task(rows: DataFrame, number: str, count: int, function: partial, schema: str) -> DataFrame:
-    """``applyInArrow`` on ``count`` costly groups numbered from 0, which are dealt to the tasks in turn."""
-    tasks = min(max(count, 1), MAX_TASKS)
-    dealt = rows.withColumn("task", (F.col(number) % tasks).cast("int")).repartitionById(tasks, "task")
-    return dealt.groupBy("task", number).applyInArrow(lambda table: function(table), schema)
+    search = partial(_search_shard, threshold=threshold)
+    between = stream_past(index, index.only("vec_id", "copies", "vector"), search, LINKS, meet)
+    return between.union(stash(index.rows.where("n_links > 0").select(between.columns)))
 
 
-def _index_shard(rows: pa.Table, fold_cosine: float) -> pa.Table:
-    rows = rows.sort_by([("order", "ascending"), ("version", "ascending")])
-    rows = rows.take(run_bounds(rows["vec_id"].to_numpy())[:-1])
-    vectors = _matrix(rows["vector"])
-    # Scaling first keeps the squares of very large or very small components within range.
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    graph = SmallWorld.build(vectors, fold_cosine)
+def _index_shard(rows: pa.Table, threshold: float, min_recall: float) -> pa.Table:
+    rows = rows.sort_by("order")
+    ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
+    graph = SmallWorld.build(directions(vectors), max(threshold, MIN_FOLD_COSINE))
+    search = RangeSearch(graph, vectors, threshold)
+    beam, recall = search.audited_beam(min_recall)
+    counts, parents = _tallied(search.own_links(beam), rows["copies"].to_numpy(), first_query=0)
 
     owners = np.concatenate([np.arange(len(links)) for links in graph.layers])
     neighbours = np.vstack(graph.layers)[np.argsort(owners, kind="stable")]
     return pa.table(
         {
-            **{name: rows[name] for name in ("first_shard", "last_shard", "shard", "vec_id", "copies")},
+            **{name: rows[name] for name in ("part", "vec_id", "copies", "vector")},
             "place": np.arange(len(rows)),
-            "vector": _lists(vectors, np.ones(len(rows), np.int64)),
             "host": graph.hosts,
             "neighbours": _lists(neighbours, np.bincount(owners)),
+            "beam": np.full(len(rows), beam),
+            "recall": np.full(len(rows), recall),
+            "n_links": counts,
+            "parent": ids[parents],
         }
     )
 
 
-def _load_graph(rows: pa.Table) -> SmallWorld:
+def _load_graph(rows: pa.RecordBatch) -> SmallWorld:
     sizes = layer_sizes(len(rows))
     owners = np.concatenate([np.arange(size) for size in sizes])
     by_node = pc.list_flatten(rows["neighbours"]).to_numpy().reshape(len(owners), -1)
-    by_layer = by_node[np.argsort(np.argsort(owners, kind="stable"))]
-    return SmallWorld(_matrix(rows["vector"]), rows["host"].to_numpy(), np.split(by_layer, bounds_of(sizes)[1:-1]))
-
-
-def _search_shard(rows: pa.Table, threshold: float, min_recall: float) -> pa.Table:
-    rows = rows.sort_by([("is_indexed", "ascending"), ("place", "ascending")])
-    first_indexed = len(rows) - pc.sum(rows["is_indexed"]).as_py()
-    queries, indexed = rows[: pc.sum(rows["is_query"]).as_py()], rows[first_indexed:]
-    counts, sets, recall = np.zeros(len(rows), np.int64), DisjointSets(len(rows)), 1.0
-    if len(queries) and len(indexed):
-        search = RangeSearch(_load_graph(indexed), _matrix(indexed["vector"]), threshold)
-        vectors, copies = _matrix(queries["vector"]), rows["copies"].to_numpy()
-        beam, recall = search.audited_beam(vectors, min_recall)
-        for left, members, is_found in search.neighbours(vectors, beam):
-            right = first_indexed + members
-            # Within one shard a pair is found from both sides, and counts from its first.
-            is_link = is_found & (left[:, None] < right)
-            counts[left] += np.einsum("ij,j->i", is_link, copies[right])
-            counts[right] += np.einsum("ij,i->j", is_link, copies[left])
-            _unite_block(sets, left, right, is_link)
-    # The first row always goes out, to report the audit.
-    wanted = np.union1d(np.flatnonzero(counts), [0])
-    ids = rows["vec_id"].to_numpy()
-    found = {"vec_id": ids[wanted], "n_links": counts[wanted], "parent": ids[sets.parents()[wanted]]}
-    return pa.table({**found, "recall": np.full(len(wanted), recall)})
+    layers = np.split(by_node[np.argsort(np.argsort(owners, kind="stable"))], bounds_of(sizes)[1:-1])
+    return SmallWorld(directions(_matrix(rows["vector"])), rows["host"].to_numpy(), layers)
+
+
+def _search_shard(shard: pa.RecordBatch, passing: Iterator[pa.RecordBatch], threshold: float) -> Iterator[Columns]:
+    shard = shard.sort_by("place")
+    search, beam = RangeSearch(_load_graph(shard), _matrix(shard["vector"]), threshold), shard["beam"][0].as_py()
+    for queries in passing:
+        ids, copies = (np.concatenate([shard[name], queries[name]]) for name in ("vec_id", "copies"))
+        counts, parents = _tallied(search.neighbours(_matrix(queries["vector"]), beam), copies, len(shard))
+        linked = np.flatnonzero(counts)
+        yield ids[linked], counts[linked], ids[parents[linked]]
+
+
+def _tallied(found: Iterable[Matches], copies: np.ndarray, first_query: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of links and the place of the parent of each vector, where queries count from ``first_query``."""
+    counts, sets = np.zeros(len(copies), np.int64), DisjointSets(len(copies))
+    for queries, members, is_link in found:
+        if is_link.any():
+            counts[first_query + queries] += np.einsum("ij,j->i", is_link, copies[members])
+            counts[members] += np.einsum("ij,i->j", is_link, copies[first_query + queries])
+            _unite_block(sets, first_query + queries, members, is_link)
+    return counts, sets.parents()
 
 
 def _unite_block(sets: DisjointSets, left: np.ndarray, right: np.ndarray, is_link: np.ndarray) -> None:
@@ -216,7 +213,7 @@ def _unite_block(sets: DisjointSets, left: np.ndarray, right: np.ndarray, is_lin
     sets.unite(left[rows], right[columns])
 
 
-def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 

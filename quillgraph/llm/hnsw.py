@@ -20,7 +20,7 @@ class SmallWorld:
     """Unit ``vectors``, the node that stands for each in ``hosts``, and per layer each node's neighbours."""
 
     def __init__(self, vectors: np.ndarray, hosts: np.ndarray, layers: list[np.ndarray]):
-        self.vectors, self.hosts, self.layers = vectors.astype(np.float32), hosts, layers
+        self.vectors, self.hosts, self.layers = vectors.astype(np.float32, copy=False), hosts, layers
 
     @classmethod
     def build(cls, vectors: np.ndarray, fold_cosine: float) -> SmallWorld:
@@ -52,26 +52,30 @@ class SmallWorld:
     def _search_layer(
         self, links: np.ndarray, queries: np.ndarray, nodes: np.ndarray, cosines: np.ndarray, beam: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Expand the nearest unexpanded node of each query's beam until there is none."""
+        """Expand the nearest unexpanded node of each query's beam until there is none.
+
+        A node that has left the beam is too far to enter it again, so no record is kept of those that were seen.
+        """
         padding = ((0, 0), (0, beam - nodes.shape[1]))
         nodes = np.pad(nodes, padding, constant_values=NO_NODE)
         cosines = np.pad(cosines, padding, constant_values=-np.inf)
         waiting, active = cosines.copy(), np.arange(len(queries))
-        seen = np.zeros((len(queries), len(links) + 1), bool)
-        seen[active[:, None], nodes] = seen[:, NO_NODE] = True
         while len(active):
             nearest = waiting[active].argmax(axis=1)
             waiting[active, nearest] = -np.inf
             neighbours = links[nodes[active, nearest]]
             scores = (self.vectors.take(neighbours, axis=0) @ queries[active, :, None])[..., 0]
-            scores[seen[active[:, None], neighbours]] = -np.inf
-            seen[active[:, None], neighbours] = True
-
-            pooled = np.hstack([cosines[active], scores])
-            best = np.argpartition(pooled, -beam, axis=1)[:, -beam:] + pooled.shape[1] * np.arange(len(active))[:, None]
-            nodes[active] = np.hstack([nodes[active], neighbours]).take(best)
-            waiting[active] = np.hstack([waiting[active], scores]).take(best)
-            cosines[active] = pooled.take(best)
+            enters = (scores > cosines[active].min(axis=1, keepdims=True)) & (neighbours != NO_NODE)
+            rows, places = np.nonzero(enters)
+            enters[rows, places] = (nodes[active[rows]] != neighbours[rows, places, None]).all(axis=1)
+
+            gains = enters.any(axis=1)
+            changed, scores = active[gains], np.where(enters, scores, -np.inf)[gains]
+            pooled = np.hstack([cosines[changed], scores])
+            best = np.argsort(pooled, axis=1)[:, -beam:] + pooled.shape[1] * np.arange(len(changed))[:, None]
+            nodes[changed] = np.hstack([nodes[changed], neighbours[gains]]).take(best)
+            waiting[changed] = np.hstack([waiting[changed], scores]).take(best)
+            cosines[changed] = pooled.take(best)
             active = active[waiting[active].max(axis=1) > -np.inf]
         return np.where(cosines > -np.inf, nodes, NO_NODE), cosines
 

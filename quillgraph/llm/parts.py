@@ -6,6 +6,7 @@ folder. However many parts there are, each row is shuffled and stored once, and
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import chain
@@ -34,6 +35,12 @@ class Parts:
         #: The number of rows in each part that has any.
         self.sizes = dict(sorted(self.rows.groupBy("part").count().collect()))
 
+    def only(self, *columns: str) -> Parts:
+        """A view of the same parts from which only some columns are read."""
+        view = copy.copy(self)
+        view.rows = self.rows.select("part", *columns)
+        return view
+
     def packed(self, parts: Sequence[int], name: str) -> DataFrame:
         """The rows of some parts, each as one struct."""
         return self.rows.where(F.col("part").isin(*parts)).select(F.struct("*").alias(name))

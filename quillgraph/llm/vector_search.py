@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from quillgraph.llm.hnsw import BATCH, SmallWorld
+from quillgraph.llm.arrays import bounds_of, ranges, run_bounds
+from quillgraph.llm.hnsw import BATCH, NO_NODE, SmallWorld
 
 MIN_BEAM = 16
 # A search that would need a wider beam compares with all nodes instead, which is exact and by then faster.
@@ -27,65 +29,120 @@ class Matches(NamedTuple):
     is_link: np.ndarray
 
 
+class _Hits(NamedTuple):
+    """Pairs of ``queries`` and ``nodes`` that may stand for a neighbour, and the queries that ``scan`` all nodes."""
+
+    queries: np.ndarray
+    nodes: np.ndarray
+    scan: np.ndarray
+
+
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in double precision and of length 1. Scaling first keeps extreme components' squares in range."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(float)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """``unit`` in single precision, without ever holding all vectors in double."""
+    found = np.empty(vectors.shape, np.float32)
+    for first in range(0, len(vectors), VERIFY_BLOCK):
+        found[first : first + VERIFY_BLOCK] = unit(vectors[first : first + VERIFY_BLOCK])
+    return found
+
+
 class RangeSearch:
-    """Searches a ``graph`` of the unit ``vectors``, given in double precision, for cosines from ``threshold`` up."""
+    """Searches the ``graph`` of some ``vectors``, which are given as they were, for cosines from ``threshold`` up."""
 
     def __init__(self, graph: SmallWorld, vectors: np.ndarray, threshold: float):
         self._graph, self._vectors, self._threshold = graph, vectors, threshold
+        self._by_host = np.argsort(graph.hosts, kind="stable")
+        self._hosted = np.bincount(graph.hosts, minlength=len(vectors))
+        self._first_hosted = bounds_of(self._hosted)
         # A query may be near a folded vector although it is farther from its node, by that vector's angle at most.
         radii = np.zeros(len(vectors))
-        np.maximum.at(radii, graph.hosts, np.arccos(np.einsum("ij,ij->i", vectors, vectors[graph.hosts]).clip(-1, 1)))
+        for folded in _cut(np.flatnonzero(self._hosted == 0), VERIFY_BLOCK):
+            cosines = np.einsum("ij,ij->i", unit(vectors[folded]), unit(vectors[graph.hosts[folded]]))
+            np.maximum.at(radii, graph.hosts[folded], np.arccos(cosines.clip(-1, 1)))
         self._node_thresholds = np.cos((math.acos(threshold) + radii).clip(max=np.pi)) - ROUNDING
 
-    def audited_beam(self, queries: np.ndarray, min_recall: float) -> tuple[int, float]:
+    def audited_beam(self, min_recall: float) -> tuple[int, float]:
         """The first doubling of the beam that finds ``min_recall`` of what brute force finds, and its recall.
 
-        Two audits have to pass. One takes a sample of the queries. As that may have few neighbours,
-        the other takes indexed vectors and turns each away until it is only just a neighbour.
+        Two audits have to pass. A shard is a random part of all vectors, so in one a sample of its own looks
+        for the others. As that may have few neighbours, the second turns each away until it is only just one.
         """
         random = np.random.default_rng(0)
-        real, indexed = (random.choice(rows, min(len(rows), AUDIT_QUERIES), False) for rows in (queries, self._vectors))
-        audits = [(sample, self._counts(sample, math.inf)) for sample in (real, self._turned(indexed, random))]
+        places = random.choice(len(self._vectors), min(len(self._vectors), AUDIT_QUERIES), replace=False)
+        sample = unit(self._vectors[places])
+        audits = [(sample, places), (self._turned(sample, random), np.full(len(places), NO_NODE))]
+        audits = [(*audit, self._counts(*audit, math.inf)) for audit in audits]
         beam = MIN_BEAM
-        while (recall := min(self._recall(sample, truth, beam) for sample, truth in audits)) < min_recall:
+        while (recall := min(self._recall(*audit, beam) for audit in audits)) < min_recall:
             beam *= 2
         return beam, recall
 
     def neighbours(self, queries: np.ndarray, beam: float) -> Iterator[Matches]:
         """The links that the graph finds and the exact cosine confirms, as matrices of bounded size."""
-        for first in range(0, len(queries), BATCH):
-            batch = queries[first : first + BATCH]
-            is_hit = self._hits(batch, beam)
-            rows, members = np.flatnonzero(is_hit.any(axis=1)), np.flatnonzero(is_hit.any(axis=0)[self._graph.hosts])
-            for start in range(0, len(members), VERIFY_BLOCK):
-                block = members[start : start + VERIFY_BLOCK]
-                is_near = batch[rows] @ self._vectors[block].T >= self._threshold
-                yield Matches(first + rows, block, is_near & is_hit[np.ix_(rows, self._graph.hosts[block])])
-
-    def _hits(self, queries: np.ndarray, beam: float) -> np.ndarray:
-        """A matrix that tells for each query which nodes may stand for a neighbour."""
-        if beam > MAX_BEAM:
-            return np.ones((len(queries), len(self._vectors)), bool)
-        nodes, cosines = self._graph.search(queries, beam)
-        is_near = cosines >= self._node_thresholds[nodes]
-        is_hit = np.zeros((len(queries), len(self._vectors)), bool)
-        is_hit[np.nonzero(is_near)[0], nodes[is_near]] = True
-        # A beam that is mostly neighbours may have pushed out others.
-        crowded = np.flatnonzero(2 * is_near.sum(axis=1) > beam)
-        if len(crowded):
-            is_hit[crowded] = self._hits(queries[crowded], 4 * beam)
-        return is_hit
-
-    def _recall(self, queries: np.ndarray, truth: np.ndarray, beam: int) -> float:
+        return self._verified(queries, self._hits(queries, beam))
+
+    def own_links(self, beam: float) -> Iterator[Matches]:
+        """``neighbours`` among the indexed vectors. A pair comes once, whichever of the two has found the other."""
+        hits, count = self._hits(self._vectors, beam), len(self._vectors)
+        pairs = np.append(np.sort(hits.queries * count + hits.nodes), count**2)
+        scans = np.isin(np.arange(count), hits.scan)
+        for queries, members, is_link in self._verified(self._vectors, hits):
+            is_link &= queries[:, None] != members
+            rows, columns = is_link.any(axis=1), is_link.any(axis=0)
+            queries, members, is_link = queries[rows], members[columns], is_link[np.ix_(rows, columns)]
+            hosts, of_query = np.unique(self._graph.hosts[queries], return_inverse=True)
+            reverse = members * count + hosts[:, None]
+            is_mutual = (pairs[np.searchsorted(pairs, reverse)] == reverse) | scans[members]
+            yield Matches(queries, members, is_link & ((queries[:, None] < members) | ~is_mutual[of_query]))
+
+    def _hits(self, queries: np.ndarray, beam: float) -> _Hits:
+        waiting, found = np.arange(len(queries)), [np.empty((2, 0), np.int64)]
+        while len(waiting) and beam <= MAX_BEAM:
+            crowded = []
+            for rows in _cut(waiting, BATCH):
+                nodes, cosines = self._graph.search(unit(queries[rows]), beam)
+                is_near = cosines >= self._node_thresholds[nodes]
+                # A beam that is mostly neighbours may have pushed out others.
+                is_crowded = 2 * is_near.sum(axis=1) > beam
+                is_near[is_crowded] = False
+                found.append([rows[np.nonzero(is_near)[0]], nodes[is_near]])
+                crowded.append(rows[is_crowded])
+            waiting, beam = np.concatenate(crowded), 4 * beam
+        pairs = np.hstack(found)
+        return _Hits(*pairs[:, np.argsort(pairs[0], kind="stable")], waiting)
+
+    def _verified(self, queries: np.ndarray, hits: _Hits) -> Iterator[Matches]:
+        def compared(rows: np.ndarray, members: np.ndarray) -> Iterator[Matches]:
+            asking = unit(queries[rows])
+            for block in _cut(members, VERIFY_BLOCK):
+                yield Matches(rows, block, asking @ unit(self._vectors[block]).T >= self._threshold)
+
+        for rows in _cut(hits.scan, BATCH):
+            yield from compared(rows, np.arange(len(self._vectors)))
+        for start, stop in pairwise([*run_bounds(hits.queries)[:-1:BATCH], len(hits.queries)]):
+            (rows, row_of), (nodes, node_of) = (np.unique(side[start:stop], return_inverse=True) for side in hits[:2])
+            is_hit = np.zeros((len(rows), len(nodes)), bool)
+            is_hit[row_of, node_of] = True
+            members = self._by_host[ranges(self._first_hosted[nodes], self._hosted[nodes])]
+            for _, block, is_near in compared(rows, members):
+                yield Matches(rows, block, is_near & is_hit[:, np.searchsorted(nodes, self._graph.hosts[block])])
+
+    def _recall(self, queries: np.ndarray, selves: np.ndarray, truth: np.ndarray, beam: int) -> float:
         """The mean share of their neighbours that queries find, so that one large group cannot hide the rest."""
         if beam > MAX_BEAM or not truth.any():
             return 1.0
-        return float(np.mean(self._counts(queries[truth > 0], beam) / truth[truth > 0]))
+        return float(np.mean(self._counts(queries[truth > 0], selves[truth > 0], beam) / truth[truth > 0]))
 
-    def _counts(self, queries: np.ndarray, beam: float) -> np.ndarray:
+    def _counts(self, queries: np.ndarray, selves: np.ndarray, beam: float) -> np.ndarray:
+        """How many neighbours each query finds besides the one at its place in ``selves``."""
         counts = np.zeros(len(queries))
-        for matches in self.neighbours(queries, beam):
-            counts[matches.queries] += matches.is_link.sum(axis=1)
+        for rows, members, is_link in self.neighbours(queries, beam):
+            counts[rows] += (is_link & (selves[rows, None] != members)).sum(axis=1)
         return counts
 
     def _turned(self, vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -94,3 +151,7 @@ class RangeSearch:
         aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(min=1e-300)
         angle = 0.999 * math.acos(self._threshold)
         return math.cos(angle) * vectors + math.sin(angle) * aside
+
+
+def _cut(places: np.ndarray, size: int) -> list[np.ndarray]:
+    return [places[first : first + size] for first in range(0, len(places), size)]

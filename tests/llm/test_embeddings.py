@@ -5,6 +5,7 @@ import pytest
 
 from quillgraph.llm import embeddings, hnsw, queries, vector_search
 from tests.llm.corpus import in_order, smallest_reachable, with_clashing_columns
+from tests.support import shuffled_bytes
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -70,7 +71,7 @@ def test_equal_vectors_are_searched_once_and_all_counted(spark):
 def test_shards_stay_small_and_hold_every_vector(spark):
     table = spark.createDataFrame([(number, [1.0, 2.0]) for number in range(600)], SCHEMA)
     index = embeddings.build_index(table, 0.9, shard_components=200)
-    sizes = [size for _, size in index.groupBy("shard").count().collect()]
+    sizes = [size for _, size in index.groupBy("part").count().collect()]
     assert (len(sizes), sum(sizes)) == (6, 600)
     assert max(sizes) < 140
 
@@ -84,12 +85,41 @@ def test_the_beam_is_widened_until_the_audit_passes(monkeypatch):
     vectors = unit(planted_vectors(3000))
     graph = hnsw.SmallWorld.build(vectors, fold_cosine=0.9)
     search = vector_search.RangeSearch(graph, vectors, 0.9)
-    (narrow, low), (wide, high) = (search.audited_beam(vectors, min_recall) for min_recall in (0, 0.99))
+    (narrow, low), (wide, high) = (search.audited_beam(min_recall) for min_recall in (0, 0.99))
     assert len(graph.layers) == 3
     assert narrow == 2 < wide <= 64
     assert low < 0.99 <= high
 
 
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    table = spark.createDataFrame([(1, [5.0, 0.0]), (2, [3.0, 4.0]), (3, [3.0, -4.000000001])], SCHEMA)
+    found = embeddings.embedding_groups(table, threshold=0.6).select("vec_id", "n_links", "component_id")
+    assert sorted(found.collect()) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
+
+
+def test_a_pair_counts_once_even_if_only_its_later_vector_finds_the_other():
+    vectors = unit(np.array([[0.0, 1.0], [1.0, 0.0], [1.0, 0.1], [1.0, -0.1]]))
+    # No link leads to vector 1, and none to vector 3, so both find vector 2 without being found.
+    graph = hnsw.SmallWorld(vectors, np.arange(4), [np.array([[2], [0], [0], [0]], np.int32)])
+    found = vector_search.RangeSearch(graph, vectors, 0.9).own_links(beam=16)
+    pairs = [(queries[row], members[column]) for queries, members, links in found for row, column in np.argwhere(links)]
+    assert pairs == [(1, 2), (3, 2)]
+
+
+def test_more_shards_find_the_same_links_without_more_shuffling(spark, tmp_path):
+    vectors = planted_vectors(1000)
+    spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA).write.parquet(f"{tmp_path}/vectors")
+    links = (unit(vectors) @ unit(vectors).T >= 0.9).sum() - len(vectors)
+    shuffled = []
+    for shards in (4, 32):
+        before = shuffled_bytes(spark)
+        table = spark.read.parquet(f"{tmp_path}/vectors")
+        found = embeddings.embedding_groups(table, shard_components=vectors.size // shards + 1).collect()
+        assert 0.98 * links <= sum(row.n_links for row in found) <= links
+        shuffled.append(shuffled_bytes(spark) - before)
+    assert vectors.nbytes < shuffled[1] < 1.2 * shuffled[0]
+
+
 def test_a_threshold_that_links_unrelated_vectors_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         embeddings.embedding_groups(spark.createDataFrame([], SCHEMA), threshold=0)
