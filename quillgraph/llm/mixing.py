@@ -58,7 +58,8 @@ def mix_sources(
     ``tokens`` gives the size of a document, counted as 1 at least; by default it is the number of
     words plus an end mark, a null text having no words. Null is a source or id like any other.
     Repeated rows are drawn each for itself, and an empty table gives an empty mix. A document is never
-    cut, however long it is. Other columns are ignored whatever their names.
+    cut, however long it is. Sources that tie in their tokens weigh the same, and documents or blocks whose
+    hashes tie go by id. Other columns are ignored whatever their names.
     """
     sized = stash(docs.select("doc_id", "source", _size(tokens)))
     return _draws(number_occurrences(sized, "doc_id", ["source", "n_tokens"]), target, seed).drop("occurrence")

@@ -33,6 +33,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
 QUANTILES = {"bottom": 0.01, "first": 0.25, "median": 0.5, "third": 0.75, "top": 0.99}
+PRIOR_DOCUMENTS = 30
 # The name under which the number of words is sketched beside the signals.
 LENGTH = "_length"
 
@@ -79,7 +80,7 @@ SIGNALS = (
 
 
 def judge_quality(
-    docs: DataFrame, signals: Sequence[Signal] = SIGNALS, tolerance: float = 3.0, min_group_size: int = 30
+    docs: DataFrame, signals: Sequence[Signal] = SIGNALS, tolerance: float = 3.0, prior_documents: int = PRIOR_DOCUMENTS
 ) -> DataFrame:
     """The rows of ``measure_quality``, with the names of the ``outliers`` among their signals and ``kept``.
 
@@ -89,7 +90,7 @@ def judge_quality(
     an empty table stays empty. Other columns are ignored whatever their names.
     """
     measured = stash(measure_quality(docs))
-    ranges = stash(learn_ranges(measured, signals, min_group_size))
+    ranges = stash(learn_ranges(measured, signals, prior_documents))
     outliers = [F.when(signal.is_outside(F.col("ranges"), tolerance), signal.name) for signal in signals]
     return (
         lookup(measured, ranges, GROUP)
@@ -110,29 +111,28 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | is_repetitive)
 
 
-def learn_ranges(measured: DataFrame, signals: Sequence[Signal] = SIGNALS, min_group_size: int = 30) -> DataFrame:
+def learn_ranges(
+    measured: DataFrame, signals: Sequence[Signal] = SIGNALS, prior_documents: int = PRIOR_DOCUMENTS
+) -> DataFrame:
     """Per ``lang`` and ``source``, the map ``ranges`` from each signal's name, and ``LENGTH``, to what is usual.
 
     That is the ``median``, the ``first`` and ``third`` quartile, moved outwards by the sketch's error, and
     the ``spread`` between them. Where they coincide, as among many copies of one text, the spread is that
     of the outer percentiles; but not at zero, where the few documents with a value may all be junk.
 
-    A group with under ``min_group_size`` documents that pass the base rules takes the merged sketches
-    of its language, and if those are too few, of the whole corpus.
+    Only documents that pass the base rules count. Every group is joined by ``prior_documents`` that are typical
+    of its language, and every language by as many of the whole corpus. So a tiny group is judged like its
+    language and a large one by itself, with a gradual passage between the two.
     """
     ratios = [part for signal in signals for part in (F.lit(signal.name), signal.value())]
     values = F.create_map(*ratios, F.lit(LENGTH), F.col("n_words"))
     rows = measured.where("NOT base_failed").select(*GROUP, F.explode(values).alias("signal", "value"))
     sketches = stash(quantile_sketch.sketch(rows, [*GROUP, "signal"], "value"))
 
-    def quartiles(name: str, by: list[str], min_count: int) -> DataFrame:
-        found = quantile_sketch.quantiles(quantile_sketch.merge(sketches, by), by, QUANTILES)
-        return found.select(*by, F.when(F.col("count") >= min_count, F.struct(*QUANTILES)).alias(name))
-
-    levels = quartiles("of_group", [*GROUP, "signal"], min_group_size)
-    levels = lookup(levels, quartiles("of_language", ["lang", "signal"], min_group_size), ["lang", "signal"])
-    levels = lookup(levels, quartiles("of_corpus", ["signal"], 1), "signal")
-    usual = F.coalesce("of_group", "of_language", "of_corpus")
+    blended = quantile_sketch.merge(sketches, ["signal"])
+    for by in (["lang", "signal"], [*GROUP, "signal"]):
+        blended = quantile_sketch.with_prior(quantile_sketch.merge(sketches, by), by, blended, prior_documents)
+    levels, usual = quantile_sketch.quantiles(blended, [*GROUP, "signal"], QUANTILES), F.struct(*QUANTILES)
 
     error = quantile_sketch.RELATIVE_ERROR
     first, third = usual["first"] / (1 + error), usual["third"] / (1 - error)

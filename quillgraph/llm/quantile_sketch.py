@@ -13,11 +13,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillgraph.operators.joins import lookup
+
 RELATIVE_ERROR = 0.005
 GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 # Smaller values count as zero. From here to a billion, a sketch has about 3,500 buckets.
 SMALLEST_VALUE = 1e-6
 ZERO_BUCKET = math.floor(math.log(SMALLEST_VALUE, GROWTH))
+# A power of two, so that sums of counts stay exact in any order.
+PRIOR_STEP = 1 / 8
 
 
 def sketch(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -31,6 +35,19 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*by, "bucket").agg(F.sum("count").alias("count"))
 
 
+def with_prior(sketches: DataFrame, by: Sequence[str], priors: DataFrame, weight: int) -> DataFrame:
+    """Each group's sketch merged with that of its coarser group in ``priors``, scaled to ``weight`` values.
+
+    The scaled counts are rounded to ``PRIOR_STEP``, which bounds the rows that a group gains.
+    """
+    coarser = priors.drop("bucket", "count").columns
+    group = Window.partitionBy(*coarser)
+    so_far, total = F.sum("count").over(group.orderBy("bucket")), F.sum("count").over(group)
+    before, after = (F.round(count * (weight / PRIOR_STEP) / total) for count in (so_far - F.col("count"), so_far))
+    thinned = priors.withColumn("count", (after - before) * PRIOR_STEP).where("count > 0")
+    return merge(sketches.unionByName(lookup(sketches.select(*by).distinct(), thinned, coarser, "inner")), by)
+
+
 def quantiles(sketches: DataFrame, by: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
     """Per group, its ``count`` of values and a column for each ``name: share`` that is wanted."""
     group = Window.partitionBy(*by)
