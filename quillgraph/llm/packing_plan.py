@@ -7,11 +7,14 @@ pattern of lengths. Its size and cost depend on the capacity, and not on the num
 from __future__ import annotations
 
 import bisect
+import logging
 from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 # The linear program stops once it is provably within this share of its optimum.
 OPTIMALITY_GAP = 1e-4
 MAX_PIVOTS_PER_SIZE = 50
@@ -73,6 +76,8 @@ def _cheapest_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: i
         pivot_row = inverse[leaving] / direction[leaving]
         inverse -= np.outer(direction, pivot_row)
         inverse[leaving], basis[leaving] = pivot_row, entering
+    if (reached := (inverse @ demands).sum()) > lower_bound * (1 + OPTIMALITY_GAP):
+        log.warning("Planning ran out of pivots at %.1f sequences, where %.1f might do.", reached, lower_bound)
     return basis, (inverse @ demands).clip(min=0)
 
 

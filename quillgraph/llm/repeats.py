@@ -31,7 +31,7 @@ from quillgraph.llm.batches import BATCH_BYTES, Columns, Texts, map_batches, tex
 from quillgraph.llm.suffix_sort import suffix_ranks
 from quillgraph.operators.joins import lookup
 from quillgraph.plans.sizing import applied, width_for
-from quillgraph.plans.workspace import stash
+from quillgraph.plans.workspace import release, stash
 
 BUCKET_SEGMENTS = 8192
 SORT_BATCH_SEGMENTS = 1024
@@ -67,7 +67,9 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, bucket_segments: int
             partial(_cut_segments, windows=windows),
             "content binary, anchor int, doc_id bigint, checksum bigint, start int",
         )
-        earliest = stash(_earliest_windows(_bounded_buckets(segments, windows, bucket_segments), windows))
+        bucketed, stored = _bounded_buckets(segments, windows, bucket_segments)
+        earliest = stash(_earliest_windows(bucketed, windows))
+        release(*stored)
     return map_batches(
         texts.join(candidates, "doc_id", "left").join(earliest, "doc_id", "left"),
         partial(_without_repeats, windows=windows),
@@ -127,14 +129,14 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterat
             yield content, anchors - firsts, ids[rows], checksums[rows], firsts - texts.bounds[rows]
 
 
-def _bounded_buckets(segments: DataFrame, windows: Windows, bucket_segments: int) -> DataFrame:
-    """The distinct segments at their earliest places, each with a ``bucket`` of at most ``bucket_segments``.
+def _bounded_buckets(segments: DataFrame, windows: Windows, bucket_segments: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The distinct segments at their earliest places, in buckets of bounded size, and the tables that hold them.
 
     A segment's windows start within one band of ``reach`` distances before their anchor. Its bucket
     is a hash of the bytes that all windows of that band cover, so equal windows share it. A bucket
     that is too large gets narrower bands, which cover more bytes; at reach 1 it is a single string.
     """
-    reach, finished = windows.reach, []
+    reach, finished, stored = windows.reach, [], []
     while True:
         place = F.min(F.struct("doc_id", "checksum", "start")).alias("place")
         covered = f"substr(content, anchor % {reach} + 1, {windows.length - reach + 1})"
@@ -142,8 +144,9 @@ def _bounded_buckets(segments: DataFrame, windows: Windows, bucket_segments: int
         combined = segments.groupBy("content", "anchor").agg(place)
         distinct = stash(combined.selectExpr(bucket, "content", "anchor", "place.*"))
         oversized = stash(distinct.groupBy("bucket").count().where(F.col("count") > bucket_segments).select("bucket"))
+        stored += [distinct, oversized]
         if reach == 1 or oversized.isEmpty():
-            return reduce(DataFrame.union, finished, distinct)
+            return reduce(DataFrame.union, finished, distinct), stored
         finished.append(lookup(distinct, oversized, "bucket", "left_anti"))
         reach = max(1, reach // SPLIT_WAYS)
         segments = _split_segments(lookup(distinct, oversized, "bucket", "left_semi"), windows.length, reach)
