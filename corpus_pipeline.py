@@ -9,6 +9,7 @@ turns an empty table into an empty one.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from quillgraph.sources.store import Outputs
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the texts that are in none of them.
 
-    Null and empty texts, and all others without a letter, go too. A row with a null ``lang`` teaches
+    A text is in none if its best cosine is under 0.1, which a valid text of a few letters can be too.
+    Null and empty texts, and all others without a letter, always go. A row with a null ``lang`` teaches
     nothing but is judged like the rest, and no other null matters. Repeated rows stay or go together,
     and a tie between languages keeps the text. If no language can be learned, all rows stay.
     """
@@ -85,10 +87,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | os.PathLike | None = No
     """Apply the stages to the table ``documents``, writing each result as Parquet and reading it back.
 
     With ``out_dir`` the results stay there, and a run that was stopped goes on after its last
-    finished stage. Otherwise they last until the application ends.
+    finished stage, unless the input files have changed. Otherwise they last until the application ends.
     """
     outputs = Outputs(spark, out_dir or scratch_folder(spark, "pipeline"))
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    label = f"input-{_files_digest(docs)}"
     for name, stage in STAGES:
-        docs = outputs[name].read() if outputs[name].has() else outputs[name].write(stage(spark, docs, sf_dir))
+        docs = outputs[name].read_or_write(partial(stage, spark, docs, sf_dir), label)
     return docs
+
+
+def _files_digest(scan: DataFrame) -> str:
+    """A short text that changes with the path, size or time of any file that has rows. No column is read for it."""
+    files = scan.select(*[f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time")]).distinct()
+    return files.selectExpr("lower(hex(nvl(bit_xor(xxhash64(*)), 0)))").first()[0]
