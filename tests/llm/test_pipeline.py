@@ -30,7 +30,7 @@ def test_every_stage_takes_effect_and_a_second_run_repeats_none(spark, tmp_path)
     def ids(rows: list) -> set:
         return {row.doc_id for row in rows}
 
-    assert {200, -9, -8, -7, -6} <= ids(given) - ids(known) <= {200, -9, -8, -7, -6, -5, -2}
+    assert ids(given) - ids(known) == {200, -9, -8, -7, -6, -5, -2}
     assert ids(known) - ids(unique) == {201, 2**40, -3}
     assert len(unique) == len(ids(unique)) == len(masked)
     (changed,) = set(masked) - set(unique)
@@ -40,7 +40,13 @@ def test_every_stage_takes_effect_and_a_second_run_repeats_none(spark, tmp_path)
     assert max(sequence_lengths(layout)) <= 4096
 
     assert in_order(corpus_pipeline.run(spark, str(tmp_path), tmp_path / "out").collect()) == in_order(layout)
-    assert len(list(tmp_path.glob("out/*/*-full"))) == len(corpus_pipeline.STAGES)
+    assert len(list(tmp_path.glob("out/*/*"))) == len(corpus_pipeline.STAGES)
+
+
+def test_a_run_on_other_input_does_not_go_on_from_the_stages_of_the_last(spark, tmp_path):
+    for number in (1, 2):
+        documents(spark, [(number, prose(number, 50))]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+        assert corpus_pipeline.run(spark, str(tmp_path), tmp_path / "out").count() == number
 
 
 def test_the_later_stages_take_the_odd_rows_that_the_first_would_drop(spark):
