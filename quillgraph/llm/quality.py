@@ -120,9 +120,9 @@ def learn_ranges(
     the ``spread`` between them. Where they coincide, as among many copies of one text, the spread is that
     of the outer percentiles; but not at zero, where the few documents with a value may all be junk.
 
-    Only documents that pass the base rules count. Every group is joined by ``prior_documents`` that are typical
-    of its language, and every language by as many of the whole corpus. So a tiny group is judged like its
-    language and a large one by itself, with a gradual passage between the two.
+    Only documents that pass the base rules count. Every group is merged with the rest of its language, and
+    every language with the rest of the corpus, at the weight of ``prior_documents``. So a tiny group is judged
+    like its language and a large one by itself, with a gradual passage between the two.
     """
     ratios = [part for signal in signals for part in (F.lit(signal.name), signal.value())]
     values = F.create_map(*ratios, F.lit(LENGTH), F.col("n_words"))
@@ -131,7 +131,7 @@ def learn_ranges(
 
     blended = quantile_sketch.merge(sketches, ["signal"])
     for by in (["lang", "signal"], [*GROUP, "signal"]):
-        blended = quantile_sketch.with_prior(quantile_sketch.merge(sketches, by), by, blended, prior_documents)
+        blended = stash(quantile_sketch.with_prior(quantile_sketch.merge(sketches, by), by, blended, prior_documents))
     levels, usual = quantile_sketch.quantiles(blended, [*GROUP, "signal"], QUANTILES), F.struct(*QUANTILES)
 
     error = quantile_sketch.RELATIVE_ERROR

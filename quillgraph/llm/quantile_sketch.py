@@ -20,8 +20,6 @@ GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 # Smaller values count as zero. From here to a billion, a sketch has about 3,500 buckets.
 SMALLEST_VALUE = 1e-6
 ZERO_BUCKET = math.floor(math.log(SMALLEST_VALUE, GROWTH))
-# A power of two, so that sums of counts stay exact in any order.
-PRIOR_STEP = 1 / 8
 
 
 def sketch(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -35,23 +33,26 @@ def merge(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*by, "bucket").agg(F.sum("count").alias("count"))
 
 
-def with_prior(sketches: DataFrame, by: Sequence[str], priors: DataFrame, weight: int) -> DataFrame:
-    """Each group's sketch merged with that of its coarser group in ``priors``, scaled to ``weight`` values.
+def with_prior(sketches: DataFrame, by: Sequence[str], wider: DataFrame, weight: float) -> DataFrame:
+    """Each group's sketch merged with the rest of the ``wider`` one that it is part of, scaled down to ``weight``.
 
-    The scaled counts are rounded to ``PRIOR_STEP``, which bounds the rows that a group gains.
+    Only the rest counts as the prior, so that a tiny group cannot vouch for itself a second time.
     """
-    coarser = priors.drop("bucket", "count").columns
-    group = Window.partitionBy(*coarser)
-    so_far, total = F.sum("count").over(group.orderBy("bucket")), F.sum("count").over(group)
-    before, after = (F.round(count * (weight / PRIOR_STEP) / total) for count in (so_far - F.col("count"), so_far))
-    thinned = priors.withColumn("count", (after - before) * PRIOR_STEP).where("count > 0")
-    return merge(sketches.unionByName(lookup(sketches.select(*by).distinct(), thinned, coarser, "inner")), by)
+    outer = wider.drop("bucket", "count").columns
+    sizes = sketches.groupBy(*by).agg(F.sum("count").alias("own"))
+    totals = wider.groupBy(*outer).agg(F.sum("count").alias("total"))
+    scale = F.least(F.try_divide(F.lit(float(weight)), F.col("total") - F.col("own")), F.lit(1))
+    scales = lookup(sizes, totals, outer).select(*by, scale.alias("scale"))
+    own = lookup(sketches, scales, by).withColumn("count", F.expr("count * (1 - scale)"))
+    borrowed = lookup(scales, wider, outer).withColumn("count", F.expr("count * scale"))
+    # Decimals add up to the same in any order.
+    return merge(own.unionByName(borrowed).withColumn("count", F.col("count").cast("decimal(27, 9)")), by)
 
 
 def quantiles(sketches: DataFrame, by: Sequence[str], wanted: Mapping[str, float]) -> DataFrame:
     """Per group, its ``count`` of values and a column for each ``name: share`` that is wanted."""
     group = Window.partitionBy(*by)
-    reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
+    reached = F.sum("count").over(group.orderBy("bucket")).cast("double") / F.sum("count").over(group)
     middle = F.when(F.col("bucket") > ZERO_BUCKET, 2 * F.pow(GROWTH, "bucket") / (GROWTH + 1)).otherwise(0.0)
     found = [F.min(F.when(F.col("reached") >= share, middle)).alias(name) for name, share in wanted.items()]
     return sketches.withColumn("reached", reached).groupBy(*by).agg(F.sum("count").alias("count"), *found)

@@ -79,13 +79,15 @@ def test_verdicts_differ_from_those_by_exact_quantiles_only_next_to_a_fence(spar
     docs = [(doc_id, tuple(group), signals) for doc_id, text, *group in rows if (signals := signals_of(text or ""))]
 
     @cache
-    def values(group: tuple, name: str) -> list[float]:
-        own = [signals[name][0] / signals[name][1] for _, of_doc, signals in docs if of_doc[: len(group)] == group]
-        return 8 * own + (quantiles(group[:-1], name, tuple((np.arange(240) + 0.5) / 240)) if group else [])
+    def weights(group: tuple) -> np.ndarray:
+        is_own = np.array([of_doc[: len(group)] == group for _, of_doc, _ in docs])
+        rest = ~is_own * (weights(group[:-1]) if group else 0)
+        return is_own + rest * 30 / max(rest.sum(), 30)
 
     @cache
-    def quantiles(group: tuple, name: str, shares: tuple) -> list[float]:
-        return np.quantile(values(group, name), shares, method="inverted_cdf").tolist()
+    def quantiles(group: tuple, name: str, shares: tuple) -> np.ndarray:
+        values = [signals[name][0] / signals[name][1] for *_, signals in docs]
+        return np.quantile(values, shares, weights=weights(group), method="inverted_cdf")
 
     def is_kept(group: tuple, signals: dict, error: float) -> bool:
         relative_length = signals["length"][0] / quantiles(group, "length", (0.5,))[0]
