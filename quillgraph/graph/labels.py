@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillgraph.functions.text import set_digest
 from quillgraph.graph.links import laid_out
 from quillgraph.graph.model import ENDS, Graph, both_ways
+from quillgraph.operators.joins import lookup
+from quillgraph.operators.pairs import pairs_within
 from quillgraph.operators.ranking import heaviest
 from quillgraph.plans.workspace import pin, stash
 
@@ -22,14 +25,46 @@ def propagate_labels(graph: Graph, steps: int = 10, weight: Column | None = None
     """
     votes = F.count("*") if weight is None else F.sum(weight)
     ballots = stash(both_ways(graph.edges).groupBy(graph.key(*ENDS)).agg(votes.alias("votes")))
+    own = graph.vertices.select(graph.key("id", F.col("id").alias("community")))
+    return graph.annotate(_voted(graph, ballots, own, steps)).withColumn("community", F.coalesce("community", "id"))
+
+
+def propagate_labels_in_cliques(vertices: DataFrame, seats: DataFrame, steps: int = 10) -> DataFrame:
+    """``propagate_labels`` with one vote per neighbour, given stashed distinct rows of an ``id`` and its ``clique``.
+
+    The pairs of a large clique are not listed. Of the vertices that sit in exactly the same cliques, all but the
+    smallest take the same label in the first step and agree from then on, so they vote as one weighted vertex.
+    """
+    if steps < 1:
+        return vertices.withColumn("community", F.col("id"))
+
+    def with_smallest(rows: DataFrame, by: list[str], name: str) -> DataFrame:
+        return lookup(rows, rows.groupBy(by).agg(F.min("id").alias(name)), by)
+
+    classes = with_smallest(seats.groupBy("id").agg(set_digest("clique").alias("cliques")), ["cliques"], "first")
+    leads = stash(with_smallest(classes.withColumn("is_first", F.expr("id = first")), ["first", "is_first"], "lead"))
+    fused = leads.groupBy(F.col("lead").alias("id")).agg(F.count("*").alias("members"))
+    cliques = lookup(seats, fused, "id", "left_semi").groupBy("clique").agg(F.sort_array(F.collect_list("id")))
+    graph = Graph(fused, pairs_within(cliques.drop("clique").toDF("ids"), "ids", *ENDS))
+    links = graph.adjacency().union(fused.where("members > 1").select("id", "id"))
+    weighed = lookup(links, fused.withColumnRenamed("id", "src"), "src")
+    ballots = stash(weighed.selectExpr(*ENDS, "members - int(src = dst) AS votes"))
+    # In the first step every label has one vote, so the smallest wins.
+    first_labels = ballots.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("community"))
+    labels = lookup(leads, _voted(graph, ballots, first_labels, steps - 1).withColumnRenamed("id", "lead"), "lead")
+    labelled = vertices.join(labels.select("id", "community"), "id", "left")
+    return labelled.withColumn("community", F.coalesce("community", "id"))
+
+
+def _voted(graph: Graph, ballots: DataFrame, labels: DataFrame, steps: int) -> DataFrame:
+    """The ``community`` of each ``id`` that gets ``votes``, so many steps after it had the given ``labels``."""
     option = graph.key(F.col("dst").alias("id"), F.col("community"))
     voter = graph.key(F.col("id"))
     tally = F.sum("votes").alias("votes")
     winner = heaviest("community", "votes").alias("community")
-    labels = graph.vertices.select(graph.key("id", F.col("id").alias("community")))
     with laid_out(ballots, graph.by) as links:
         for step in range(1, steps + 1):
             labels = links.carry(labels).groupBy(option).agg(tally).groupBy(voter).agg(winner)
             if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
                 labels = pin(labels)
-    return graph.annotate(labels).withColumn("community", F.coalesce("community", "id"))
+    return labels

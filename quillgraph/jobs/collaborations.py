@@ -18,6 +18,7 @@ from quillgraph.operators.fuzzy import best_matches, without_similar
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
 from quillgraph.operators.ranking import number_rows, with_unique_ids
+from quillgraph.plans.concurrency import side_by_side
 from quillgraph.plans.workspace import release, stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
@@ -107,8 +108,11 @@ def build_network(listings: DataFrame, data: Data, out: Outputs, outsider: str)
     release(mentions, of_owners, outsiders)
 
     vertices = numbered.selectExpr("id", "name AS author_name", "job_title")
-    audit.require_unique(vertices, "author_name")
-    audit.require_empty(edges.where("src IS NULL OR dst IS NULL"), "Some edge ends are no vertices")
+    side_by_side(
+        spark,
+        lambda: audit.require_unique(vertices, "author_name"),
+        lambda: audit.require_empty(edges.where("src IS NULL OR dst IS NULL"), "Some edge ends are no vertices"),
+    )
     files = {"vertices": by_author(vertices, "author_name", "job_title"), "edges": edges.drop("origin")}
     out.write(csv={name: with_stored_end_names(rows) for name, rows in files.items()})
     return Graph(vertices, edges)

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from quillgraph.functions.keywords import KEYWORD_SEPARATOR, keyword_list, keyword_set
 from quillgraph.functions.text import NO_KEYWORDS, cross_source_key, digest, whole_number
-from quillgraph.graph.labels import propagate_labels
+from quillgraph.graph.labels import propagate_labels_in_cliques
 from quillgraph.graph.model import ENDS, Graph
 from quillgraph.jobs.common import last_job_title, staff_names
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
 from quillgraph.operators.ranking import number_rows, top_per_group
 from quillgraph.operators.set_similarity import count_shared, jaccard_pairs
+from quillgraph.plans.evaluation import once
 from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
@@ -75,9 +76,13 @@ def repository_topic_communities(
     spark: SparkSession, data: Data, steps: int = 10, separator: str = KEYWORD_SEPARATOR
 ) -> DataFrame:
     """Group the repository's keywords into topics by label propagation, each named by a keyword."""
-    network = keyword_network(read_table(spark, data, "repository_records"), separator)
-    labelled = propagate_labels(network, steps).withColumnRenamed("community", "label")
-    names = network.vertices.select("id", "keyword").toDF("label", "community")
+    records = read_table(spark, data, "repository_records")
+    vertices = keyword_network(records, separator).vertices
+    sets = records.select(keyword_set("keywords", separator).alias("keywords")).distinct()
+    seats = sets.withColumn("clique", once(digest("keywords"))).withColumn("keyword", F.explode("keywords"))
+    seats = stash(lookup(seats, vertices, "keyword").select("id", "clique"))
+    labelled = propagate_labels_in_cliques(vertices, seats, steps).withColumnRenamed("community", "label")
+    names = vertices.select("id", "keyword").toDF("label", "community")
     communities = labelled.groupBy("label").agg(F.count("*").alias("community_size")).join(names, "label")
     return lookup(labelled, communities, "label").select("keyword", "papers", "community", "community_size")
 
