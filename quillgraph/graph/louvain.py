@@ -68,7 +68,7 @@ def louvain(
     else:
         state = state.join(graph.vertices.select(name, "id", F.xxhash64(start).alias("label")), ["graph", "id"])
     with sized_to(ties.sparkSession, 2 * size):
-        state = stash(state.selectExpr(*VERTEX, "strength", "label", "0 AS moves", "0 AS sweep"))
+        state = state.selectExpr(*VERTEX, "strength", "label", "0 AS moves", "0 AS sweep")
         assigned = _partition(shares.drop("graph").union(state.select(*VERTEX, "id", F.lit(0.0))), state)
     release(ties)
 
@@ -103,8 +103,9 @@ def _partition(level: DataFrame, state: DataFrame) -> DataFrame:
         level, (count,) = observed(stash, _described(level, state), "count(*)")
         release(*superseded)
         with laid_out(level, ["trial"], count=count) as links:
+            state = links.rows.where("id = dst").selectExpr(*VERTEX, "dst_strength AS strength", "start.*")
             choices, census = _sweep(links, state)
-            superseded = [level, state]
+            superseded = [level]
             if not census.active and not census.joining:
                 assigned = stash(_unfolded(choices, fusions))
                 release(*superseded, *fusions)
@@ -117,14 +118,15 @@ def _described(level: DataFrame, state: DataFrame) -> DataFrame:
     """The links with the strength of ``dst``, and their ``bond`` if ``dst`` would gain by following ``src``.
 
     Only the weaker follows the stronger, and a hash decides among those of like strength. So nobody
-    follows in a circle, and no line of followers is long.
+    follows in a circle, and no line of followers is long. A vertex's own link holds its state at the ``start``.
     """
     rank = "floor(log2(strength)) + xxhash64(id, trial, sweep) / 2e19 AS rank"
-    ends = Graph(state, level, ("trial",)).at_ends(level, state.selectExpr(*VERTEX, "strength", rank))
+    described = state.selectExpr(*VERTEX, "strength", rank, "struct(label, moves, sweep) AS start")
+    ends = Graph(state, level, ("trial",)).at_ends(level, described)
     affinity = "weight - src_strength * dst_strength"
     # Of equal bonds the one to the highest rank wins, so that a clique becomes one part at once.
     bond = f"if(src_rank > dst_rank AND {affinity} >= 0, ({affinity}) * (1 + src_rank * 1e-6), NULL) AS bond"
-    return ends.selectExpr("trial", *ENDS, "weight", "dst_strength", bond)
+    return ends.selectExpr("trial", *ENDS, "weight", "dst_strength", bond, "if(src = dst, dst_start, NULL) AS start")
 
 
 def _sweep(links: Links, state: DataFrame) -> tuple[DataFrame, Census]:
@@ -157,7 +159,9 @@ def _choices(links: Links, state: DataFrame) -> DataFrame:
     height = "(xxhash64({}, trial, sweep div 2) ^ -(sweep % 2))".format
     # Of offers that differ only by rounding, the one that lies furthest in this sweep's direction wins.
     preference = f"appeal + dst_strength * {height('label')} * 1e-30"
-    best = options.groupBy("trial", F.expr("dst AS id"), F.expr("dst_strength AS strength"), "sweep").agg(
+    best = options.groupBy("trial", F.expr("dst AS id")).agg(
+        F.expr("max(dst_strength) AS strength"),
+        F.expr("max(sweep) AS sweep"),
         F.expr("max(if(is_own, label, NULL)) AS label"),
         F.expr("max(if(is_own, partner, NULL)) AS partner"),
         F.expr("max(if(is_own, appeal, NULL)) AS own_appeal"),
@@ -194,13 +198,11 @@ def _refined(choices: DataFrame, vertices: int) -> DataFrame:
 
 def _contracted(level: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The next level and its state. A part goes where its leader was about to go."""
-    state = stash(
-        parts.groupBy("trial", F.expr("part AS id")).agg(
-            F.expr("sum(strength) AS strength"),
-            F.expr("max(if(id = part, next_label, NULL)) AS label"),
-            F.expr("max(moves) AS moves"),
-            F.expr("max(sweep) AS sweep"),
-        )
+    state = parts.groupBy("trial", F.expr("part AS id")).agg(
+        F.expr("sum(strength) AS strength"),
+        F.expr("max(if(id = part, next_label, NULL)) AS label"),
+        F.expr("max(moves) AS moves"),
+        F.expr("max(sweep) AS sweep"),
     )
     labelled = Graph(parts, level, ("trial",)).triplets("part")
     between = labelled.groupBy("trial", *[F.col(f"{end}_part").alias(end) for end in ENDS])
