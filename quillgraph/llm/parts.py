@@ -7,8 +7,9 @@ folder. However many parts there are, each row is shuffled and stored once, and
 from __future__ import annotations
 
 import copy
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 
 import pyarrow as pa
@@ -16,11 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillgraph.llm.batches import Columns, map_batches
+from quillgraph.plans.concurrency import side_by_side
 from quillgraph.plans.sizing import applied
 from quillgraph.plans.workspace import release, stash
 
 # So many parts stream past in one task, which bounds the work that is lost with an executor.
 PARTS_PER_TASK = 64
+# Each task is a branch of a plan, so a large cluster is filled by many jobs of this size at once.
+TASKS_PER_JOB = 64
 # Spark would otherwise merge the single partitions of a union into one.
 SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": "false"}
 
@@ -68,15 +72,19 @@ def stream_past(
                 break
         return search(pa.concat_batches(_unpacked(first, "held")), _unpacked(chain(first, batches), "passing"))
 
+    def job(tasks: list[tuple]) -> DataFrame:
+        return stash(map_batches(reduce(DataFrame.union, [task(*one) for one in tasks]), run, schema))
+
     tasks = [
         (part, others)
         for part in held.sizes
         for others in _cut([other for other in passing.sizes if meet(part, other)], PARTS_PER_TASK)
     ]
+    jobs_at_once = math.ceil(2 * spark.sparkContext.defaultParallelism / TASKS_PER_JOB)
     found = [spark.createDataFrame([], schema).limit(0)]
     with applied(spark, SEPARATE_TASKS):
-        for wave in _cut(tasks, 4 * spark.sparkContext.defaultParallelism):
-            found.append(stash(map_batches(reduce(DataFrame.union, [task(*one) for one in wave]), run, schema)))
+        for wave in _cut(_cut(tasks, TASKS_PER_JOB), jobs_at_once):
+            found += side_by_side(spark, *[partial(job, some) for some in wave])
     return reduce(DataFrame.union, found)
 
 
