@@ -62,7 +62,31 @@ def prefix_trie(
     and a repeated row is one more turn. Rows with a null ``conv_id`` belong to no conversation and are left out.
     Without conversations there is not even a root. Other columns are ignored whatever their names.
     """
-    lined_up = _lined_up(turns, also, F.length("text") if tokens is None else tokens, shard_turns)
+    digested = digested_turns(turns, tokens)
+    trie = trie_of_digests(digested, also, shard_turns)
+    release(digested)
+    return trie
+
+
+def digested_turns(turns: DataFrame, tokens: Column | None = None) -> DataFrame:
+    """The stored ``conv_id``, ``turn`` and ``n_tokens`` of each row, with a ``digest`` in place of role and text.
+
+    Only turns that tie need their text in order to be sorted, and keep it as ``tie_break``.
+    """
+    said = F.struct(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")])
+    size = (F.length("text") if tokens is None else tokens).cast("bigint").alias("n_tokens")
+    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", said.alias("said"), size)
+    tied = stash(rows.groupBy("conv_id", "turn").count().where("count > 1"))
+    rows = rows.withColumn("count", F.lit(1)) if tied.isEmpty() else lookup(rows, tied, ["conv_id", "turn"])
+    tie_break = F.when(F.col("count") > 1, F.col("said")).alias("tie_break")
+    digested = stash(rows.select("conv_id", "turn", tie_break, digest("said").alias("digest"), "n_tokens"))
+    release(tied)
+    return digested
+
+
+def trie_of_digests(digested: DataFrame, also: DataFrame | None = None, shard_turns: int = SHARD_TURNS) -> PrefixTrie:
+    """``prefix_trie`` from ``digested_turns``, so that conversations can be cut or joined without moving a text."""
+    lined_up = _lined_up(digested, also, shard_turns)
     shards = lookup(lined_up, _cut_prefixes(lined_up), ["shard", "conv_id"]).groupBy("shard")
     local = stash(shards.applyInArrow(_shard_nodes, from_arrow_schema(SHARD_NODES)))
     release(lined_up)
@@ -108,20 +132,12 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
     return found.select(*trie.nodes.columns, "ends_sha256")
 
 
-def _lined_up(turns: DataFrame, also: DataFrame | None, tokens: Column, shard_turns: int) -> DataFrame:
+def _lined_up(digested: DataFrame, also: DataFrame | None, shard_turns: int) -> DataFrame:
     """Each turn's ``shard``, ``depth`` and hash. A conversation opens with a turn of depth 0 that all share."""
     conv_id = F.col("conv_id").cast("bigint")
-    said = F.struct(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")])
-    rows = turns.select(conv_id, "turn", said.alias("said"), tokens.cast("bigint").alias("n_tokens"))
-    # Only turns that tie need their text to be sorted. All others travel as a digest.
-    tied = stash(rows.groupBy("conv_id", "turn").count().where("count > 1"))
-    rows = rows.withColumn("count", F.lit(1)) if tied.isEmpty() else lookup(rows, tied, ["conv_id", "turn"])
-    tie_break = F.when(F.col("count") > 1, F.col("said")).alias("tie_break")
-    digested = stash(rows.select("conv_id", "turn", tie_break, digest("said").alias("digest"), "n_tokens"))
-    ids = digested.select("conv_id") if also is None else digested.select("conv_id").union(also.select(conv_id))
+    ids = digested.select(conv_id) if also is None else digested.select(conv_id).union(also.select(conv_id))
     opened = digested.unionByName(ids.distinct(), True).dropna(subset="conv_id")
     numbered = number_rows(opened, ["conv_id", F.col("digest").isNotNull(), "turn", "tie_break"], "number")
-    release(tied, digested)
     spans = numbered.groupBy("conv_id").agg(F.min("number").alias("first"), F.max("number").alias("last"))
     return stash(
         lookup(numbered, spans, "conv_id").selectExpr(
