@@ -203,7 +203,7 @@ class PathSearch:
     def _step_back(self) -> Step:
         """One hop inwards. A row that is due sends its demand per path, and leaves its credit under a null convoy."""
         is_due = f"role = {FRONT}"
-        sent = self._each("if(paths{lane} > 0, beyond{lane} + if(wait <= 0, demand, 0) / paths{lane}, 0)")
+        sent = self._each("if(wait <= 0, if(paths{lane} > 0, beyond{lane} + demand / paths{lane}, 0), beyond{lane})")
         dependency = " + ".join(self._each("paths{lane} * beyond{lane}"))
         # What is not watched has no further use once it has been sent.
         is_spent = f"kind = {SETTLE} OR (kind = {KEEP} AND {is_due} AND NOT is_watched)"
