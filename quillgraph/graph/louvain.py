@@ -157,8 +157,10 @@ def _choices(links: Links, state: DataFrame) -> DataFrame:
         "*", "pull - dst_strength * volume - nvl(inner_worth, 0) AS appeal", "moves IS NOT NULL AS is_own"
     )
     height = "(xxhash64({}, trial, sweep div 2) ^ -(sweep % 2))".format
-    # Of offers that differ only by rounding, the one that lies furthest in this sweep's direction wins.
-    preference = f"appeal + dst_strength * {height('label')} * 1e-30"
+    # Of offers that differ only by rounding, the one that lies furthest in this sweep's direction wins. In the first
+    # sweep that may halve or double an offer, or else all trials would follow the heaviest links into the same trap.
+    lean = f"({height('label')} / 9e18)"
+    preference = f"if(sweep = 0, appeal * pow(2, {lean}), appeal + dst_strength * {lean} * 1e-11)"
     best = options.groupBy("trial", F.expr("dst AS id")).agg(
         F.expr("max(dst_strength) AS strength"),
         F.expr("max(sweep) AS sweep"),
