@@ -3,7 +3,8 @@
 In a uniform shuffle, the numbers of rows that go from each partition to each shard follow a
 multivariate hypergeometric distribution. This communication matrix is drawn first, from the sizes
 alone. Each partition then permutes its rows and cuts them as its row of the matrix says, the pieces
-are exchanged, and each shard permutes what it got. No global sort is needed.
+are exchanged, and each shard permutes what it got. No global sort is needed. The first permutation
+is carried out on the keys alone, so the texts cross the network once, in the exchange.
 """
 
 from __future__ import annotations
@@ -44,7 +45,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, key: Sequen
     rows = number_occurrences(keyed, "key", [content_hash("row")]).select(
         "row",
         F.pmod(partition, width).cast("int").alias("partition"),
-        first_order.alias("first_order"),
+        # For one occurrence the hash is one-to-one on keys, so no two rows tie.
+        F.struct(first_order.alias("hash"), "occurrence").alias("first_order"),
         # A shard is too large for one task. Its rows pick random lanes, which are permuted one by one.
         F.pmod(lane, math.ceil(width / shards)).alias("lane"),
         second_order.alias("second_order"),
@@ -52,12 +54,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, key: Sequen
     sizes = dict(rows.groupBy("partition").count().collect())
     matrix = communication_matrix([sizes.get(number, 0) for number in range(width)], shards, seed)
 
-    place = F.row_number().over(Window.partitionBy("partition").orderBy("first_order"))
-    addressed = (
-        rows.withColumn("place", place)
-        .join(F.broadcast(_cut_points(docs.sparkSession, matrix)), "partition")
-        .withColumn("shard", F.size(F.filter("cuts", lambda cut: cut < F.col("place"))))
-    )
+    own_piece = F.get(F.filter("pieces", lambda piece: piece["last"] >= F.col("first_order")), 0)
+    addressed = rows.join(F.broadcast(_pieces(rows, matrix)), "partition").withColumn("shard", own_piece["shard"])
     place_in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("second_order")) - 1
     return (
         addressed.withColumn("place", place_in_lane)
@@ -105,6 +103,20 @@ def _cut_points(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.posexplode(cuts).alias("partition", "cuts"))
 
 
+def _pieces(rows: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """Per partition, its ``pieces`` in order, each with its ``shard`` and where its ``last`` row is in the permutation.
+
+    That is one entry for each cell of the matrix at most. Only the key columns are read for this.
+    """
+    place = F.row_number().over(Window.partitionBy("partition").orderBy("first_order"))
+    placed = rows.select("partition", F.col("first_order").alias("last"), place.cast("bigint").alias("place"))
+    # Empty pieces repeat the cut before them, so the first cut at a place is that of the piece which ends there.
+    shard = F.expr("int(array_position(cuts, place)) - 1")
+    ends = placed.join(F.broadcast(_cut_points(rows.sparkSession, matrix)), "partition").withColumn("shard", shard)
+    pieces = F.sort_array(F.collect_list(F.struct("last", "shard"))).alias("pieces")
+    return stash(ends.where("shard >= 0").groupBy("partition").agg(pieces))
+
+
 def _lane_starts(addressed: DataFrame) -> DataFrame:
     """The first slot of each lane. Only the key columns are read for this."""
     so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("lane"))

@@ -29,6 +29,11 @@ def test_the_sample_arrives_whole_without_python_workers(spark, sample):
     assert not re.search("Python|Arrow|RDD", final_plan(result))
 
 
+def test_the_texts_are_exchanged_once(spark, sample):
+    sharded = sharding.shuffle_into_shards(spark.read.parquet(f"{sample}/documents.parquet"), 8)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(sharded)) == ["shard"]
+
+
 @pytest.mark.parametrize("shards", [3, 20])
 def test_odd_rows_each_get_a_slot(spark, shards):
     table = with_clashing_columns(documents(spark, odd_rows()))
