@@ -13,7 +13,7 @@ from quillgraph.operators import audit
 from quillgraph.operators.aliases import NameCleaner
 from quillgraph.operators.joins import lookup
 from quillgraph.operators.pairs import pairs_within
-from quillgraph.plans.workspace import stash
+from quillgraph.plans.workspace import releasing, stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
 from quillgraph.sources.store import KeyedTable, Outputs, add_up
@@ -78,9 +78,10 @@ def collaboration_edges_incremental(
 class CoauthorEdges:
     """Stored co-author edges, and the teams of the papers behind them.
 
-    The teams tell what a paper has already added to each pair, so a delivery costs only the pairs
-    of its own papers, and delivering a paper again adds nothing. A delivery's teams are stored
-    first. If a run stops before the edges follow, the next merge makes up for that.
+    The teams tell what a paper has already added to each pair, so delivering a paper again adds
+    nothing. A delivery pairs only the names on its own new or changed teams, however many others are
+    stored under the same stock title. Its teams are stored first. If a run stops before the edges
+    follow, the next merge makes up for that.
     """
 
     def __init__(self, out: Outputs, cleaner: NameCleaner):
@@ -101,7 +102,8 @@ class CoauthorEdges:
             if not self.has(version.label):
                 new = self._spark.read.schema(TEAMS_SCHEMA).parquet(version.path)
                 known = self._teams.read_all(TEAMS_SCHEMA, before=version)
-                self._edges.upsert(_gains(known, new), version.label)
+                with releasing(self._spark):
+                    self._edges.upsert(_gains(known, new), version.label)
 
     def read(self) -> DataFrame:
         """The current ``papers`` and ``citations`` of every pair."""
@@ -135,8 +137,11 @@ def _content_digest(rows: DataFrame) -> Column:
 
 def _gains(known: DataFrame, new: DataFrame) -> DataFrame:
     """The papers and citations that the ``new`` teams add to each pair, beyond the ``known`` ones."""
-    touched = lookup(known, new.select("paper").distinct(), "paper", "left_semi")
-    both = touched.withColumn("counted", F.col("citations")).unionByName(new, allowMissingColumns=True)
+    earlier = stash(_cut_down(known, new))
+    # A team whose names have already been counted together, with as many citations, can add nothing.
+    counted = earlier.groupBy("paper", "names").agg(F.max("citations").alias("counted"))
+    changed = stash(lookup(new, counted, ["paper", "names"]).where("nvl(citations > counted, true)").drop("counted"))
+    both = _cut_down(earlier, changed).withColumn("counted", F.col("citations")).unionByName(changed, True)
     return (
         pairs_within(both, "names", *PAIR)
         .groupBy(*PAIR, "paper")
@@ -147,6 +152,15 @@ def _gains(known: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _cut_down(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``known`` teams with just those names that a ``new`` team of the same paper has, if they are two or more."""
+    name = F.explode("names").alias("name")
+    touched = lookup(known, new.select("paper").distinct(), "paper", "left_semi")
+    members = touched.withColumn("list_key", digest("names")).select("paper", "list_key", "citations", name)
+    named_again = lookup(members, new.select("paper", name).distinct(), ["paper", "name"], "left_semi")
+    return teams(named_again).where(F.size("names") > 1)
+
+
 def _merge_visits(visits: GroupedData) -> DataFrame:
     return visits.agg(
         F.max(F.struct("scraped_at", "citations"))["citations"].alias("citations"),

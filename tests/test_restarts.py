@@ -19,7 +19,7 @@ from quillgraph.sources.store import Outputs, VersionedFolder
 from quillgraph.streaming import crawl
 from tests.brute.exports import listing_rows
 from tests.brute.jobs import EXPECTED
-from tests.support import arrow_table, assert_same_rows, run_sql, table_rows, tuples, write_tables
+from tests.support import arrow_table, assert_same_rows, run_sql, shuffled_bytes, table_rows, tuples, write_tables
 
 
 def expected_rows(name: str, data: str) -> list[tuple]:
@@ -64,6 +64,28 @@ def test_edges_catch_up_with_their_teams_and_ignore_a_repeated_delivery(spark, a
     assert_same_rows(stored.read(), [row[:4] for row in expected])
 
 
+def test_a_delivery_pairs_neither_the_history_of_a_stock_title_nor_an_unchanged_team(spark, small, tmp_path):
+    def editorials(teams: range, citations: int):
+        names = "array_join(transform(sequence(1, 20), place -> concat('Member ', place, ' Of ', id)), ', ')"
+        columns = "'Editorial' AS title", f"{names} AS author_list", f"'{citations}' AS citation_count"
+        return spark.range(teams.start, teams.stop).selectExpr(*columns)
+
+    def cost(listings, delivery: str) -> int:
+        before = shuffled_bytes(spark)
+        stored.merge(listings, delivery)
+        return shuffled_bytes(spark) - before
+
+    costs = []
+    for history in (20, 2000):
+        stored = deliveries.CoauthorEdges(Outputs(spark, tmp_path / str(history)), name_cleaner(spark, small))
+        first = cost(editorials(range(history), 1), "first")
+        costs.append(cost(editorials(range(-10, 10), 3), "second"))
+        counts = stored.read().groupBy("papers", "citations").count()
+        assert_same_rows(counts, [(1, 1, 190 * (history - 10)), (1, 3, 190 * 20)])
+    assert costs[1] < 1.2 * costs[0]
+    assert cost(editorials(range(2000), 1), "first-again") < first / 2
+
+
 def test_a_changed_delivery_of_equal_size_is_merged_and_the_same_one_is_not(spark, tmp_path):
     def run(title: str) -> tuple[int, int, int]:
         listing = ("Ada", title, "Ada, Ben", None, "2", "2020", datetime(2021, 11, 1), date(2021, 11, 2))
