@@ -5,6 +5,9 @@ distance, each in a column of its own, its *lane*, so that they share the cost o
 (Then et al., 2014). Distances are taken in *buckets* of a few hops, each of them one Spark job. A link
 may stand for a whole chain. What is sent along it waits until its distance comes up, and distances at
 which nothing arrives are skipped (Dial, 1969), so the length of a link costs nothing.
+
+Few of a vertex's links lead back towards a source. On the way out, each row therefore gathers a *signature*
+of the vertices that sent to it, one hashed bit for each, and on the way back it answers only those.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgraph.graph.links import laid_out
-from quillgraph.graph.model import Graph, both_ways
+from quillgraph.graph.model import ENDS, Graph, both_ways
 from quillgraph.operators.joins import lookup
 from quillgraph.plans import sizing
 from quillgraph.plans.evaluation import ending_a_stage
@@ -48,10 +51,14 @@ class Bucket(NamedTuple):
 
 
 class Step(NamedTuple):
-    """A hop: a row's ``role`` and ``prepared`` columns, its ``arrival`` by a link, the ``sums`` and what survives."""
+    """A hop: a row's ``role`` and ``prepared`` columns, the links that it ``takes``, and its ``arrival`` by them.
+
+    What arrives at one place is reduced to ``sums``, which make a row if it ``survives``.
+    """
 
     role: Column
     prepared: dict[str, Column]
+    takes: Column
     arrival: list[Column]
     sums: list[Column]
     survives: Column
@@ -89,7 +96,7 @@ class PathSearch:
         self.rows = 0
         starts = self._convoys.select(*graph.key("convoy"), F.posexplode("sources").alias("lane", "id"))
         paths = self._each("double(lane = {lane}) AS paths{lane}")
-        starts = starts.withColumn("hops", F.lit(0)).selectExpr(*self._key, *paths)
+        starts = starts.withColumn("hops", F.lit(0)).selectExpr(*self._key, *paths, "0L AS senders")
         # A row has the number of shortest paths in each lane, or 0 if that source is at another distance.
         self._buckets = [Bucket(0, 0, starts), *(self._walk_out(starts) if self._count else ())]
 
@@ -115,7 +122,7 @@ class PathSearch:
         """
         beyond = self._each("beyond{lane}")
         nothing = dict.fromkeys([*beyond, "credit"], F.lit(0.0))
-        values = [*self._each("paths{lane}"), *beyond, "demand", "credit"]
+        values = [*self._each("paths{lane}"), *beyond, "demand", "credit", "senders"]
         # A row that has been sent has added its own demand to what lies beyond it.
         without_own = self._each("if(paths{lane} > 0, beyond{lane} - demand / paths{lane}, 0)")
         unsent = dict(zip(beyond, map(F.expr, without_own)))
@@ -129,7 +136,7 @@ class PathSearch:
             if onward is not None:
                 in_lane = self._each("if(lane = {lane}, per_path, 0)")
                 added = onward.where(F.col("hops").between(nearest, farthest))
-                state = state.union(added.selectExpr(*self._key, *self._each("0D"), *in_lane, "0D", "0D"))
+                state = state.union(added.selectExpr(*self._key, *self._each("0D"), *in_lane, "0D", "0D", "0L"))
             # The nearest rows are sent on in the next bucket, where their receivers are.
             steps = farthest - nearest + (2 if nearest == self._buckets[1].nearest else 1)
             state = state.withColumn("wait", F.expr(f"{farthest + 1} - hops"))
@@ -182,21 +189,24 @@ class PathSearch:
         place = self._graph.key("convoy", "id")
         known = ends.groupBy(place).agg(*map(F.expr, self._each("max(paths{lane}) AS known{lane}")))
         unsettled = self._each("if(known{lane} > 0, 0, paths{lane}) AS paths{lane}")
-        waiting = lookup(rows.where(f"hops > {now}"), known, place).selectExpr(*self._key, *unsettled)
+        waiting = lookup(rows.where(f"hops > {now}"), known, place).selectExpr(*self._key, *unsettled, "senders")
         settling = rows.where(f"hops IN ({now - 1}, {now})").union(ends.where(f"hops < {now - 1}"))
-        return settling, waiting.where(self._any("paths{lane} > 0"))
+        return settling.withColumn("senders", F.expr("0L")), waiting.where(self._any("paths{lane} > 0"))
 
     def _step_out(self) -> Step:
         """One hop outwards. Where a lane is settled, a huge negative number swallows whatever arrives."""
+        paths = self._each("greatest(sum(paths{lane} * factor), 0) AS paths{lane}")
         return Step(
             role=F.expr(f"if(wait > 0, {WAITING}, least(-wait, {OLD}))"),
             prepared={},
+            # A row without senders is stored already, and is kept only as long as it may settle its vertex.
+            takes=F.expr(f"kind != {KEEP} OR senders != 0 OR role = {FRONT} OR is_watched"),
             arrival=[
                 F.col("convoy"),
                 F.expr(f"if(kind = {SETTLE}, hops - wait + 1, hops + length) AS hops"),
                 F.expr(f"if(kind = {SETTLE}, 0, wait + length - 1) AS wait"),
             ],
-            sums=[*map(F.expr, self._each("greatest(sum(paths{lane} * factor), 0) AS paths{lane}"))],
+            sums=[*map(F.expr, [*paths, f"nvl(bit_or(if(kind = {KEEP}, senders, src_bit)), 0) AS senders"])],
             survives=self._any("paths{lane} > 0"),
         )
 
@@ -212,10 +222,12 @@ class PathSearch:
             *self._each("nvl(sum(beyond{lane}), 0) AS beyond{lane}"),
             "nvl(sum(demand * keeps), 0) AS demand",
             f"nvl(sum(if(kind = {SETTLE}, dependency, credit)), 0) AS credit",
+            f"nvl(bit_or(if(kind = {KEEP}, senders, 0)), 0) AS senders",
         ]
         return Step(
             role=F.expr(f"if(wait <= 0, {FRONT}, {WAITING})"),
             prepared={"dependency": F.expr(dependency), **dict(zip(self._each("beyond{lane}"), map(F.expr, sent)))},
+            takes=F.expr("senders & dst_bit = dst_bit"),
             arrival=[
                 F.expr(f"if({is_spent}, NULL, convoy) AS convoy"),
                 F.expr(f"if({is_spent}, 0, hops - length) AS hops"),
@@ -233,7 +245,8 @@ class PathSearch:
         state = state.fillna(0.0, [name for name, kind in state.dtypes if kind == "double"])
         with sizing.applied(state.sparkSession, STEP_SETTINGS), self._carrier(state) as (state, carry):
             for _ in range(times):
-                state = carry(state.withColumns(prepared)).groupBy(receiver).agg(*step.sums).where(survives)
+                sent = carry(state.withColumns(prepared)).where(step.takes)
+                state = sent.groupBy(receiver).agg(*step.sums).where(survives)
             self._stored.append(stash(state.drop("task")))
         return self._stored[-1].select(*self._key, "wait", *state.columns[len(receiver) :])
 
@@ -246,7 +259,8 @@ class PathSearch:
         """
         spark, by = state.sparkSession, self._graph.key("role")
         factors = f"if(kind = {SETTLE}, -1e308D, 1D) AS factor", f"if(kind = {KEEP}, 1D, 0D) AS keeps"
-        links = self._links.selectExpr("*", *factors)
+        bits = [f"if(kind = {SEND}, shiftleft(1L, hash({end})), 0) AS {end}_bit" for end in ENDS]
+        links = self._links.selectExpr("*", *factors, *bits)
         if self._link_count > MAX_BROADCAST_LINKS or self._count < sizing.full_width(spark):
             with laid_out(links, by, states_per_vertex=self._count) as layout:
                 yield state.withColumn("task", F.lit(0)), layout.carry
