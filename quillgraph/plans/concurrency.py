@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,10 +17,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of ``steps``, run together so that each fills the cores that the others leave idle.
 
     All steps run to their end; then the first failure, if any, is raised. They belong to the caller's
-    job group. Graph loops change their session's settings, so each needs a ``separate_session``.
+    job group and ``releasing`` block. Graph loops change their session's settings, so each needs a
+    ``separate_session``.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
 
 

@@ -98,7 +98,7 @@ def release(*stashed: DataFrame) -> None:
 
 @contextmanager
 def releasing(spark: SparkSession) -> Iterator[None]:
-    """At the end of a ``with`` block, remove all tables that this thread has stashed in it."""
+    """At the end of a ``with`` block, remove all tables that were stashed in it, also by steps run side by side."""
     folders = []
     outer = _short_lived.set(folders)
     try:
