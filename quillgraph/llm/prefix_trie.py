@@ -73,9 +73,8 @@ def digested_turns(turns: DataFrame, tokens: Column | None = None) -> DataFrame:
 
     Only turns that tie need their text in order to be sorted, and keep it as ``tie_break``.
     """
-    said = F.struct(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")])
     size = (F.length("text") if tokens is None else tokens).cast("bigint").alias("n_tokens")
-    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", said.alias("said"), size)
+    rows = turns.select(F.col("conv_id").cast("bigint"), "turn", _said(), size)
     tied = stash(rows.groupBy("conv_id", "turn").count().where("count > 1"))
     rows = rows.withColumn("count", F.lit(1)) if tied.isEmpty() else lookup(rows, tied, ["conv_id", "turn"])
     tie_break = F.when(F.col("count") > 1, F.col("said")).alias("tie_break")
@@ -132,6 +131,25 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
     return found.select(*trie.nodes.columns, "ends_sha256")
 
 
+def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """Some or all ``nodes`` of the trie of ``turns``, with the whole ``role`` and ``text`` of their last turn.
+
+    Both are null for the root only. A text is combined with its copies before the shuffle, however common it is.
+    """
+    digested = digested_turns(turns)
+    placed = number_rows(digested.dropna(subset="conv_id"), ["turn", "tie_break"], "place", by=["conv_id"])
+    release(digested)
+    place = ["conv_id", "depth"]
+    last = nodes.join(placed.selectExpr("conv_id", "place + 1 AS depth", "digest AS _digest"), place, "left")
+    spelt = turns.select(_said()).select(digest("said").alias("_digest"), "said.*").dropDuplicates(["_digest"])
+    return lookup(last, spelt, "_digest").select(*nodes.columns, "role", "text")
+
+
+def _said() -> Column:
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
+    return F.struct(*fields).alias("said")
+
+
 def _lined_up(digested: DataFrame, also: DataFrame | None, shard_turns: int) -> DataFrame:
     """Each turn's ``shard``, ``depth`` and hash. A conversation opens with a turn of depth 0 that all share."""
     conv_id = F.col("conv_id").cast("bigint")

@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quillgraph.llm.prefix_trie import prefix_trie, with_end_digests
+from quillgraph.llm.prefix_trie import prefix_trie, with_end_digests, with_last_turns
 from tests.llm.corpus import in_order, prose, with_clashing_columns
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
@@ -73,3 +73,21 @@ def test_nulls_ties_repeated_rows_and_long_texts(spark):
 @pytest.mark.parametrize("turnless", [range(0), range(9, 12)])
 def test_without_turns_there_is_a_root_only_if_there_are_conversations(spark, turnless):
     assert built(spark, [], turnless) == brute_force([], turnless)
+
+
+def test_every_conversation_can_be_read_back_from_the_nodes(spark):
+    long = prose(2, 20_000)
+    rows = [(conv_id, turn, "user", f"Hi {conv_id % (turn + 1)}") for conv_id in range(40) for turn in range(4)]
+    rows += [(50, None, None, None), (50, 1, "user", "b"), *[(50, 1, "user", "a")] * 2, (51, 0, "tool", long)]
+    table = with_clashing_columns(spark.createDataFrame([*rows, (None, 0, "user", "x")], SCHEMA).coalesce(2))
+    trie = prefix_trie(table, spark.range(-1, 0).toDF("conv_id"), shard_turns=64)
+    spelt = with_last_turns(trie.nodes, table).collect()
+    nodes = {row.node: row for row in spelt}
+    assert len(nodes) == len(spelt) and all((row.text is None) == (row.depth == 0) for row in spelt)
+
+    def read_back(node) -> list[tuple]:
+        return [*read_back(nodes[node.parent]), (node.role, node.text)] if node.depth else []
+
+    expected = {conv_id: [row[2:] for row in rows if row[0] == conv_id] for conv_id in [*range(-1, 40), 51]}
+    expected[50] = [("", ""), ("user", "a"), ("user", "a"), ("user", "b")]
+    assert {one: read_back(nodes[end.node]) for end in trie.ends.collect() for one in end.conv_ids} == expected
