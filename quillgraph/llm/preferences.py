@@ -10,10 +10,11 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgraph.llm.batches import Columns, Texts, map_batches, map_texts
@@ -34,6 +35,58 @@ PRECISION = 1e-7
 BUCKET_WIDTH = 2**-8
 
 
+class QualityModel(NamedTuple):
+    """The ``weights`` of the features, and the ``threshold`` of strength from which a document counts as good.
+
+    It is fitted once, and then judges any documents by their text alone, without a shuffle and also as a stream.
+    """
+
+    weights: np.ndarray
+    threshold: float
+
+    @classmethod
+    def from_labels(
+        cls, docs: DataFrame, labels: DataFrame, drop_share: float | None = None, max_pairs: int = MAX_PAIRS
+    ) -> QualityModel:
+        """The model by which ``classify_quality`` judges these documents."""
+        model, ranked = _learned(docs, labels, drop_share, max_pairs)
+        release(ranked)
+        return model
+
+    @classmethod
+    def from_preferences(
+        cls, docs: DataFrame, preferences: DataFrame, drop_share: float, max_pairs: int = MAX_PAIRS
+    ) -> QualityModel:
+        """The model of ``fit_preferences`` that rejects ``drop_share`` of the documents, or none without a pair."""
+        _require_share(drop_share)
+        weights = fit_preferences(docs, preferences, max_pairs)
+        unlabelled = rank_documents(docs, weights).withColumn("quality", F.lit(None).cast("int"))
+        return cls(weights, Strengths(unlabelled).quantile(drop_share) if weights.any() else 0.0)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that ``save`` has put at ``path``."""
+        weights, threshold = spark.read.parquet(path).select(*cls._fields).first()
+        if len(weights) != FEATURES:
+            raise ValueError(f"The model at {path} has {len(weights)} features instead of {FEATURES}.")
+        return cls(np.array(weights), threshold)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        row = pa.table({"weights": [self.weights], "threshold": [self.threshold]})
+        spark.createDataFrame(row).write.parquet(path)
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The columns of ``classify_quality`` for any documents."""
+        return _judged(rank_documents(docs, self.weights), self.threshold)
+
+    def keep_good(self, docs: DataFrame) -> DataFrame:
+        """The rows that score 0.5 or more, repeated ones each time, with all their columns whatever the names."""
+        names = [name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)]
+        judged = _judged(rank_documents(docs.toDF(*names), self.weights, names), self.threshold)
+        return judged.where("predicted = 1").select(names).toDF(*docs.columns)
+
+
 def classify_quality(
     docs: DataFrame, labels: DataFrame, drop_share: float | None = None, max_pairs: int = MAX_PAIRS
 ) -> DataFrame:
@@ -48,18 +101,8 @@ def classify_quality(
     that are null, contradict each other or have no document teach nothing; without both kinds every document
     scores 0.5. Other columns are ignored whatever their names.
     """
-    marks = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
-    agreed = marks.agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
-    known = stash(agreed.join(docs.select("doc_id").distinct(), "doc_id"))
-    weights = fit_preferences(docs, preferences_from_labels(known, max_pairs), max_pairs)
-    ranked = stash(rank_documents(docs, weights))
-    threshold = 0.0
-    if weights.any():
-        strengths = Strengths(lookup(ranked, known, "doc_id"))
-        threshold = strengths.quantile(strengths.bad_share() if drop_share is None else drop_share)
-    release(known)
-    score = (1 + F.tanh((F.col("strength") - threshold) / 2)) / 2
-    return ranked.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
+    model, ranked = _learned(docs, labels, drop_share, max_pairs)
+    return _judged(ranked, model.threshold)
 
 
 def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
@@ -133,6 +176,35 @@ class Strengths:
         return float(padded[place] + 1 + padded[place + 1]) / 2
 
 
+def _learned(
+    docs: DataFrame, labels: DataFrame, drop_share: float | None, max_pairs: int
+) -> tuple[QualityModel, DataFrame]:
+    """The model, and the stashed strengths of the documents that its threshold was taken from."""
+    if drop_share is not None:
+        _require_share(drop_share)
+    marks = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
+    agreed = marks.agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
+    known = stash(agreed.join(docs.select("doc_id").distinct(), "doc_id"))
+    weights = fit_preferences(docs, preferences_from_labels(known, max_pairs), max_pairs)
+    ranked = stash(rank_documents(docs, weights))
+    threshold = 0.0
+    if weights.any():
+        strengths = Strengths(lookup(ranked, known, "doc_id"))
+        threshold = strengths.quantile(strengths.bad_share() if drop_share is None else drop_share)
+    release(known)
+    return QualityModel(weights, threshold), ranked
+
+
+def _require_share(drop_share: float) -> None:
+    if not 0 <= drop_share <= 1:
+        raise ValueError("drop_share must lie between 0 and 1.")
+
+
+def _judged(ranked: DataFrame, threshold: float) -> DataFrame:
+    score = (1 + F.tanh((F.col("strength") - threshold) / 2)) / 2
+    return ranked.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
+
+
 def _packed_features(texts: Texts) -> Columns:
     return [[row.tobytes() for row in text_features(texts).astype("<f2")]]
 

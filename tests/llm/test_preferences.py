@@ -7,12 +7,13 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quillgraph.llm import preferences, queries
 from quillgraph.llm.batches import Texts
 from quillgraph.llm.text_features import FEATURES, text_features
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
-from tests.support import table_rows
+from tests.llm.corpus import documents, in_order, odd_rows, prose, with_clashing_columns
+from tests.support import final_plan, table_rows
 
 LABELS = "doc_id bigint, quality int"
 
@@ -86,3 +87,38 @@ def test_held_out_accuracy_on_the_sample(spark, sample):
     labels = [row for row in table_rows(sample, "labels", "doc_id", "quality") if scored[row[0]].held_out]
     for mark in (0, 1):
         assert np.mean([scored[doc_id].predicted == mark for doc_id, quality in labels if quality == mark]) >= 0.9
+
+
+def test_a_stored_model_filters_later_documents_without_a_shuffle_and_as_a_stream(spark, tmp_path):
+    docs = documents(spark, [(doc_id, text_of(doc_id)) for doc_id in range(200)])
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 4 > 0) AS quality")
+    preferences.QualityModel.from_labels(docs, labels, max_pairs=150).save(spark, f"{tmp_path}/model")
+    model = preferences.QualityModel.load(spark, f"{tmp_path}/model")
+
+    fresh = range(5000, 5100)
+    table = with_clashing_columns(documents(spark, [*[(doc_id, text_of(doc_id)) for doc_id in fresh], *odd_rows()]))
+    table.withColumns({"strength": F.lit("extra"), "predicted": F.lit(0)}).write.parquet(f"{tmp_path}/later")
+    later = spark.read.parquet(f"{tmp_path}/later")
+    good = model.keep_good(later)
+    kept = good.collect()
+    assert "Exchange" not in final_plan(good)
+    assert good.columns == later.columns and set(map(str, kept)) <= set(map(str, later.collect()))
+    assert {row.doc_id for row in kept} & set(fresh) == {doc_id for doc_id in fresh if doc_id % 4}
+    passed = model.score(later).where("score >= 0.5").select("doc_id")
+    assert in_order((row.doc_id,) for row in kept) == in_order(passed.collect())
+
+    stream = model.keep_good(spark.readStream.schema(later.schema).parquet(f"{tmp_path}/later"))
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/progress")
+    writer.start(f"{tmp_path}/kept").awaitTermination()
+    assert in_order(spark.read.parquet(f"{tmp_path}/kept").collect()) == in_order(kept)
+
+
+def test_preferences_alone_give_a_model_that_drops_the_chosen_share(spark):
+    docs = documents(spark, [(doc_id, text_of(doc_id)) for doc_id in range(200)])
+    stated = spark.range(0, 120, 4).selectExpr("id + 1 AS winner", "id AS loser")
+    model = preferences.QualityModel.from_preferences(docs, stated, drop_share=0.25, max_pairs=150)
+    assert sorted(row.doc_id for row in model.keep_good(docs).collect()) == [one for one in range(200) if one % 4]
+    assert model.keep_good(documents(spark, [])).collect() == []
+    assert preferences.QualityModel.from_preferences(docs, stated.limit(0), 0.25).keep_good(docs).count() == 200
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        preferences.QualityModel.from_preferences(docs, stated, drop_share=25)
