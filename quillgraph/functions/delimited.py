@@ -29,12 +29,12 @@ def split_records(content: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(content, F.lit(RECORD), 1), "")
 
 
-def split_fields(record: Column | str) -> Column:
-    """The unquoted fields of a record. Empty ones are null and nothing is trimmed."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1), _unquote)
+def split_fields(record: Column | str, keep_empty: bool = False) -> Column:
+    """The unquoted fields of a record, untrimmed. Empty ones are null, but ``keep_empty`` spares those in quotes."""
 
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        quoted = field.startswith('"') & field.endswith('"')
+        return F.when(field == "" if keep_empty else field.isin("", '""'), None).when(quoted, inner).otherwise(field)
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    quoted = field.startswith('"') & field.endswith('"')
-    return F.when(field.isin("", '""'), None).when(quoted, inner).otherwise(field)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"), 1), unquote)

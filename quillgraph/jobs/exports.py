@@ -12,7 +12,7 @@ from quillgraph.functions.text import EXTERNAL_TITLE, whole_number
 from quillgraph.graph.model import ENDS, Graph
 from quillgraph.jobs.common import collaboration_weight, with_stored_end_names
 from quillgraph.operators.joins import lookup
-from quillgraph.operators.records import csv_records, unpack
+from quillgraph.operators.records import as_column_names, csv_records, unpack
 from quillgraph.plans.workspace import stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import LISTING_COLUMNS, REPOSITORY_COLUMNS, Data, read_table, unparsed_rows
@@ -69,7 +69,7 @@ def combine_repository_files(files: DataFrame, out_dir: str | None = None) -> Da
     Writes them as the CSV ``combined``, and those of the wrong length as ``quarantine``. Each run
     writes whole new versions, so running again adds no rows.
     """
-    records = csv_records(files, REPOSITORY_COLUMNS, lambda heading: F.translate(F.lower(heading), " ", "_"))
+    records = csv_records(files, REPOSITORY_COLUMNS, as_column_names)
     out = Outputs(files.sparkSession, out_dir)
     combined, _ = _set_aside(records, F.col("fits_header"), unpack("named", REPOSITORY_COLUMNS), out)
     out["combined"].write_csv(combined)

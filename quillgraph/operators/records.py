@@ -12,29 +12,33 @@ from quillgraph.plans.evaluation import once
 
 
 def csv_records(
-    files: DataFrame, headings: Sequence[str] = (), tidy_heading: Callable[[Column], Column] | None = None
+    files: DataFrame,
+    headings: Sequence[str] = (),
+    tidy_header: Callable[[Column], Column] | None = None,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """One row per record in the ``content`` of ``files``, with their other columns.
 
-    ``record`` is its text and ``fields`` its values; ``fits_header`` tells whether it has as many as
-    the header. ``named`` holds the values under the first occurrence of each of ``headings``, null
-    for those that the file lacks.
+    ``record`` is its text, ``record_no`` its place in that content and ``fields`` its values, as ``split_fields``
+    gives them; ``fits_header`` tells whether it has as many as the header. ``named`` holds the values under the
+    first occurrence of each of ``headings``, null for those that the file lacks.
     """
     about = files.drop("content").columns
-    header = split_fields(F.get("records", 0))
     place_of = F.transform(
         F.lit(list(headings)).cast("array<string>"), lambda heading: F.array_position("header", heading)
     )
     records = (
         files.select(*about, split_records("content").alias("records"))
-        .withColumn("header", F.transform(header, tidy_heading) if tidy_heading else header)
+        .withColumn("header", split_fields(F.get("records", 0)))
+        .withColumn("header", tidy_header(F.col("header")) if tidy_header else F.col("header"))
         .select(*about, "records", F.size("header").alias("width"), place_of.alias("places"))
-        .withColumn("record", F.explode(F.slice("records", 2, F.size("records"))))
+        .select("*", F.posexplode(F.slice("records", 2, F.size("records"))).alias("record_no", "record"))
         .drop("records")
-        .withColumn("fields", once(split_fields("record")))
+        .withColumn("fields", once(split_fields("record", keep_empty)))
     )
     return records.select(
         *about,
+        "record_no",
         "record",
         "fields",
         (F.size("fields") == F.col("width")).alias("fits_header"),
@@ -42,6 +46,11 @@ def csv_records(
     )
 
 
+def as_column_names(header: Column) -> Column:
+    """The headings in lower case, with underscores for spaces."""
+    return F.transform(header, lambda heading: F.translate(F.lower(heading), " ", "_"))
+
+
 def unpack(array: str, names: Sequence[str]) -> list[Column]:
     """The leading elements of an array column as columns called ``names``."""
     return [F.expr(f"get(`{array}`, {place}) AS `{name}`") for place, name in enumerate(names)]

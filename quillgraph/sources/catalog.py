@@ -84,27 +84,27 @@ Data = str | os.PathLike | Inputs
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """Read an input table.
 
-    Vertex and edge CSV files get their fixed schema by position, whatever their headings say; a
-    warning tells of records that do not fit it, which ``unparsed_rows`` lists in full.
-    Other CSV files are matched to the table's columns by heading where that is possible.
+    Vertex and edge CSV files get their fixed schema by position, whatever their headings say. Other CSV files
+    are matched to the table's columns by heading where that is possible. A warning tells of records that do not
+    fit, which ``unparsed_rows`` lists in full; those of which no value can be used are left out.
     """
-    if isinstance(data, Inputs) and table in data.csv:
-        if table in GRAPH_TABLES:
-            count, example = unparsed_rows(spark, data, table).agg(F.count("*"), F.min(csv.UNPARSED)).first()
-            if count:
-                log.warning("%s: %d records have a wrong length, id or number, such as %s", table, count, example)
-            return csv.read_by_position(spark, data.csv[table], FILE_SCHEMAS[table]).drop(csv.UNPARSED)
-        return csv.read_by_heading(spark, data.csv[table], SCHEMAS[table], PLACE_COLUMNS.get(table))
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data, table))
+    if not (isinstance(data, Inputs) and table in data.csv):
+        return spark.read.schema(SCHEMAS[table]).parquet(table_path(data, table))
+    records = _read_csv(spark, data.csv[table], table)
+    count, example = records.agg(F.count(csv.UNPARSED), F.min(csv.UNPARSED)).first()
+    if count:
+        log.warning("%s: %d records have a wrong length, id or value, such as %s", table, count, example)
+        has_value = [f"{name} IS NOT NULL" for name in records.drop(csv.UNPARSED).columns]
+        records = records.where(" OR ".join([f"{csv.UNPARSED} IS NULL", *has_value]))
+    return records.drop(csv.UNPARSED)
 
 
 def unparsed_rows(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """As ``unparsed``, each record of a vertex or edge table that lacks an id, or has a bad number or length."""
-    ids = GRAPH_TABLES[table]
+    """As ``unparsed``, each record that has a bad value or length or, in a vertex or edge table, lacks an id."""
     if isinstance(data, Inputs) and table in data.csv:
-        return csv.read_by_position(spark, data.csv[table], FILE_SCHEMAS[table], ids).select(csv.UNPARSED).dropna()
-    without_id = read_table(spark, data, table).where(" OR ".join(f"{name} IS NULL" for name in ids))
-    return without_id.select(F.to_json(F.struct("*")).alias(csv.UNPARSED))
+        return _read_csv(spark, data.csv[table], table).select(csv.UNPARSED).dropna()
+    lacks_id = " OR ".join(f"{name} IS NULL" for name in GRAPH_TABLES.get(table, ())) or "false"
+    return read_table(spark, data, table).where(lacks_id).select(F.to_json(F.struct("*")).alias(csv.UNPARSED))
 
 
 def stream_table(spark: SparkSession, data: Data, table: str, options: Mapping[str, str]) -> DataFrame:
@@ -119,6 +119,12 @@ def table_path(data: Data, table: str) -> str:
     return f"{_folder(data, table)}/{table}.parquet"
 
 
+def _read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
+    if table in GRAPH_TABLES:
+        return csv.read_by_position(spark, path, FILE_SCHEMAS[table], GRAPH_TABLES[table])
+    return csv.read_by_heading(spark, path, SCHEMAS[table], PLACE_COLUMNS.get(table))
+
+
 def _folder(data: Data, table: str) -> str:
     folder = data.folder if isinstance(data, Inputs) else os.fspath(data)
     if folder is None:

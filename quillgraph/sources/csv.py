@@ -1,17 +1,24 @@
-"""CSV files with a header, read and written so that any text survives the trip."""
+"""CSV files with a header, read and written so that any text survives the trip.
+
+Records end with a line feed, after a carriage return or not. A long file is read by many tasks.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
+from quillgraph.functions.delimited import first_record, split_fields, split_records
 from quillgraph.functions.text import MISSING_MARKERS
+from quillgraph.operators.ranking import number_rows
+from quillgraph.operators.records import as_column_names, csv_records, unpack
+from quillgraph.plans.evaluation import once
+from quillgraph.sources.folders import read_files
 
 # Quotes inside a field are doubled; a backslash is an ordinary character and padding is kept.
 DIALECT = {
@@ -22,14 +29,8 @@ DIALECT = {
 }
 # On reading, an empty field is null. With a null marker that no text uses, a quoted one stays empty.
 READING = {**DIALECT, "nullValue": "\0"}
-# What Spark calls a first column that has no heading.
-UNNAMED_INDEX = "_c0"
 UNPARSED = "unparsed"
-
-
-def read_text_fields(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read all fields as text under the file's own headings, without an unnamed index column."""
-    return spark.read.options(**READING, multiLine=True).csv(path).drop(UNNAMED_INDEX)
+RECORD_ORDER = ("path", "part", "record_no")
 
 
 def read_by_position(spark: SparkSession, path: str, schema: str, required: Sequence[str] = ()) -> DataFrame:
@@ -38,75 +39,89 @@ def read_by_position(spark: SparkSession, path: str, schema: str, required: Sequ
     A whole number may be written like ``3.0``. A field that is neither missing nor a finite number of its
     type becomes null and makes its record faulty, as does the lack of a ``required`` one. A record with
     too few or too many fields may have any of them out of place, so all its values are null and ``unparsed``
-    is its text. Only text can hold a line break, so files of numbers alone are split among many tasks.
+    is its text.
     """
     columns = StructType.fromDDL(schema)
-    numbers = [column for column in columns if not isinstance(column.dataType, StringType)]
+    as_text = ", ".join(f"{name} string" for name in [*columns.names, UNPARSED])
     # Spark counts the fields of a record only if it does not skip those that a job has no use for.
-    reader = spark.read.options(
-        **READING, multiLine=len(numbers) < len(columns), columnNameOfCorruptRecord=UNPARSED, columnPruning=False
-    )
-    fields = reader.schema(", ".join(f"{name} string" for name in [*columns.names, UNPARSED])).csv(path)
-    typed = {column.name: _number(column) for column in numbers}
-    faults = [
-        value.isNull() & (F.lit(name in required) | ~F.col(name).isin("", *MISSING_MARKERS))
-        for name, value in typed.items()
-    ]
-    values = {name: F.when(F.col(UNPARSED).isNull(), typed.get(name, F.col(name))) for name in columns.names}
-    unparsed = F.coalesce(UNPARSED, F.when(reduce(or_, faults), F.to_json(F.array(*columns.names))))
-    return fields.withColumns({**values, UNPARSED: unparsed})
+    options = {**READING, "columnNameOfCorruptRecord": UNPARSED, "columnPruning": "false"}
+    if any(isinstance(column.dataType, StringType) for column in columns):
+        parsed = once(F.from_csv("record", as_text, options)).alias("parsed")
+        fields = csv_records(read_files(spark, path)).select(parsed).select("parsed.*")
+    else:
+        # Only text can hold a line break, so Spark's own reader can split a file of numbers at any line.
+        fields = spark.read.options(**options).schema(as_text).csv(path)
+    return _typed(fields, columns, required)
 
 
 def read_by_heading(spark: SparkSession, path: str, schema: str, place_column: str | None = None) -> DataFrame:
-    """Find the columns of ``schema`` by heading, ignoring case and spaces for underscores.
+    """Find the columns of ``schema`` by each file's own headings, ignoring case and spaces for underscores.
 
-    If any is missing, the fields are taken by position instead, and columns beyond them are null.
-    A ``place_column`` that the file lacks is made from the order of its records. In a folder, each
-    file is read by its own header.
+    If a file lacks any, its fields are taken by position instead, without an unnamed index, and columns beyond
+    them are null. A ``place_column`` comes first in the schema; where it has no value, the records are counted
+    from 0 through the files in the order of their paths. ``unparsed`` is as in ``read_by_position``.
     """
     columns = StructType.fromDDL(schema)
-    parts = [_by_heading(spark, paths, columns, place_column) for paths in _files_by_header(spark, path)]
-    rows = reduce(DataFrame.union, parts)
+    layout, files = _Layout(columns.names, place_column), read_files(spark, path)
+    layout.require_fit(files)
+    fields = csv_records(files, columns.names, layout.columns_of, keep_empty=True).select(
+        *RECORD_ORDER, *unpack("named", columns.names), F.when(~F.col("fits_header"), F.col("record")).alias(UNPARSED)
+    )
+    rows = _typed(fields.withColumn("_fits", F.col(UNPARSED).isNull()), columns)
     if place_column:
-        rows = rows.withColumn(place_column, F.coalesce(place_column, F.monotonically_increasing_id()))
-    return rows
+        place = F.when(F.col("_fits"), F.coalesce(place_column, "_place"))
+        rows = number_rows(rows, RECORD_ORDER, "_place").withColumn(place_column, place)
+    return rows.select(*columns.names, UNPARSED)
+
+
+class _Layout:
+    """How a header, as an array, maps to the columns called ``names``. Each task works that out for its own files."""
+
+    def __init__(self, names: list[str], place_column: str | None):
+        self._names, self._place_column = names, place_column
+
+    def columns_of(self, header: Column) -> Column:
+        """The name of the column that each field belongs to."""
+        headings = as_column_names(header)
+        by_position = F.slice(self._due(headings), 1, F.size(headings))
+        return F.when(F.size(self._missing(headings)) == 0, headings).otherwise(by_position)
+
+    def require_fit(self, files: DataFrame) -> None:
+        """Refuse a file that lacks headings, and has too many fields or a known heading in another's place."""
+        header = split_fields(F.get(split_records(first_record("content")), 0))
+        headers = files.select("path", once(as_column_names(header)).alias("headings"))
+        headings = F.col("headings")
+        missing, due = self._missing(headings), self._due(headings)
+        misplaced = F.zip_with(headings, due, lambda found, name: found.isin(self._names) & (found != name))
+        is_misfit = (F.size(missing) > 0) & (F.array_contains(misplaced, True) | (F.size(headings) > F.size(due)))
+        for path, names in headers.where(is_misfit).select("path", missing).orderBy("path").take(1):
+            raise ValueError(f"{path} lacks the headings {', '.join(names)}, and does not fit by position.")
+
+    def _missing(self, headings: Column) -> Column:
+        return F.array_except(F.lit([name for name in self._names if name != self._place_column]), headings)
+
+    def _due(self, headings: Column) -> Column:
+        """The columns in their order, after a null for an unnamed index. The place column needs its heading."""
+        names = F.lit(self._names)
+        if self._place_column:
+            names = F.when(F.array_contains(headings, self._place_column), names).otherwise(F.lit(self._names[1:]))
+        return F.when(F.get(headings, 0).isNull(), F.array_prepend(names, F.lit(None).cast("string"))).otherwise(names)
+
+
+def _typed(fields: DataFrame, columns: StructType, required: Sequence[str] = ()) -> DataFrame:
+    """Text ``fields`` with the types of ``columns``. So far ``unparsed`` holds only the records of the wrong length."""
+    typed = {column.name: _value(column) for column in columns if not isinstance(column.dataType, StringType)}
+    faults = [
+        value.isNull() & (F.lit(name in required) | ~F.col(name).isin("", *MISSING_MARKERS))
+        for name, value in typed.items()
+    ]
+    values = {name: F.when(F.col(UNPARSED).isNull(), typed.get(name, F.col(name))) for name in columns.names}
+    unparsed = F.coalesce(UNPARSED, F.when(reduce(or_, faults, F.lit(False)), F.to_json(F.array(*columns.names))))
+    return fields.withColumns({**values, UNPARSED: unparsed})
 
 
-def _number(column: StructField) -> Column:
+def _value(column: StructField) -> Column:
+    if not isinstance(column.dataType, NumericType):
+        return F.col(column.name).try_cast(column.dataType)
     number = F.regexp_replace(column.name, r"\.0*\z", "").try_cast(column.dataType)
     return F.when(F.abs(number.cast("double")) < float("inf"), number)
-
-
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files under ``path`` in groups with the same first line. Spark would apply one header to them all."""
-    lines = spark.read.text(path)
-    if len(lines.inputFiles()) < 2:
-        return [[path]]
-    groups = (
-        lines.where("_metadata.file_block_start = 0 AND value != ''")
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
-        .groupBy("header")
-        .agg(F.sort_array(F.collect_list("file_path")))
-        .collect()
-    )
-    if len(groups) < 2:
-        return [[path]]
-    return sorted(list(map(unquote, files)) for _, files in groups)
-
-
-def _by_heading(spark: SparkSession, paths: list[str], columns: StructType, place_column: str | None) -> DataFrame:
-    rows = read_text_fields(spark, paths)
-    rows = rows.toDF(*[heading.lower().replace(" ", "_") for heading in rows.columns])
-    missing = [name for name in columns.names if name not in rows.columns]
-    if place_column in missing:
-        rows = rows.select(F.lit(None).alias(place_column), "*")
-        missing.remove(place_column)
-    if missing:
-        misplaced = [name for name, due in zip(rows.columns, columns.names) if name != due and name in columns.names]
-        if misplaced or len(rows.columns) > len(columns):
-            raise ValueError(f"{paths[0]} lacks the headings {', '.join(missing)}, and does not fit by position.")
-        rows = rows.toDF(*columns.names[: len(rows.columns)])
-    absent = {name: F.lit(None) for name in columns.names if name not in rows.columns}
-    return rows.withColumns(absent).select([F.col(column.name).try_cast(column.dataType) for column in columns])

@@ -22,7 +22,8 @@ from quillgraph.sources.pieces import whole_records
 log = logging.getLogger(__name__)
 
 # A carriage return may be part of a field, so only the line feed ends a line.
-TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+LINE_END = "\n"
+TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": LINE_END}
 # What Spark and Hadoop leave beside the files that they write.
 BOOKKEEPING = re.compile(r"/(_SUCCESS|\.[^/]*\.crc)\Z")
 SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
@@ -42,6 +43,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.union, [_named(_all_parts(scan), path) for scan, path in scans])
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The parts of just those files that Spark's readers take ``path`` to name, under their full paths."""
+    return _named(whole_records(_lines(spark.read.text(path, lineSep=LINE_END))), _decoded("path"))
+
+
 def watch_folder(spark: SparkSession, folder: str, options: Mapping[str, str]) -> DataFrame:
     """The stream of the lines of a folder's files, now and as they land, except for its ``hidden_csv_files``."""
     return _lines(spark.readStream.options(**TEXT_OPTIONS, **options).text(folder))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quillgraph.graph.model import Graph
 from quillgraph.sources.catalog import SCHEMAS
-from quillgraph.sources.csv import read_text_fields
+from quillgraph.sources.csv import READING
 from quillgraph.sources.store import Outputs
 
 ARROW_TYPES = {
@@ -59,7 +59,7 @@ def run_sql(statement: str, data: str) -> pa.Table:
 
 def stored_csv(spark: SparkSession, out_dir: Path, name: str) -> DataFrame:
     """The latest version of one of a job's CSV outputs."""
-    return read_text_fields(spark, Outputs(spark, out_dir)[name].latest().path)
+    return spark.read.options(**READING, multiLine=True).csv(Outputs(spark, out_dir)[name].latest().path)
 
 
 def graph_of(spark: SparkSession, vertices: Iterable[int], edges: Iterable[tuple]) -> Graph:
