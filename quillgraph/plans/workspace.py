@@ -97,13 +97,36 @@ def release(*stashed: DataFrame) -> None:
 
 
 @contextmanager
-def releasing(spark: SparkSession) -> Iterator[None]:
-    """At the end of a ``with`` block, remove all tables that were stashed in it, also by steps run side by side."""
-    folders = []
+def releasing(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """At the end of a ``with`` block, remove the tables that were stashed in it, also by steps run side by side.
+
+    The block is given a function that spares the tables which a DataFrame reads, and returns that DataFrame.
+    They then belong to the enclosing block, if there is one.
+    """
+    folders, enclosing = [], _short_lived.get([])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        names = _scanned_names(rows) if folders else set()
+        for folder in [folder for folder in folders if folder.rpartition("/")[2] in names]:
+            folders.remove(folder)
+            enclosing.append(folder)
+        return rows
+
     outer = _short_lived.set(folders)
     try:
-        yield
+        yield keep
     finally:
         _short_lived.reset(outer)
         for folder in folders:
             filesystem.remove(spark, folder)
+
+
+def _scanned_names(rows: DataFrame) -> set[str]:
+    """The last part of each path that a plan scans. ``inputFiles`` would list every file, and miss subqueries."""
+    plan, names = rows._jdf.queryExecution().analyzed(), set()
+    as_list = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for query in [plan, *as_list(plan.subqueriesAll())]:
+        for leaf in as_list(query.collectLeaves()):
+            if leaf.nodeName() == "LogicalRelation" and leaf.relation().productPrefix() == "HadoopFsRelation":
+                names.add(leaf.relation().location().rootPaths().mkString().rpartition("/")[2])
+    return names

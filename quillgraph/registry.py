@@ -5,8 +5,11 @@ from __future__ import annotations
 import importlib
 import pkgutil
 from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from quillgraph.plans.workspace import releasing
 
 JOB_PACKAGES = ("quillgraph.jobs", "quillgraph.streaming", "quillgraph.learning")
 
@@ -16,9 +19,18 @@ _JOBS: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function of ``(spark, data, ...)`` on the command line. It is returned unchanged."""
-    _JOBS[function.__name__] = function
-    return function
+    """Offer a function of ``(spark, data, ...)`` on the command line.
+
+    When it returns or fails, the tables that it has stashed are removed, except those that its result reads.
+    """
+
+    @wraps(function)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with releasing(spark) as keep:
+            return keep(function(spark, *arguments, **options))
+
+    _JOBS[function.__name__] = run
+    return run
 
 
 def all_jobs() -> dict[str, Job]:

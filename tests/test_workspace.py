@@ -1,8 +1,14 @@
 """How long intermediate tables stay in the shared folder."""
 
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
+from quillgraph.jobs.structure import two_hop_neighborhoods
 from quillgraph.plans.concurrency import side_by_side
-from quillgraph.plans.workspace import release, releasing, stash
+from quillgraph.plans.workspace import release, releasing, scratch_folder, stash
 from quillgraph.sources import filesystem
+from tests.support import assert_same_rows
 
 
 def test_a_block_removes_its_own_tables_from_all_threads_and_no_others(spark):
@@ -12,3 +18,23 @@ def test_a_block_removes_its_own_tables_from_all_threads_and_no_others(spark):
         files = [table.inputFiles()[0] for table in tables]
         release(tables[-1])
     assert [filesystem.exists(spark, file) for file in files] == [True, False, False, False]
+
+
+def test_what_a_kept_result_reads_even_in_a_subquery_passes_to_the_enclosing_block(spark):
+    with releasing(spark):
+        with releasing(spark) as keep:
+            tables = stash(spark.range(3).selectExpr("id", "id % 2 AS part"), "part"), *map(stash, [spark.range(5)] * 2)
+            files = [table.inputFiles()[0] for table in tables]
+            result = keep(tables[0].select(F.col("id") + tables[1].agg(F.max("id")).scalar()))
+        assert [filesystem.exists(spark, file) for file in files] == [True, True, False]
+        assert_same_rows(result, [(4,), (5,), (6,)])
+    assert not any(filesystem.exists(spark, file) for file in files)
+
+
+def test_a_job_leaves_only_the_tables_that_its_result_reads(spark, small):
+    area = Path(scratch_folder(spark, "probe").removeprefix("file:")).parent
+    before = set(area.iterdir())
+    result = two_hop_neighborhoods(spark, small)
+    left = {folder.name for folder in set(area.iterdir()) - before}
+    assert left == {Path(file).parent.name for file in result.inputFiles() if area.name in file}
+    assert result.collect()
