@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgraph.plans.workspace import observed, releasing, stash
 from quillgraph.sources import csv
 
 log = logging.getLogger(__name__)
@@ -90,8 +91,11 @@ def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """
     if not (isinstance(data, Inputs) and table in data.csv):
         return spark.read.schema(SCHEMAS[table]).parquet(table_path(data, table))
-    records = _read_csv(spark, data.csv[table], table)
-    count, example = records.agg(F.count(csv.UNPARSED), F.min(csv.UNPARSED)).first()
+    # Jobs scan a table many times, so its text is parsed once into typed columns.
+    with releasing(spark) as keep:
+        figures = f"count({csv.UNPARSED})", f"min({csv.UNPARSED})"
+        records, (count, example) = observed(stash, _read_csv(spark, data.csv[table], table), *figures)
+        keep(records)
     if count:
         log.warning("%s: %d records have a wrong length, id or value, such as %s", table, count, example)
         has_value = [f"{name} IS NOT NULL" for name in records.drop(csv.UNPARSED).columns]

@@ -42,15 +42,14 @@ def read_by_position(spark: SparkSession, path: str, schema: str, required: Sequ
     is its text.
     """
     columns = StructType.fromDDL(schema)
-    as_text = ", ".join(f"{name} string" for name in [*columns.names, UNPARSED])
-    # Spark counts the fields of a record only if it does not skip those that a job has no use for.
-    options = {**READING, "columnNameOfCorruptRecord": UNPARSED, "columnPruning": "false"}
     if any(isinstance(column.dataType, StringType) for column in columns):
-        parsed = once(F.from_csv("record", as_text, options)).alias("parsed")
-        fields = csv_records(read_files(spark, path)).select(parsed).select("parsed.*")
+        misfit = F.when(F.size("fields") != len(columns), F.col("record")).alias(UNPARSED)
+        fields = csv_records(read_files(spark, path), keep_empty=True).select(*unpack("fields", columns.names), misfit)
     else:
         # Only text can hold a line break, so Spark's own reader can split a file of numbers at any line.
-        fields = spark.read.options(**options).schema(as_text).csv(path)
+        # It counts the fields of a record only if it does not skip those that a job has no use for.
+        reader = spark.read.options(**READING, columnNameOfCorruptRecord=UNPARSED, columnPruning=False)
+        fields = reader.schema(", ".join(f"{name} string" for name in [*columns.names, UNPARSED])).csv(path)
     return _typed(fields, columns, required)
 
 

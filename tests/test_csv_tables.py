@@ -12,7 +12,7 @@ from quillgraph.sources.catalog import Inputs, read_table, unparsed_rows
 from quillgraph.sources.folders import read_files
 from tests.support import assert_same_rows
 
-TEXTS = ["plain", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", '"\n1,looks,whole\n"', "\n" * 3000, "#Zoë’s "]
+TEXTS = ["a\uffffb", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", '"\n1,looks,whole\n"', "\n" * 3000, "#Zoë’s "]
 
 
 @pytest.mark.parametrize("table", ["author_nodes", "author_aliases"])
