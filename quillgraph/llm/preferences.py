@@ -34,6 +34,8 @@ PRECISION = 1e-7
 # Strengths are counted in buckets of this width, in log odds.
 BUCKET_WIDTH = 2**-8
 
+SIDES = ("first_id", "second_id")
+
 
 class QualityModel(NamedTuple):
     """The ``weights`` of the features, and the ``threshold`` of strength from which a document counts as good.
@@ -118,17 +120,18 @@ def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> Da
 def fit_preferences(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> np.ndarray:
     """The weight of each feature, from up to ``max_pairs`` distinct pairs of the ids of a ``winner`` and a ``loser``.
 
-    Pairs are picked by a hash, and those with an unknown id are ignored. Of several texts under one id, one
-    counts. Tasks sum the loss and its derivatives over the differences of features, for steps by Newton's method.
+    Every row is one vote, so nine for a document and one for its opponent teach odds of nine to one. Pairs are picked
+    by a hash, each with all its votes either way. Those with a null or unknown id, or the same one twice, are ignored.
+    Of several texts under one id, one counts. Tasks sum the loss and its derivatives over the differences of
+    features, for steps by Newton's method.
     """
-    pairs = preferences.select("winner", "loser").dropna().distinct()
-    pairs = stash(pairs.orderBy(F.xxhash64("winner", "loser"), "winner", "loser").limit(max_pairs))
-    ids = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id")).distinct()
+    pairs = stash(_tallied(preferences).orderBy(F.xxhash64(*SIDES), *SIDES).limit(max_pairs))
+    ids = pairs.select(F.explode(F.array(*SIDES)).alias("doc_id")).distinct()
     examples = docs.select("doc_id", "text").join(bounded(ids, 2 * max_pairs), "doc_id", "left_semi")
     described = map_texts(examples, _packed_features, "features binary")
     features = stash(described.groupBy("doc_id").agg(F.min("features").alias("features")))
     met = pairs
-    for side in pairs.columns:
+    for side in SIDES:
         met = lookup(met, features.toDF(side, f"{side}_features").hint("merge"), side, "inner").drop(side)
     tasks = math.ceil(max_pairs / PAIRS_PER_TASK)
     met = stash(met.repartition(tasks))
@@ -205,6 +208,16 @@ def _judged(ranked: DataFrame, threshold: float) -> DataFrame:
     return ranked.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
+def _tallied(preferences: DataFrame) -> DataFrame:
+    """Per two documents that have met, their ``votes`` and how many of them are ``wins`` of the smaller id."""
+    return (
+        preferences.where("winner != loser")
+        .groupBy(F.least("winner", "loser"), F.greatest("winner", "loser"))
+        .agg(F.count("*"), F.expr("count_if(winner < loser)"))
+        .toDF(*SIDES, "votes", "wins")
+    )
+
+
 def _packed_features(texts: Texts) -> Columns:
     return [[row.tobytes() for row in text_features(texts).astype("<f2")]]
 
@@ -228,12 +241,14 @@ def _derivatives(pairs: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarr
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         sums = 0
         for batch in batches:
-            winners, losers = (np.frombuffer(b"".join(side.to_pylist()), "<f2") for side in batch.columns)
-            differences = (winners.astype(float) - losers).reshape(-1, FEATURES)
-            losses = np.logaddexp(0, -differences @ weights)
-            upset = -np.expm1(-losses)
-            spread = differences * np.sqrt(upset * (1 - upset))[:, None]
-            sums += np.concatenate([[len(batch), losses.sum()], -upset @ differences, (spread.T @ spread).ravel()])
+            firsts, seconds = (np.frombuffer(b"".join(batch[f"{side}_features"].to_pylist()), "<f2") for side in SIDES)
+            differences = (firsts.astype(float) - seconds).reshape(-1, FEATURES)
+            votes, wins, leads = batch["votes"].to_numpy(), batch["wins"].to_numpy(), differences @ weights
+            loss = wins @ np.logaddexp(0, -leads) + (votes - wins) @ np.logaddexp(0, leads)
+            chances = (1 + np.tanh(leads / 2)) / 2
+            slope = (votes * chances - wins) @ differences
+            spread = differences * np.sqrt(votes * chances * (1 - chances))[:, None]
+            sums += np.concatenate([[votes.sum(), loss], slope, (spread.T @ spread).ravel()])
         if np.any(sums):
             yield [[sums.tobytes()]]
 

@@ -43,12 +43,20 @@ def test_the_weights_minimise_the_pairwise_loss_and_order_unseen_texts(spark):
     weights = preferences.fit_preferences(documents(spark, enumerate(texts)), stated)
 
     features = text_features(Texts(pa.array(texts)))
-    differences = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    differences = np.array([features[winner] - features[loser] for winner, loser in [*pairs, pairs[0]]])
     slope = preferences.PENALTY * weights - (differences.T / (1 + np.exp(differences @ weights))).mean(axis=1)
     assert np.abs(slope).max() < 1e-4
     assert (np.diff(features[60:] @ weights) < 0).all()
 
 
+def test_raters_who_disagree_teach_the_odds_of_their_votes(spark):
+    texts = [text_of(0), text_of(1)]
+    votes = spark.createDataFrame([*[(1, 0)] * 9, (0, 1), (0, 0), (1, 1)], "winner bigint, loser bigint").coalesce(1)
+    weights = preferences.fit_preferences(documents(spark, enumerate(texts)), votes, max_pairs=1)
+    weaker, stronger = text_features(Texts(pa.array(texts))) @ weights
+    assert np.exp(stronger - weaker) == pytest.approx(9, rel=0.01)
+
+
 @pytest.mark.parametrize("drop_share", [None, 0.6])
 def test_odd_rows_uneven_labels_and_a_chosen_quantile(spark, drop_share):
     rows = [*[(doc_id, text_of(doc_id)) for doc_id in range(300)], *odd_rows()]
