@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quillgraph.llm.batches import Columns
 from quillgraph.llm.parts import Parts, stream_past
@@ -52,6 +53,7 @@ def mine_hard_negatives(
     first other rows of the same ``label``. Each gets the first ``negatives`` rows of other labels whose score
     lies within ``window_percent`` of its own, both ends included; nearer ones are likely to be mislabelled.
     The result is exact. A positive with no such row gives none, as one with a negative score always does.
+    Labels may be of any type that can be sorted, such as the names of topics.
 
     A row takes no part if its id, label or vector is null, if a component is null or not finite, or if its
     score with itself would reach 2 ** 61. Only vectors of equal length are compared, however long; empty ones
@@ -80,19 +82,24 @@ def mine_hard_negatives(
 
 
 def _quantized(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
-    """One row per usable ``vec_id``, with its integer ``vector``, its ``label`` and ``is_anchor``."""
+    """One row per usable ``vec_id``, with its ``vector`` and ``label`` as integers, and ``is_anchor``."""
     scaled = F.transform("embedding", lambda value: value.cast("double") * scale)
     # A null makes the sum null, and not-a-number is larger than any limit.
     squares = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + value * value)
     usable = embeddings.where((squares < SCORE_LIMIT / 2) & F.col("vec_id").isNotNull() & F.col("label").isNotNull())
     # A closing zero changes no score, and gives even an empty vector a dimension.
     vector = F.array_append(F.transform(scaled, lambda value: F.floor(value).cast("int")), 0).alias("vector")
-    return (
+    rows = (
         usable.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min(F.struct(vector, F.col("label").cast("bigint").alias("label"))), F.bool_or(is_anchor))
+        .agg(F.min(F.struct(vector, "label")), F.bool_or(is_anchor))
         .toDF("vec_id", "row", "is_anchor")
         .select("vec_id", "row.*", "is_anchor")
     )
+    if isinstance(rows.schema["label"].dataType, IntegralType):
+        return rows.withColumn("label", F.col("label").cast("bigint"))
+    # Each id now has one label, so the smallest id of a label tells it from all others, which no hash would promise.
+    codes = rows.groupBy("label").agg(F.min("vec_id").alias("code"))
+    return lookup(rows, codes, "label").selectExpr("vec_id", "vector", "code AS label", "is_anchor")
 
 
 def _dealt(rows: DataFrame, key: str, parts: float) -> DataFrame:

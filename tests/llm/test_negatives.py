@@ -84,5 +84,13 @@ def test_odd_rows_and_both_ends_of_the_window(spark):
     assert {row[0] for row in found} == {0, 20, 30, 40, 60}
 
 
+@pytest.mark.parametrize(("kind", "labels"), [("string", ["", "rivers", "Rivers"]), ("double", [0.25, 0.5, 0.75])])
+def test_labels_need_not_be_whole_numbers(spark, kind, labels):
+    vectors = np.random.default_rng(1).integers(-3, 4, (120, 4)) / 16
+    rows = [(place % 110, vector, [*labels, None][place % 4]) for place, vector in enumerate(vectors.tolist())]
+    table = spark.createDataFrame(rows, SCHEMA.replace("label int", f"label {kind}")).coalesce(1)
+    assert in_order(mine_hard_negatives(table, F.col("vec_id") % 5 == 0).collect()) == brute_force(rows, 5) != []
+
+
 def test_an_empty_table_has_no_triples(spark):
     assert mined(spark, [], 1) == []
