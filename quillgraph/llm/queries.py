@@ -74,7 +74,10 @@ def source_mix(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data: Data) -> DataFrame:
-    """List the secrets of every document, with counts and a digest of those that the patterns found."""
+    """List the secrets of every document, with counts and a digest of those that the patterns found.
+
+    The span of a pattern is its whole match, so that of an assignment starts at the keyword.
+    """
 
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
@@ -82,7 +85,7 @@ def secret_spans(spark: SparkSession, data: Data) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda one: one.kind.isin(*kinds))
 
-    return secret_scan.find_secrets(read_documents(spark, data)).select(
+    return secret_scan.find_secrets(read_documents(spark, data), whole_assignments=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS],
         F.sha2(listed(of_kinds(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),

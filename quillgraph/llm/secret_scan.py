@@ -50,16 +50,16 @@ class Secret(NamedTuple):
     end: int
 
 
-def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def find_secrets(docs: DataFrame, keep: Sequence[str] = ("doc_id",), whole_assignments: bool = False) -> DataFrame:
     """The ``keep`` columns of each document, with the array of all ``secrets`` in its whole text.
 
-    Each has a ``kind``, ``start`` and ``end``, in the order of ``secrets_in``. A null or empty text has
+    Each has a ``kind``, ``start`` and ``end``, as ``secrets_in`` gives them. A null or empty text has
     none. Rows are scanned one by one without a shuffle, so repeated rows and null ids stay, and an
     empty table gives an empty result. Other columns are ignored, and so is a kept one called ``secrets``.
     """
 
     def measure(texts: Texts) -> Columns:
-        found = {row: secrets_in(text) for row, text in _suspects(texts)}
+        found = {row: secrets_in(text, whole_assignments) for row, text in _suspects(texts)}
         return [[found.get(row, []) for row in range(len(texts))]]
 
     return map_texts(docs, measure, "secrets array<struct<kind: string, start: bigint, end: bigint>>", keep)
@@ -80,14 +80,15 @@ def redact_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     return scanned.withColumn("text", F.coalesce(masked, "text")).drop(masked)
 
 
-def secrets_in(text: str) -> list[Secret]:
+def secrets_in(text: str, whole_assignments: bool = False) -> list[Secret]:
     """All findings by their start; on ties, ``PATTERN_KINDS`` come first and in that order.
 
-    The span of an assignment is the assigned value. Findings of different kinds may overlap.
+    The span of an assignment is the assigned value, which is what has to be masked. With ``whole_assignments``
+    it starts at the keyword. Findings of different kinds may overlap.
     """
-    values = (match.span(2) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= MIN_ASSIGNED_LENGTH)
+    assignments = (match for match in ASSIGNMENT.finditer(text) if len(match[2]) >= MIN_ASSIGNED_LENGTH)
     found = [
-        *(Secret("assign", *span) for span in values),
+        *(Secret("assign", *match.span(0 if whole_assignments else 2)) for match in assignments),
         *(Secret("access", *match.span()) for match in ACCESS_KEY.finditer(text)),
         *(Secret("hex", *match.span()) for match in LOWER_HEX.finditer(text)),
         *_keys_in_base64(text),

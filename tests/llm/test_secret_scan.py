@@ -42,12 +42,12 @@ def confirmed(text: str) -> list[tuple[str, str]]:
     return [(kind, text[start:end]) for kind, start, end in secrets_in(text) if kind not in PATTERN_KINDS]
 
 
-def pattern_spans(text: str) -> list[tuple]:
-    """Each pattern matched without its length, which is tested afterwards."""
+def pattern_spans(text: str, group: int = 1) -> list[tuple]:
+    """Each pattern matched without its length, which is tested afterwards. Group 0 is the match and 1 its value."""
     assignment = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assignment, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
     hits = [(kind, size, hit) for kind, rule, size in rules for hit in re.finditer(rule, text)]
-    found = [(kind, *hit.span(1)) for kind, size, hit in hits if len(hit[1]) >= size]
+    found = [(kind, *hit.span(group)) for kind, size, hit in hits if len(hit[1]) >= size]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -145,7 +145,7 @@ def test_damaged_keys_never_raise(key, place, damage):
 def test_the_sample_matches_the_plain_patterns(spark, sample):
     expected = []
     for row in spark.read.parquet(f"{sample}/documents.parquet").collect():
-        spans = pattern_spans(row.text)
+        spans = pattern_spans(row.text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS]
         expected.append((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
@@ -153,6 +153,18 @@ def test_the_sample_matches_the_plain_patterns(spark, sample):
     assert in_order(queries.secret_spans(spark, sample).collect()) == in_order(expected)
 
 
+def test_the_listed_span_of_an_assignment_starts_at_its_keyword(spark, tmp_path):
+    listed = {
+        f"😀 Token = '{'a' * 32}'": "assign:2:43,hex:11:43",
+        f"api_key:AKIA{'Z' * 12} AKIA{'Z' * 11}": "assign:0:24,access:8:24",
+        "secret=token=12345678 passwd=1234567": "assign:0:21",
+        None: "",
+    }
+    documents(spark, list(enumerate(listed))).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).select("spans", "base_sha256").collect()
+    assert dict(found) == {spans: hashlib.sha256(spans.encode()).hexdigest() for spans in listed.values()}
+
+
 def test_odd_rows_are_scanned_to_their_ends_and_only_secrets_are_masked(spark):
     long, key = prose(1, 90_000), b64(KEYS["ec_key"])
     rows = odd_rows() + [(1, f"😀 token={'a' * 32}.x y"), (2, f"{long}{key} z")]
