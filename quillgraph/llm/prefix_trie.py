@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quillgraph.functions.text import digest
 from quillgraph.llm.batches import Columns, map_batches
 from quillgraph.operators.joins import lookup
-from quillgraph.operators.ranking import number_rows
+from quillgraph.operators.ranking import first_by, number_rows
 from quillgraph.plans.workspace import release, stash
 
 SHARD_TURNS = 4096
@@ -40,7 +40,7 @@ SHARD_NODES = pa.schema({"node": NAME, "parent": NAME, **NUMBERS, "conv_ids": pa
 class PrefixTrie(NamedTuple):
     """The ``nodes`` of a trie, and their ``ends``: per ``node`` and ``shard``, the ``conv_ids`` that end there.
 
-    The ids ascend within a list, and from one shard to the next.
+    The ids ascend within a list, and a node's lists, of which a shard may have two, do not interleave.
     """
 
     nodes: DataFrame
@@ -96,7 +96,8 @@ def trie_of_digests(digested: DataFrame, also: DataFrame | None = None, shard_tu
             F.max("n_tokens").alias("n_tokens"),
             F.expr("sum(n_convs) = sum(size(conv_ids)) AS is_leaf"),
             F.min("shard").alias("shard"),
-            F.min_by("start", "shard").alias("start"),
+            # A shard has a node twice if it starts within a conversation. The first is that of the smallest member.
+            first_by("start", "shard", "start").alias("start"),
         )
     )
     parents = merged.selectExpr("node AS parent", "conv_id AS parent_conv_id")
@@ -124,8 +125,9 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
         while some := list(islice(digests, DIGESTS_PER_BATCH)):
             yield list(zip(*some))
 
-    spelt = trie.ends.select("node", "shard", F.array_join(F.col("conv_ids").cast("array<string>"), ",").alias("ids"))
-    in_order = spelt.repartition("node").sortWithinPartitions("node", "shard")
+    ids = F.array_join(F.col("conv_ids").cast("array<string>"), ",").alias("ids")
+    spelt = trie.ends.select("node", F.get("conv_ids", 0).alias("first"), ids)
+    in_order = spelt.repartition("node").sortWithinPartitions("node", "first")
     digests = map_batches(in_order, in_batches, "node struct<high bigint, low bigint>, ends_sha256 string")
     found = trie.nodes.join(digests, "node", "left").fillna(hashlib.sha256().hexdigest(), "ends_sha256")
     return found.select(*trie.nodes.columns, "ends_sha256")

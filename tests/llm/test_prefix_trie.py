@@ -59,6 +59,14 @@ def test_common_openings_copies_and_conversations_longer_than_a_shard(spark, sha
     assert built(spark, rows, range(115, 125), shard_turns=shard_turns) == brute_force(rows, range(115, 125))
 
 
+def test_a_prefix_that_is_new_just_after_a_cut_and_shared_in_that_shard_counts_once(spark):
+    # Conversations come in threes that open alike, and many shards begin within the first of a three.
+    rows = [
+        (conv_id, turn, "user", f"Topic {conv_id // 3}") for conv_id in range(60) for turn in range(3 + conv_id % 2)
+    ]
+    assert built(spark, rows, range(0), shard_turns=16) == brute_force(rows, range(0))
+
+
 def test_nulls_ties_repeated_rows_and_long_texts(spark):
     long = prose(1, 90_000)
     rows = [(1, None, None, None), (1, 0, "user", long), (2, -7, "", ""), (2, 3, "user", long), (None, 0, "user", "x")]
