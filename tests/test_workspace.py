@@ -1,12 +1,13 @@
 """How long intermediate tables stay in the shared folder."""
 
+import time
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from quillgraph.jobs.structure import two_hop_neighborhoods
 from quillgraph.plans.concurrency import side_by_side
-from quillgraph.plans.workspace import release, releasing, scratch_folder, stash
+from quillgraph.plans.workspace import SHUFFLE_CLEANUP, release, releasing, scratch_folder, stash
 from quillgraph.sources import filesystem
 from tests.support import assert_same_rows
 
@@ -38,3 +39,18 @@ def test_a_job_leaves_only_the_tables_that_its_result_reads(spark, small):
     left = {folder.name for folder in set(area.iterdir()) - before}
     assert left == {Path(file).parent.name for file in result.inputFiles() if area.name in file}
     assert result.collect()
+
+
+def test_stashed_tables_leave_no_shuffle_files_and_no_setting_behind(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    before = shuffle_files()
+    tables = side_by_side(spark, *[lambda: stash(spark.range(1000).groupBy(F.expr("id % 10 AS key")).count())] * 3)
+    deadline = time.monotonic() + 3
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    assert spark.conf.get(SHUFFLE_CLEANUP, None) is None
+    assert [table.count() for table in tables] == [10] * 3
