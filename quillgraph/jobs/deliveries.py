@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from quillgraph.jobs.papers import PROFILE_PAPER
 from quillgraph.operators import audit
 from quillgraph.operators.aliases import NameCleaner
 from quillgraph.operators.joins import lookup
-from quillgraph.operators.pairs import pairs_within
+from quillgraph.operators.pairs import pairs_by_first
 from quillgraph.plans.workspace import releasing, stash
 from quillgraph.registry import job
 from quillgraph.sources.catalog import Data, read_table
@@ -112,13 +114,19 @@ class CoauthorEdges:
     def compared_with_first(self) -> DataFrame:
         """The current edges with an ``outcome`` that tells how they differ from the first delivery's."""
         *_, first = self._teams.finished()
-        before = self._edges.folder.read(first.label).toDF(*PAIR, "old_papers", "old_citations")
+        versions = self._edges.folder.in_force()
+        later = [self._edges.folder.read(version.label) for version in versions if version.label != first.label]
+        counts = ("papers", "citations")
+        before = self._edges.folder.read(first.label).withColumns({f"old_{name}": F.col(name) for name in counts})
+        # The first delivery counts for the current values too, unless it has been merged into a later version.
+        parts = [before if len(later) < len(versions) else before.drop(*counts), *later]
+        both = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        compared = add_up(*counts, "old_papers", "old_citations")(both.groupBy(*PAIR))
         outcome = (
             F.when(F.col("old_papers").isNull(), "inserted")
             .when(F.expr("papers = old_papers AND citations = old_citations"), "unchanged")
             .otherwise("updated")
         )
-        compared = self.read().join(before, list(PAIR), "left")
         return compared.select(*PAIR, "papers", "citations", outcome.alias("outcome"))
 
 
@@ -137,21 +145,27 @@ def _content_digest(rows: DataFrame) -> Column:
 
 def _gains(known: DataFrame, new: DataFrame) -> DataFrame:
     """The papers and citations that the ``new`` teams add to each pair, beyond the ``known`` ones."""
-    earlier = stash(_cut_down(known, new))
-    # A team whose names have already been counted together, with as many citations, can add nothing.
-    counted = earlier.groupBy("paper", "names").agg(F.max("citations").alias("counted"))
-    changed = stash(lookup(new, counted, ["paper", "names"]).where("nvl(citations > counted, true)").drop("counted"))
-    both = _cut_down(earlier, changed).withColumn("counted", F.col("citations")).unionByName(changed, True)
+    both = new.withColumn("counted", F.lit(None).cast("bigint")) if known.isEmpty() else _to_compare(known, new)
     return (
-        pairs_within(both, "names", *PAIR)
-        .groupBy(*PAIR, "paper")
+        pairs_by_first(both, "names", *PAIR)
+        .groupBy("slice", *PAIR, "paper")
         .agg(F.max("counted").alias("counted"), F.max("citations").alias("citations"))
         .where("counted IS NULL OR citations > counted")
-        .groupBy(*PAIR)
+        .groupBy("slice", *PAIR)
         .agg(F.expr("count_if(counted IS NULL) AS papers"), F.expr("sum(citations - nvl(counted, 0)) AS citations"))
+        .drop("slice")
     )
 
 
+def _to_compare(known: DataFrame, new: DataFrame) -> DataFrame:
+    """The ``new`` teams that may add something, and the overlapping ``known`` ones with what they ``counted``."""
+    earlier = stash(_cut_down(known, new))
+    # A team whose names have already been counted together, with as many citations, can add nothing.
+    counted = earlier.groupBy("paper", "names").agg(F.max("citations").alias("counted"))
+    changed = stash(lookup(new, counted, ["paper", "names"]).where("nvl(citations > counted, true)").drop("counted"))
+    return stash(_cut_down(earlier, changed)).withColumn("counted", F.col("citations")).unionByName(changed, True)
+
+
 def _cut_down(known: DataFrame, new: DataFrame) -> DataFrame:
     """The ``known`` teams with just those names that a ``new`` team of the same paper has, if they are two or more."""
     name = F.explode("names").alias("name")
