@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillgraph.functions.names import plain_name_set
+from quillgraph.functions.names import plain_name_set, split_names
 from quillgraph.functions.text import EXTERNAL_TITLE, count_or_zero, digest, four_digit_year, set_digest
 from quillgraph.graph.model import ENDS, Graph, smaller_first
 from quillgraph.graph.pagerank import twin_pagerank
@@ -16,7 +16,7 @@ from quillgraph.operators import audit
 from quillgraph.operators.aliases import NameCleaner
 from quillgraph.operators.fuzzy import best_matches, without_similar
 from quillgraph.operators.joins import lookup
-from quillgraph.operators.pairs import pairs_within
+from quillgraph.operators.pairs import pairs_by_first, pairs_within
 from quillgraph.operators.ranking import number_rows, with_unique_ids
 from quillgraph.plans.concurrency import side_by_side
 from quillgraph.plans.workspace import release, stash
@@ -63,8 +63,9 @@ def staff_collaboration_edges(spark: SparkSession, data: Data) -> DataFrame:
 def external_collaboration_edges(spark: SparkSession, data: Data) -> DataFrame:
     """Count joint papers and citations of the outsiders who appear together on staff profiles."""
     listings, staff = read_table(spark, data, "profile_papers"), stash(cleaned_staff(spark, data))
-    mentions = stash(_staff_profile_mentions(listings, name_cleaner(spark, data), staff).drop("owner"))
-    return _per_pair(pairs_within(_outsider_teams(mentions, staff), "names", *PAIR))
+    lists, mentions = _numbered_lists(listings, name_cleaner(spark, data), staff)
+    outsiders = _outsiders(mentions, staff)
+    return _team_pairs(stash(_teams_of(outsiders, lists, "name")), "names", PAIR)
 
 
 @job
@@ -90,22 +91,23 @@ def build_network(listings: DataFrame, data: Data, out: Outputs, outsider: str)
     """
     spark = listings.sparkSession
     staff = stash(cleaned_staff(spark, data))
-    mentions = stash(_staff_profile_mentions(listings, name_cleaner(spark, data), staff))
+    lists, mentions = _numbered_lists(listings, name_cleaner(spark, data), staff)
     # An owner is no partner of their own misspelt name.
-    of_owners = stash(without_similar(_per_pair(_owner_pairs(mentions)), *PAIR))
-    outsiders = with_unique_ids(_outsider_teams(mentions, staff))
-    members = outsiders.select(F.col("id").alias("team"), "paper", "citations", F.explode("names").alias("name"))
+    of_owners = stash(without_similar(_per_pair(_owner_pairs(lookup(mentions, lists, "list_key"))), *PAIR))
+    outsiders = _outsiders(mentions, staff)
+    outsiders = stash(outsiders.groupBy("list_key").agg(_sorted_set("name")).where(F.size("names") > 1))
+    members = outsiders.select("list_key", F.explode("names").alias("name"))
 
     names = members.select("name").union(of_owners.select(F.explode(F.array(*PAIR)))).distinct()
     numbered = number_rows(names.join(staff, "name", "left").fillna(outsider, "job_title"), ["name"], "id")
     ids = numbered.select("name", "id")
-    groups = lookup(members, ids, "name").groupBy("team", "paper", "citations").agg(_sorted_set("id")).drop("team")
-    external = _per_pair(pairs_within(groups, "ids", *ENDS), ENDS).withColumn("origin", F.lit("external"))
+    groups = stash(_teams_of(lookup(members, ids, "name"), lists, "id"))
+    external = _team_pairs(groups, "ids", ENDS).withColumn("origin", F.lit("external"))
     of_staff = of_owners.withColumn("origin", F.lit("staff"))
     for name, end in zip(PAIR, ENDS):
         of_staff = lookup(of_staff, ids.toDF(name, end), name).drop(name)
     edges = stash(external.unionByName(of_staff))
-    release(mentions, of_owners, outsiders)
+    release(mentions, of_owners, outsiders, groups)
 
     vertices = numbered.selectExpr("id", "name AS author_name", "job_title")
     side_by_side(
@@ -222,11 +224,24 @@ def _sorted_set(column: str) -> Column:
     return F.sort_array(F.collect_set(column)).alias(f"{column}s")
 
 
+def _staff_profile_lists(listings: DataFrame, cleaner: NameCleaner, staff: DataFrame) -> DataFrame:
+    """The ``cited_lists`` of the profiles whose cleaned ``owner`` is on the staff."""
+    spellings = listings.select("research_name").distinct()
+    owners = cleaner.clean(spellings.withColumn("owner", F.col("research_name")), "owner")
+    of_staff = lookup(owners, staff.withColumnRenamed("name", "owner"), "owner", "left_semi")
+    return lookup(cited_lists(listings, "research_name"), of_staff, "research_name", "inner").drop("research_name")
+
+
 def _staff_profile_mentions(listings: DataFrame, cleaner: NameCleaner, staff: DataFrame) -> DataFrame:
     """The cleaned names in the lists on the profiles whose ``owner`` is on the staff."""
-    lists = cited_lists(listings.withColumnRenamed("research_name", "owner"), "owner")
-    of_staff = lookup(cleaner.clean(lists, "owner"), staff.withColumnRenamed("name", "owner"), "owner", "left_semi")
-    return cleaner.mentions(of_staff, "author_list").drop("place")
+    return cleaner.mentions(_staff_profile_lists(listings, cleaner, staff), "author_list").drop("place")
+
+
+def _numbered_lists(listings: DataFrame, cleaner: NameCleaner, staff: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lists on staff profiles under an integer ``list_key``, and each cleaned ``name`` with just that key."""
+    lists = with_unique_ids(_staff_profile_lists(listings, cleaner, staff)).withColumnRenamed("id", "list_key")
+    entries = lists.select("list_key", F.explode(split_names("author_list")).alias("name"))
+    return lists.drop("author_list"), stash(cleaner.clean(entries, "name"))
 
 
 def _owner_pairs(mentions: DataFrame) -> DataFrame:
@@ -234,11 +249,21 @@ def _owner_pairs(mentions: DataFrame) -> DataFrame:
     return smaller_first(pairs, *PAIR).drop("list_key")
 
 
-def _outsider_teams(mentions: DataFrame, staff: DataFrame) -> DataFrame:
-    """The distinct sets of two or more ``names`` of each paper that are no spelling of a staff member's."""
+def _outsiders(mentions: DataFrame, staff: DataFrame) -> DataFrame:
+    """The mentions whose ``name`` is no spelling of a staff member's."""
     staff_spellings = best_matches(stash(mentions.select("name").distinct()), staff.select("name"))
-    listed = teams(lookup(mentions, staff_spellings, "name", "left_anti")).where(F.size("names") > 1)
-    return listed.groupBy("paper", "names").agg(F.max("citations").alias("citations"))
+    return lookup(mentions, stash(staff_spellings.select("name")), "name", "left_anti")
+
+
+def _teams_of(members: DataFrame, lists: DataFrame, column: str) -> DataFrame:
+    """The ``paper`` and ``citations`` of each list with two or more ``members``, and the set of their ``column``."""
+    gathered = members.groupBy("list_key").agg(_sorted_set(column)).where(F.size(f"{column}s") > 1)
+    return gathered.join(lists.select("list_key", "paper", "citations"), "list_key").drop("list_key")
+
+
+def _team_pairs(groups: DataFrame, members: str, ends: Sequence[str]) -> DataFrame:
+    """The papers and citations of all pairs of ``members`` in stashed ``groups``."""
+    return _per_pair(pairs_by_first(groups, members, *ends), ["slice", *ends]).drop("slice")
 
 
 def _per_pair(pairs: DataFrame, ends: Sequence[str] = PAIR) -> DataFrame:
