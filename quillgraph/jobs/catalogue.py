@@ -87,15 +87,23 @@ def _works(listings: DataFrame) -> DataFrame:
     """Per listing's ``id``, the ``name_key`` and the number of ``authors`` of its work.
 
     Listings are never paired. Each is tied to the first that has the same paper and name, so a stock title
-    costs no more than its mentions. Having no name counts as having the empty one.
+    costs no more than its mentions. Having no name counts as having the empty one. Most papers have
+    the same names on all their listings, and these are one work without a search.
     """
-    mentions = listings.select("id", digest("paper").alias("paper"), F.explode_outer("names").alias("name")).fillna("")
-    firsts = stash(mentions.groupBy("paper", "name").agg(F.min("id").alias("first")))
-    ties = lookup(mentions, firsts, ["paper", "name"]).select("id", "first").toDF(*ENDS)
-    grouped = connected_components(Graph(listings.select("id"), ties)).drop("component_size")
+    named = listings.select("id", digest("paper").alias("paper"), "names")
+    team = digest("names")
+    varied = named.groupBy("paper").agg((F.min(team) != F.max(team)).alias("is_varied")).where("is_varied")
+    searched = stash(lookup(named, varied, "paper", "left_semi"))
+    mentions = searched.select("id", "paper", F.explode_outer("names").alias("name")).fillna("")
+    firsts = stash(mentions.groupBy("paper", "name").agg(F.min("id").alias("first"), F.count("*").alias("count")))
+    ties = lookup(mentions, firsts.where("count > 1"), ["paper", "name"], "inner").select("id", "first").toDF(*ENDS)
+    grouped = connected_components(Graph(searched.select("id"), ties)).drop("component_size")
     works = (
         lookup(firsts.selectExpr("first AS id", "name"), grouped, "id")
         .groupBy("component")
         .agg(F.min("name").alias("name_key"), F.count_if(F.col("name") != "").alias("authors"))
     )
-    return lookup(grouped, works, "component").drop("component")
+    own = listings.selectExpr("id", "nvl(get(names, 0), '') AS own_key", "nvl(array_size(names), 0) AS own_authors")
+    return own.join(lookup(grouped, works, "component"), "id", "left").selectExpr(
+        "id", "nvl(name_key, own_key) AS name_key", "nvl(authors, own_authors) AS authors"
+    )

@@ -1,5 +1,6 @@
 """Which rows are one work, and what the catalogue leaves for its users."""
 
+from quillgraph.jobs import catalogue
 from quillgraph.jobs.catalogue import publication_catalogue_build
 from quillgraph.sources.store import Outputs
 from tests.support import assert_same_rows, stored_csv, write_tables
@@ -33,3 +34,18 @@ def test_a_stock_title_over_thousands_of_lists_falls_into_its_works(spark, tmp_p
     works = publication_catalogue_build(spark, write_tables(tmp_path, scraped_articles=lists))
     expected = [(f"p{first:05}", 1000, 1000) for first in range(0, 5000, 1000)]
     assert_same_rows(works.select("name_key", "authors", "scraped_rows"), expected)
+
+
+def test_only_papers_with_different_names_on_their_listings_are_searched(spark, tmp_path, monkeypatch):
+    searched, search = [], catalogue.connected_components
+
+    def counting(graph):
+        searched.append(graph.vertices.count())
+        return search(graph)
+
+    monkeypatch.setattr(catalogue, "connected_components", counting)
+    lists = [("Rivers", "Ben, Ada"), ("Rivers", "ADA, Ben"), ("Slate", None), ("Editorial", "Cy"), ("Editorial", "Dot")]
+    works = publication_catalogue_build(spark, write_tables(tmp_path, scraped_articles=lists))
+    expected = [("rivers", "ada", 2, 2), ("slate", "", 0, 1), ("editorial", "cy", 1, 1), ("editorial", "dot", 1, 1)]
+    assert_same_rows(works.select("paper", "name_key", "authors", "scraped_rows"), expected)
+    assert searched == [2]
