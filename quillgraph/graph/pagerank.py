@@ -1,26 +1,28 @@
-"""PageRank.
+"""PageRank, as products of a tiled matrix of the links with the values of the vertices.
 
-Both forms add a link from every vertex to itself that hands its running values to the next step.
-The state is then read once per step, and many steps fit in one plan between two checkpoints.
+The state is read once per step, so many steps fit in one plan between two checkpoints.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillgraph.graph.links import laid_out
-from quillgraph.graph.model import ENDS, Graph
+from quillgraph.graph.matrix import Matrix, Vectors, as_matrix
+from quillgraph.graph.model import Graph
 from quillgraph.operators.joins import lookup
-from quillgraph.plans.workspace import observed, pin, stash
+from quillgraph.plans.workspace import observed, release, stash
 from quillgraph.sources.store import VersionedFolder
 
 RESET = 0.15
 STEPS_PER_CHECKPOINT = 6
-MAX_LIVE_CHECKPOINTS = 4
+# While the residual times the reset exceeds this, rounding to single precision does not hold the ranks back.
+ROUGH_RESIDUAL = 3e-6
+
+RANKS = ("pagerank", "previous")
 
 
 def incremental_pagerank(graph: Graph, tolerance: float = 0.0001, reset: float = RESET) -> DataFrame:
@@ -29,28 +31,24 @@ def incremental_pagerank(graph: Graph, tolerance: float = 0.0001, reset: float =
     Each vertex starts with the increment ``reset`` and passes increments on, damped, for as long
     as they exceed ``tolerance``. The sums of the increments are scaled to average 1.
     """
-    weights = graph.edges.groupBy(graph.key(*ENDS)).agg(F.count("*").alias("weight"))
-    receiver = graph.key(F.col("dst").alias("id"))
-    sends = F.col("increment") > tolerance
-    is_own, gathered = F.col("is_own"), F.col("earlier") + F.col("increment")
-    is_used = is_own | sends
-    next_state = (
-        F.sum(F.col("increment") * F.col("share")).alias("increment"),
-        F.sum(F.when(is_own, gathered).otherwise(0.0)).alias("earlier"),
-    )
-    state = graph.vertices.select(graph.key("id", F.lit(reset).alias("increment"), F.lit(0.0).alias("earlier")))
-    # Vertices that fall silent leave the state with what they have gathered, so the late steps move little.
-    silent = []
-    with laid_out(_shares(graph, weights, reset), graph.by) as links:
-        while not silent or not state.isEmpty():
-            for _ in range(STEPS_PER_CHECKPOINT):
-                state = links.carry(state).where(is_used).groupBy(receiver).agg(*next_state)
-            state = pin(state)
-            silent.append(state.where(~sends).select(graph.key("id", gathered.alias("pagerank"))))
-            state = state.where(sends)
-            if len(silent) > MAX_LIVE_CHECKPOINTS:
-                silent = [_added_up(graph, silent)]
-        ranks = _added_up(graph, silent)
+
+    def send(own: Vectors) -> np.ndarray:
+        return np.where(own["increment"] > tolerance, own["increment"] * own["share"], 0.0)
+
+    def receive(own: Vectors, arrived: np.ndarray) -> Vectors:
+        return {"increment": arrived, "pagerank": own["pagerank"] + arrived}
+
+    with as_matrix(graph) as matrix:
+        state = matrix.outflows().select("number", _damped("1", "outflow", reset).alias("share"))
+        state, superseded = state.withColumns(dict.fromkeys(("increment", "pagerank"), F.lit(reset))), []
+        while True:
+            stepped = matrix.run(state, send, receive, STEPS_PER_CHECKPOINT)
+            state, (largest,) = observed(stash, stepped, "nvl(max(increment), 0)")
+            release(*superseded)
+            superseded = [state]
+            if largest <= tolerance:
+                break
+        ranks = _by_id(graph, matrix, state, "pagerank")
     return graph.annotate(_scaled_to_mean_one(graph, ranks))
 
 
@@ -66,8 +64,10 @@ def converged_pagerank(
     Neighbours count once each, or by the sum of a positive ``weight`` over their rows. With a
     ``progress`` folder the ranks are saved there as they improve, and a later run starts from them.
     """
-    weights = graph.adjacency((F.lit(1) if weight is None else F.sum(weight)).alias("weight"))
-    return graph.annotate(_converge(graph, _shares(graph, weights, reset), progress, precision, reset))
+    ties = graph.simple_edges() if weight is None else graph.simple_edges(F.sum(weight).alias("weight"))
+    with as_matrix(graph.with_edges(ties), None if weight is None else "weight", mirrored=True) as matrix:
+        shares = matrix.outflows().withColumns({"share": _damped("1", "outflow", reset), "kept": F.lit(0.0)})
+        return graph.annotate(_converge(graph, matrix, shares, progress, precision, reset))
 
 
 def twin_pagerank(graph: Graph, precision: float = 1e-8, reset: float = RESET) -> DataFrame:
@@ -76,65 +76,76 @@ def twin_pagerank(graph: Graph, precision: float = 1e-8, reset: float = RESET) -
     An edge joins all members of one end to all of the other. They have the same ``neighbors`` and
     ``pagerank`` in a vertex, so these are worked out without ever listing the pairs of members.
     """
-    alike = graph.vertices.select(graph.key("id", "id"))
-    pairs = graph.at_ends(graph.adjacency().union(alike), graph.vertices.select(graph.key("id", "members")))
-    degrees = pairs.groupBy(graph.key("src")).agg((F.sum("dst_members") - 1).alias("neighbors"))
-    share = (1 - reset) * F.expr("(src_members - int(src = dst)) / greatest(neighbors, 1)")
-    links = lookup(pairs, degrees, graph.key("src"))
-    shares = stash(links.select(graph.key(*ENDS, share.alias("share"), F.expr("src = dst AS is_own"), "neighbors")))
-    sizes = shares.where("is_own").selectExpr(*graph.key("src AS id", "neighbors"))
-    ranks = _converge(graph, shares.drop("neighbors"), None, precision, reset)
-    return graph.annotate(sizes.join(ranks, graph.key("id")))
+    vertex = graph.key("id")
+    with as_matrix(graph.with_edges(graph.simple_edges()), mirrored=True) as matrix:
+        numbered = matrix.numbers.join(graph.vertices.select(*vertex, "members"), vertex)
+        alone = numbered.selectExpr("number", "members", "members - 1 AS neighbors").join(matrix.outflows(), "number")
+        counted = stash(
+            matrix.run(alone, lambda own: own["members"], lambda own, met: {"neighbors": own["neighbors"] + met}, 1)
+        )
+        shares = counted.withColumns(
+            {"share": _damped("members", "neighbors", reset), "kept": _damped("members - 1", "neighbors", reset)}
+        )
+        ranks = _converge(graph, matrix, shares, None, precision, reset)
+        return graph.annotate(_by_id(graph, matrix, counted, "bigint(neighbors) AS neighbors").join(ranks, vertex))
 
 
 def _converge(
-    graph: Graph, shares: DataFrame, progress: VersionedFolder | None, precision: float, reset: float
+    graph: Graph, matrix: Matrix, shares: DataFrame, progress: VersionedFolder | None, precision: float, reset: float
 ) -> DataFrame:
-    """The ``pagerank`` per ``id`` of an undirected graph.
+    """The ``pagerank`` per ``id`` of an undirected graph, given the ``share`` of it that is sent and that ``kept``.
 
     Its transition matrix has real eigenvalues, which allows each step to overshoot by a fixed factor
-    (Golub and Varga, 1961). That takes a third of the usual steps.
+    (Golub and Varga, 1961). That takes a third of the usual steps. The last ones are always in double precision.
     """
     overshoot = 2 / (1 + math.sqrt(1 - (1 - reset) ** 2))
-    receiver = graph.key(F.col("dst").alias("id"))
-    own_rank, own_previous = (F.sum(F.when(F.col("is_own"), F.col(name))) for name in ("pagerank", "previous"))
-    plain_step = reset + F.sum(F.col("pagerank") * F.col("share"))
-    next_state = (
-        (own_previous + overshoot * (plain_step - own_previous)).alias("pagerank"),
-        own_rank.alias("previous"),
-        F.abs(plain_step / own_rank - 1).alias("residual"),
-    )
-    with laid_out(shares, graph.by) as links:
-        state = _starting_ranks(graph, links.rows, reset, progress)
-        while True:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                state = links.carry(state).groupBy(receiver).agg(*next_state)
-            state, (residual,) = observed(progress.write if progress else pin, state, "nvl(max(residual), 0)")
-            if residual <= precision:
-                return state.select(graph.key("id", "pagerank"))
 
+    def send(own: Vectors) -> np.ndarray:
+        return own["pagerank"] * own["share"]
+
+    def receive(own: Vectors, arrived: np.ndarray) -> Vectors:
+        plain_step = reset + arrived + own["pagerank"] * own["kept"]
+        return {
+            "pagerank": own["previous"] + overshoot * (plain_step - own["previous"]),
+            "previous": own["pagerank"],
+            "residual": np.abs(plain_step / own["pagerank"] - 1),
+        }
+
+    state, superseded = _starting_ranks(graph, matrix, shares, reset, progress), []
+    residual = progress.read().selectExpr("nvl(max(residual), 0)").first()[0] if progress and progress.has() else 1.0
+    while True:
+        rough = RANKS if residual * reset > ROUGH_RESIDUAL else ()
+        stepped = matrix.run(state.drop("residual"), send, receive, STEPS_PER_CHECKPOINT, ["residual"], rough)
+        state, (residual,) = observed(stash, stepped, "nvl(max(residual), 0)")
+        release(*superseded)
+        superseded = [state]
+        if progress:
+            progress.write(matrix.numbers.join(state, "number").select(graph.key("id", *RANKS, "residual")))
+        if residual <= precision and not rough:
+            return _by_id(graph, matrix, state, "pagerank")
 
-def _added_up(graph: Graph, parts: list[DataFrame]) -> DataFrame:
-    return pin(reduce(DataFrame.union, parts).groupBy(graph.key("id")).agg(F.sum("pagerank").alias("pagerank")))
 
+def _damped(part: str, whole: str, reset: float) -> Column:
+    return F.when(F.col(whole) > 0, (1 - reset) * F.expr(part) / F.col(whole)).otherwise(0.0)
 
-def _shares(graph: Graph, weights: DataFrame, reset: float) -> DataFrame:
-    """The links with the damped ``share`` of its value that ``src`` sends, and the own links."""
-    totals = weights.groupBy(graph.key("src")).agg(F.sum("weight").alias("total"))
-    share = (1 - reset) * F.col("weight") / F.col("total")
-    links = lookup(weights, totals, graph.key("src")).select(
-        graph.key(*ENDS, share.alias("share"), F.lit(False).alias("is_own"))
-    )
-    return stash(links.union(graph.vertices.select(graph.key("id", "id", F.lit(0.0), F.lit(True)))))
 
+def _by_id(graph: Graph, matrix: Matrix, state: DataFrame, value: str) -> DataFrame:
+    """Replace a stashed ``state`` by one ``value`` of it under the keys of the vertices."""
+    named = stash(matrix.numbers.join(state, "number").select(graph.key("id", F.expr(value))))
+    release(state)
+    return named
 
-def _starting_ranks(graph: Graph, shares: DataFrame, reset: float, progress: VersionedFolder | None) -> DataFrame:
+
+def _starting_ranks(
+    graph: Graph, matrix: Matrix, shares: DataFrame, reset: float, progress: VersionedFolder | None
+) -> DataFrame:
     """The saved ranks where there are some. Else 1, or for an isolated vertex its final value."""
-    fresh = shares.groupBy(graph.key("id")).agg((reset + F.sum("share")).alias("guess"))
-    if not (progress and progress.has()):
-        return fresh.withColumns({"pagerank": F.col("guess"), "previous": F.col("guess")})
-    resumed = fresh.join(progress.read(), graph.key("id"), "left")
-    return resumed.withColumns({name: F.coalesce(name, "guess") for name in ("pagerank", "previous")})
+    guess = reset + F.expr("share * outflow + kept")
+    ranks = [guess.alias(name) for name in RANKS]
+    if progress and progress.has():
+        saved = matrix.numbers.join(progress.read(), graph.key("id")).select("number", *RANKS)
+        shares, ranks = shares.join(saved, "number", "left"), [F.coalesce(name, guess).alias(name) for name in RANKS]
+    return shares.select("number", "share", "kept", *ranks)
 
 
 def _scaled_to_mean_one(graph: Graph, ranks: DataFrame) -> DataFrame:

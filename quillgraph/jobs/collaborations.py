@@ -188,8 +188,9 @@ def papers_to_pagerank(spark: SparkSession, data: Data) -> DataFrame:
     Authors who stand on exactly the same lists are ranked as one vertex, so the thousands of names
     on a consortium's paper do not make millions of pairs.
     """
-    lists = read_table(spark, data, "profile_papers").select("author_list").distinct()
-    mentions = stash(name_cleaner(spark, data).mentions(lists, "author_list").select("list_key", "name").distinct())
+    lists = with_unique_ids(read_table(spark, data, "profile_papers").select("author_list").distinct())
+    mentions = name_cleaner(spark, data).mentions(lists, "author_list")
+    mentions = stash(mentions.selectExpr("id AS list_key", "name").distinct())
     authors = stash(mentions.groupBy("name").agg(set_digest("list_key").alias("lists")))
     twins = with_unique_ids(authors.groupBy("lists").agg(F.count("*").alias("members"), F.min("name").alias("name")))
     groups = lookup(mentions, twins, "name", "inner").groupBy("list_key").agg(_sorted_set("id")).drop("list_key")
