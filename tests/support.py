@@ -104,6 +104,15 @@ def shuffled_bytes(spark: SparkSession) -> int:
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
 
 
+def result_bytes(spark: SparkSession, group: str) -> int:
+    """How many bytes the tasks of a job group have sent to Spark's driver."""
+    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
+    known = filter(status.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).resultSize() for stage in known)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: Iterable[tuple], tolerance=1e-9) -> None:
     """Compare rows in any order, floats to a relative tolerance."""
     actual = tuples(actual) if isinstance(actual, DataFrame | pa.Table) else actual
