@@ -229,7 +229,8 @@ def _staff_profile_lists(listings: DataFrame, cleaner: NameCleaner, staff: DataF
     """The ``cited_lists`` of the profiles whose cleaned ``owner`` is on the staff."""
     spellings = listings.select("research_name").distinct()
     owners = cleaner.clean(spellings.withColumn("owner", F.col("research_name")), "owner")
-    of_staff = lookup(owners, staff.withColumnRenamed("name", "owner"), "owner", "left_semi")
+    # With their size known beforehand, few owners are broadcast before the lists have been shuffled to meet them.
+    of_staff = stash(lookup(owners, staff.withColumnRenamed("name", "owner"), "owner", "left_semi"))
     return lookup(cited_lists(listings, "research_name"), of_staff, "research_name", "inner").drop("research_name")
 
 

@@ -30,3 +30,10 @@ def test_a_delivery_shuffles_few_bytes_for_each_pair_that_it_adds(spark):
     before = shuffled_bytes(spark)
     assert_same_rows(deliveries._gains(teams.limit(0), teams).agg(F.sum("papers")), [(20 * 4950,)])
     assert shuffled_bytes(spark) - before < 15 * 20 * 4950
+
+
+def test_short_lists_are_not_shuffled_before_their_pairs_are_dealt(spark):
+    lists = spark.range(20_000).selectExpr("sort_array(array(sha2(string(id), 512), sha2(string(~id), 512))) AS items")
+    made, before = pairs.pairs_by_first(lists, "items", "a", "b"), shuffled_bytes(spark)
+    assert made.where("a < b").count() == 20_000
+    assert shuffled_bytes(spark) - before < 1.5 * 20_000 * 2 * 128
