@@ -3,6 +3,7 @@
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from quillgraph.graph import betweenness, fronts, paths
@@ -26,6 +27,24 @@ def test_a_search_of_a_large_block_shuffles_little_for_each_visit(spark, monkeyp
     assert list(credits.groupBy().sum("credit", "as_source").first()) == pytest.approx([exact, exact])
 
 
+def test_sources_that_travel_abreast_are_exact_and_shuffle_few_bytes_for_each_visit(spark):
+    edges = mesh(700, 16)
+    network = betweenness._Network(graph_of(spark, range(700), edges), None)
+    before = shuffled_bytes(spark)
+    credits = network.credits(network.sources.selectExpr("*", "1D AS stands_for"))
+    assert shuffled_bytes(spark) - before < 22 * 700 * 700
+    assert_same_rows(network.annotated(credits), graphs.betweenness(graphs.neighbors(range(700), edges)).items())
+
+
+@pytest.mark.parametrize("most", [1, 255, 256, 2**16, 2**32 - 1, 2**32, 1e300])
+def test_a_front_keeps_any_number_of_visits_and_paths_exactly(most):
+    part = fronts._Part([{"part": 0, "counts": None}], width=19, lanes=5, before=0, hops=1)
+    for count in range(19 * 5 + 1):
+        keys, counts = np.arange(19 * 5 - count, 19 * 5), np.full(count, float(most))
+        unpacked = part._unpacked(part._packed(keys), fronts._narrowed(counts).tobytes())
+        assert [column.tolist() for column in unpacked] == [keys.tolist(), counts.tolist()]
+
+
 def test_fronts_are_exact_over_many_parts_and_convoys_with_chains_and_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(fronts, "PART_LINKS", 70)
     monkeypatch.setattr(fronts, "CONVOY_VISITS", 200)
