@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quillgraph.graph.links import Links, laid_out
 from quillgraph.graph.model import ENDS, Graph
-from quillgraph.operators.joins import bounded, lookup
+from quillgraph.operators.joins import hashed, lookup
 from quillgraph.operators.ranking import heaviest
 from quillgraph.plans.sizing import sized_to
 from quillgraph.plans.workspace import observed, pin, release, stash
@@ -98,20 +98,20 @@ def _trials(ties: DataFrame, attempts: int) -> DataFrame:
 
 def _partition(level: DataFrame, state: DataFrame) -> DataFrame:
     """Per vertex of the first level, its final ``label``. Their ``worth`` adds up to the modularity."""
-    fusions, superseded = [], []
+    fusions = []
+    level, (count,) = observed(stash, _described(level, state), "count(*)")
     while True:
-        level, (count,) = observed(stash, _described(level, state), "count(*)")
-        release(*superseded)
+        superseded = level
         with laid_out(level, ["trial"], count=count) as links:
             state = links.rows.where("id = dst").selectExpr(*VERTEX, "dst_strength AS strength", "start.*")
             choices, census = _sweep(links, state)
-            superseded = [level]
             if not census.active and not census.joining:
                 assigned = stash(_unfolded(choices, fusions))
-                release(*superseded, *fusions)
+                release(superseded, *fusions)
                 return assigned
             fusions.append(stash(_refined(choices, census.vertices)))
-            level, state = _contracted(level, fusions[-1])
+            level, (count,) = observed(stash, _described(*_contracted(links, fusions[-1])), "count(*)")
+        release(superseded)
 
 
 def _described(level: DataFrame, state: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def _described(level: DataFrame, state: DataFrame) -> DataFrame:
     """
     rank = "floor(log2(strength)) + xxhash64(id, trial, sweep) / 2e19 AS rank"
     described = state.selectExpr(*VERTEX, "strength", rank, "struct(label, moves, sweep) AS start")
-    ends = Graph(state, level, ("trial",)).at_ends(level, described)
+    ends = Graph(state, level, ("trial",)).at_ends(level, described.hint("shuffle_hash"))
     affinity = "weight - src_strength * dst_strength"
     # Of equal bonds the one to the highest rank wins, so that a clique becomes one part at once.
     bond = f"if(src_rank > dst_rank AND {affinity} >= 0, ({affinity}) * (1 + src_rank * 1e-6), NULL) AS bond"
@@ -147,13 +147,19 @@ def _choices(links: Links, state: DataFrame) -> DataFrame:
     and the other way in the next, and a vertex whose ``moves`` have not settled it moves ever more rarely.
     """
     volumes = state.groupBy("trial", "label").agg(F.sum("strength").alias("volume"))
-    pulls = links.carry(state).groupBy("trial", "dst", "dst_strength", "sweep", "label").agg(
+    offers = links.carry(lookup(state, hashed(volumes, links.count), ["trial", "label"]))
+    if links.hubs is None:
+        # No vertex has too many offers for a task, so one shuffle serves both to add them up and to choose.
+        offers = offers.repartition("trial", "dst")
+    pulls = offers.groupBy("trial", "dst", "sweep", "label").agg(
         F.expr("sum(weight) AS pull"),
-        F.expr("sum(if(id = dst, weight - strength * strength, NULL)) AS inner_worth"),
+        F.expr("max(volume) AS volume"),
+        F.expr("max(dst_strength) AS dst_strength"),
+        F.expr("sum(if(id = dst, weight - dst_strength * dst_strength, NULL)) AS inner_worth"),
         F.expr("max(if(id = dst, moves, NULL)) AS moves"),
         F.expr("max_by(id, bond) AS partner"),
     )
-    options = lookup(pulls, bounded(volumes, links.count), ["trial", "label"]).selectExpr(
+    options = pulls.selectExpr(
         "*", "pull - dst_strength * volume - nvl(inner_worth, 0) AS appeal", "moves IS NOT NULL AS is_own"
     )
     height = "(xxhash64({}, trial, sweep div 2) ^ -(sweep % 2))".format
@@ -191,14 +197,14 @@ def _choices(links: Links, state: DataFrame) -> DataFrame:
 
 def _refined(choices: DataFrame, vertices: int) -> DataFrame:
     """Each vertex with the leader of its ``part``, to which its partners lead within ``PART_RADIUS`` steps."""
-    partners = bounded(choices.selectExpr("trial", "id AS part", "partner"), vertices)
+    partners = hashed(choices.selectExpr("trial", "id AS part", "partner"), vertices)
     led = choices.withColumn("part", F.col("id"))
     for _ in range(PART_RADIUS):
         led = lookup(led.withColumn("part", F.expr("nvl(partner, part)")).drop("partner"), partners, ["trial", "part"])
     return led.selectExpr(*VERTEX, "nvl2(partner, id, part) AS part", "strength", "next_label", "moves", "sweep")
 
 
-def _contracted(level: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _contracted(links: Links, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The next level and its state. A part goes where its leader was about to go."""
     state = parts.groupBy("trial", F.expr("part AS id")).agg(
         F.expr("sum(strength) AS strength"),
@@ -206,7 +212,9 @@ def _contracted(level: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFram
         F.expr("max(moves) AS moves"),
         F.expr("max(sweep) AS sweep"),
     )
-    labelled = Graph(parts, level, ("trial",)).triplets("part")
+    sent = links.carry(parts.selectExpr(*VERTEX, "part AS src_part"))
+    receivers = parts.selectExpr("trial", "id AS dst", "part AS dst_part")
+    labelled = lookup(sent, receivers.hint("shuffle_hash"), ["trial", "dst"])
     between = labelled.groupBy("trial", *[F.col(f"{end}_part").alias(end) for end in ENDS])
     return between.agg(F.sum("weight").alias("weight")), state
 
