@@ -4,11 +4,14 @@ import random
 
 from pyspark.sql import functions as F
 
+from quillgraph.graph import matrix
 from quillgraph.graph.model import Graph
 from quillgraph.graph.pagerank import converged_pagerank, twin_pagerank
+from quillgraph.plans.sizing import BROADCAST_LIMIT, applied
+from quillgraph.plans.workspace import stash
 from tests.brute import graphs
 from tests.failures import losing_work
-from tests.support import assert_same_rows, graph_of, shuffled_bytes
+from tests.support import assert_same_rows, final_plan, graph_of, shuffled_bytes
 
 
 def ties(size: int, count: int) -> list[tuple[int, int, float]]:
@@ -23,6 +26,20 @@ def test_ranking_twins_shuffles_few_bytes_for_each_edge(spark):
     assert_same_rows(ranked.agg(F.avg("pagerank")), [(1.0,)], tolerance=1e-7)
 
 
+def test_links_are_not_sorted_to_meet_the_numbers_of_their_ends(spark, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(final_plan(rows))
+        return stash(rows)
+
+    monkeypatch.setattr(matrix, "stash", noted)
+    graph = graph_of(spark, range(100), ties(100, 500)).without_dangling()
+    with applied(spark, {BROADCAST_LIMIT: "-1"}), matrix.as_matrix(graph) as tiled:
+        assert tiled.outflows().agg(F.sum("outflow")).first()[0] == 500
+    assert "Join" in plans[-1] and "SortMergeJoin" not in plans[-1]
+
+
 def test_weighted_ranks_are_the_same_in_many_parts_and_tiles_and_when_work_is_lost(spark, monkeypatch):
     monkeypatch.setattr("quillgraph.graph.matrix.MAX_PART_VERTICES", 20)
     monkeypatch.setattr("quillgraph.graph.matrix.TILE_VERTICES", 1)
