@@ -5,7 +5,8 @@ pairs those that open and close, so an *element* is two offsets: the token at wh
 and the ``stop`` before which it ends. Searches run on these offsets, and only what is asked for is put
 together again, which keeps the work in proportion to the page however many elements it has.
 
-All this happens in the JVM. Only short texts with an entity go through Python, to have it decoded.
+Cutting and searching happen in the JVM. The tags of a whole batch of pages are sorted at once, as arrays of
+integers, and only short texts with an entity are handled one by one in Python, to have it decoded.
 """
 
 from __future__ import annotations
@@ -13,10 +14,13 @@ from __future__ import annotations
 import html
 import re
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from quillgraph.functions.text import squeeze
 from quillgraph.plans.evaluation import bound, once
@@ -31,12 +35,15 @@ REST_OF_TAG = rf"(?:[^>=]++|=\s*+{QUOTED}?+)*+>?"
 NOT_SHOWN = r"(?is:!--.*?(?:-->|\z)|(script|style)(?=[\s>]).*?(?:</\1\s*>|\z))"
 TAG = rf"<(?:{NOT_SHOWN}|/?[A-Za-z]{REST_OF_TAG}|[!?][^>]*+>?)"
 TEXT = r"(?:[^<]++|<(?![!?]|/?[A-Za-z]))*+"
+# In Arrow's dialect. A comment or a declaration has an empty name.
+TAG_HEAD = r"\A<(?P<head>(?:/?[A-Za-z][^\t-\r />]*)?)"
+ELEMENT = StructType().add("start", IntegerType()).add("stop", IntegerType())
 
 
 def tokenized(pages: DataFrame, markup: str) -> DataFrame:
     """Replace the column ``markup`` by ``tokens`` and ``elements``, which the other functions here read."""
     tokens = pages.withColumn("tokens", once(F.regexp_extract_all(markup, F.lit(TAG + TEXT), 0))).drop(markup)
-    return tokens.withColumn("elements", once(bound(bound(_tags_by_name(), _by_depth), _paired)))
+    return tokens.withColumn("elements", once(_elements("tokens")))
 
 
 def with_id(element_id: str) -> Column:
@@ -102,44 +109,36 @@ def _placed(structs: Column) -> Column:
     return F.transform(structs, lambda one, place: one.withField("place", place))
 
 
-def _tags_by_name() -> Column:
-    """Each tag's ``name``, its ``token`` and whether it ``opens``, with its ``place`` when sorted so."""
+def _names(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, a number for the name of its tag in any case, and whether that tag opens."""
+    coded = pc.extract_regex(tokens, TAG_HEAD).field("head").dictionary_encode()
+    heads, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    names = pa.array([head.removeprefix("/").lower() for head in heads], pa.string()).dictionary_encode()
+    return names.indices.to_numpy()[codes], np.array([not head.startswith("/") for head in heads], bool)[codes]
 
-    def described(token: Column, number: Column) -> Column:
-        name = F.lower(F.regexp_extract(token, rf"(?i)\A</?({TAG_NAME})", 1))
-        return F.struct(name.alias("name"), number.alias("token"), (~token.startswith("</")).alias("opens"))
 
-    return _placed(F.sort_array(F.transform("tokens", described)))
+@F.arrow_udf(ArrayType(ELEMENT))
+def _elements(pages: pa.Array) -> pa.Array:
+    """The elements in the tokens of each page. One that is never closed runs to the end of the page.
 
-
-def _by_depth(tags: Column) -> Column:
-    """The sorted tags, sorted again by the depth inside them, so that the one that closes a tag comes next.
-
-    A depth is the opening tags so far less the closing ones, which follows from a tag's rank among its kind.
+    A depth is the opening tags of a name so far less the closing ones. When tags are sorted by their name
+    and the depth inside them, the one that closes a tag comes next.
     """
-
-    def at_depth(tag: Column, depth: Column) -> Column:
-        return F.struct(tag["name"], depth.alias("depth"), tag["token"], tag["opens"])
-
-    opening, closing = F.filter(tags, lambda tag: tag["opens"]), F.filter(tags, lambda tag: ~tag["opens"])
-    return F.sort_array(
-        F.concat(
-            F.transform(opening, lambda tag, rank: at_depth(tag, 2 * rank - tag["place"] + 1)),
-            F.transform(closing, lambda tag, rank: at_depth(tag, tag["place"] - 2 * rank)),
-        )
-    )
-
-
-def _paired(tags: Column) -> Column:
-    """The elements of tags that are sorted by depth. One that is never closed runs to the end of the page."""
-
-    def element(tag: Column, place: Column) -> Column:
-        after = F.get(tags, place + 1)
-        is_closed = (after["name"] == tag["name"]) & (after["depth"] == tag["depth"])
-        stop = F.when(is_closed, after["token"]).otherwise(F.size("tokens"))
-        return F.when(tag["opens"], F.struct(tag["token"].alias("start"), stop.alias("stop")))
-
-    return F.sort_array(F.array_compact(F.transform(tags, element)))
+    sizes = pages.value_lengths().fill_null(0).to_numpy()
+    page = np.repeat(np.arange(len(pages)), sizes)
+    token = np.arange(len(page)) - (np.cumsum(sizes) - sizes)[page]
+    name, opens = _names(pages.flatten())
+    kind = page * (name.max(initial=0) + 1) + name
+    by_name, depth = np.argsort(kind, kind="stable"), np.empty_like(kind)
+    depth[by_name] = np.cumsum(np.where(opens[by_name], 1, -1)) + ~opens[by_name]
+    by_depth = np.lexsort((depth, kind))
+    tag, after = by_depth[:-1], by_depth[1:]
+    is_closed = (kind[tag] == kind[after]) & (depth[tag] == depth[after])
+    stop = sizes[page]
+    stop[tag[is_closed]] = token[after[is_closed]]
+    elements = pa.StructArray.from_arrays([pa.array(at[opens], pa.int32()) for at in (token, stop)], ELEMENT.names)
+    offsets = np.searchsorted(page[opens], np.arange(len(pages) + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), elements, mask=pages.is_null())
 
 
 def _unescape(text: str | None) -> str | None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quillgraph.functions import markup
 from quillgraph.jobs.pages import article_page_extract
 from tests.brute import pages
-from tests.support import assert_same_rows, frame, tuples, write_tables
+from tests.support import assert_same_rows, final_plan, frame, tuples, write_tables
 
 ROW = '<div class="gs_scl"><div class="gsc_oci_field">{}</div><div class="gsc_oci_value">{}</div></div>'
 
@@ -56,6 +56,22 @@ def test_what_is_never_closed_ends_with_the_element_or_page_around_it(spark):
     assert texts_of(spark, cells, page) == [["a", "c"]]
 
 
+def test_the_tags_of_many_pages_are_paired_at_once_but_never_across_pages(spark):
+    spans = {
+        "<p><b>never closed": [(0, 2), (1, 2)],
+        "</b></p><P\tid=a><p/></p><!-- </p> --></p>": [(2, 6), (3, 4), (5, 7)],
+        None: None,
+        "no tags": [],
+        "<aÉ><aéb></Aé>": [(0, 2), (1, 3)],
+    }
+    given = frame(spark, enumerate(spans), "number int, html string").coalesce(1)
+    found = markup.tokenized(given, "html").select("number", "elements")
+    assert [elements for _, elements in sorted(found.collect())] == list(spans.values())
+    assert "lambdafunction" not in final_plan(found)
+    untagged = markup.tokenized(given.where("html IS NULL OR html = 'no tags'"), "html")
+    assert [row["elements"] for row in untagged.collect()] == [None, []]
+
+
 @pytest.mark.parametrize("filler", [ROW.format("Note", "x"), ROW.format("Note", "x")[:-12], "<a <a <a "], ids=len)
 def test_a_page_of_twenty_thousand_rows_takes_seconds(spark, tmp_path, filler):
     rows = ROW.format("Journal", "J") + filler * 20_000 + ">" + ROW.format("Authors", "Ada &amp; Ben")
